@@ -1,0 +1,181 @@
+"""Patterns in the stream of follows: rising accounts, follow sprees and traded follows.
+
+Each job keeps the follows it has seen in the table ``follows``, with times as microseconds. The
+batches of a log cover short spans of time, so a filter on that column skips most stored files.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from linkrank.functions.times import DAY, HOUR, MINUTE, slot_start
+from linkrank.operators.events import distinct_follows, valid_follows
+from linkrank.plans.checkpoints import materialize
+from linkrank.plans.ordering import top_rows
+from linkrank.plans.skew import salted_join
+from linkrank.sources.store import Commit, TableStore
+from linkrank.streaming.runner import start_updates
+
+
+def start_trending_accounts(
+    events: DataFrame,
+    store: TableStore,
+    interval: str | None = None,
+    k: int = 10,
+    slide: int = 6 * HOUR,
+    slides_per_window: int = 4,
+    max_delay: int = DAY,
+) -> StreamingQuery:
+    """Keep ``trending(window_start, position, node, new_followers)`` for sliding windows.
+
+    A follow that was logged more than ``max_delay`` after it happened goes to the table ``late``
+    instead. That depends on the event alone, unlike a watermark, which one fast clock can push
+    ahead. A batch recomputes the windows it touches. Durations are in microseconds.
+    """
+    reach = slide * (slides_per_window - 1)
+    is_late = F.unix_micros("logged_at") - F.unix_micros("event_time") > max_delay
+    slot = slot_start(F.unix_micros("event_time"), slide).alias("slot")
+    windows = F.explode(F.sequence(F.col("slot") - reach, F.col("slot"), F.lit(slide)))
+
+    def update(commit: Commit, batch: DataFrame) -> None:
+        follows = valid_follows(batch)
+        commit.insert_new("late", follows.where(is_late).distinct(), ["event_id"])
+        on_time = follows.where(~is_late).select(slot, "src", "dst").distinct()
+        first, last = _span(commit.append("follows", on_time), "slot")
+        counts = (
+            commit.read("follows")
+            .where(F.col("slot").between(first - reach, last + reach))
+            .select(windows.alias("start"), "src", F.col("dst").alias("node"))
+            .where(F.col("start").between(first - reach, last))
+            .groupBy(F.timestamp_micros("start").alias("window_start"), "node")
+            .agg(F.count_distinct("src").alias("new_followers"))
+        )
+        leaders = top_rows(counts, k, [F.desc("new_followers"), "node"], ["window_start"])
+        key = ["window_start", "position"]
+        commit.upsert("trending", leaders.select(*key, "node", "new_followers"), key)
+
+    return start_updates(events, store, update, interval)
+
+
+def start_follow_bursts(
+    events: DataFrame,
+    store: TableStore,
+    interval: str | None = None,
+    max_gap: int = 10 * MINUTE,
+    min_follows: int = 20,
+) -> StreamingQuery:
+    """Keep ``bursts(src, first_at, last_at, n_follows, n_accounts)``, the long follow sessions.
+
+    An account's follows form one session while each comes at most ``max_gap`` microseconds after
+    the one before. A late follow may extend a session or join two; the old rows are withdrawn.
+    """
+    key = ["src", "first_at"]
+
+    def update(commit: Commit, batch: DataFrame) -> None:
+        marks = {"slot": slot_start(F.col("micros"), max_gap), "batch": F.lit(commit.number)}
+        new = commit.insert_new("follows", distinct_follows(batch).withColumns(marks), ["event_id"])
+        follows = commit.read("follows")
+        slots = _session_slots(follows, new.select("src").distinct(), max_gap)
+        grown = (F.col("n_follows") >= min_follows) & (F.col("last_batch") == commit.number)
+        flagged = materialize(slots.where(grown)).rows
+
+        members = salted_join(follows, flagged, ["src", "slot"], key_counts=flagged)
+        sessions = members.groupBy(*key, "last_at", "n_follows")
+        bursts = sessions.agg(F.count_distinct("dst").alias("n_accounts"))
+        if "bursts" in commit.tables:
+            absorbed = _absorbed(commit.lookup("bursts", flagged.select("src")), flagged, max_gap)
+            bursts = bursts.unionByName(absorbed, allowMissingColumns=True)
+        commit.upsert("bursts", bursts, key, delete=F.col("n_follows").isNull())
+
+    return start_updates(events, store, update, interval)
+
+
+def _session_slots(follows: DataFrame, accounts: DataFrame, max_gap: int) -> DataFrame:
+    """One row for each time slot in which one of the accounts followed, with its session.
+
+    A slot is as long as the largest gap, so all its follows share a session. The windows thus
+    see one row per slot of the calendar at most, however many follows an account fires off.
+    """
+    slots = follows.groupBy("src", "slot").agg(
+        F.min("micros").alias("first"),
+        F.max("micros").alias("last"),
+        F.count("*").alias("count"),
+        F.max("batch").alias("batch"),
+    )
+    in_order = Window.partitionBy("src").orderBy("slot")
+    starts_anew = F.col("first") - F.lag("last").over(in_order) > max_gap
+    session = Window.partitionBy("src", "session")
+    return (
+        slots.join(accounts, "src", "left_semi")
+        .withColumn("starts_anew", starts_anew)
+        .withColumn("session", F.count_if("starts_anew").over(in_order))
+        .select(
+            "src",
+            "slot",
+            "count",
+            F.timestamp_micros(F.min("first").over(session)).alias("first_at"),
+            F.timestamp_micros(F.max("last").over(session)).alias("last_at"),
+            F.sum("count").over(session).alias("n_follows"),
+            F.max("batch").over(session).alias("last_batch"),
+        )
+    )
+
+
+def _absorbed(stored: DataFrame, slots: DataFrame, max_gap: int) -> DataFrame:
+    """Keys of the stored bursts that now lie inside a session which starts earlier."""
+    placed = stored.withColumn("slot", slot_start(F.unix_micros("first_at"), max_gap))
+    starts = slots.select("src", "slot", F.col("first_at").alias("session_start"))
+    inside = placed.join(starts, ["src", "slot"]).where("first_at > session_start")
+    return inside.select("src", "first_at")
+
+
+def start_follow_backs(
+    events: DataFrame, store: TableStore, interval: str | None = None, within: int = DAY
+) -> StreamingQuery:
+    """Append to ``follow_backs(event_id, answer_id, src, dst, delay_micros)`` each returned follow.
+
+    An answer is a follow in the opposite direction, at most ``within`` microseconds later. A
+    match is written by the batch that brings its second event, whichever of the two that is.
+    """
+
+    def update(commit: Commit, batch: DataFrame) -> None:
+        follows = distinct_follows(batch).where("src != dst")
+        new = commit.insert_new(
+            "follows", follows.withColumn("batch", F.lit(commit.number)), ["event_id"]
+        )
+        first, last = _span(new, "micros")
+        near = commit.read("follows").where(F.col("micros").between(first - within, last + within))
+        commit.append("follow_backs", _matches(new, near, within))
+
+    return start_updates(events, store, update, interval)
+
+
+def _matches(new: DataFrame, known: DataFrame, within: int) -> DataFrame:
+    """The matches of new follows with ``known`` ones, which include the new.
+
+    The join key has a time slot, so a pair's follows meet only those of the neighbouring slots.
+    Both sides are plain scans, which lets adaptive execution split a pair that is still hot.
+    """
+    slot = slot_start(F.col("micros"), within)
+    event = F.struct("micros", "event_id", "src", "dst", "batch")
+    around = F.explode(F.array(slot - within, slot, slot + within))
+    ours = new.select("src", "dst", around.alias("slot"), event.alias("ours"))
+    theirs = known.select("dst", "src", slot, event).toDF("src", "dst", "slot", "theirs")
+    # Two new follows find each other twice; the earlier one reports the match.
+    pairs = ours.join(theirs, ["src", "dst", "slot"]).where(
+        "theirs.batch < ours.batch OR ours < theirs"
+    )
+    follow, answer = F.least("ours", "theirs"), F.greatest("ours", "theirs")
+    return pairs.select(
+        follow.event_id.alias("event_id"),
+        answer.event_id.alias("answer_id"),
+        follow.src.alias("src"),
+        follow.dst.alias("dst"),
+        (answer.micros - follow.micros).alias("delay_micros"),
+    ).where(F.col("delay_micros") <= within)
+
+
+def _span(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """Smallest and largest value of a column, as literals that reach a scan; null without rows."""
+    first, last = rows.agg(F.min(column), F.max(column)).first()
+    return F.lit(first).cast("long"), F.lit(last).cast("long")
