@@ -4,14 +4,13 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.analytics.profiles import node_profiles
 from linkrank.functions.numbers import or_zero
-from linkrank.learning.linear import training_rows, weighted_sum
+from linkrank.learning.linear import fit_log_odds
 from linkrank.operators.edges import relations
 from linkrank.operators.graph import Graph
 from linkrank.operators.verdicts import latest_verdicts
@@ -97,7 +96,6 @@ def _fit(table: Saved, regularization: float) -> Column:
     if not (n_spam and n_genuine):
         return F.lit((n_spam + 1) / (n_spam + n_genuine + 2))
     features = {name: F.col(name) for name in table.rows.drop("node", "split", "is_spam").columns}
-    examples = training_rows(table.rows.where("split = 'train'"), features, F.col("is_spam"))
-    model = LogisticRegression(regParam=regularization).fit(examples)
-    weights = dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
-    return 1 / (1 + F.exp(-model.intercept - weighted_sum(features, weights)))
+    train = table.rows.where("split = 'train'")
+    model = fit_log_odds(train, features, F.col("is_spam"), regularization)
+    return 1 / (1 + F.exp(-model.apply(features)))

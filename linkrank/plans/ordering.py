@@ -45,6 +45,8 @@ def number_slices(rows: DataFrame, slices: Sequence[str], per: Sequence[str] = (
     fixed = materialize(rows.withColumn("_row", F.monotonically_increasing_id())).rows
     sizes = fixed.groupBy(*keys).agg(F.count("*").alias("_size"), F.max("_row").alias("_last"))
     rows_so_far = F.sum("_size").over(Window.partitionBy(*per).orderBy(*slices))
-    shifts = materialize(sizes.select(*keys, (rows_so_far - F.col("_last")).alias("_shift"))).rows
-    position = F.col("_row") + F.col("_shift")
-    return fixed.join(shifts, keys).select(*rows.columns, position.alias("position"))
+    # Joining on a struct keeps the rows of a null group, which a join on its columns would lose.
+    key = F.struct(*keys)
+    shifts = sizes.select(key.alias("_slice"), (rows_so_far - F.col("_last")).alias("_shift"))
+    shifted = fixed.join(materialize(shifts).rows, key == F.col("_slice"))
+    return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias("position"))

@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.lines import rank_fields, rank_line
+from linkrank.operators.ranks import rank_order
 from linkrank.plans.ordering import number_slices
 from linkrank.sources.store import TableStore
 
+# Spark numbers its files with five digits, so the names of more parts would sort out of order.
+MAX_REPORT_PARTS = 100_000
+
 
 def report_lines(ordered: DataFrame) -> DataFrame:
     """One ``(node, rank)`` text line for each row, in the order of the rows."""
@@ -25,20 +29,26 @@ def write_ranks(ranks: DataFrame, path: str, format: str = "parquet") -> TableSt
         commit.drop("ranks")
         if format != "text":
             pairs = commit.replace("ranks", pairs, format)
-        commit.replace("report", report_lines(pairs.orderBy(F.desc("rank"), "node")), "text")
+        commit.replace("report", report_lines(_in_report_order(pairs)), "text")
     return store
 
 
+def _in_report_order(ranks: DataFrame) -> DataFrame:
+    order = rank_order()
+    if int(ranks.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= MAX_REPORT_PARTS:
+        return ranks.orderBy(*order)
+    return ranks.repartitionByRange(MAX_REPORT_PARTS, *order).sortWithinPartitions(*order)
+
+
 def read_rank_report(spark: SparkSession, path: str) -> DataFrame:
     """``(line_no, node, rank)`` from the text report in the store at ``path``."""
     text = spark.read.text(TableStore(spark, path).latest().folders("report"))
-    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
     lines = text.select(
-        part.alias("part"),
+        F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         rank_fields(F.col("value")).alias("fields"),
     )
-    numbered = number_slices(lines, ["part", "block"])
+    numbered = number_slices(lines, ["file", "block"])
     return numbered.select(F.col("position").alias("line_no"), "fields.*")
 
 

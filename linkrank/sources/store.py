@@ -151,7 +151,8 @@ class Commit(Snapshot):
 
         Only the given rows are written, however large the table is. They must not repeat a key.
         """
-        marked = rows.withColumns({_COMMIT: F.lit(self.number), _DELETED: F.lit(delete)})
+        deleted = F.lit(delete).eqNullSafe(True)
+        marked = rows.withColumns({_COMMIT: F.lit(self.number), _DELETED: deleted})
         table = self._existing(name) or _Table(marked.schema.jsonValue(), key=list(key))
         return self._write(name, table, marked).select(*rows.columns)
 
