@@ -1,5 +1,6 @@
 """Other measures of influence than the standard ranking."""
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -36,8 +37,11 @@ def converged_ranks(
     """``(node, rank)`` with backlinks, every rank within ``relative_error`` of its limit.
 
     The limit is what the graph makes of an input of ``reset`` at every node, and the error is
-    what it makes of the last changes. So once no change exceeds ``relative_error * reset``, no
-    rank is off by more than that fraction. Dropping out is a larger change than that.
+    what it makes of the last changes. Changes below a fraction of ``reset`` thus leave at most
+    that fraction of any rank as error. Changes below a fraction of the ranks themselves leave at
+    most ``memory`` times as much, where ``memory`` is the number of iterations in which even the
+    graph's total rank fades away. Each allowance gets half of ``relative_error``; the second one
+    spares hubs from settling to their last digits. Dropping out always exceeds both.
 
     The slowest errors shrink by ``1 - reset`` per iteration, keeping their sign in closed groups
     and alternating it around sinks. Extrapolating over two iterations removes both kinds
@@ -48,16 +52,18 @@ def converged_ranks(
     decay = (1 - reset) ** 2
     rank = damped(F.sum("share"), reset).alias("next")
     extrapolated = F.greatest(F.lit(reset), (F.col("next") - decay * F.col("before")) / (1 - decay))
-    largest_change = or_zero(F.max(rank_distance("next", "rank")))
 
     with Graph(edges) as graph:
+        memory = (math.log1p(graph.size.n_nodes / reset) + 2) / reset
+        allowed = relative_error / (2 + relative_error) * (reset + F.col("rank") / memory)
+        unsettled = F.count_if(rank_distance("next", "rank") > allowed)
         links = graph.adjacency(graph.with_backlinks())
         nodes, saved = graph.fanouts().selectExpr("*", "1d AS before", "1d AS rank"), None
         for iteration in count(1):
             shares = links.send(nodes.selectExpr("node", "rank / fanout AS share"))
-            saved = graph.save(gather(nodes, shares, rank), change=largest_change).replacing(saved)
+            saved = graph.save(gather(nodes, shares, rank), unsettled=unsettled).replacing(saved)
             ranked = saved.rows.where("next IS NOT NULL")
-            if saved.metrics["change"] <= relative_error * reset:
+            if not saved.metrics["unsettled"]:
                 return ranked.selectExpr("node", "next AS rank")
             estimate = extrapolated if iteration in EXTRAPOLATE_AFTER else F.col("next")
             nodes = ranked.select("node", "fanout", "rank", estimate).toDF(*nodes.columns)

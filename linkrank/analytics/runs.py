@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.ranks import rank_order, top_ranked
-from linkrank.plans.checkpoints import materialize
+from linkrank.plans.checkpoints import lookup_table, materialize
 from linkrank.plans.ordering import with_positions
 
 
@@ -31,7 +31,7 @@ def rank_leaderboard(latest: DataFrame, previous: DataFrame) -> DataFrame:
 def rank_concentration(runs: DataFrame) -> DataFrame:
     """How unequal each run is: the shares of its top ten and top percent, and its Gini index."""
     placed = with_positions(runs, rank_order(), per=["run_date"])
-    sizes = materialize(placed.groupBy("run_date").agg(F.count("*").alias("n_nodes"))).rows
+    sizes = lookup_table(placed.groupBy("run_date").agg(F.count("*").alias("n_nodes")))
     return (
         placed.join(sizes, "run_date")
         .groupBy("run_date", "n_nodes")
@@ -57,7 +57,7 @@ def ranking_agreement(runs: DataFrame, depths: Sequence[int] = (10, 100, 1000))
     runs = materialize(runs).rows
     # This window holds one row per date, so the calendar bounds it.
     previous = F.lag("run_date").over(Window.orderBy("run_date")).alias("previous_date")
-    pairs = materialize(runs.select("run_date").distinct().select("*", previous).dropna()).rows
+    pairs = lookup_table(runs.select("run_date").distinct().select("*", previous).dropna())
 
     leaders = _side_by_side(top_ranked(runs, max(depths), ["run_date"]), pairs, "position")
     overlaps = {f"overlap_{n}": F.count_if(F.greatest("newer", "older") <= n) for n in depths}

@@ -9,12 +9,12 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.numbers import any_of, or_zero
+from linkrank.functions.numbers import any_of
 from linkrank.operators.edges import reverse_edges
 from linkrank.operators.graph import Graph
 from linkrank.operators.ranks import DEFAULT_RESET
 from linkrank.plans.adjacency import gather
-from linkrank.plans.checkpoints import materialize
+from linkrank.plans.checkpoints import checkpoint, lookup_table
 from linkrank.plans.ordering import with_positions
 
 TOPICS_PER_ROW = 8
@@ -30,7 +30,7 @@ class _Topics:
 
     def __init__(self, graph: Graph, leaders: DataFrame):
         listed = leaders.select("topic", "node").dropna().distinct()
-        seeds = materialize(graph.nodes.select("node").join(listed, "node")).rows
+        seeds = checkpoint(graph.nodes.select("node").join(listed, "node")).rows
         sizes = seeds.groupBy("topic").agg(F.count("*").alias("n_seeds"))
         numbered = with_positions(sizes, ["topic"]).selectExpr(
             "topic",
@@ -38,10 +38,10 @@ class _Topics:
             f"(position - 1) DIV {TOPICS_PER_ROW} AS block",
             f"int((position - 1) % {TOPICS_PER_ROW}) AS lane",
         )
-        places = materialize(numbered, last_lane=or_zero(F.max("lane")), blocks=F.max("block"))
-        self._places = places.rows
-        self.lanes = range(places.metrics["last_lane"] + 1)
-        self.several_blocks = bool(places.metrics["blocks"])
+        self._places = lookup_table(numbered)
+        n_topics = self._places.count()
+        self.lanes = range(min(max(n_topics, 1), TOPICS_PER_ROW))
+        self.several_blocks = n_topics > TOPICS_PER_ROW
         self._seeds = seeds.join(self._places, "topic")
 
     def seed_rows(self, **values: Column) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from linkrank.sources.filesystem import OwnedFolder
 
@@ -21,6 +22,8 @@ from linkrank.sources.filesystem import OwnedFolder
 # spends minutes on the arithmetic. Past this many bits, a written table starts the estimate anew.
 MAX_ESTIMATE_BITS = 2_000
 
+MAX_BROADCAST_ROWS = 500_000
+
 _PLANNING = threading.RLock()
 
 
@@ -95,6 +98,12 @@ def materialize(rows: DataFrame, /, **metrics: Column) -> Saved:
     return Saved(saved, observation.get if metrics else {}, folder)
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Checkpoint and count narrow rows, and mark them for broadcast if there are few enough."""
+    saved = checkpoint(rows, n_rows=F.count("*"))
+    return F.broadcast(saved.rows) if saved.metrics["n_rows"] <= MAX_BROADCAST_ROWS else saved.rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block, unless they are cached already.

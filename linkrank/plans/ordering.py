@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.plans.checkpoints import materialize
+from linkrank.plans.checkpoints import lookup_table, materialize
 
 
 def top_rows(
@@ -48,5 +48,5 @@ def number_slices(rows: DataFrame, slices: Sequence[str], per: Sequence[str] = (
     # Joining on a struct keeps the rows of a null group, which a join on its columns would lose.
     key = F.struct(*keys)
     shifts = sizes.select(key.alias("_slice"), (rows_so_far - F.col("_last")).alias("_shift"))
-    shifted = fixed.join(materialize(shifts).rows, key == F.col("_slice"))
+    shifted = fixed.join(lookup_table(shifts), key == F.col("_slice"))
     return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias("position"))
