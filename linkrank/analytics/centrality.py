@@ -77,7 +77,7 @@ def normalized_pagerank(
     It stops when the absolute changes of an iteration sum to less than ``tolerance``.
     """
     is_sink = F.col("out_degree") == 0
-    received = or_zero(F.sum("share")).alias("received")
+    received = F.sum("share").alias("received")
     with Graph(edges, n_sinks=F.count_if(is_sink)) as graph:
         links = graph.adjacency(graph.edges)
         even = 1 / max(graph.size.n_nodes, 1)
@@ -85,7 +85,7 @@ def normalized_pagerank(
         sink_rank, saved = graph.metrics["n_sinks"] * even, None
         for _ in range(max_iter):
             shares = nodes.where(~is_sink).selectExpr("node", "rank / out_degree AS share")
-            rank = even * (reset + (1 - reset) * sink_rank) + (1 - reset) * F.col("received")
+            rank = even * (reset + (1 - reset) * sink_rank) + (1 - reset) * or_zero("received")
             saved = graph.save(
                 gather(nodes, links.send(shares), received),
                 change=or_zero(F.sum(F.abs(rank - F.col("rank")))),
@@ -156,12 +156,12 @@ def random_walk_rank(
             leaving = nodes.select("node", going_on, first_edge, "fanout")
             leaving = leaving.toDF("node", "going_on", "first_edge", "n_edges").where("going_on > 0")
             arrivals = links.send(leaving).select("node", dealt).where("arrived > 0")
-            state = gather(nodes, arrivals, or_zero(F.sum("arrived")).alias("arrived")).selectExpr(
+            state = gather(nodes, arrivals, F.sum("arrived").alias("arrived")).selectExpr(
                 "node",
                 "fanout",
                 "step + 1 AS step",
                 "visits + walks AS visits",
-                "arrived AS walks",
+                "coalesce(arrived, 0) AS walks",
                 "walks AS walks_before",
             )
             under_way = or_zero(F.avg("walks")) / walks_per_node

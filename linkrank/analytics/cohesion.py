@@ -30,12 +30,12 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
         sides = lists.rows.where("size(above) > 1").selectExpr(
             "node AS src", "explode(above) AS dst", "above AS above_src"
         )
-        closed = graph.attach(sides, lists.rows.hint("merge"), "dst").select(
+        closed = graph.attach(sides, lists.rows, "dst", bulky=True).select(
             "src", "dst", F.explode(F.array_intersect("above_src", "above")).alias("apex")
         )
         corners = closed.selectExpr("explode(array(src, dst, apex)) AS node", "true AS corner")
         counts = gather(graph.nodes, corners, F.count("corner").alias("n_triangles"))
-        counts = graph.save(counts).replacing(lists).rows
+        counts = graph.save(counts.fillna(0, ["n_triangles"])).replacing(lists).rows
     possible = F.col("degree") / 2 * (F.col("degree") - 1)
     clustering = or_zero(F.try_divide("n_triangles", possible)).alias("clustering")
     return counts.select("node", F.col("degree").alias("n_neighbours"), "n_triangles", clustering)

@@ -3,13 +3,13 @@
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.numbers import or_zero, seeded_hash
-from linkrank.operators.edges import EDGE, undirected_pairs
+from linkrank.operators.edges import EDGE, edge_ends, undirected_pairs
 from linkrank.operators.graph import Graph
-from linkrank.plans.adjacency import find_hubs, gather, partitions_for
+from linkrank.plans.adjacency import find_hubs, gather, node_side, partitions_for
 from linkrank.plans.checkpoints import checkpoint
 from linkrank.plans.skew import Hubs, salted_join
 
@@ -32,44 +32,48 @@ def name_groups(members: DataFrame) -> DataFrame:
 def weak_components(edges: DataFrame) -> DataFrame:
     """``(node, component, component_size)`` for the islands of the graph, ignoring direction.
 
-    Every node merges into the first of itself and its neighbours in a random order, and the
-    smaller graph is treated alike (Bögeholz, Brand and Todor, "In-database connected component
+    Every node merges into the first node within two steps of it, in a random order, and the smaller
+    graph is treated alike (after Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). The levels are logarithmic in number even for a long chain.
     """
-    levels: list[tuple[DataFrame, Hubs]] = []
+    levels: list[DataFrame] = []
     pairs = checkpoint(undirected_pairs(edges), n=F.count("*"))
-    widest = partitions_for(edges.sparkSession, 2 * pairs.metrics["n"])
     while pairs.metrics["n"] or not levels:
         total_degree = 2 * pairs.metrics["n"]
         partitions = partitions_for(edges.sparkSession, total_degree)
-        choices = _choose_leaders(pairs.rows, seed=len(levels))
-        chosen = checkpoint(choices, partitions, max_degree=or_zero(F.max("degree")))
-        hubs = find_hubs(chosen.rows, F.col("degree"), chosen.metrics["max_degree"], total_degree)
-        leaders = chosen.rows.select("node", "leader")
-        levels.append((leaders, hubs))
-
-        merged = pairs.rows
-        for end in EDGE:
-            merged = hubs.join(merged, leaders.toDF(end, f"new_{end}"), end)
-        merged = merged.select("new_src", "new_dst").toDF(*EDGE).where("src != dst")
-        pairs = checkpoint(undirected_pairs(merged), partitions, n=F.count("*")).replacing(pairs)
-
-    # A node belongs where its leader ended up. Many share a leader only if that is a hub.
-    labels = levels[-1][0]
-    for leaders, hubs in reversed(levels[:-1]):
-        followed = hubs.join(leaders, labels.toDF("leader", "final"), "leader", "left")
-        labels = followed.select("node", F.coalesce("final", "leader").alias("leader"))
-    return name_groups(checkpoint(labels, widest).rows)
-
-
-def _choose_leaders(pairs: DataFrame, seed: int) -> DataFrame:
-    """``(node, leader, degree)``. The hash of a single long has no collisions, and so no ties."""
-    src_first = seeded_hash(seed, "src") < seeded_hash(seed, "dst")
-    first = F.when(src_first, F.col("src")).otherwise(F.col("dst"))
-    ends = pairs.select(F.explode(F.array(*EDGE)).alias("node"), first.alias("first"))
-    return ends.groupBy("node").agg(
-        F.min_by("first", seeded_hash(seed, "first")).alias("leader"), F.count("*").alias("degree")
-    )
+        # The hash of a single long has no collisions, so it serves as a node's name from here on.
+        first = F.least(*(seeded_hash(len(levels), end) for end in EDGE))
+        near = checkpoint(_least_around(pairs.rows, first), partitions, top=or_zero(F.max("degree")))
+        hubs = find_hubs(near.rows, F.col("degree"), near.metrics["top"], total_degree)
+
+        first = F.least("src_label", "dst_label")
+        far = _least_around(_with_labels(pairs.rows, near.rows, hubs), first).drop("degree")
+        levels.append(checkpoint(far, partitions).replacing(near).rows)
+        merged = _with_labels(pairs.rows, levels[-1], hubs).select("src_label", "dst_label")
+        merged = undirected_pairs(merged.toDF(*EDGE).where("src != dst"))
+        pairs = checkpoint(merged, partitions, n=F.count("*")).replacing(pairs)
+
+    # An island is known by the level at which it shrank to one node, and by that node's name.
+    labels = levels[-1].selectExpr("node", "label AS last", f"{len(levels) - 1} AS depth")
+    for depth in reversed(range(len(levels) - 1)):
+        followed = salted_join(levels[depth], labels.toDF("label", "last", "depth"), "label", "left")
+        labels = followed.selectExpr(
+            "node", "coalesce(last, label) AS last", f"coalesce(depth, {depth}) AS depth"
+        )
+    return name_groups(checkpoint(labels).rows)
+
+
+def _least_around(pairs: DataFrame, label: Column) -> DataFrame:
+    """``(node, label, degree)`` with the least label among the pairs of each node."""
+    by_node = edge_ends(pairs.withColumn("label", label), "label").groupBy("node")
+    return by_node.agg(F.min("label").alias("label"), F.count("*").alias("degree"))
+
+
+def _with_labels(pairs: DataFrame, labels: DataFrame, hubs: Hubs) -> DataFrame:
+    for end in EDGE:
+        named = labels.select("node", "label").toDF(end, f"{end}_label")
+        pairs = hubs.join(pairs, node_side(named), end)
+    return pairs
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -135,7 +139,7 @@ def _spread_marks(graph: Graph, seed: int) -> DataFrame:
     saved = None
     for step in count(1):
         news = marks.where("moved").selectExpr("node", "up AS sent_up", "down AS sent_down")
-        offered = gather(marks.drop("moved"), links.send(news), *offers).where("up IS NOT NULL")
+        offered = gather(marks.drop("moved"), links.send(news), *offers)
         if step > STEPS_BEFORE_SHORTCUTS:
             offered = _with_shortcuts(offered, marks.withColumn("own", mark))
         state = offered.selectExpr(

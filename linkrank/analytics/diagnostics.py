@@ -1,15 +1,17 @@
 """Why a ranking came out as it did. All functions take distinct edges."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.numbers import or_zero, power_of_two_floor, rank_distance
+from linkrank.functions.numbers import or_zero, power_of_two_floor
 from linkrank.operators.graph import Graph
-from linkrank.operators.ranking import RankOptions, rank_both_ways, rank_variants
-from linkrank.operators.ranks import TOP_LIST_SIZE, rank_contributions
+from linkrank.operators.ranking import Ranker, Ranking, RankOptions, rank_both_ways, rank_variants
+from linkrank.operators.ranks import TOP_LIST_SIZE, common_nodes, rank_changes, rank_contributions
 from linkrank.plans.adjacency import gather
+from linkrank.plans.checkpoints import checkpoint
 from linkrank.plans.ordering import top_rows
 from linkrank.sources.tables import small_table
 
@@ -28,7 +30,7 @@ def dropped_nodes(edges: DataFrame, max_iter: int = 25) -> DataFrame:
         state = gather(graph.nodes, into_sinks, F.count("dst").alias("sinks")).selectExpr(
             "node",
             "in_degree AS followers_left",
-            "out_degree = 0 OR sinks > 0 AS saved",
+            "out_degree = 0 OR sinks IS NOT NULL AS saved",
             "if(in_degree = 0, 1, NULL) AS dropped_at",
         )
         totals = [
@@ -45,7 +47,7 @@ def dropped_nodes(edges: DataFrame, max_iter: int = 25) -> DataFrame:
             )
             state = gather(current.rows, links.send(leaving), *totals).selectExpr(
                 "node",
-                "followers_left - lost AS followers_left",
+                "followers_left - coalesce(lost, 0) AS followers_left",
                 "saved OR follower_saved IS TRUE AS saved",
                 "coalesce(dropped_at, if(followers_left = lost, lost_at + 1, NULL)) AS dropped_at",
             )
@@ -85,29 +87,25 @@ def tolerance_sweep(
 ) -> DataFrame:
     """What each stopping tolerance costs, and how far its result is from that of a full run.
 
-    All of them are read off one run: each keeps the rank column it had when it would have stopped.
+    All of them are read off that one run, by keeping the ranks at which each would have stopped.
     """
-    candidates = {
-        f"stop_{index}": RankOptions(tolerance=float(tolerance), **options)
-        for index, tolerance in enumerate(tolerances)
-    }
-    ranking = rank_variants(edges, {"complete": RankOptions(tolerance=0, **options), **candidates})
-    distances = [or_zero(F.sum(rank_distance(name, "complete"))) for name in candidates]
-    errors = ranking.nodes.agg(*distances).first()
-    leaders: dict[str, set[int]] = {name: set() for name in ranking.trace}
-    for entry in ranking.top_lists().take(TOP_LIST_SIZE * len(leaders)):
-        leaders[entry.variant].add(entry.node)
+    candidates = [RankOptions(tolerance=float(tolerance), **options) for tolerance in tolerances]
+    stops: dict[RankOptions, Ranking] = {}
+    with Ranker(edges, {"rank": RankOptions(tolerance=0, **options)}) as ranker:
+        for latest in ranker.iterations():
+            for candidate in candidates if ranker.graph.size.n_edges else ():
+                if candidate not in stops and latest.progress().is_final(candidate):
+                    stops[candidate] = replace(latest, nodes=checkpoint(latest.ranks()).rows)
 
     rows = [
         (
-            variant.tolerance,
-            ranking.progress(name).iteration,
-            ranking.progress(name).converged(variant),
-            len(leaders[name] & leaders["complete"]),
-            error,
+            candidate.tolerance,
+            stopped.progress().iteration,
+            stopped.progress().converged(candidate),
+            common_nodes(stopped.top(), latest.top()).count(),
+            rank_changes(stopped.ranks(), latest.ranks()).agg(or_zero(F.sum("change"))).first()[0],
         )
-        for (name, variant), error in zip(candidates.items(), errors, strict=True)
-        if ranking.trace[name][0].n_ranked
+        for candidate, stopped in stops.items()
     ]
     schema = (
         "stop_tolerance double, iterations int, converged boolean, "

@@ -4,6 +4,7 @@ The functions take distinct edges and ``leaders(topic, node)``. A topic's seeds
 that are in the graph; topics compare exactly and null ones are ignored.
 """
 
+import math
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from linkrank.plans.ordering import with_positions
 
 TOPICS_PER_ROW = 8
 
-_KEY = ("block", "node")
+_KEY = ["block", "node"]
 
 
 class _Topics:
@@ -39,9 +40,9 @@ class _Topics:
             f"int((position - 1) % {TOPICS_PER_ROW}) AS lane",
         )
         self._places = lookup_table(numbered)
-        n_topics = self._places.count()
-        self.lanes = range(min(max(n_topics, 1), TOPICS_PER_ROW))
-        self.several_blocks = n_topics > TOPICS_PER_ROW
+        n_topics = max(self._places.count(), 1)
+        self.lanes = range(min(n_topics, TOPICS_PER_ROW))
+        self.n_blocks = math.ceil(n_topics / TOPICS_PER_ROW)
         self._seeds = seeds.join(self._places, "topic")
 
     def seed_rows(self, **values: Column) -> DataFrame:
@@ -78,7 +79,7 @@ def topic_rank(
         ranks, saved = graph.save(topics.seed_rows(rank=1 / F.col("n_seeds"))).rows, None
         resets = ranks.withColumns({name: reset * F.col(name) for name in names})
         for _ in range(iterations):
-            received = links.send(ranks, bulky=topics.several_blocks).select(*_KEY, *passed)
+            received = links.send(ranks, bulky=topics.n_blocks > 1).select(*_KEY, *passed)
             saved = graph.save(received.union(resets).groupBy(*_KEY).agg(*totals)).replacing(saved)
             ranks = saved.rows
     return topics.by_topic(ranks, "rank").where("rank > 0")
@@ -99,10 +100,11 @@ def seed_hop_distances(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         is_new = any_of(F.col(seed).isNull() & F.col(offer).isNotNull() for _, seed, offer in lanes)
 
         start = topics.seed_rows(hops=F.lit(0), nearest_seed=F.col("node"))
-        saved = graph.save(start)
-        reached = frontier = saved.rows
+        frontier, saved = graph.save(start).rows, None
+        blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(topics.n_blocks - 1)))
+        reached = graph.nodes.select(blocks.alias("block"), "node").join(frontier, _KEY, "left")
         for step in count(1):
-            sent = to_followers.send(frontier.select(*_KEY, *offers), bulky=topics.several_blocks)
+            sent = to_followers.send(frontier.select(*_KEY, *offers), bulky=topics.n_blocks > 1)
             state = gather(reached, sent, *best_offers, keys=_KEY)
             saved = graph.save(state, n_new=F.count_if(is_new)).replacing(saved)
             if not saved.metrics["n_new"]:

@@ -44,11 +44,12 @@ def power_of_two_floor(count: Column) -> Column:
     return F.when(count > 0, bit(F.length(F.bin(count)) - 1)).otherwise(0)
 
 
-def seeded_hash(seed: int, *columns: Column | str) -> Column:
+def seeded_hash(seed: int | str, *columns: Column | str) -> Column:
     """A 64-bit hash that stands in for a random number, so a retried task draws the same one."""
-    return F.xxhash64(F.lit(seed), *columns)
+    # As text, the seed stays out of the generated code, which loops can then compile just once.
+    return F.xxhash64(F.lit(str(seed)), *columns)
 
 
-def seeded_uniform(seed: int, *columns: Column | str) -> Column:
+def seeded_uniform(seed: int | str, *columns: Column | str) -> Column:
     """A repeatable draw from [0, 1) for each combination of values."""
     return F.shiftrightunsigned(seeded_hash(seed, *columns), 11) / float(1 << 53)

@@ -68,8 +68,8 @@ def find_top_influencers(
             rankings = list(ranker.iterations(keep=debug))
 
         summary = small_table(spark, [size], "n_nodes long, n_edges long, n_backlinks long")
-        output.replace("summary", summary)
-        output.replace("trace", rankings[-1].deltas())
+        output.replace("summary", summary.coalesce(1))
+        output.replace("trace", rankings[-1].deltas().coalesce(1))
         output.drop("history")
         if debug:
             output.replace("history", stack_iterations(rankings), partition_by=["iteration"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.numbers import or_zero
 from linkrank.operators.edges import node_degrees, reverse_edges, summary_counts, undirected_pairs
-from linkrank.plans.adjacency import Adjacency, find_hubs, partitions_for
+from linkrank.plans.adjacency import Adjacency, find_hubs, node_side, partitions_for
 from linkrank.plans.checkpoints import Saved, cached, checkpoint
 
 
@@ -24,7 +24,8 @@ class GraphSize(NamedTuple):
 class Graph:
     """Distinct edges with their degrees, size and hubs. Use it in a ``with`` block.
 
-    Leaving the block frees the caches. Results stay readable after that.
+    Leaving the block frees the caches; results stay readable. A job that sends sketches or
+    vectors along the edges names their ``value_size``, to get smaller partitions.
 
     Attributes:
         edges: the cached edges.
@@ -34,7 +35,9 @@ class Graph:
         hubs: the nodes whose edges have to be spread over many tasks.
     """
 
-    def __init__(self, edges: DataFrame, weights: Sequence[str] = (), **metrics: Column):
+    def __init__(
+        self, edges: DataFrame, weights: Sequence[str] = (), value_size: int = 1, **metrics: Column
+    ):
         degree = F.col("in_degree") + F.col("out_degree")
         metrics |= summary_counts() | {"max_degree": or_zero(F.max(degree))}
         with ExitStack() as caches:
@@ -44,12 +47,14 @@ class Graph:
             self.size = GraphSize(*(self.metrics[name] for name in GraphSize._fields))
             total_degree = 2 * self.size.n_edges
             self.hubs = find_hubs(self.nodes, degree, self.metrics["max_degree"], total_degree)
-            self._partitions = partitions_for(edges.sparkSession, total_degree)
+            self._partitions = partitions_for(edges.sparkSession, total_degree, value_size)
             self._caches = caches.pop_all()
 
-    def attach(self, edges: DataFrame, values: DataFrame, end: str) -> DataFrame:
+    def attach(
+        self, edges: DataFrame, values: DataFrame, end: str, bulky: bool = False
+    ) -> DataFrame:
         """Join ``values(node, ...)`` to the given end of edges of this graph."""
-        return self.hubs.join(edges, values.withColumnRenamed("node", end), end)
+        return self.hubs.join(edges, node_side(values.withColumnRenamed("node", end), bulky), end)
 
     def with_backlinks(self) -> DataFrame:
         """The edges, and one from every sink to each of its followers."""
@@ -86,9 +91,9 @@ class NeighbourGraph(Graph):
     that only follows itself is there with degree 0. Repeated input edges do no harm.
     """
 
-    def __init__(self, edges: DataFrame):
+    def __init__(self, edges: DataFrame, value_size: int = 1):
         link = (F.col("src") != F.col("dst")).cast("int")
-        super().__init__(undirected_pairs(edges).withColumn("link", link), ["link"])
+        super().__init__(undirected_pairs(edges).withColumn("link", link), ["link"], value_size)
         degree = or_zero("in_link") + or_zero("out_link")
         self.nodes = self.nodes.select("node", degree.alias("degree"))
         self.edges = self.edges.where("link = 1").drop("link")

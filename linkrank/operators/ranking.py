@@ -156,18 +156,13 @@ class _Update:
     def __init__(self, running: list[_Variant]):
         self.running = running
         self._shares, self._totals, self._columns, self._measures = [], [], {}, {}
-        # Variants that differ only in when they stop have equal ranks, so one sends for all.
-        received: dict[tuple, Column] = {}
         for variant in running:
-            name, options = variant.name, variant.options
-            flow = (options.backlinks, options.reset, options.weight)
-            if flow not in received:
-                self._shares.append((F.col(name) / variant.divisor).alias(f"share_{name}"))
-                share = F.col(f"share_{name}")
-                carried = share * F.col(variant.weight) if variant.weight else share
-                self._totals.append(F.sum(carried).alias(f"received_{name}"))
-                received[flow] = F.col(f"received_{name}")
-            rank = damped(received[flow], options.reset)
+            name = variant.name
+            self._shares.append((F.col(name) / variant.divisor).alias(f"share_{name}"))
+            share = F.col(f"share_{name}")
+            carried = share * F.col(variant.weight) if variant.weight else share
+            self._totals.append(F.sum(carried).alias(f"received_{name}"))
+            rank = damped(F.col(f"received_{name}"), variant.options.reset)
             self._columns |= {name: rank, f"change_{name}": rank_distance(rank, name)}
             self._measures |= variant.measures(F.col(name))
             self._measures[f"delta_{name}"] = F.max(f"change_{name}")
@@ -240,10 +235,9 @@ class Ranker:
         if not needed:
             return edges
         weighted = [variant for variant in self._variants if variant.weight]
-        sinks = nodes.where(any_of(needed)).select(
-            F.col("node").alias("dst"), *(v.is_sink.alias(f"sink_{v.name}") for v in weighted)
-        )
-        into_sinks = self.graph.hubs.join(edges, sinks, "dst").withColumns(
+        flags = [variant.is_sink.alias(f"sink_{variant.name}") for variant in weighted]
+        sinks = nodes.where(any_of(needed)).select("node", *flags)
+        into_sinks = self.graph.attach(edges, sinks, "dst").withColumns(
             {v.weight: F.when(F.col(f"sink_{v.name}"), F.col(v.weight)) for v in weighted}
         )
         return edges.unionByName(reverse_edges(into_sinks.select(*edges.columns)))

@@ -16,11 +16,23 @@ MAX_EDGES_PER_PARTITION = 2_000_000
 HUB_SHARE = 1 / 16
 
 
-def partitions_for(spark: SparkSession, n_edges: int) -> int:
-    """Enough partitions to use every core and keep each one small, but no near-empty ones."""
-    cores = spark.sparkContext.defaultParallelism
-    waves = math.ceil(n_edges / (cores * MAX_EDGES_PER_PARTITION))
-    return max(min(cores * waves, math.ceil(n_edges / MIN_EDGES_PER_PARTITION)), 2)
+def partitions_for(spark: SparkSession, n_edges: int, value_size: int = 1) -> int:
+    """Enough partitions to use every core and keep each one small, but no near-empty ones.
+
+    ``value_size`` is how many times larger than a few numbers the values on the edges are.
+    """
+    load, cores = n_edges * value_size, spark.sparkContext.defaultParallelism
+    waves = math.ceil(load / (cores * MAX_EDGES_PER_PARTITION))
+    return max(min(cores * waves, math.ceil(load / MIN_EDGES_PER_PARTITION)), 2)
+
+
+def node_side(values: DataFrame, bulky: bool = False) -> DataFrame:
+    """Mark node values as the side to look up in a join with edges, whatever Spark estimates.
+
+    They are held in a hash table per partition, unless they are ``bulky`` (large, or many per
+    node): then they are sorted, which can spill.
+    """
+    return values.hint("merge" if bulky else "shuffle_hash")
 
 
 def find_hubs(nodes: DataFrame, degree: Column, max_degree: int, total_degree: int) -> Hubs:
@@ -44,20 +56,19 @@ class Adjacency:
             edges = hubs.split(edges, "src")
         placed = edges.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys)
         with fixed_partitions(edges.sparkSession, partitions):
-            self._edges = placed.persist()
+            self._edges = placed.withColumnRenamed("dst", "node").persist()
 
     def send(self, values: DataFrame, bulky: bool = False) -> DataFrame:
         """Deliver each row of ``values(node, ...)`` over the edges that leave its node.
 
         In the result ``node`` is the receiver and ``src`` the sender; the other columns of the
-        edge and of the value come along. Values are held in a hash table per partition, unless
-        they are ``bulky`` (large, or many per node): then they are sorted, which can spill.
+        edge and of the value come along. For ``bulky``, see :func:`node_side`.
         """
         outgoing = values.withColumnRenamed("node", "src")
         if self._hubs.nodes:
             outgoing = self._hubs.repeat(outgoing, "src")
-        sent = self._edges.join(outgoing.hint("merge" if bulky else "shuffle_hash"), self._keys)
-        return sent.drop(SALT).withColumnRenamed("dst", "node")
+        sent = self._edges.join(node_side(outgoing, bulky), self._keys)
+        return sent.drop(SALT) if self._hubs.nodes else sent
 
     def close(self) -> None:
         """Free the cache."""
@@ -67,11 +78,9 @@ class Adjacency:
 def gather(
     state: DataFrame, messages: DataFrame, *totals: Column, keys: Sequence[str] = ("node",)
 ) -> DataFrame:
-    """Add aggregates over each node's messages to the node's row of ``state``.
+    """Add aggregates over each node's messages to its row of ``state``; null without messages.
 
-    The two tables share only their key columns. One aggregation does the work of an aggregation
-    and a join, and it combines the messages to a popular node before they are shuffled.
+    The messages to a popular node are combined before they are shuffled. A checkpoint of the
+    result is partitioned by node already, so the next iteration need not move the state for this.
     """
-    carried = [F.expr(f"max(`{name}`) AS `{name}`") for name in state.columns if name not in keys]
-    rows = state.unionByName(messages, allowMissingColumns=True)
-    return rows.groupBy(*keys).agg(*carried, *totals)
+    return state.join(node_side(messages.groupBy(*keys).agg(*totals)), list(keys), "left")

@@ -9,7 +9,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,7 +20,7 @@ from linkrank.sources.filesystem import OwnedFolder
 # A checkpoint inherits the size estimate of its plan, and a join multiplies estimates. State that
 # is joined with itself thus doubles the digits of its estimate in every iteration, until planning
 # spends minutes on the arithmetic. Past this many bits, a written table starts the estimate anew.
-MAX_ESTIMATE_BITS = 2_000
+MAX_ESTIMATE_BITS = 4_000
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -76,12 +76,13 @@ def checkpoint(rows: DataFrame, partitions: int | None = None, /, **metrics: Col
     with fixed_partitions(spark, partitions) if partitions else nullcontext():
         planned = observed._jdf.queryExecution()
         planned.executedPlan()
-    if int(planned.optimizedPlan().stats().sizeInBytes()).bit_length() > MAX_ESTIMATE_BITS:
-        return materialize(rows, **metrics)
     shared_folder(spark)
-    saved = observed.checkpoint()
-    path = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-    return Saved(saved, observation.get if metrics else {}, OwnedFolder(spark, path))
+    cut = observed.checkpoint()
+    path = cut._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    saved = Saved(cut, observation.get if metrics else {}, OwnedFolder(spark, path))
+    if planned.optimizedPlan().stats().sizeInBytes().bit_length() > MAX_ESTIMATE_BITS:
+        return replace(materialize(cut).replacing(saved), metrics=saved.metrics)
+    return saved
 
 
 def materialize(rows: DataFrame, /, **metrics: Column) -> Saved:

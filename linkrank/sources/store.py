@@ -105,16 +105,20 @@ class Snapshot:
         ``narrow`` selects rows by their key columns. It is applied straight to the scan, so only
         the selected rows are shuffled to find their newest version.
         """
-        rows = self._load(self.folders(name), self.tables[name])
+        first, *later = folders = self.folders(name)
+        table = self.tables[name]
+        rows = self._load(folders, table)
         rows = narrow(rows) if narrow else rows
-        key = self.tables[name].key
-        if not key:
+        if not table.key:
             return rows
-        columns = [column for column in rows.columns if column not in (_COMMIT, _DELETED)]
-        if len(self.tables[name].folders) > 1:
-            values = [column for column in [*columns, _DELETED] if column not in key]
-            rows = rows.groupBy(*key).agg(*(F.max_by(v, _COMMIT).alias(v) for v in values))
-        return rows.where(~F.col(_DELETED)).select(*columns)
+        if later and narrow:
+            rows = _newest(rows, table.key)
+        elif later:
+            # The bulk of the table needs no shuffle while the changes to it are few.
+            changes = _newest(self._load(later, table), table.key)
+            rows = self._load([first], table).join(changes, table.key, "left_anti")
+            rows = rows.unionByName(changes)
+        return rows.where(~F.col(_DELETED)).drop(_COMMIT, _DELETED)
 
     def lookup(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of a table that agree with some row of ``keys`` in all its columns."""
@@ -125,6 +129,11 @@ class Snapshot:
         return self.store.spark.read.load(folders, table.format, schema).select(*schema.names)
 
 
+def _newest(rows: DataFrame, key: list[str]) -> DataFrame:
+    values = [column for column in rows.columns if column not in key]
+    return rows.groupBy(*key).agg(*(F.max_by(value, _COMMIT).alias(value) for value in values))
+
+
 class Commit(Snapshot):
     """Changes that readers do not see yet. Each write returns its own rows, read back."""
 
@@ -138,10 +147,17 @@ class Commit(Snapshot):
         """Add rows to a table."""
         return self._write(name, self._existing(name) or _Table(rows.schema.jsonValue()), rows)
 
-    def insert_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add those rows whose key the table lacks. ``rows`` must not repeat a key."""
+    def insert_new(
+        self, name: str, rows: DataFrame, key: Sequence[str], among: Column | bool = True
+    ) -> DataFrame:
+        """Add those rows whose key the table lacks. ``rows`` must not repeat a key.
+
+        ``among`` can narrow the search to the stored rows that may have one of these keys.
+        """
         if name in self.tables:
-            rows = rows.join(self.lookup(name, rows.select(*key)), list(key), "left_anti")
+            stored = self.read(name).where(F.lit(among)).select(*key)
+            known = stored.join(rows.select(*key), list(key), "left_semi")
+            rows = rows.join(known, list(key), "left_anti")
         return self.append(name, rows)
 
     def upsert(
@@ -153,6 +169,7 @@ class Commit(Snapshot):
         """
         deleted = F.lit(delete).eqNullSafe(True)
         marked = rows.withColumns({_COMMIT: F.lit(self.number), _DELETED: deleted})
+        marked = marked.select(*key, *marked.drop(*key).columns)
         table = self._existing(name) or _Table(marked.schema.jsonValue(), key=list(key))
         return self._write(name, table, marked).select(*rows.columns)
 

@@ -72,8 +72,8 @@ def start_follow_bursts(
     key = ["src", "first_at"]
 
     def update(commit: Commit, batch: DataFrame) -> None:
-        marks = {"slot": slot_start(F.col("micros"), max_gap), "batch": F.lit(commit.number)}
-        new = commit.insert_new("follows", distinct_follows(batch).withColumns(marks), ["event_id"])
+        slot = slot_start(F.col("micros"), max_gap)
+        new, _ = _store_follows(commit, distinct_follows(batch).withColumn("slot", slot))
         follows = commit.read("follows")
         slots = _session_slots(follows, new.select("src").distinct(), max_gap)
         grown = (F.col("n_follows") >= min_follows) & (F.col("last_batch") == commit.number)
@@ -140,12 +140,8 @@ def start_follow_backs(
 
     def update(commit: Commit, batch: DataFrame) -> None:
         follows = distinct_follows(batch).where("src != dst")
-        new = commit.insert_new(
-            "follows", follows.withColumn("batch", F.lit(commit.number)), ["event_id"]
-        )
-        first, last = _span(new, "micros")
-        near = commit.read("follows").where(F.col("micros").between(first - within, last + within))
-        commit.append("follow_backs", _matches(new, near, within))
+        new, near = _store_follows(commit, follows, margin=within)
+        commit.append("follow_backs", _matches(new, commit.read("follows").where(near), within))
 
     return start_updates(events, store, update, interval)
 
@@ -175,6 +171,14 @@ def _matches(new: DataFrame, known: DataFrame, within: int) -> DataFrame:
     ).where(F.col("delay_micros") <= within)
 
 
+def _store_follows(commit: Commit, follows: DataFrame, margin: int = 0) -> tuple[DataFrame, Column]:
+    """Store and return the follows not seen before, with a filter for their span of time."""
+    first, last = _span(follows, "micros")
+    near = F.col("micros").between(first - margin, last + margin)
+    marked = follows.withColumn("batch", F.lit(commit.number))
+    return commit.insert_new("follows", marked, ["event_id"], among=near), near
+
+
 def _span(rows: DataFrame, column: str) -> tuple[Column, Column]:
     """Smallest and largest value of a column, as literals that reach a scan; null without rows."""
     first, last = rows.agg(F.min(column), F.max(column)).first()
