@@ -143,7 +143,8 @@ def random_walk_rank(
         raise ValueError("walks_per_node and reset must be positive")
     going_on = F.floor((1 - reset) * F.col("walks") + seeded_uniform(seed, "node", "step"))
     first_edge = F.pmod(seeded_hash(seed, "step", "node"), "fanout")
-    dealt = F.expr("(going_on + pmod(position + first_edge, n_edges)) DIV n_edges AS arrived")
+    draws = [going_on.alias("going_on"), first_edge.alias("first_edge")]
+    dealt = F.expr("(going_on + pmod(position + first_edge, fanout)) DIV fanout AS arrived")
     estimate = (reset * F.col("visits") + F.col("walks")) / walks_per_node
     moved = F.abs(F.col("walks") - (1 - reset) * F.col("walks_before")) / walks_per_node
     unsettled = F.count_if(moved > F.greatest(F.lit(1.0), 2 * unfinished_share * estimate))
@@ -153,8 +154,7 @@ def random_walk_rank(
         start = {"step": F.lit(0), "visits": F.lit(0), "walks": F.lit(walks_per_node)}
         nodes, saved = graph.fanouts().withColumns(start), None
         while True:
-            leaving = nodes.select("node", going_on, first_edge, "fanout")
-            leaving = leaving.toDF("node", "going_on", "first_edge", "n_edges").where("going_on > 0")
+            leaving = nodes.select("node", "fanout", *draws).where("going_on > 0")
             arrivals = links.send(leaving).select("node", dealt).where("arrived > 0")
             state = gather(nodes, arrivals, F.sum("arrived").alias("arrived")).selectExpr(
                 "node",

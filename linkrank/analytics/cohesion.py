@@ -19,9 +19,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     up exactly once, where the lists of its two lower corners intersect.
     """
     with NeighbourGraph(edges) as graph:
-        pairs = graph.attach(graph.edges, graph.nodes.toDF("node", "src_degree"), "src")
-        pairs = graph.attach(pairs, graph.nodes.toDF("node", "dst_degree"), "dst")
-        upward = pairs.selectExpr(
+        upward = graph.attach_both(graph.edges, graph.nodes).selectExpr(
             "if(src_degree <= dst_degree, src, dst) AS node",
             "if(src_degree <= dst_degree, dst, src) AS higher",
         )

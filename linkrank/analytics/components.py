@@ -10,13 +10,13 @@ from linkrank.functions.numbers import or_zero, seeded_hash
 from linkrank.operators.edges import EDGE, edge_ends, undirected_pairs
 from linkrank.operators.graph import Graph
 from linkrank.plans.adjacency import find_hubs, gather, node_side, partitions_for
-from linkrank.plans.checkpoints import checkpoint
+from linkrank.plans.checkpoints import Saved, checkpoint
 from linkrank.plans.skew import Hubs, salted_join
 
 # Marks that still move after this many steps are on long paths, where shortcuts are worth a join.
 STEPS_BEFORE_SHORTCUTS = 16
 
-_SMALLEST_LONG = -(1 << 63)
+_LEAST_MARK = -(1 << 63)
 
 
 def name_groups(members: DataFrame) -> DataFrame:
@@ -36,31 +36,39 @@ def weak_components(edges: DataFrame) -> DataFrame:
     graph is treated alike (after Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). The levels are logarithmic in number even for a long chain.
     """
-    levels: list[DataFrame] = []
+    levels: list[Saved] = []
     pairs = checkpoint(undirected_pairs(edges), n=F.count("*"))
     while pairs.metrics["n"] or not levels:
         total_degree = 2 * pairs.metrics["n"]
         partitions = partitions_for(edges.sparkSession, total_degree)
         # The hash of a single long has no collisions, so it serves as a node's name from here on.
         first = F.least(*(seeded_hash(len(levels), end) for end in EDGE))
-        near = checkpoint(_least_around(pairs.rows, first), partitions, top=or_zero(F.max("degree")))
-        hubs = find_hubs(near.rows, F.col("degree"), near.metrics["top"], total_degree)
+        around = _least_around(pairs.rows, first)
+        near = checkpoint(around, partitions, max_degree=or_zero(F.max("degree")))
+        hubs = find_hubs(near.rows, F.col("degree"), near.metrics["max_degree"], total_degree)
 
         first = F.least("src_label", "dst_label")
         far = _least_around(_with_labels(pairs.rows, near.rows, hubs), first).drop("degree")
-        levels.append(checkpoint(far, partitions).replacing(near).rows)
-        merged = _with_labels(pairs.rows, levels[-1], hubs).select("src_label", "dst_label")
+        levels.append(checkpoint(far, partitions, n=F.count("*")).replacing(near))
+        merged = _with_labels(pairs.rows, levels[-1].rows, hubs).select("src_label", "dst_label")
         merged = undirected_pairs(merged.toDF(*EDGE).where("src != dst"))
         pairs = checkpoint(merged, partitions, n=F.count("*")).replacing(pairs)
-
-    # An island is known by the level at which it shrank to one node, and by that node's name.
-    labels = levels[-1].selectExpr("node", "label AS last", f"{len(levels) - 1} AS depth")
-    for depth in reversed(range(len(levels) - 1)):
-        followed = salted_join(levels[depth], labels.toDF("label", "last", "depth"), "label", "left")
-        labels = followed.selectExpr(
+    return name_groups(checkpoint(_islands(levels)).rows)
+
+
+def _islands(levels: list[Saved]) -> DataFrame:
+    """``(node, last, depth)``: the one node that its island shrank to, and at which level."""
+    islands = None
+    for depth, level in reversed(list(enumerate(levels))):
+        if islands is None:
+            islands = level.rows.selectExpr("node", "label AS last", f"{depth} AS depth")
+            continue
+        above = islands.withColumnRenamed("node", "label")
+        followed = salted_join(level.rows, above, "label", "left", max_rows=level.metrics["n"])
+        islands = followed.selectExpr(
             "node", "coalesce(last, label) AS last", f"coalesce(depth, {depth}) AS depth"
         )
-    return name_groups(checkpoint(labels).rows)
+    return islands
 
 
 def _least_around(pairs: DataFrame, label: Column) -> DataFrame:
@@ -99,9 +107,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
         )
         members = whole.save(name_groups(whole.save(labels).rows)).rows
 
-        ends = whole.attach(whole.edges, members.select("node", "component"), "src")
-        ends = whole.attach(ends, members.selectExpr("node", "component AS target"), "dst")
-        closed = ends.groupBy("component").agg(F.expr("every(target = component) AS is_trap"))
+        ends = whole.attach_both(whole.edges, members.select("node", "component"))
+        by_source = ends.groupBy(F.col("src_component").alias("component"))
+        closed = by_source.agg(F.expr("every(src_component = dst_component) AS is_trap"))
         traps = whole.save(closed.where("is_trap")).rows
     sizes = members.where("node = component").selectExpr("component", "component_size AS count")
     flagged = salted_join(members, traps, "component", "left", key_counts=sizes)
@@ -110,55 +118,68 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
 def _split(graph: Graph, attempt: int) -> tuple[DataFrame, DataFrame]:
     """One pass: ``(node, attempt, mark)`` of the solved nodes, and the edges that stay open."""
-    marks = _spread_marks(graph, seed=attempt)
+    marks = _spread_marks(graph, _own_marks(graph, seed=attempt)).select("node", "up", "down")
     solved = marks.where("up = down").selectExpr("node", f"{attempt} AS attempt", "up AS mark")
-    unsolved = marks.where("up != down")
-    ends = graph.attach(graph.edges.where("src != dst"), unsolved, "src")
-    ends = graph.attach(ends, unsolved.toDF("node", "dst_up", "dst_down"), "dst")
-    return solved, graph.save(ends.where("up = dst_up AND down = dst_down").select(*EDGE)).rows
+    ends = graph.attach_both(graph.edges.where("src != dst"), marks.where("up != down"))
+    alike = ends.where("src_up = dst_up AND src_down = dst_down")
+    return solved, graph.save(alike.select(*EDGE)).rows
+
 
+def _own_marks(graph: Graph, seed: int) -> DataFrame:
+    """A unique mark for each node that may be on a cycle.
 
-def _spread_marks(graph: Graph, seed: int) -> DataFrame:
-    """``(node, up, down)``: the least mark upstream and downstream of each node that may cycle."""
+    The best-connected node gets the least of all, so the giant component is solved at once.
+    """
     inner = graph.nodes.where("in_degree > 0 AND out_degree > 0")
     pivot = inner.orderBy(F.desc(F.least("in_degree", "out_degree")), "node").first()
-    if pivot is None:
-        return inner.selectExpr("node", "node AS up", "node AS down")
-    # Marks are unique, and the best-connected node has the least: the giant component goes first.
-    pivot_hash = seeded_hash(seed, F.lit(pivot.node).cast("long"))
-    mark = seeded_hash(seed, "node").bitwiseXOR(pivot_hash).bitwiseXOR(_SMALLEST_LONG)
+    pivot_hash = seeded_hash(seed, F.lit(pivot.node if pivot else 0).cast("long"))
+    mark = seeded_hash(seed, "node").bitwiseXOR(pivot_hash).bitwiseXOR(_LEAST_MARK)
+    own = inner.select("node", mark.alias("own"))
+    return own.selectExpr("*", "own AS up", "own AS down", "true AS moved")
+
 
+def _spread_marks(graph: Graph, marks: DataFrame) -> DataFrame:
+    """Lower ``up`` and ``down`` to the least mark upstream and downstream of each node."""
     links = graph.adjacency(
         graph.edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
     )
     offers = [
-        F.expr("min(sent_up) FILTER (WHERE forward) AS offer_up"),
-        F.expr("min(sent_down) FILTER (WHERE NOT forward) AS offer_down"),
+        F.expr("min(up) FILTER (WHERE forward) AS offer_up"),
+        F.expr("min(down) FILTER (WHERE NOT forward) AS offer_down"),
     ]
-    marks = inner.select("node", mark.alias("up"), mark.alias("down"), F.lit(True).alias("moved"))
+    # Such a node can learn nothing more, and has told all it knows.
+    done = (F.greatest("up", "down") == _LEAST_MARK) & ~F.col("moved")
+    shares = {"moved": F.avg(F.col("moved").cast("int")), "done": F.avg(done.cast("int"))}
     saved = None
     for step in count(1):
-        news = marks.where("moved").selectExpr("node", "up AS sent_up", "down AS sent_down")
-        offered = gather(marks.drop("moved"), links.send(news), *offers)
+        news = links.send(marks.where("moved").select("node", "up", "down"))
+        offered = gather(marks, news, *offers)
         if step > STEPS_BEFORE_SHORTCUTS:
-            offered = _with_shortcuts(offered, marks.withColumn("own", mark))
+            offered = _with_shortcuts(offered, marks, graph.size.n_nodes)
         state = offered.selectExpr(
             "node",
+            "own",
             "least(up, offer_up) AS up",
             "least(down, offer_down) AS down",
             "(offer_up < up OR offer_down < down) IS TRUE AS moved",
         )
-        saved = graph.save(state, n_moved=F.count_if("moved")).replacing(saved)
+        saved = graph.save(state, **shares).replacing(saved)
         marks = saved.rows
-        if not saved.metrics["n_moved"]:
-            return marks.drop("moved")
+        if not saved.metrics["moved"]:
+            return marks
+        if saved.metrics["done"] > 0.5 and saved.metrics["moved"] < 0.05:
+            rest = marks.where(~done)
+            between = graph.attach_both(graph.edges, rest.select("node")).select(*EDGE)
+            with Graph(graph.save(between).rows) as fringe:
+                return marks.where(done).union(_spread_marks(fringe, rest))
 
 
-def _with_shortcuts(offered: DataFrame, marks: DataFrame) -> DataFrame:
+def _with_shortcuts(offered: DataFrame, marks: DataFrame, n_nodes: int) -> DataFrame:
     """Also offer each node the mark that the owner of its mark has learnt of in the meantime."""
     for side in ("up", "down"):
         beaten = marks.where(f"{side} < own").select("own", side).toDF(side, "shortcut")
-        offered = salted_join(offered, beaten, side, "left", marks.groupBy(side).count())
+        holders = marks.groupBy(side).count()
+        offered = salted_join(offered, beaten, side, "left", holders, max_rows=n_nodes)
         offered = offered.withColumn(f"offer_{side}", F.least(f"offer_{side}", "shortcut"))
         offered = offered.drop("shortcut")
     return offered

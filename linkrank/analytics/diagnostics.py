@@ -153,4 +153,5 @@ def top_contributors(edges: DataFrame, ranks: DataFrame, k: int = 3) -> DataFram
     largest = top_rows(received, k, [F.desc("contribution"), "follower"], ["node"])
     totals = received.groupBy("node").agg(F.sum("contribution").alias("total"))
     share = F.try_divide("contribution", "total").alias("share")
-    return largest.join(totals, "node").select("node", "position", "follower", "contribution", share)
+    explained = largest.join(totals, "node")
+    return explained.select("node", "position", "follower", "contribution", share)

@@ -59,7 +59,7 @@ def node_profiles(edges: DataFrame) -> DataFrame:
 
 
 def degree_distribution(edges: DataFrame) -> DataFrame:
-    """``(kind, degree, n_nodes, share_at_least)`` for ``in``, ``out`` and ``out_with_backlinks``."""
+    """``(kind, degree, n_nodes, share_at_least)`` of ``in``, ``out`` and ``out_with_backlinks``."""
     degrees = node_degrees(edges).selectExpr(
         "in_degree AS `in`",
         "out_degree AS out",
@@ -98,9 +98,10 @@ def audience_overlap(edges: DataFrame, k: int = 20) -> DataFrame:
         f"struct({a.node}L, {b.node}L, {a.in_degree + b.in_degree}L, {bit_a}, {bit_b})"
         for (bit_a, a), (bit_b, b) in combinations(enumerate(leaders), 2)
     )
+    each_pair = f"inline(array({pairs})) AS (node_a, node_b, total, bit_a, bit_b)"
     follows_both = F.expr("getbit(mask, bit_a) * getbit(mask, bit_b)")
     return (
-        audiences.selectExpr("*", f"inline(array({pairs})) AS (node_a, node_b, total, bit_a, bit_b)")
+        audiences.selectExpr("*", each_pair)
         .groupBy("node_a", "node_b", "total")
         .agg(F.sum(follows_both * F.col("count")).alias("n_shared"))
         .selectExpr("node_a", "node_b", "n_shared", "n_shared / (total - n_shared) AS jaccard")

@@ -75,7 +75,8 @@ def _side_by_side(runs: DataFrame, pairs: DataFrame, value: str) -> DataFrame:
     """``(run_date, node, newer, older)``: a value of each node that a run shares with the last."""
     newer = runs.select("run_date", "node", value).toDF("run_date", "node", "newer")
     older = runs.select("run_date", "node", value).toDF("previous_date", "node", "older")
-    return newer.join(pairs, "run_date").join(older, ["previous_date", "node"]).drop("previous_date")
+    shared = newer.join(pairs, "run_date").join(older, ["previous_date", "node"])
+    return shared.drop("previous_date")
 
 
 def _rank_correlation(shared: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Rankings of altered graphs, which are marked on one edge table and ranked in one loop."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ WEEKS_PER_LOOP = 6
 def weekly_top_ranks(
     edges: DataFrame, events: DataFrame, k: int = TOP_LIST_SIZE, **options
 ) -> DataFrame:
-    """``(week_start, position, node, rank)``: the top ``k`` at the end of each UTC week with events.
+    """``(week_start, position, node, rank)``: the top ``k`` after each UTC week with events.
 
     ``edges`` is the graph before the first event; repeats in it do no harm.
     """
@@ -30,17 +28,17 @@ def weekly_top_ranks(
     # The calendar bounds this list, at 53 dates for each year of the log.
     weeks = sorted(row.week for row in changes.select("week").distinct().collect())
 
-    leaders = small_table(spark, [], "week_start date, position int, node long, rank double")
+    leaders = small_table(spark, [], "week_start int, position int, node long, rank double")
     for first in range(0, len(weeks), WEEKS_PER_LOOP):
         group = {f"week_{n}": week for n, week in enumerate(weeks[first : first + WEEKS_PER_LOOP])}
         variants = {name: RankOptions(weight=name, **options) for name in group}
         ranking = rank_variants(_weekly_edges(edges, changes, group), variants)
-        starts = small_table(spark, group.items(), "variant string, week_start date")
+        starts = small_table(spark, group.items(), "variant string, week_start int")
         leaders = leaders.unionByName(ranking.top_lists(k).join(starts, "variant").drop("variant"))
-    return leaders
+    return leaders.withColumn("week_start", F.date_from_unix_date("week_start"))
 
 
-def _weekly_edges(edges: DataFrame, changes: DataFrame, weeks: dict[str, date]) -> DataFrame:
+def _weekly_edges(edges: DataFrame, changes: DataFrame, weeks: dict[str, int]) -> DataFrame:
     """Distinct pairs with a column per week: 1 if the edge exists at its end, else null."""
     decided = changes.groupBy(*EDGE).agg(
         *(

@@ -35,7 +35,7 @@ def merge_edge_files(lines: DataFrame, store: TableStore, strict: bool = False)
         commit.insert_new("quarantine", invalid.groupBy(*line).count(), line)
 
         crawled = edges.groupBy(*EDGE).agg(F.min("file_name").alias("file_name"))
-        merged = crawled.join(commit.lookup("edges", crawled.select(*EDGE)), EDGE, "left")
+        merged = crawled.join(commit.read_for("edges", crawled.select(*EDGE)), EDGE, "left")
         changed = merged.where(F.col("first_file").isNull() | F.expr("file_name < first_file"))
         origin = F.when(F.col("origin").isin("stored", "both"), "both").otherwise("crawled")
         rows = changed.select(*EDGE, origin.alias("origin"), F.col("file_name").alias("first_file"))

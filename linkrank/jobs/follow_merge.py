@@ -32,7 +32,7 @@ def apply_events(commit: Commit, events: DataFrame) -> DataFrame:
     commit.insert_new("quarantine", invalid_events(events), ["event_id"])
     arrived = last_events(events)
     when = F.struct("event_time", "event_id")
-    stored = commit.lookup("edges", arrived.select(*EDGE))
+    stored = commit.read_for("edges", arrived.select(*EDGE))
     stored = stored.select(*EDGE, when.alias("decided_by"), F.col("live").alias("was_live"))
     is_news = F.col("decided_by.event_time").isNull() | (when > F.col("decided_by"))
     news = arrived.join(stored, EDGE, "left").where(is_news).drop("decided_by")

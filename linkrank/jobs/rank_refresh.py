@@ -16,14 +16,16 @@ def start_rank_table(ranks: DataFrame, store: TableStore) -> None:
             commit.replace("ranks", ranks.select("node", "rank"))
 
 
-def refresh_ranks(edges: DataFrame, store: TableStore, strict: bool = False, **options) -> DataFrame:
+def refresh_ranks(
+    edges: DataFrame, store: TableStore, strict: bool = False, **options
+) -> DataFrame:
     """Rank ``(src, dst)`` rows and merge the result into the table ``ranks``.
 
     Saves and returns ``changes(node, change, old_rank, new_rank)``, where ``change`` is
     ``inserted``, ``updated`` or ``deleted``. Rows with a null end go to ``quarantine``, or fail
     the job if ``strict``. The old table stays the current one until all three are written.
     """
-    ranks = rank_nodes(complete_rows(edges, strict=strict), **options)
+    ranks = rank_nodes(complete_rows(edges, strict=strict), **options).toDF("node", "new_rank")
     change = (
         F.when(F.col("old_rank").isNull(), "inserted")
         .when(F.col("new_rank").isNull(), "deleted")
@@ -35,7 +37,7 @@ def refresh_ranks(edges: DataFrame, store: TableStore, strict: bool = False, **o
             stored = commit.read("ranks")
         else:
             stored = small_table(store.spark, [], "node long, rank double")
-        merged = stored.toDF("node", "old_rank").join(ranks.toDF("node", "new_rank"), "node", "full")
+        merged = stored.toDF("node", "old_rank").join(ranks, "node", "full")
         changes = commit.replace(
             "changes", merged.select("node", change.alias("change"), "old_rank", "new_rank")
         )

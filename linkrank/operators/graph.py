@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.numbers import or_zero
-from linkrank.operators.edges import node_degrees, reverse_edges, summary_counts, undirected_pairs
+from linkrank.operators.edges import (
+    EDGE,
+    node_degrees,
+    reverse_edges,
+    summary_counts,
+    undirected_pairs,
+)
 from linkrank.plans.adjacency import Adjacency, find_hubs, node_side, partitions_for
 from linkrank.plans.checkpoints import Saved, cached, checkpoint
 
@@ -56,6 +62,13 @@ class Graph:
         """Join ``values(node, ...)`` to the given end of edges of this graph."""
         return self.hubs.join(edges, node_side(values.withColumnRenamed("node", end), bulky), end)
 
+    def attach_both(self, edges: DataFrame, values: DataFrame) -> DataFrame:
+        """Join ``values(node, ...)`` to both ends, with the prefixes ``src_`` and ``dst_``."""
+        for end in EDGE:
+            names = {name: f"{end}_{name}" for name in values.columns if name != "node"}
+            edges = self.attach(edges, values.withColumnsRenamed(names), end)
+        return edges
+
     def with_backlinks(self) -> DataFrame:
         """The edges, and one from every sink to each of its followers."""
         sinks = self.nodes.where("out_degree = 0").select("node")

@@ -125,6 +125,8 @@ class _Variant:
     """The columns by which one variant reads the node table and the edges."""
 
     def __init__(self, name: str, options: RankOptions, weighted: bool):
+        if not name.isidentifier() or name in ("node", "in_degree", "out_degree"):
+            raise ValueError(f"{name!r} cannot name a column of ranks")
         self.name = name
         self.options = options
         self.weight = f"weight_{name}" if weighted else None
@@ -250,11 +252,11 @@ class Ranker:
         ranks, measures = {}, {}
         for variant in self._variants:
             fallback = F.lit(None) if resumed else variant.usual_start
-            ranks[variant.name] = F.coalesce("given", fallback)
+            ranks[variant.name] = F.coalesce("given rank", fallback)
             measures |= variant.measures(F.col(variant.name))
-        given = given.select("node", F.col("rank").alias("given"))
-        nodes = self.graph.nodes.join(given, "node", "left").withColumns(ranks).drop("given")
-        saved = checkpoint(nodes, **measures)
+        given = given.select("node", F.col("rank").alias("given rank"))
+        nodes = self.graph.nodes.join(given, "node", "left").withColumns(ranks)
+        saved = checkpoint(nodes.drop("given rank"), **measures)
         return saved.rows, saved.metrics
 
 

@@ -4,7 +4,6 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkrank.plans.checkpoints import fixed_partitions
 from linkrank.plans.skew import ROWS_PER_SALT, SALT, Hubs

@@ -8,7 +8,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -24,6 +24,11 @@ MAX_ESTIMATE_BITS = 4_000
 
 MAX_BROADCAST_ROWS = 500_000
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 _PLANNING = threading.RLock()
 
 
@@ -72,8 +77,8 @@ def checkpoint(rows: DataFrame, partitions: int | None = None, /, **metrics: Col
     can pass the number of shuffle ``partitions``; see :func:`fixed_partitions`.
     """
     spark = rows.sparkSession
-    observed, observation = _observe(rows, metrics)
     with fixed_partitions(spark, partitions) if partitions else nullcontext():
+        observed, observation = _observe(rows, metrics)
         planned = observed._jdf.queryExecution()
         planned.executedPlan()
     shared_folder(spark)
@@ -115,30 +120,39 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if level.useMemory or level.useDisk:
         yield rows
         return
+    with _planning(rows.sparkSession, {_COALESCE_CACHED: "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
 
-@contextmanager
-def fixed_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+def fixed_partitions(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
     """Give the plans made in this block a fixed number of shuffle partitions.
 
     Such a plan runs as one job, without the pause for adaptive planning after every stage, and
-    its partitioning is still known to later plans once it is cached or checkpointed. The block is
-    meant for planning only, so the session's own settings are back before anything runs.
+    frees its shuffle files when it ends. Once it is cached or checkpointed, later plans still
+    know how it is partitioned.
     """
-    wanted = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": partitions}
+    return _planning(spark, {_ADAPTIVE: "false", _PARTITIONS: str(partitions), _CLEAN_UP: "true"})
+
+
+@contextmanager
+def _planning(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings while a plan is made. The session has its own back before anything runs."""
     with _PLANNING:
-        usual = {key: spark.conf.get(key) for key in wanted}
+        usual = {key: spark.conf.get(key, None) for key in settings}
         try:
-            for key, value in wanted.items():
+            for key, value in settings.items():
                 spark.conf.set(key, value)
             yield
         finally:
             for key, value in usual.items():
-                spark.conf.set(key, value)
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def _observe(rows: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:

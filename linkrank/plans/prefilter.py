@@ -1,0 +1,28 @@
+"""Thinning out a large table at the scan, before it is joined with a much smaller one."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linkrank.functions.numbers import bit
+
+# The filter has at most this many 64-bit words, however many keys there are. With ten million
+# keys it lets about one in seventy of the other rows through.
+FILTER_WORDS = 1 << 21
+
+
+def may_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``keys`` in all its columns, and a few that do not.
+
+    ``rows`` are not shuffled, even if the keys are too many to broadcast: they are tested against
+    a Bloom filter, in which each key sets three bits of one word. Key types must be the same.
+    """
+    word, bits = _fingerprint(keys.columns)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def _fingerprint(columns: list[str]) -> tuple[Column, Column]:
+    digest = F.xxhash64(*columns)
+    first, second, third = (bit(F.shiftright(digest, at).bitwiseAND(63)) for at in (40, 46, 52))
+    return F.pmod(digest, F.lit(FILTER_WORDS)), first.bitwiseOR(second).bitwiseOR(third)

@@ -27,14 +27,19 @@ def salted_join(
     on: str | Sequence[str],
     how: str = "inner",
     key_counts: DataFrame | None = None,
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows_per_salt: int | None = None,
+    max_rows: float = math.inf,
 ) -> DataFrame:
     """Join distinct but skewed ``rows`` with a ``lookup`` that has few rows per key.
 
     ``how`` is an inner or left join type. The hot keys are found within the same lazy plan, from
-    ``key_counts`` (the key columns and ``count``) if the caller has them at hand.
+    ``key_counts`` (the key columns and ``count``) if the caller has them at hand. There is no
+    need to look for any if the caller knows that there are only ``max_rows`` rows, and that is few.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    rows_per_salt = rows_per_salt or ROWS_PER_SALT
+    if max_rows <= rows_per_salt:
+        return rows.join(lookup, keys, how)
     if key_counts is None:
         key_counts = rows.groupBy(*keys).count()
     n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).cast("int")

@@ -12,7 +12,8 @@ degrees AS (
 
 NEIGHBOURS = """
 neighbours AS (
-    SELECT src, dst FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst)"""
+    SELECT src, dst FROM edges WHERE src <> dst
+    UNION SELECT dst, src FROM edges WHERE src <> dst)"""
 
 PARSED_LINES = r"""
 fields AS (

@@ -1,5 +1,7 @@
 """The streaming jobs, backfilled from the input tables in several deliveries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.functions.times import DAY, HOUR, MINUTE
@@ -16,7 +18,7 @@ DELIVERIES = 3
 def stream_edge_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edge table that results from loading the crawled lines as they arrive."""
     lines, store = read_table(spark, data_dir, "edge_lines"), scratch_store(spark)
-    replay_lines(lines, lambda new: edge_files.start_edge_ingest(new, store), DELIVERIES)
+    replay_lines(lines, partial(edge_files.start_edge_ingest, store=store), DELIVERIES)
     return store.read("edges")
 
 
@@ -26,7 +28,7 @@ STREAM_EDGE_INGEST_SQL = f"WITH {LINE_EDGES} SELECT src, dst FROM edges"
 def stream_rank_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank table that is published once the second half of the crawl has arrived."""
     lines, store = read_table(spark, data_dir, "edge_lines"), scratch_store(spark)
-    replay_lines(lines, lambda new: edge_files.start_rank_refresh(new, store), n_batches=2)
+    replay_lines(lines, partial(edge_files.start_rank_refresh, store=store), n_batches=2)
     return store.read("ranks")
 
 
@@ -36,8 +38,8 @@ STREAM_RANK_REFRESH_SQL = f"WITH RECURSIVE {LINE_EDGES}, {sql.ranking()} SELECT
 def stream_backlink_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlink table after follows and unfollows have made and unmade sinks."""
     events, store = read_table(spark, data_dir, "follow_events"), scratch_store(spark)
-    edges = edge_rows(spark, data_dir)
-    replay_events(events, lambda new: live_graph.start_backlink_upkeep(new, edges, store), DELIVERIES)
+    start = partial(live_graph.start_backlink_upkeep, edges=edge_rows(spark, data_dir), store=store)
+    replay_events(events, start, DELIVERIES)
     return live_graph.current_backlinks(store)
 
 
@@ -48,8 +50,8 @@ WITH {EDGES}, {CHANGES}, {CURRENT_EDGES} {sql.backlinks_of("current_edges")}"""
 def stream_follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's follower and following counts after the last event."""
     events, store = read_table(spark, data_dir, "follow_events"), scratch_store(spark)
-    edges = edge_rows(spark, data_dir)
-    replay_events(events, lambda new: live_graph.start_follower_counts(new, edges, store), DELIVERIES)
+    start = partial(live_graph.start_follower_counts, edges=edge_rows(spark, data_dir), store=store)
+    replay_events(events, start, DELIVERIES)
     return live_graph.follower_counts(store)
 
 
@@ -65,7 +67,7 @@ FROM (SELECT node, (SELECT count(*) FROM current_edges WHERE dst = node) AS in_d
 def stream_trending_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten accounts with the most new followers in each sliding 24-hour window."""
     events, store = read_table(spark, data_dir, "follow_events"), scratch_store(spark)
-    replay_events(events, lambda new: activity.start_trending_accounts(new, store), DELIVERIES)
+    replay_events(events, partial(activity.start_trending_accounts, store=store), DELIVERIES)
     return store.read("trending")
 
 
@@ -88,7 +90,7 @@ FROM counts QUALIFY position <= 10"""
 def stream_follow_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow sprees, a common way to game the ranking: 20 or more follows without a pause."""
     events, store = read_table(spark, data_dir, "follow_events"), scratch_store(spark)
-    replay_events(events, lambda new: activity.start_follow_bursts(new, store), DELIVERIES)
+    replay_events(events, partial(activity.start_follow_bursts, store=store), DELIVERIES)
     return store.read("bursts")
 
 
@@ -109,7 +111,7 @@ FROM sessions GROUP BY src, session HAVING count(*) >= 20"""
 def stream_follow_backs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traded follows: those that the other account returned within a day."""
     events, store = read_table(spark, data_dir, "follow_events"), scratch_store(spark)
-    replay_events(events, lambda new: activity.start_follow_backs(new, store), DELIVERIES)
+    replay_events(events, partial(activity.start_follow_backs, store=store), DELIVERIES)
     return store.read("follow_backs")
 
 

@@ -58,7 +58,8 @@ def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRIANGLE_COUNTS_SQL = f"""
 WITH {EDGES}, {DEGREES}, {NEIGHBOURS},
-sizes AS (SELECT node, count(dst) AS k FROM degrees LEFT JOIN neighbours ON src = node GROUP BY node),
+sizes AS (
+    SELECT node, count(dst) AS k FROM degrees LEFT JOIN neighbours ON src = node GROUP BY node),
 upward AS MATERIALIZED (
     SELECT src, dst FROM neighbours JOIN sizes a ON a.node = src JOIN sizes b ON b.node = dst
     WHERE (a.k, src) < (b.k, dst)),

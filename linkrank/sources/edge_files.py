@@ -12,12 +12,15 @@ from linkrank.plans.checkpoints import cached
 # Ends the name of a folder that stands for one file; see write_named_lines.
 _PARTS = ".parts"
 
+_BOM = "\ufeff"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line)`` from a text file, a folder or a glob, given as a path or URI."""
     text = spark.read.text(str(path))
     if "file_name" in text.columns:
-        name = F.url_decode(F.left("file_name", F.length("file_name") - len(_PARTS)))
+        name = F.left("file_name", F.length("file_name") - len(_PARTS))
+        name = F.url_decode(F.translate(name, "~", "%"))
     else:
         name = _own_file_name()
     return text.select(name.alias("file_name"), F.col("value").alias("line"))
@@ -33,8 +36,8 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Add the ``line`` column, unchanged, to a folder of text files."""
-    lines.select("line").write.mode("append").text(str(folder))
+    """Add the ``line`` column to a folder of text files."""
+    lines.select(_as_written()).write.mode("append").text(str(folder))
 
 
 def write_named_lines(lines: DataFrame, folder: str) -> None:
@@ -42,8 +45,8 @@ def write_named_lines(lines: DataFrame, folder: str) -> None:
 
     Each file becomes a folder of parts, so that no large file has to pass through one task.
     """
-    name = F.concat(F.url_encode("file_name"), F.lit(_PARTS))
-    named = lines.select(name.alias("file_name"), "line")
+    name = F.concat(F.translate(F.url_encode("file_name"), "%", "~"), F.lit(_PARTS))
+    named = lines.select(name.alias("file_name"), _as_written())
     named.write.mode("append").partitionBy("file_name").text(str(folder))
 
 
@@ -86,6 +89,12 @@ def split_lines(
         yield edges, parsed.where(invalid).select(*lines.columns)
 
 
+def _as_written() -> Column:
+    """The line. Reading drops one byte order mark that starts a file, so such a line gets two."""
+    line = F.col("line")
+    return F.when(line.startswith(_BOM), F.concat(F.lit(_BOM), line)).otherwise(line).alias("line")
+
+
 def _own_file_name() -> Column:
     """The name of the file being read. Spark reports it escaped as in a URI."""
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

@@ -14,7 +14,9 @@ from linkrank.sources.tables import SCHEMAS
 StartStream = Callable[[DataFrame], StreamingQuery]
 
 
-def stream_events(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_events(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Follow events as a stream of the Parquet files that arrive in a folder."""
     reader = spark.readStream.schema(SCHEMAS["follow_events"])
     if files_per_batch:

@@ -13,8 +13,9 @@ time.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -23,21 +24,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linkrank.plans.prefilter import may_match
 from linkrank.sources import filesystem
 
-# A table that has grown to this many folders is rewritten as one before its next change.
-MAX_FOLDERS = 64
+# Whenever a table has gained this many folders, they are rewritten as one. Older ones stay put.
+FOLDERS_PER_MERGE = 64
 
 _COMMIT = "_commit"
 _DELETED = "_deleted"
+_FOLDER_NAME = re.compile(r"\d{10}-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
 class _Table:
+    """A table's entry in a commit file. The first ``n_settled`` folders are never rewritten."""
+
     schema: dict
     format: str = "parquet"
     key: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
+    n_settled: int = 1
 
 
 class TableStore:
@@ -72,13 +78,16 @@ class TableStore:
         filesystem.publish_text(self.spark, self._commit_file(commit.number), content)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes. They may go once no job reads or writes them."""
-        return [
+        """Folders of replaced or unfinished writes. They may go once no job is using them."""
+        latest = self.latest()
+        current = {folder for name in latest.tables for folder in latest.folders(name)}
+        folders = [
             f"{self.path}/{name}/{folder}"
-            for name, table in self.latest().tables.items()
+            for name in filesystem.list_names(self.spark, self.path)
             for folder in filesystem.list_names(self.spark, f"{self.path}/{name}")
-            if folder not in table.folders
+            if _FOLDER_NAME.fullmatch(folder)
         ]
+        return [folder for folder in folders if folder not in current]
 
     def _commit_file(self, number: int) -> str:
         return f"{self.path}/_commits/{number:010d}.json"
@@ -99,41 +108,28 @@ class Snapshot:
             raise FileNotFoundError(f"{self.store.path} has no table {name!r}")
         return [f"{self.store.path}/{name}/{folder}" for folder in self.tables[name].folders]
 
-    def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The rows of a table.
-
-        ``narrow`` selects rows by their key columns. It is applied straight to the scan, so only
-        the selected rows are shuffled to find their newest version.
+    def read(self, name: str) -> DataFrame:
+        """The rows of a table."""
+        (first, *later), table = self.folders(name), self.tables[name]
+        if not (table.key and later):
+            return _visible(self._load([first, *later], table), table)
+        changes = _newest(self._load(later, table), table)
+        unchanged = self._load([first], table).join(changes, table.key, "left_anti")
+        return _visible(unchanged.unionByName(changes), table)
+
+    def read_for(self, name: str, keys: DataFrame) -> DataFrame:
+        """The part of a table that a join with ``keys`` needs; it may hold a few other rows.
+
+        The table is scanned but not shuffled. In an upserted table, ``keys`` are key columns.
         """
-        first, *later = folders = self.folders(name)
-        table = self.tables[name]
-        rows = self._load(folders, table)
-        rows = narrow(rows) if narrow else rows
-        if not table.key:
-            return rows
-        if later and narrow:
-            rows = _newest(rows, table.key)
-        elif later:
-            # The bulk of the table needs no shuffle while the changes to it are few.
-            changes = _newest(self._load(later, table), table.key)
-            rows = self._load([first], table).join(changes, table.key, "left_anti")
-            rows = rows.unionByName(changes)
-        return rows.where(~F.col(_DELETED)).drop(_COMMIT, _DELETED)
-
-    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows of a table that agree with some row of ``keys`` in all its columns."""
-        return self.read(name, lambda rows: rows.join(keys, keys.columns, "left_semi"))
+        folders, table = self.folders(name), self.tables[name]
+        return _visible(_newest(may_match(self._load(folders, table), keys), table), table)
 
     def _load(self, folders: list[str], table: _Table) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         return self.store.spark.read.load(folders, table.format, schema).select(*schema.names)
 
 
-def _newest(rows: DataFrame, key: list[str]) -> DataFrame:
-    values = [column for column in rows.columns if column not in key]
-    return rows.groupBy(*key).agg(*(F.max_by(value, _COMMIT).alias(value) for value in values))
-
-
 class Commit(Snapshot):
     """Changes that readers do not see yet. Each write returns its own rows, read back."""
 
@@ -155,8 +151,7 @@ class Commit(Snapshot):
         ``among`` can narrow the search to the stored rows that may have one of these keys.
         """
         if name in self.tables:
-            stored = self.read(name).where(F.lit(among)).select(*key)
-            known = stored.join(rows.select(*key), list(key), "left_semi")
+            known = self.read_for(name, rows.select(*key)).where(F.lit(among))
             rows = rows.join(known, list(key), "left_anti")
         return self.append(name, rows)
 
@@ -167,9 +162,8 @@ class Commit(Snapshot):
 
         Only the given rows are written, however large the table is. They must not repeat a key.
         """
-        deleted = F.lit(delete).eqNullSafe(True)
-        marked = rows.withColumns({_COMMIT: F.lit(self.number), _DELETED: deleted})
-        marked = marked.select(*key, *marked.drop(*key).columns)
+        marks = {_COMMIT: F.lit(self.number), _DELETED: F.lit(delete).eqNullSafe(True)}
+        marked = rows.select(*key, *rows.drop(*key).columns).withColumns(marks)
         table = self._existing(name) or _Table(marked.schema.jsonValue(), key=list(key))
         return self._write(name, table, marked).select(*rows.columns)
 
@@ -178,13 +172,17 @@ class Commit(Snapshot):
         self.tables.pop(name, None)
 
     def _existing(self, name: str) -> _Table | None:
-        table = self.tables.get(name)
-        if table and table.folders[-1].startswith(self._prefix()):
+        """The table that is about to gain a folder, with its recent ones merged if they are due."""
+        if name not in self.tables:
+            return None
+        table = self.tables[name]
+        if table.folders[-1].startswith(self._prefix()):
             raise ValueError(f"table {name!r} was already changed in this commit")
-        if table and len(table.folders) >= MAX_FOLDERS:
-            marks = {_COMMIT: F.lit(0), _DELETED: F.lit(False)} if table.key else {}
-            self._write(name, replace(table, folders=[]), self.read(name).withColumns(marks))
-        return self.tables.get(name)
+        settled, recent = table.folders[: table.n_settled], self.folders(name)[table.n_settled :]
+        if len(recent) >= FOLDERS_PER_MERGE:
+            merged = _newest(self._load(recent, table), table)
+            self._write(name, replace(table, folders=settled, n_settled=len(settled) + 1), merged)
+        return self.tables[name]
 
     def _write(
         self, name: str, table: _Table, rows: DataFrame, partition_by: Sequence[str] = ()
@@ -197,3 +195,15 @@ class Commit(Snapshot):
 
     def _prefix(self) -> str:
         return f"{self.number:010d}-"
+
+
+def _newest(rows: DataFrame, table: _Table) -> DataFrame:
+    """The last version of each key, if the table has versions."""
+    if not table.key:
+        return rows
+    values = [F.max_by(name, _COMMIT).alias(name) for name in rows.columns if name not in table.key]
+    return rows.groupBy(*table.key).agg(*values)
+
+
+def _visible(rows: DataFrame, table: _Table) -> DataFrame:
+    return rows.where(~F.col(_DELETED)).drop(_COMMIT, _DELETED) if table.key else rows

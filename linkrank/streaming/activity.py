@@ -74,8 +74,8 @@ def start_follow_bursts(
     def update(commit: Commit, batch: DataFrame) -> None:
         slot = slot_start(F.col("micros"), max_gap)
         new, _ = _store_follows(commit, distinct_follows(batch).withColumn("slot", slot))
-        follows = commit.read("follows")
-        slots = _session_slots(follows, new.select("src").distinct(), max_gap)
+        follows = commit.read_for("follows", new.select("src"))
+        slots = _session_slots(follows, max_gap)
         grown = (F.col("n_follows") >= min_follows) & (F.col("last_batch") == commit.number)
         flagged = materialize(slots.where(grown)).rows
 
@@ -83,15 +83,15 @@ def start_follow_bursts(
         sessions = members.groupBy(*key, "last_at", "n_follows")
         bursts = sessions.agg(F.count_distinct("dst").alias("n_accounts"))
         if "bursts" in commit.tables:
-            absorbed = _absorbed(commit.lookup("bursts", flagged.select("src")), flagged, max_gap)
+            absorbed = _absorbed(commit.read_for("bursts", flagged.select("src")), flagged, max_gap)
             bursts = bursts.unionByName(absorbed, allowMissingColumns=True)
         commit.upsert("bursts", bursts, key, delete=F.col("n_follows").isNull())
 
     return start_updates(events, store, update, interval)
 
 
-def _session_slots(follows: DataFrame, accounts: DataFrame, max_gap: int) -> DataFrame:
-    """One row for each time slot in which one of the accounts followed, with its session.
+def _session_slots(follows: DataFrame, max_gap: int) -> DataFrame:
+    """One row for each time slot in which an account followed, with its session.
 
     A slot is as long as the largest gap, so all its follows share a session. The windows thus
     see one row per slot of the calendar at most, however many follows an account fires off.
@@ -106,8 +106,7 @@ def _session_slots(follows: DataFrame, accounts: DataFrame, max_gap: int) -> Dat
     starts_anew = F.col("first") - F.lag("last").over(in_order) > max_gap
     session = Window.partitionBy("src", "session")
     return (
-        slots.join(accounts, "src", "left_semi")
-        .withColumn("starts_anew", starts_anew)
+        slots.withColumn("starts_anew", starts_anew)
         .withColumn("session", F.count_if("starts_anew").over(in_order))
         .select(
             "src",

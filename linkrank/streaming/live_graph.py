@@ -67,7 +67,7 @@ def _update_counts(commit: Commit, changes: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("incoming"), 0).otherwise(step)).alias("step_out"),
         )
     )
-    counts = steps.join(commit.lookup("counts", steps.select("node")), "node", "left").select(
+    counts = steps.join(commit.read_for("counts", steps.select("node")), "node", "left").select(
         "node",
         (or_zero("in_degree") + F.col("step_in")).alias("in_degree"),
         (or_zero("out_degree") + F.col("step_out")).alias("out_degree"),
@@ -88,7 +88,8 @@ def _update_backlinks(commit: Commit, batch: DataFrame) -> None:
 
     # An account that became a sink, or stopped being one, changes those of all its followers.
     turned = accounts.where(is_sink != was_sink).select("node", "in_degree", is_sink.alias("due"))
-    by_account = commit.read("edges", lambda stored: edges_into(stored, turned)).where("live")
+    stored = commit.read_for("edges", turned.selectExpr("node AS dst")).where("live")
+    by_account = edges_into(stored.select(*EDGE), turned)
     _upsert_backlinks(commit, by_edge.unionByName(by_account.select(*EDGE, "due")))
 
 

@@ -36,7 +36,7 @@ def plan_of(frame: DataFrame) -> str:
 
 @contextmanager
 def stopping_before_commit():
-    """Expects the job in the block to be cut off after writing its files, before committing them."""
+    """Expects the job in the block to be cut off between writing and committing."""
     stop = InterruptedError("stopped for the test")
     with (
         mock.patch("linkrank.sources.filesystem.publish_text", side_effect=stop),

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 import linkrank
-from linkrank.sources.edge_files import read_lines, split_lines, write_named_lines
+from linkrank.sources.edge_files import read_lines, split_lines, write_lines, write_named_lines
 from tests.support import LONG_MAX, LONG_MIN, by_key, rows
 
 VALID = {
@@ -21,7 +21,7 @@ VALID = {
 # Deliberately broken lines, made up for the test.
 INVALID = [
     *("", " ", " 1 2", "\t1 2", "# c", "a b", "9", "9 ", "1,2", '"1" "2"', "1.0 2", "1 2x"),
-    *("1 2e3", "1 0x2", "+ 2", "--1 2", "1 2", "1 2 ", "1 2\x85", "١ ٢"),
+    *("1 2e3", "1 0x2", "+ 2", "--1 2", "1\u00a02", "1 2\u2028", "1 2\x85", "١ ٢"),
     *(f"{LONG_MAX + 1} 1", f"1 {LONG_MIN - 1}", "9" * 20_000 + " 1"),
 ]
 
@@ -56,6 +56,11 @@ def test_edges_and_invalid_lines_add_up_to_the_input(spark, tmp_path):
         assert rows(invalid) == [("crawl 1+2 100%.txt", line) for line in ("", "bad", "bad")]
 
 
+def test_a_byte_order_mark_spoils_a_stored_line_wherever_it_is_written(spark, table, tmp_path):
+    write_lines(table([("\ufeff1 2",)] * 2, "line string").coalesce(1), tmp_path)
+    assert rows(linkrank.read_edge_list(spark, tmp_path)) == []
+
+
 def test_named_lines_come_back_unchanged(spark, table, tmp_path):
     names = ["", "007", "a/b=c.txt", "50% +x", "_hidden", "música 🎵", "2024-03-04"]
     lines = sorted((name, line) for name in names for line in ("", " 1\t2 ", '"é"'))

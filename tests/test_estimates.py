@@ -23,8 +23,8 @@ def audiences(network):
 @pytest.fixture(scope="module")
 def raw_rows():
     draw = random.Random(21)
-    popular = [(draw.randrange(30_000), int(draw.paretovariate(0.2)) % 10**9) for _ in range(80_000)]
-    return popular + [(5, 5)] * 1000
+    followed = [int(draw.paretovariate(0.2)) % 10**9 for _ in range(80_000)]
+    return [(draw.randrange(30_000), dst) for dst in followed] + [(5, 5)] * 1000
 
 
 def test_summary_estimates_are_within_five_percent(edges, raw_rows):

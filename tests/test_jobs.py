@@ -28,7 +28,8 @@ def test_the_ranking_job_saves_its_report_and_figures(spark, toy_files, store, c
     top = rows(find_top_influencers(spark, toy_files, store.path, k=3, debug=True, **options))
     vectors = brute_force.rank_vectors(TOY, **options)
 
-    assert top == [(n, node, pytest.approx(vectors[2][node])) for n, node in enumerate((4, 2, 3), 1)]
+    leaders = enumerate((4, 2, 3), start=1)
+    assert top == [(position, node, pytest.approx(vectors[2][node])) for position, node in leaders]
     (report,) = Path(*store.latest().folders("report")).glob("part-*")
     assert report.read_text().splitlines() == [f"({node}, {rank})" for _, node, rank in top]
     assert rows(store.read("summary")) == [(5, 8, 3)]

@@ -103,9 +103,7 @@ def test_predictions_are_allowed_and_beat_the_most_followed(spark, data_root):
 
 def test_events_from_the_cutoff_on_affect_no_prediction(edges, table):
     draw = random.Random(31)
-    log = [
-        event(n, draw.randrange(45), draw.randrange(45), draw.randrange(2 * WEEK)) for n in range(99)
-    ]
+    log = [event(n, *map(draw.randrange, (45, 45, 2 * WEEK))) for n in range(99)]
 
     def predict(events):
         events = table(events, "follow_events")

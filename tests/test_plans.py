@@ -12,11 +12,12 @@ from linkrank.plans import checkpoints
 from linkrank.plans.adjacency import MAX_EDGES_PER_PARTITION, partitions_for
 from linkrank.plans.checkpoints import checkpoint, fixed_partitions, materialize
 from linkrank.plans.ordering import top_rows, with_positions
-from linkrank.plans.skew import salted_join
+from linkrank.plans.prefilter import may_match
+from linkrank.plans.skew import Hubs, salted_join
 from linkrank.queries import edges as edge_queries
 from linkrank.queries import vectors as vector_queries
 from linkrank.sources.filesystem import temporary_folders
-from tests.support import TOY, by_key, plan_of, rows
+from tests.support import LONG_MAX, LONG_MIN, TOY, by_key, plan_of, rows
 
 
 def largest_partition_share(frame) -> float:
@@ -36,6 +37,11 @@ def test_a_salted_join_equals_the_plain_join(spark, table, no_broadcasts, how):
     assert rows(salted) == rows(skewed.join(lookup, "key", how))
 
 
+def test_hubs_may_have_any_id(table):
+    ids = table([(LONG_MIN,), (LONG_MAX,), (0,)], "node long")
+    assert rows(Hubs((LONG_MIN, LONG_MAX), n_salts=3).join(ids, ids, "node")) == rows(ids)
+
+
 def test_a_salted_join_spreads_a_hot_key(spark, no_broadcasts, settings):
     settings("spark.sql.adaptive.enabled", "false")
     skewed = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
@@ -56,6 +62,14 @@ def test_the_edges_of_a_hub_are_spread_and_never_shuffled_again(spark):
     assert "Exchange" not in above_the_cache
 
 
+def test_the_prefilter_keeps_every_match_and_few_other_rows(spark, monkeypatch):
+    monkeypatch.setattr("linkrank.plans.prefilter.FILTER_WORDS", 256)
+    stored = spark.range(100_000).selectExpr("id", "string(id % 7) AS tag")
+    kept = may_match(stored, stored.where("id < 1000"))
+    assert kept.where("id < 1000").count() == 1000
+    assert kept.count() < 3000
+
+
 def test_partitions_grow_with_the_graph(spark):
     assert partitions_for(spark, 0) == 2
     assert 10**12 / partitions_for(spark, 10**12) <= MAX_EDGES_PER_PARTITION
@@ -88,12 +102,11 @@ def test_state_that_is_joined_with_itself_keeps_a_small_size_estimate(spark):
 def test_a_ranking_leaves_no_caches_no_changed_settings_and_no_old_states(spark, edges):
     checkpoints.shared_folder(spark)
     folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
-    keys = ["spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions"]
-    usual, files = [spark.conf.get(key) for key in keys], set(folder.iterdir())
+    usual, files = spark.conf.getAll, set(folder.iterdir())
     caches = set(spark.sparkContext._jsc.getPersistentRDDs())
 
     ranks = linkrank.rank_nodes(edges(TOY), tolerance=0, max_iter=6)
-    assert [spark.conf.get(key) for key in keys] == usual
+    assert spark.conf.getAll == usual
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= caches
     assert len(set(folder.iterdir()) - files) == 2
     assert "Join" not in plan_of(ranks)

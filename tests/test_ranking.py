@@ -7,12 +7,13 @@ from hypothesis import strategies as st
 import linkrank
 from linkrank import RankOptions, rank_variants
 from linkrank.analytics import centrality, diagnostics, scenarios
-from linkrank.operators.ranking import Ranker
+from linkrank.operators.ranking import Ranker, rank_both_ways
 from tests import brute_force
 from tests.support import TOY, at, by_key, event, odd_graph, rows
 
 TAIL_INTO_CYCLE = [(1, 2), (2, 3), (3, 4), (4, 3)]
 CHAIN = [(1, 2), (2, 3)]
+SMALL_EDGES = st.tuples(st.integers(-2, 6), st.integers(-2, 9))
 
 
 @pytest.fixture
@@ -94,8 +95,30 @@ def test_senseless_options_are_refused(options):
         RankOptions(**options)
 
 
+def test_a_variant_cannot_take_the_name_of_another_column(edges):
+    with pytest.raises(ValueError, match="cannot name"):
+        rank_variants(edges(TOY), {"node": RankOptions()})
+
+
+def test_a_graph_of_orders_with_known_leaders(spark, data_root):
+    orders = spark.read.parquet(str(data_root / "sf0.01" / "orders.parquet"))
+    graph = orders.where("o_custkey % 7 != 0").selectExpr(
+        "o_custkey AS src",
+        "o_orderkey % (1 + if(o_orderkey % 3 = 0, o_custkey % 40, 2 * o_custkey)) AS dst",
+    )
+    assert rows(linkrank.graph_summary(graph.distinct())) == [(2219, 11_921, 3008)]
+    ranking = rank_both_ways(graph.distinct())
+    for name, n_ranked, best, leaders in [
+        ("rank_with", 2216, 63.424029, [0, 3, 6, 1, 2, 4, 9, 5, 12, 7]),
+        ("rank_without", 2094, 41.205749, [0, 3, 1, 6, 4, 2, 5, 9, 12, 11]),
+    ]:
+        top = rows(ranking.top(name))
+        assert (ranking.progress(name).iteration, ranking.progress(name).n_ranked) == (2, n_ranked)
+        assert ([node for _, node, _ in top], top[0][2]) == (leaders, pytest.approx(best))
+
+
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(st.dictionaries(st.tuples(st.integers(-2, 6), st.integers(-2, 9)), st.booleans(), min_size=5))
+@given(st.dictionaries(SMALL_EDGES, st.booleans(), min_size=5))
 def test_variants_in_one_loop_equal_separate_exact_rankings(table, marked):
     graph = table(
         [(*pair, 1 if kept else None) for pair, kept in marked.items()],

@@ -42,9 +42,9 @@ def test_the_slower_of_two_writers_fails(store):
     assert store.latest().notes == {"writer": "fast"}
 
 
-@pytest.mark.parametrize("max_folders", [2, 64])
-def test_upserts_and_inserts_with_and_without_compaction(store, table, monkeypatch, max_folders):
-    monkeypatch.setattr("linkrank.sources.store.MAX_FOLDERS", max_folders)
+@pytest.mark.parametrize("per_merge", [2, 64])
+def test_upserts_and_inserts_with_and_without_merging(store, table, monkeypatch, per_merge):
+    monkeypatch.setattr("linkrank.sources.store.FOLDERS_PER_MERGE", per_merge)
     for batch in ({1: "a", 2: "a", 3: "a"}, {1: None, 2: "gone"}, {3: "gone", 4: "c"}, {2: "d"}):
         changes = table(batch.items(), PAIRS)
         with store.commit() as commit:
@@ -52,8 +52,8 @@ def test_upserts_and_inserts_with_and_without_compaction(store, table, monkeypat
             commit.insert_new("first", changes, ["key"])
     assert by_key(store.read("latest")) == {1: None, 2: "d", 4: "c"}
     assert by_key(store.read("first")) == {1: "a", 2: "a", 3: "a", 4: "c"}
-    assert rows(store.latest().lookup("latest", table([(2,), (3,)], "key long"))) == [(2, "d")]
-    assert len(store.latest().folders("latest")) == min(max_folders, 4)
+    assert rows(store.latest().read_for("latest", table([(2,), (3,)], "key long"))) == [(2, "d")]
+    assert len(store.latest().folders("latest")) == (3 if per_merge == 2 else 4)
 
 
 def test_one_commit_cannot_upsert_a_table_twice(store, table):

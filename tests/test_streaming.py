@@ -86,7 +86,8 @@ def test_backlinks_and_counts_are_right_after_every_batch(edges, deliver, store,
         live = set(start)
         for _, src, dst, kind, _, _ in sorted(log[:end], key=lambda row: (row[4], row[0])):
             (live.add if kind == "follow" else live.discard)((src, dst))
-        assert rows(live_graph.current_backlinks(store)) == sorted(brute_force.repaired(live) - live)
+        backlinks = brute_force.repaired(live) - live
+        assert rows(live_graph.current_backlinks(store)) == sorted(backlinks)
 
         follows = brute_force.targets_of(live)
         fans, first_fans = (brute_force.targets_of(brute_force.reverse(g)) for g in (live, start))

@@ -63,7 +63,8 @@ def test_suggestions_are_exact_however_many_accounts_are_junctions(edges, max_li
     assert rows(found) == brute_force.suggestions(pairs, 2)
 
 
-def test_suggestions_do_not_list_the_ten_billion_paths_through_a_junction(spark):
+def test_suggestions_do_not_list_the_ten_billion_paths_through_a_junction(spark, monkeypatch):
+    monkeypatch.undo()
     mutual_star = spark.range(1, 100_001).selectExpr("stack(2, id, 0L, 0L, id) AS (src, dst)")
     found = suggestions.follow_suggestions(mutual_star, k=2)
     assert by_key(found.groupBy("candidate").count()) == {1: 99_999, 2: 99_999, 3: 2}
