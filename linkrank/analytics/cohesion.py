@@ -10,6 +10,8 @@ from linkrank.operators.edges import both_directions
 from linkrank.operators.graph import NeighbourGraph
 from linkrank.plans.adjacency import gather
 
+TYPICAL_LIST_BYTES = 64
+
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
     """``(node, n_neighbours, n_triangles, clustering)`` for every account.
@@ -18,7 +20,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     is longer than ``sqrt(2 * m)``, and those of hubs are the shortest. Every triangle then turns
     up exactly once, where the lists of its two lower corners intersect.
     """
-    with NeighbourGraph(edges) as graph:
+    with NeighbourGraph(edges, value_bytes=TYPICAL_LIST_BYTES) as graph:
         upward = graph.attach_both(graph.edges, graph.nodes).selectExpr(
             "if(src_degree <= dst_degree, src, dst) AS node",
             "if(src_degree <= dst_degree, dst, src) AS higher",

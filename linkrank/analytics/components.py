@@ -36,15 +36,20 @@ def weak_components(edges: DataFrame) -> DataFrame:
     graph is treated alike (after Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). The levels are logarithmic in number even for a long chain.
     """
+    spark = edges.sparkSession
     levels: list[Saved] = []
     pairs = checkpoint(undirected_pairs(edges), n=F.count("*"))
     while pairs.metrics["n"] or not levels:
         total_degree = 2 * pairs.metrics["n"]
-        partitions = partitions_for(edges.sparkSession, total_degree)
         # The hash of a single long has no collisions, so it serves as a node's name from here on.
         first = F.least(*(seeded_hash(len(levels), end) for end in EDGE))
-        around = _least_around(pairs.rows, first)
-        near = checkpoint(around, partitions, max_degree=or_zero(F.max("degree")))
+        near = checkpoint(
+            _least_around(pairs.rows, first),
+            partitions_for(spark, total_degree),
+            n=F.count("*"),
+            max_degree=or_zero(F.max("degree")),
+        )
+        partitions = partitions_for(spark, total_degree, near.metrics["n"])
         hubs = find_hubs(near.rows, F.col("degree"), near.metrics["max_degree"], total_degree)
 
         first = F.least("src_label", "dst_label")

@@ -5,6 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.functions.lines import line_fault
 from linkrank.functions.numbers import bit_of, or_zero
 from linkrank.operators.edges import EDGE, most_followed, node_degrees, relations
 from linkrank.plans.checkpoints import materialize
@@ -43,9 +44,17 @@ def edge_file_audit(lines: DataFrame) -> DataFrame:
     return files.join(exclusive, "file_name", "left").fillna(0, ["n_exclusive"])
 
 
+def invalid_line_reasons(lines: DataFrame) -> DataFrame:
+    """``(file_name, reason, n_lines, first_line_id)``: what is wrong with each file, and where."""
+    invalid = parse_edges(lines).where("NOT is_valid")
+    by_fault = invalid.groupBy("file_name", line_fault(F.col("line")).alias("reason"))
+    return by_fault.agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))
+
+
 def node_profiles(edges: DataFrame) -> DataFrame:
     """``(node, in_degree, out_degree, n_mutual, node_role)``. Repeated edges do no harm."""
-    counts = relations(edges).groupBy("node").agg(
+    by_node = relations(edges).groupBy("node")
+    counts = by_node.agg(
         F.count_if("followed_by").alias("in_degree"),
         F.count_if("follows").alias("out_degree"),
         F.count_if(F.expr("follows AND followed_by AND node != other")).alias("n_mutual"),

@@ -11,6 +11,7 @@ from linkrank.jobs.rank_refresh import refresh_ranks
 from linkrank.jobs.resumable import rank_resumably
 from linkrank.operators.ranking import RankOptions
 from linkrank.operators.ranks import TOP_LIST_SIZE
+from linkrank.queries.catalog import all_queries
 from linkrank.sources.edge_files import read_lines, stream_lines
 from linkrank.sources.replay import stream_events
 from linkrank.sources.store import TableStore
@@ -19,6 +20,8 @@ from linkrank.streaming import activity, edge_files, live_graph
 
 Arguments = argparse.Namespace
 
+QUERIES = all_queries()
+
 LINE_STREAMS = {
     "edge-ingest": edge_files.start_edge_ingest,
     "rank-refresh": edge_files.start_rank_refresh,
@@ -40,6 +43,14 @@ ARGUMENTS = {
     "inbox": {"help": "folder in which text files or Parquet event files arrive"},
     "output": {"help": "folder of the job's table store"},
     "table": {"help": "name of a table in the store"},
+    "tables": {"help": "folder of the Parquet input tables"},
+    "name": {
+        "choices": QUERIES,
+        "metavar": "name",
+        "help": "\n".join(
+            f"{name}: {run.__doc__}".replace("%", "%%") for name, run in QUERIES.items()
+        ),
+    },
     "job": {"choices": [*LINE_STREAMS, *GRAPH_STREAMS, *EVENT_STREAMS]},
     "--tolerance": {
         "type": float,
@@ -127,10 +138,16 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     arriving = read(spark, args.inbox, args.files_per_batch)
     if args.job in GRAPH_STREAMS:
         edges = _starting_edges(spark, args)
-        query = GRAPH_STREAMS[args.job](arriving, edges, store, args.interval)
+        running = GRAPH_STREAMS[args.job](arriving, edges, store, args.interval)
     else:
-        query = (LINE_STREAMS | EVENT_STREAMS)[args.job](arriving, store, args.interval)
-    query.awaitTermination()
+        running = (LINE_STREAMS | EVENT_STREAMS)[args.job](arriving, store, args.interval)
+    running.awaitTermination()
+
+
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query on the input tables, and store the result under its name."""
+    with TableStore(spark, args.output).commit() as commit:
+        commit.replace(args.name, QUERIES[args.name](spark, args.tables)).show(truncate=80)
 
 
 def show(spark: SparkSession, args: Arguments) -> None:
@@ -149,6 +166,7 @@ COMMANDS: dict[Callable[[SparkSession, Arguments], None], Sequence[str]] = {
     merge_files: ("files", "output", "--start", "--strict"),
     merge_events: ("events", "output", "--start"),
     stream: ("job", "inbox", "output", "--start", "--interval", "--files-per-batch"),
+    query: ("name", "tables", "output"),
     show: ("output", "table"),
 }
 
@@ -159,7 +177,12 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for run, names in COMMANDS.items():
         name = run.__name__.replace("_", "-")
-        subcommand = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subcommand = subcommands.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            formatter_class=argparse.RawTextHelpFormatter,
+        )
         subcommand.set_defaults(run=run)
         for argument in names:
             subcommand.add_argument(argument, **ARGUMENTS[argument])

@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 # is ignored. In Java patterns \d and \s match ASCII characters only.
 EDGE_LINE = r"\A([+-]?\d++)\s++([+-]?\d++)(?:\s|\z)"
 
+# What can be wrong with an invalid line. The first pattern that matches names the fault.
+LINE_FAULTS = {
+    "blank": r"\A\s*+\z",
+    "indented": r"\A\s",
+    "comment": r"\A#",
+    "one_field": r"\A\S++\s*+\z",
+    "out_of_range": EDGE_LINE,
+}
+
 # A report line is "(node, rank)".
 RANK_LINE = r"\A\((-?\d+), (\S+)\)\z"
 
@@ -19,6 +28,12 @@ def edge_fields(line: Column) -> Column:
     )
 
 
+def line_fault(line: Column) -> Column:
+    """Why an invalid edge line is invalid."""
+    faults = (F.when(line.rlike(pattern), name) for name, pattern in LINE_FAULTS.items())
+    return F.coalesce(*faults, F.lit("not_integers"))
+
+
 def rank_line(node: Column, rank: Column) -> Column:
     """The report line of a node, with enough digits to read the very same double back."""
     return F.concat(F.lit("("), node.cast("string"), F.lit(", "), rank.cast("string"), F.lit(")"))

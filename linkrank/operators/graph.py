@@ -31,7 +31,7 @@ class Graph:
     """Distinct edges with their degrees, size and hubs. Use it in a ``with`` block.
 
     Leaving the block frees the caches; results stay readable. A job that sends sketches or
-    vectors along the edges names their ``value_size``, to get smaller partitions.
+    vectors along the edges names their ``value_bytes``, to get smaller partitions.
 
     Attributes:
         edges: the cached edges.
@@ -42,18 +42,21 @@ class Graph:
     """
 
     def __init__(
-        self, edges: DataFrame, weights: Sequence[str] = (), value_size: int = 1, **metrics: Column
+        self, edges: DataFrame, weights: Sequence[str] = (), value_bytes: int = 0, **metrics: Column
     ):
         degree = F.col("in_degree") + F.col("out_degree")
         metrics |= summary_counts() | {"max_degree": or_zero(F.max(degree))}
         with ExitStack() as caches:
-            self.edges = caches.enter_context(cached(edges))
+            self._edge_cache = caches.enter_context(ExitStack())
+            self.edges = self._edge_cache.enter_context(cached(edges))
             measured = checkpoint(node_degrees(edges, weights), **metrics)
             self.nodes, self.metrics = measured.rows, measured.metrics
             self.size = GraphSize(*(self.metrics[name] for name in GraphSize._fields))
             total_degree = 2 * self.size.n_edges
             self.hubs = find_hubs(self.nodes, degree, self.metrics["max_degree"], total_degree)
-            self._partitions = partitions_for(edges.sparkSession, total_degree, value_size)
+            self._partitions = partitions_for(
+                edges.sparkSession, total_degree, self.size.n_nodes, value_bytes
+            )
             self._caches = caches.pop_all()
 
     def attach(
@@ -86,6 +89,10 @@ class Graph:
         """Checkpoint the state of a loop, with shuffles sized for this graph."""
         return checkpoint(state, self._partitions, **metrics)
 
+    def release_edges(self) -> None:
+        """Free the cached edges early, once an adjacency that has been used holds them too."""
+        self._edge_cache.close()
+
     def close(self) -> None:
         """Free the cached edges and all adjacencies."""
         self._caches.close()
@@ -104,9 +111,9 @@ class NeighbourGraph(Graph):
     that only follows itself is there with degree 0. Repeated input edges do no harm.
     """
 
-    def __init__(self, edges: DataFrame, value_size: int = 1):
+    def __init__(self, edges: DataFrame, value_bytes: int = 0):
         link = (F.col("src") != F.col("dst")).cast("int")
-        super().__init__(undirected_pairs(edges).withColumn("link", link), ["link"], value_size)
+        super().__init__(undirected_pairs(edges).withColumn("link", link), ["link"], value_bytes)
         degree = or_zero("in_link") + or_zero("out_link")
         self.nodes = self.nodes.select("node", degree.alias("degree"))
         self.edges = self.edges.where("link = 1").drop("link")

@@ -215,6 +215,7 @@ class Ranker:
             if update is None or update.running != running:
                 update = _Update(running)
             previous, saved = saved, update.apply(self.graph, self._links, nodes)
+            self.graph.release_edges()
             if previous and not keep:
                 previous.discard()
             nodes = saved.rows.select(*nodes.columns)

@@ -55,10 +55,14 @@ def rank_changes(new: DataFrame, old: DataFrame) -> DataFrame:
     return signed.groupBy("node").agg(F.abs(F.sum("rank")).alias("change"))
 
 
+def comparable_rank(decimals: int | None) -> Column:
+    """The ``rank`` column as a sort key: exact, or telling only so many decimals apart."""
+    return F.col("rank") if decimals is None else F.rint(F.col("rank") * 10.0**decimals)
+
+
 def rank_order(decimals: int | None = None) -> list[Column]:
-    """Highest rank first, ties by smaller node. Ranks compare exactly, or to ``decimals``."""
-    rank = F.col("rank") if decimals is None else F.rint(F.col("rank") * 10.0**decimals)
-    return [rank.desc(), F.asc("node")]
+    """Highest rank first, ties by smaller node."""
+    return [comparable_rank(decimals).desc(), F.asc("node")]
 
 
 def top_ranked(

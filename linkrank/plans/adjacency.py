@@ -8,21 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from linkrank.plans.checkpoints import fixed_partitions
 from linkrank.plans.skew import ROWS_PER_SALT, SALT, Hubs
 
-MIN_EDGES_PER_PARTITION = 25_000
-MAX_EDGES_PER_PARTITION = 2_000_000
+# What one partition may hold: edges with the values sent over them, and keys of a hash table.
+EDGE_BYTES = 8
+MIN_PARTITION_BYTES = 200_000
+MAX_PARTITION_BYTES = 128_000_000
+MAX_PARTITION_KEYS = 1_000_000
 
 # A node counts as a hub when its edges would fill more than this share of a partition.
 HUB_SHARE = 1 / 16
 
 
-def partitions_for(spark: SparkSession, n_edges: int, value_size: int = 1) -> int:
-    """Enough partitions to use every core and keep each one small, but no near-empty ones.
-
-    ``value_size`` is how many times larger than a few numbers the values on the edges are.
-    """
-    load, cores = n_edges * value_size, spark.sparkContext.defaultParallelism
-    waves = math.ceil(load / (cores * MAX_EDGES_PER_PARTITION))
-    return max(min(cores * waves, math.ceil(load / MIN_EDGES_PER_PARTITION)), 2)
+def partitions_for(
+    spark: SparkSession, total_degree: int, n_keys: int = 0, value_bytes: int = 0
+) -> int:
+    """Enough partitions to use every core and keep each one small, but no near-empty ones."""
+    size, cores = total_degree * (EDGE_BYTES + value_bytes), spark.sparkContext.defaultParallelism
+    needed = max(size / MAX_PARTITION_BYTES, n_keys / MAX_PARTITION_KEYS)
+    in_full_waves = cores * math.ceil(needed / cores)
+    return max(min(in_full_waves, math.ceil(size / MIN_PARTITION_BYTES)), 2)
 
 
 def node_side(values: DataFrame, bulky: bool = False) -> DataFrame:

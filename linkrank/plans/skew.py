@@ -54,7 +54,7 @@ def salted_join(
     def salt(side: DataFrame, value: Column) -> DataFrame:
         return side.join(hot, keys, "left").select(*side.columns, value.alias(SALT))
 
-    split = salt(rows, F.pmod(F.xxhash64(*rows.columns), spread).cast("int"))
+    split = salt(rows, _salt_of(rows, spread))
     repeated = salt(lookup, F.explode(F.sequence(F.lit(0), spread - 1)))
     return split.join(repeated, [*keys, SALT], how).drop(SALT)
 
@@ -82,8 +82,7 @@ class Hubs:
 
     def split(self, rows: DataFrame, key: str) -> DataFrame:
         """Give every row one salt of its key."""
-        salt = F.pmod(F.xxhash64(*rows.columns), F.expr(self._spread(key))).cast("int")
-        return rows.withColumn(SALT, salt)
+        return rows.withColumn(SALT, _salt_of(rows, F.expr(self._spread(key))))
 
     def repeat(self, rows: DataFrame, key: str) -> DataFrame:
         """Repeat every row for all salts of its key."""
@@ -99,3 +98,9 @@ class Hubs:
         """The number of salts of a key, as SQL: a long list is far quicker to hand over as text."""
         ids = ", ".join(f"{node}L" for node in self.nodes)
         return f"if(`{key}` IN ({ids}), {self.n_salts}, 1)" if ids else "1"
+
+
+def _salt_of(rows: DataFrame, n_salts: Column) -> Column:
+    """A salt that a retried task finds again. Recomputed doubles may differ, so they stay out."""
+    stable = [name for name, kind in rows.dtypes if kind not in ("double", "float")]
+    return F.pmod(F.xxhash64(*stable), n_salts).cast("int")

@@ -111,6 +111,25 @@ SELECT file_name, count(*) AS n_lines, count(*) FILTER (NOT is_valid) AS n_inval
 FROM spread GROUP BY file_name"""
 
 
+def invalid_line_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why lines of each crawled file are rejected, so that its producer can be told what to fix."""
+    return profiles.invalid_line_reasons(read_table(spark, data_dir, "edge_lines"))
+
+
+INVALID_LINE_REASONS_SQL = f"""
+WITH {PARSED_LINES}
+SELECT file_name,
+       CASE WHEN list_max(field) = '' THEN 'blank'
+            WHEN field[1] = '' THEN 'indented'
+            WHEN field[1] LIKE '#%' THEN 'comment'
+            WHEN coalesce(field[2], '') = '' THEN 'one_field'
+            WHEN field[1] SIMILAR TO '[+-]?[0-9]+' AND field[2] SIMILAR TO '[+-]?[0-9]+'
+                THEN 'out_of_range'
+            ELSE 'not_integers' END AS reason,
+       count(*) AS n_lines, min(line_id) AS first_line_id
+FROM parsed JOIN fields USING (line_id, file_name) WHERE NOT is_valid GROUP BY ALL"""
+
+
 def node_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's followers, follows, mutual follows and role in the flow of rank."""
     return profiles.node_profiles(edge_rows(spark, data_dir))

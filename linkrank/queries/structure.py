@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkrank.analytics import cohesion, components, suggestions, topics
+from linkrank.analytics import cohesion, components, groups, suggestions, topics
 from linkrank.queries.inputs import edge_rows, edge_set
 from linkrank.queries.sql import DEGREES, EDGES, NEIGHBOURS, SEEDS
 from linkrank.sources.tables import read_table
@@ -32,6 +32,11 @@ def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.strong_components(edge_set(spark, data_dir))
 
 
+def rank_traps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much rank each closed group holds, and which of its accounts profits most."""
+    return groups.rank_traps(edge_set(spark, data_dir))
+
+
 def seed_hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many follow steps each account is away from the leaders of each topic."""
     leaders = read_table(spark, data_dir, "topic_leaders")

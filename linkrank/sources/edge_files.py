@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.lines import edge_fields
+from linkrank.functions.lines import edge_fields, line_fault
 from linkrank.plans.checkpoints import cached
 
 # Ends the name of a folder that stands for one file; see write_named_lines.
@@ -78,7 +78,7 @@ def read_edge_list(spark: SparkSession, path: str, strict: bool = False) -> Data
 def split_lines(
     lines: DataFrame, strict: bool = False, carry: Sequence[str] = ()
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Give ``(src, dst, *carry)`` of the valid lines, and the input rows of the invalid ones.
+    """Give ``(src, dst, *carry)`` of the valid lines, and the invalid rows with a ``reason``.
 
     Within the block both come from one cached pass, which keeps the text of invalid lines only.
     """
@@ -86,7 +86,8 @@ def split_lines(
     blanked = {name: F.when(invalid, F.col(name)) for name in lines.columns if name not in carry}
     with cached(parse_edges(lines, strict).withColumns(blanked)) as parsed:
         edges = parsed.where("is_valid").select("src", "dst", *carry)
-        yield edges, parsed.where(invalid).select(*lines.columns)
+        reason = line_fault(F.col("line")).alias("reason")
+        yield edges, parsed.where(invalid).select(*lines.columns, reason)
 
 
 def _as_written() -> Column:

@@ -59,3 +59,11 @@ def test_events_are_merged_into_the_starting_edges(run, store):
 def test_a_stream_works_off_its_inbox_and_ends(run, store):
     run("stream follower-counts {events} {store} --start {edges}")
     assert by_key(follower_counts(store))[1] == (3, 2, 1)
+
+
+def test_any_query_can_be_looked_up_and_run_by_name(run, store, data_root, capsys):
+    with pytest.raises(SystemExit):
+        run("query --help")
+    assert "sink_nodes: The dead ends" in capsys.readouterr().out
+    main(["query", "top_ranked", str(data_root / "sf0.001"), store.path])
+    assert store.read("top_ranked").count() == 10

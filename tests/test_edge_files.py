@@ -53,7 +53,8 @@ def test_edges_and_invalid_lines_add_up_to_the_input(spark, tmp_path):
     (tmp_path / "crawl 1+2 100%.txt").write_text("1 2\nbad\n\nbad\n1 2\n")
     with split_lines(read_lines(spark, tmp_path)) as (edges, invalid):
         assert rows(edges) == [(1, 2), (1, 2)]
-        assert rows(invalid) == [("crawl 1+2 100%.txt", line) for line in ("", "bad", "bad")]
+        faults = [("", "blank"), ("bad", "one_field"), ("bad", "one_field")]
+        assert rows(invalid) == [("crawl 1+2 100%.txt", *fault) for fault in faults]
 
 
 def test_a_byte_order_mark_spoils_a_stored_line_wherever_it_is_written(spark, table, tmp_path):

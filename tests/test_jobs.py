@@ -34,7 +34,7 @@ def test_the_ranking_job_saves_its_report_and_figures(spark, toy_files, store, c
     assert report.read_text().splitlines() == [f"({node}, {rank})" for _, node, rank in top]
     assert rows(store.read("summary")) == [(5, 8, 3)]
     assert by_key(store.read("trace")) == pytest.approx({1: 0.708333333, 2: 0.280972222})
-    assert rows(store.read("quarantine")) == [("b.tsv", "follower\tfollowed")]
+    assert rows(store.read("quarantine")) == [("b.tsv", "follower\tfollowed", "not_integers")]
     assert "5 nodes with 8 distinct edges and 3 added backlinks" in caplog.text
     assert "iteration 2: largest change 0.28097" in caplog.text
     for iteration, vector in enumerate(vectors):
@@ -95,7 +95,7 @@ def test_crawled_files_merge_alike_in_any_order_and_twice(edges, table, store, o
         (5, 5, "crawled", "Z.txt"),
         (7, 8, "crawled", "é.txt"),
     ]
-    assert rows(store.read("quarantine")) == [("é.txt", "?", 2)]
+    assert rows(store.read("quarantine")) == [("é.txt", "?", "one_field", 2)]
 
 
 @pytest.mark.parametrize("order", [(0, 1, 0), (1, 0)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import linkrank
 from linkrank.operators.graph import Graph
 from linkrank.plans import checkpoints
-from linkrank.plans.adjacency import MAX_EDGES_PER_PARTITION, partitions_for
+from linkrank.plans.adjacency import partitions_for
 from linkrank.plans.checkpoints import checkpoint, fixed_partitions, materialize
 from linkrank.plans.ordering import top_rows, with_positions
 from linkrank.plans.prefilter import may_match
@@ -72,7 +72,9 @@ def test_the_prefilter_keeps_every_match_and_few_other_rows(spark, monkeypatch):
 
 def test_partitions_grow_with_the_graph(spark):
     assert partitions_for(spark, 0) == 2
-    assert 10**12 / partitions_for(spark, 10**12) <= MAX_EDGES_PER_PARTITION
+    assert 10**12 / partitions_for(spark, 10**12) <= 16_000_000
+    assert 10**11 / partitions_for(spark, 10**12, n_keys=10**11) <= 1_000_000
+    assert 10**12 / partitions_for(spark, 10**9, value_bytes=1000) <= 128_000_000
 
 
 def test_positions_run_through_many_partitions_and_restart_in_each_group(spark, settings):

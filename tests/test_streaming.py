@@ -51,7 +51,8 @@ def test_ingest_loses_and_repeats_nothing_wherever_it_is_stopped(spark, inbox, s
     run()
     assert store.latest().notes == {"batch": 2}
     assert rows(store.read("edges")) == [(1, 1), (2, 3), (7, 8)]
-    assert rows(store.read("quarantine")) == [("a.txt", "bad"), ("c.txt", "worse")]
+    expected = [("a.txt", "bad", "one_field"), ("c.txt", "worse", "one_field")]
+    assert rows(store.read("quarantine")) == expected
 
 
 def test_published_ranks_follow_a_running_stream(spark, inbox, store):

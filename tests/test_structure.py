@@ -3,7 +3,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from linkrank.analytics import cohesion, components, profiles, suggestions, topics
+from linkrank.analytics import cohesion, components, groups, profiles, suggestions, topics
 from tests import brute_force
 from tests.support import by_key, odd_graph, rows
 
@@ -40,6 +40,25 @@ def test_shortcuts_take_a_long_ring_in_few_steps(edges, monkeypatch):
     assert len(steps) < 30
 
 
+def test_traps_are_reported_with_the_rank_they_hold(edges):
+    pairs = [(1, 2), (2, 1), (3, 2), (3, 4), (5, 5), (6, 7), (7, 6)]
+    ranks = brute_force.rank_vectors(pairs)[-1]
+    expected = {}
+    for members, leader in (((1, 2), 2), ((5,), 5), ((6, 7), 6)):
+        held = sum(ranks[node] for node in members)
+        figures = (len(members), held, held / sum(ranks.values()), leader, ranks[leader])
+        expected[members[0]] = pytest.approx(figures)
+    assert by_key(groups.rank_traps(edges(pairs))) == expected
+
+
+def test_a_group_without_ranked_members_has_no_leader(edges, table):
+    members = table([(1, "fans"), (2, "stars")], "node long, team string")
+    assert by_key(groups.influence_by_group(edges([(1, 2), (2, 2)]), members, "team")) == {
+        "fans": (1, 0.0, 0.0, None, None),
+        "stars": pytest.approx((1, 1.85, 1.0, 2, 1.85)),
+    }
+
+
 def test_triangles_ignore_direction_repeats_and_self_loops(edges):
     pairs = odd_graph(8, n_edges=200)
     neighbours, expected = brute_force.neighbours_of(pairs), {}
