@@ -86,9 +86,8 @@ ITERATION = ("--tolerance", "--max-iter", "--reset")
 
 def rank(spark: SparkSession, args: Arguments) -> None:
     """Find the most influential accounts in edge-list files."""
-    top = influencers.find_top_influencers(
-        spark, args.files, args.output, args.top, args.strict, args.debug, **_rank_options(args)
-    )
+    options = {"k": args.top, "strict": args.strict, "debug": args.debug, **_rank_options(args)}
+    top = influencers.find_top_influencers(spark, args.files, args.output, **options)
     top.orderBy("position").show(args.top, truncate=False)
 
 

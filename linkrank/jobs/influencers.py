@@ -45,21 +45,25 @@ def find_top_influencers(
     spark: SparkSession,
     input_path: str,
     output_path: str,
+    *,
+    tolerance: float = RankOptions.tolerance,
+    max_iter: int = RankOptions.max_iter,
+    backlinks: bool = True,
+    reset: float = RankOptions.reset,
     k: int = TOP_LIST_SIZE,
     strict: bool = False,
     debug: bool = False,
-    **options,
 ) -> DataFrame:
     """Rank the accounts of edge-list files, and return the top ``k`` as ``(position, node, rank)``.
 
-    ``options`` are those of :class:`RankOptions`. The output gets these tables:
+    See :class:`RankOptions` for the first four options. The output gets these tables:
 
     * ``top``, and ``report`` with the same accounts as ``(node, rank)`` text lines, in order;
     * ``summary``: the counts of nodes, distinct edges and added backlinks;
     * ``trace``: the largest change of each iteration;
     * with ``debug``, ``history``: all ranks after every iteration, in one folder per iteration.
     """
-    variant = RankOptions(**options)
+    variant = RankOptions(backlinks, tolerance, max_iter, reset)
     with _edges_and_output(spark, input_path, output_path, strict) as (edges, output):
         with Ranker(edges.distinct(), {"rank": variant}) as ranker:
             size = ranker.graph.size

@@ -17,6 +17,7 @@ def top_rows(
     to ``spark.sql.optimizer.windowGroupLimitThreshold``, which is 1000 by default.)
     """
     if not per:
+        # Spark warns of a window without partitions, but after this it holds only k rows.
         rows = rows.orderBy(*order).limit(k)
     position = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= k)
