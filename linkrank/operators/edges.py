@@ -91,15 +91,11 @@ def edges_into(edges: DataFrame, targets: DataFrame) -> DataFrame:
     return salted_join(edges, targets, "dst", key_counts=followers)
 
 
-def _counted_backlinks(edges: DataFrame) -> DataFrame:
-    """``(src, dst, count)``: the backlinks, with the number that leave the same sink."""
-    sinks = node_degrees(edges).where("out_degree = 0 AND in_degree > 0")
-    return edges_into(edges, sinks).selectExpr("dst AS src", "src AS dst", "in_degree AS count")
-
-
 def backlink_edges(edges: DataFrame) -> DataFrame:
     """An edge from every sink to each of its own followers."""
-    return _counted_backlinks(edges).select(*EDGE)
+    # Reading both degrees here lets the join and its search for hot keys share one aggregation.
+    sinks = node_degrees(edges).where("out_degree = 0 AND in_degree > 0")
+    return reverse_edges(edges_into(edges, sinks)).select(*EDGE)
 
 
 def add_backlinks(edges: DataFrame) -> DataFrame:
@@ -110,13 +106,21 @@ def add_backlinks(edges: DataFrame) -> DataFrame:
 def transition_weights(edges: DataFrame, backlinks: bool = False) -> DataFrame:
     """``(src, dst, weight)``: the share of its source's rank that each edge carries.
 
-    With ``backlinks`` the result is that for ``add_backlinks(edges)``, at a lower cost.
+    With ``backlinks`` the result is that for ``add_backlinks(edges)``, from a single join.
     """
-    degrees = edges.groupBy("src").count()
-    counted = salted_join(edges, degrees, "src", key_counts=degrees)
-    if backlinks:
-        counted = counted.unionByName(_counted_backlinks(edges))
-    return counted.select(*EDGE, (1.0 / F.col("count")).alias("weight"))
+    if not backlinks:
+        degrees = edges.groupBy("src").count()
+        counted = salted_join(edges, degrees, "src", key_counts=degrees)
+        return counted.selectExpr(*EDGE, "1 / count AS weight")
+
+    links = edges.selectExpr("stack(2, src, dst, false, dst, src, true) AS (src, dst, is_reversed)")
+    degrees = node_degrees(edges).withColumnRenamed("node", "src")
+    n_links = degrees.selectExpr("src", "in_degree + out_degree AS count")
+    return (
+        salted_join(links, degrees, "src", key_counts=n_links)
+        .where("NOT is_reversed OR out_degree = 0")
+        .selectExpr(*EDGE, "1 / if(is_reversed, in_degree, out_degree) AS weight")
+    )
 
 
 def summary_counts() -> dict[str, Column]:

@@ -43,6 +43,8 @@ def salted_join(
     if key_counts is None:
         key_counts = rows.groupBy(*keys).count()
     n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).cast("int")
+    for key in keys:
+        key_counts = key_counts.where(F.col(key).isNotNull())
     hot = F.broadcast(
         key_counts.where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), *keys)

@@ -139,12 +139,13 @@ def test_variants_in_one_loop_equal_separate_exact_rankings(table, marked):
         assert [step.n_ranked for step in ranking.trace[name]] == list(map(len, expected))
 
 
-def test_the_ranking_survives_losing_its_cached_blocks(spark, edges):
-    pairs = odd_graph(3)
+def test_the_ranking_survives_losing_all_that_executors_hold(spark, edges):
+    pairs, executor = odd_graph(3), spark.sparkContext._jsc.sc().env()
     with Ranker(edges(pairs), {"rank": RankOptions(tolerance=0, max_iter=4)}) as ranker:
         for ranking in ranker.iterations():
             for cache in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
                 cache.unpersist(True)
+            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
     expected = brute_force.rank_vectors(pairs, tolerance=0, max_iter=4)[-1]
     assert by_key(ranking.ranks()) == pytest.approx(expected)
 
