@@ -16,7 +16,7 @@ from linkrank.sources.edge_files import read_lines, stream_lines
 from linkrank.sources.replay import stream_events
 from linkrank.sources.store import TableStore
 from linkrank.sources.tables import SCHEMAS, small_table
-from linkrank.streaming import activity, edge_files, live_graph
+from linkrank.streaming import bursts, edge_files, follow_backs, live_graph, trending
 
 Arguments = argparse.Namespace
 
@@ -31,9 +31,9 @@ GRAPH_STREAMS = {
     "backlinks": live_graph.start_backlink_upkeep,
 }
 EVENT_STREAMS = {
-    "trending": activity.start_trending_accounts,
-    "follow-bursts": activity.start_follow_bursts,
-    "follow-backs": activity.start_follow_backs,
+    "trending": trending.start_trending_accounts,
+    "follow-bursts": bursts.start_follow_bursts,
+    "follow-backs": follow_backs.start_follow_backs,
 }
 
 ARGUMENTS = {

@@ -19,6 +19,7 @@ SALT = "_salt"
 MAX_HOT_KEYS = 20_000
 MAX_SALTS = 100_000
 ROWS_PER_SALT = 10_000
+ROWS_PER_BLOCK = 500
 
 
 def salted_join(
@@ -27,7 +28,6 @@ def salted_join(
     on: str | Sequence[str],
     how: str = "inner",
     key_counts: DataFrame | None = None,
-    rows_per_salt: int | None = None,
     max_rows: float = math.inf,
 ) -> DataFrame:
     """Join distinct but skewed ``rows`` with a ``lookup`` that has few rows per key.
@@ -37,30 +37,52 @@ def salted_join(
     need to look for any if the caller knows that there are only ``max_rows`` rows, and that is few.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    rows_per_salt = rows_per_salt or ROWS_PER_SALT
-    if max_rows <= rows_per_salt:
+    if max_rows <= ROWS_PER_SALT:
         return rows.join(lookup, keys, how)
     if key_counts is None:
         key_counts = rows.groupBy(*keys).count()
-    n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).cast("int")
-    for key in keys:
-        key_counts = key_counts.where(F.col(key).isNotNull())
-    hot = F.broadcast(
-        key_counts.where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, n_salts.alias("_n_salts"))
-    )
-    spread = F.coalesce("_n_salts", F.lit(1))
+    crowded = key_counts.where(F.col("count") > ROWS_PER_SALT)
+    hot = _heaviest(crowded, keys, F.col("count"), _n_salts=_pieces("count", ROWS_PER_SALT))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
 
-    def salt(side: DataFrame, value: Column) -> DataFrame:
-        return side.join(hot, keys, "left").select(*side.columns, value.alias(SALT))
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, keys, "left").select(*side.columns, salt.alias(SALT))
 
-    split = salt(rows, _salt_of(rows, spread))
-    repeated = salt(lookup, F.explode(F.sequence(F.lit(0), spread - 1)))
+    split, repeated = salted(rows, _salt_of(rows, n_salts)), salted(lookup, _every_salt(n_salts))
     return split.join(repeated, [*keys, SALT], how).drop(SALT)
 
 
+def blocked_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], key_counts: DataFrame | None = None
+) -> DataFrame:
+    """Inner join of two tables of distinct rows, where a key may have many rows on both sides.
+
+    Both sides of a hot key are cut into blocks, and each two blocks meet under a key of their own.
+    ``key_counts``, if the caller has them, are the key columns, ``n_left`` and ``n_right``.
+    """
+    keys = list(keys)
+    if key_counts is None:
+        sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
+        key_counts = sides.groupBy(*keys).agg(
+            F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
+        )
+    hot = _heaviest(
+        key_counts.where(F.greatest("n_left", "n_right") > ROWS_PER_BLOCK),
+        keys,
+        F.expr("(n_left + 1d) * (n_right + 1)"),
+        _left=_pieces("n_left", ROWS_PER_BLOCK),
+        _right=_pieces("n_right", ROWS_PER_BLOCK),
+    )
+
+    def blocked(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_block = _salt_of(side, F.coalesce(own, F.lit(1))).alias(own)
+        other_block = _every_salt(F.coalesce(other, F.lit(1))).alias(other)
+        return side.join(hot, keys, "left").select(*side.columns, own_block, other_block)
+
+    blocks = ["_left", "_right"]
+    return blocked(left, *blocks).join(blocked(right, *blocks[::-1]), keys + blocks).drop(*blocks)
+
+
 @dataclass(frozen=True)
 class Hubs:
     """The hot nodes of a graph, measured once so that a loop can salt them at no further cost."""
@@ -102,6 +124,22 @@ class Hubs:
         return f"if(`{key}` IN ({ids}), {self.n_salts}, 1)" if ids else "1"
 
 
+def _heaviest(counts: DataFrame, keys: list[str], load: Column, **columns: Column) -> DataFrame:
+    """The given columns for at most MAX_HOT_KEYS keys, which is few enough to broadcast."""
+    for key in keys:
+        counts = counts.where(F.col(key).isNotNull())
+    heaviest = counts.orderBy(load.desc(), *keys).limit(MAX_HOT_KEYS)
+    return F.broadcast(heaviest.withColumns(columns).select(*keys, *columns))
+
+
+def _pieces(count: str, size: int) -> Column:
+    return F.expr(f"int(least(greatest(ceil(`{count}` / {size}), 1), {MAX_SALTS}))")
+
+
+def _every_salt(n_salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n_salts - 1))
+
+
 def _salt_of(rows: DataFrame, n_salts: Column) -> Column:
     """A salt that a retried task finds again. Recomputed doubles may differ, so they stay out."""
     stable = [name for name, kind in rows.dtypes if kind not in ("double", "float")]

@@ -10,7 +10,7 @@ from linkrank.queries.inputs import edge_rows, scratch_store
 from linkrank.queries.sql import CHANGES, CURRENT_EDGES, EDGES, LINE_EDGES
 from linkrank.sources.replay import replay_events, replay_lines
 from linkrank.sources.tables import read_table
-from linkrank.streaming import activity, edge_files, live_graph
+from linkrank.streaming import bursts, edge_files, follow_backs, live_graph, trending
 
 DELIVERIES = 3
 
@@ -67,7 +67,7 @@ FROM (SELECT node, (SELECT count(*) FROM current_edges WHERE dst = node) AS in_d
 def stream_trending_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten accounts with the most new followers in each sliding 24-hour window."""
     events, store = read_table(spark, data_dir, "follow_events"), scratch_store(spark)
-    replay_events(events, partial(activity.start_trending_accounts, store=store), DELIVERIES)
+    replay_events(events, partial(trending.start_trending_accounts, store=store), DELIVERIES)
     return store.read("trending")
 
 
@@ -90,7 +90,7 @@ FROM counts QUALIFY position <= 10"""
 def stream_follow_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow sprees, a common way to game the ranking: 20 or more follows without a pause."""
     events, store = read_table(spark, data_dir, "follow_events"), scratch_store(spark)
-    replay_events(events, partial(activity.start_follow_bursts, store=store), DELIVERIES)
+    replay_events(events, partial(bursts.start_follow_bursts, store=store), DELIVERIES)
     return store.read("bursts")
 
 
@@ -111,7 +111,7 @@ FROM sessions GROUP BY src, session HAVING count(*) >= 20"""
 def stream_follow_backs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traded follows: those that the other account returned within a day."""
     events, store = read_table(spark, data_dir, "follow_events"), scratch_store(spark)
-    replay_events(events, partial(activity.start_follow_backs, store=store), DELIVERIES)
+    replay_events(events, partial(follow_backs.start_follow_backs, store=store), DELIVERIES)
     return store.read("follow_backs")
 
 

@@ -9,20 +9,15 @@ from pyspark.sql import functions as F
 from linkrank.functions.lines import edge_fields, line_fault
 from linkrank.plans.checkpoints import cached
 
-# Ends the name of a folder that stands for one file; see write_named_lines.
-_PARTS = ".parts"
-
 _BOM = "\ufeff"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line)`` from a text file, a folder or a glob, given as a path or URI."""
     text = spark.read.text(str(path))
-    if "file_name" in text.columns:
-        name = F.left("file_name", F.length("file_name") - len(_PARTS))
-        name = F.url_decode(F.translate(name, "~", "%"))
-    else:
-        name = _own_file_name()
+    name = _own_file_name()
+    if "parts_of" in text.columns:
+        name = F.url_decode(F.translate(F.expr("substring(parts_of, 2)"), "~", "%"))
     return text.select(name.alias("file_name"), F.col("value").alias("line"))
 
 
@@ -45,9 +40,10 @@ def write_named_lines(lines: DataFrame, folder: str) -> None:
 
     Each file becomes a folder of parts, so that no large file has to pass through one task.
     """
-    name = F.concat(F.translate(F.url_encode("file_name"), "%", "~"), F.lit(_PARTS))
-    named = lines.select(name.alias("file_name"), _as_written())
-    named.write.mode("append").partitionBy("file_name").text(str(folder))
+    # Any name must be safe in a path, and must not be taken for a number, a date or null there.
+    name = F.concat(F.lit("@"), F.translate(F.url_encode("file_name"), "%", "~"))
+    named = lines.select(name.alias("parts_of"), _as_written())
+    named.write.mode("append").partitionBy("parts_of").text(str(folder))
 
 
 def parse_edges(lines: DataFrame, strict: bool = False) -> DataFrame:

@@ -23,6 +23,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Content of a small UTF-8 file."""
     filesystem, location = _resolve(spark, path)

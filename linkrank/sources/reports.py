@@ -53,8 +53,15 @@ def read_rank_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_comparison(comparison: DataFrame, path: str, format: str = "parquet") -> TableStore:
-    """Publish the table ``comparison`` at ``path``, with a folder for each ``membership``."""
+    """Publish the table ``comparison`` at ``path``, with a folder for each ``membership``.
+
+    As ``"text"``, a group is just its nodes, one on each line and the highest-ranked first.
+    """
     store = TableStore(comparison.sparkSession, path)
+    if format == "text":
+        position = F.coalesce("position_with", "position_without")
+        ordered = comparison.orderBy("membership", position)
+        comparison = ordered.selectExpr("string(node) AS value", "membership")
     with store.commit() as commit:
         commit.replace("comparison", comparison, format, partition_by=["membership"])
     return store

@@ -8,13 +8,14 @@ folders instead, and then add one small file to ``_commits`` that lists the fold
     <store>/ranks/0000000002-07be44d1/part-*.parquet      current
 
 Readers follow the newest commit, so they never see unfinished work. Nothing is ever deleted here;
-:meth:`TableStore.unused_folders` tells a retention job what may go. A store has one writer at a
-time.
+:meth:`TableStore.unused_folders` tells a retention job what may go, and the commit files must all
+stay. A store has one writer at a time.
 """
 
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -55,13 +56,12 @@ class TableStore:
 
     def latest(self) -> "Snapshot":
         """The tables as of the newest commit; none before the first."""
-        names = filesystem.list_names(self.spark, f"{self.path}/_commits")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if not numbers:
+        number = self._count_commits()
+        if not number:
             return Snapshot(self, 0, {}, {})
-        content = json.loads(filesystem.read_text(self.spark, self._commit_file(max(numbers))))
+        content = json.loads(filesystem.read_text(self.spark, self._commit_file(number)))
         tables = {name: _Table(**table) for name, table in content["tables"].items()}
-        return Snapshot(self, max(numbers), tables, content["notes"])
+        return Snapshot(self, number, tables, content["notes"])
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -89,6 +89,17 @@ class TableStore:
         ]
         return [folder for folder in folders if folder not in current]
 
+    def _count_commits(self) -> int:
+        """Commits are numbered without gaps, so a search spares listing a long stream's many."""
+
+        def is_missing(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._commit_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
     def _commit_file(self, number: int) -> str:
         return f"{self.path}/_commits/{number:010d}.json"
 

@@ -74,6 +74,6 @@ def no_broadcasts(settings):
 def small_hubs(monkeypatch):
     """Lets the busiest nodes of a small graph count as hubs, so that they are salted."""
     monkeypatch.setattr("linkrank.plans.skew.ROWS_PER_SALT", 2)
-    monkeypatch.setattr("linkrank.analytics.suggestions.PATHS_PER_SALT", 20)
+    monkeypatch.setattr("linkrank.plans.skew.ROWS_PER_BLOCK", 4)
     monkeypatch.setattr("linkrank.plans.adjacency.ROWS_PER_SALT", 2)
     monkeypatch.setattr("linkrank.plans.adjacency.HUB_SHARE", 1 / 64)

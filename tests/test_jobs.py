@@ -112,7 +112,8 @@ def test_an_older_event_never_overrides_a_newer_one(edges, table, store, order):
     for index in order:
         merge_follow_changes(batches[index], store)
     assert rows(current_edges(store)) == [(1, 3, None), (5, 5, at(20))]
-    assert rows(store.read("quarantine")) == invalid
+    reasons = ["unknown_type", "null_time", "unknown_type"]
+    assert rows(store.read("quarantine")) == [(*row, why) for row, why in zip(invalid, reasons)]
 
 
 def test_a_refresh_logs_its_changes_and_spares_the_old_table_until_done(edges, table, store):

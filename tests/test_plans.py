@@ -13,7 +13,7 @@ from linkrank.plans.adjacency import partitions_for
 from linkrank.plans.checkpoints import checkpoint, fixed_partitions, materialize
 from linkrank.plans.ordering import top_rows, with_positions
 from linkrank.plans.prefilter import may_match
-from linkrank.plans.skew import Hubs, salted_join
+from linkrank.plans.skew import Hubs, blocked_join, salted_join
 from linkrank.queries import edges as edge_queries
 from linkrank.queries import vectors as vector_queries
 from linkrank.sources.filesystem import temporary_folders
@@ -30,10 +30,10 @@ def local_path(folder) -> Path:
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_the_plain_join(spark, table, no_broadcasts, how):
+def test_a_salted_join_equals_the_plain_join(spark, table, no_broadcasts, small_hubs, how):
     skewed = spark.range(300).selectExpr("id", "nullif(if(id < 200, id % 3, id), 2) AS key")
     lookup = table([(0, "a"), (0, "b"), (250, "c"), (999, "d"), (None, "e")], "key long, v string")
-    salted = salted_join(skewed, lookup, "key", how, rows_per_salt=10)
+    salted = salted_join(skewed, lookup, "key", how)
     assert rows(salted) == rows(skewed.join(lookup, "key", how))
 
 
@@ -42,10 +42,22 @@ def test_hubs_may_have_any_id(table):
     assert rows(Hubs((LONG_MIN, LONG_MAX), n_salts=3).join(ids, ids, "node")) == rows(ids)
 
 
-def test_a_salted_join_spreads_a_hot_key(spark, no_broadcasts, settings):
+def test_a_salted_join_spreads_a_hot_key(spark, no_broadcasts, settings, monkeypatch):
+    monkeypatch.setattr("linkrank.plans.skew.ROWS_PER_SALT", 100)
     settings("spark.sql.adaptive.enabled", "false")
     skewed = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
-    joined = salted_join(skewed, skewed.groupBy("key").count(), "key", rows_per_salt=100)
+    joined = salted_join(skewed, skewed.groupBy("key").count(), "key")
+    assert largest_partition_share(joined) < 0.2
+
+
+def test_a_blocked_join_spreads_a_key_that_is_hot_on_both_sides(
+    spark, no_broadcasts, settings, small_hubs
+):
+    settings("spark.sql.adaptive.enabled", "false")
+    left = spark.range(150).selectExpr("if(id < 120, id DIV 100, id) AS key", "id AS a")
+    right = spark.range(140).selectExpr("if(id < 80, 0, nullif(id, 81)) AS key", "id AS b")
+    joined = blocked_join(left, right, ["key"])
+    assert rows(joined) == rows(left.join(right, "key"))
     assert largest_partition_share(joined) < 0.2
 
 

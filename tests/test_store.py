@@ -7,6 +7,7 @@ import linkrank
 from tests.support import LONG_MAX, LONG_MIN, by_key, rows
 
 PAIRS = "key long, value string"
+COMPARISON = "node long, membership string, position_with int, position_without int"
 
 
 def test_a_missing_table_is_an_error(store):
@@ -36,6 +37,13 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(store, table):
     assert (rows(reading), rows(store.read("items"))) == ([(1, "old")], [(2, "new")])
 
 
+def test_the_newest_of_many_commits_is_found(store):
+    for number in range(1, 19):
+        with store.commit(step=number):
+            pass
+        assert (store.latest().number, store.latest().notes) == (number, {"step": number})
+
+
 def test_the_slower_of_two_writers_fails(store):
     with pytest.raises(FileExistsError), store.commit(writer="slow"), store.commit(writer="fast"):
         pass
@@ -89,10 +97,19 @@ def test_the_order_of_a_report_runs_through_files_and_their_splits(spark, tmp_pa
 
 
 def test_a_comparison_keeps_its_groups_apart_and_replaces_the_earlier_one(table, tmp_path):
-    schema = "node long, membership string, position_with int, position_without int"
-    linkrank.write_comparison(table([(9, "only_without", None, 1)], schema), tmp_path)
+    linkrank.write_comparison(table([(9, "only_without", None, 1)], COMPARISON), tmp_path)
     newer = [(1, "common", 1, 2), (2, "only_with", 2, None)]
-    store = linkrank.write_comparison(table(newer, schema), tmp_path)
+    store = linkrank.write_comparison(table(newer, COMPARISON), tmp_path)
     assert rows(store.read("comparison")) == newer
     groups = Path(*store.latest().folders("comparison")).glob("membership=*")
     assert sorted(group.name for group in groups) == ["membership=common", "membership=only_with"]
+
+
+def test_a_comparison_as_text_lists_each_group_in_rank_order(table, tmp_path):
+    entries = [(5, "common", 3, 1), (7, "only_without", None, 2), (9, "common", 1, 3)]
+    store = linkrank.write_comparison(table(entries, COMPARISON), tmp_path, "text")
+    files = Path(*store.latest().folders("comparison")).glob("*/part-*")
+    assert {file.parent.name: file.read_text() for file in files} == {
+        "membership=common": "9\n5\n",
+        "membership=only_without": "7\n",
+    }

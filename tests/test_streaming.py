@@ -5,7 +5,7 @@ import pytest
 
 from linkrank.sources.edge_files import stream_lines
 from linkrank.sources.replay import stream_events
-from linkrank.streaming import activity, edge_files, live_graph
+from linkrank.streaming import bursts, edge_files, follow_backs, live_graph, trending
 from tests import brute_force
 from tests.support import at, by_key, event, rows, stopping_before_commit
 
@@ -107,7 +107,7 @@ def test_trending_counts_distinct_followers_and_sets_late_events_aside(deliver,
         [event(7, 3, 8, 0, "unfollow")],
     ]
     for batch in batches:
-        activity.start_trending_accounts(deliver(*batch), store).awaitTermination()
+        trending.start_trending_accounts(deliver(*batch), store).awaitTermination()
     expected = [(at(start), 1, 9, 2) for start in (-1080, -720, -360, 0)]
     expected += [(at(start), 2, 8, 1) for start in (-720, -360, 0)] + [(at(360), 1, 8, 1)]
     expected += [(at(400 * DAY - 360 * back), 1, 7, 1) for back in range(4)]
@@ -117,7 +117,7 @@ def test_trending_counts_distinct_followers_and_sets_late_events_aside(deliver,
 
 def test_late_follows_join_and_extend_sessions(deliver, store):
     def run(*batch):
-        activity.start_follow_bursts(deliver(*batch), store, min_follows=3).awaitTermination()
+        bursts.start_follow_bursts(deliver(*batch), store, min_follows=3).awaitTermination()
         return rows(store.read("bursts"))
 
     sprees = [event(n, 1, n % 2, minute) for n, minute in enumerate([5, 15, 25, 45, 45, 46])]
@@ -134,7 +134,7 @@ def test_each_follow_back_is_matched_once_whichever_event_comes_first(deliver, s
     answers = [event(2, 2, 1, DAY + 1), event(3, 2, 1, DAY + 1 + MICROSECOND), event(4, 2, 1, 2)]
     same_instant = [event(6, 3, 4, 0), event(5, 4, 3, 0), event(7, 8, 8, 0), event(8, 8, 8, 1)]
     for batch in (answers + same_instant, [event(1, 1, 2, 1), *answers], same_instant):
-        activity.start_follow_backs(deliver(*batch), store).awaitTermination()
+        follow_backs.start_follow_backs(deliver(*batch), store).awaitTermination()
     assert rows(store.read("follow_backs")) == [
         (1, 2, 1, 2, 86_400_000_000),
         (1, 4, 1, 2, 60_000_000),
