@@ -32,7 +32,7 @@ def merge_edge_files(lines: DataFrame, store: TableStore, strict: bool = False)
         store.commit() as commit,
     ):
         line = ["file_name", "line"]
-        commit.insert_new("quarantine", invalid.groupBy(*line, "reason").count(), line)
+        commit.upsert("quarantine", invalid.groupBy(*line, "reason").count(), line)
 
         crawled = edges.groupBy(*EDGE).agg(F.min("file_name").alias("file_name"))
         merged = crawled.join(commit.read_for("edges", crawled.select(*EDGE)), EDGE, "left")

@@ -29,7 +29,7 @@ def apply_events(commit: Commit, events: DataFrame) -> DataFrame:
 
     Invalid events go to the table ``quarantine``.
     """
-    commit.insert_new("quarantine", invalid_events(events), ["event_id"])
+    commit.upsert("quarantine", invalid_events(events), ["event_id"])
     arrived = last_events(events)
     when = F.struct("event_time", "event_id")
     stored = commit.read_for("edges", arrived.select(*EDGE))

@@ -34,7 +34,7 @@ def start_trending_accounts(
 
     def update(commit: Commit, batch: DataFrame) -> None:
         follows = valid_follows(batch)
-        commit.insert_new("late", follows.where(is_late).distinct(), ["event_id"])
+        commit.upsert("late", follows.where(is_late).distinct(), ["event_id"])
         on_time = follows.where(~is_late).select(slot, "src", "dst").distinct()
         first, last = span_of(commit.append("follows", on_time), "slot")
         counts = (
