@@ -93,7 +93,7 @@ def tolerance_sweep(
     stops: dict[RankOptions, Ranking] = {}
     with Ranker(edges, {"rank": RankOptions(tolerance=0, **options)}) as ranker:
         for latest in ranker.iterations():
-            for candidate in candidates if ranker.graph.size.n_edges else ():
+            for candidate in candidates:
                 if candidate not in stops and latest.progress().is_final(candidate):
                     stops[candidate] = replace(latest, nodes=checkpoint(latest.ranks()).rows)
 
@@ -106,6 +106,7 @@ def tolerance_sweep(
             rank_changes(stopped.ranks(), latest.ranks()).agg(or_zero(F.sum("change"))).first()[0],
         )
         for candidate, stopped in stops.items()
+        if ranker.graph.size.n_edges
     ]
     schema = (
         "stop_tolerance double, iterations int, converged boolean, "

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.functions.checks import unpacked, with_both_ends
 from linkrank.functions.numbers import or_zero
 from linkrank.plans.skew import salted_join
 
@@ -19,11 +20,10 @@ def complete_rows(
 ) -> DataFrame:
     """The rows with both ends, as ``(src, dst)``. If ``strict``, any other row fails the job."""
     pairs = rows.select(F.col(src).cast("long").alias("src"), F.col(dst).cast("long").alias("dst"))
-    complete = F.col("src").isNotNull() & F.col("dst").isNotNull()
-    if strict:
-        complaint = F.format_string("edge with a null end: (%s, %s)", "src", "dst")
-        complete = F.when(complete, True).otherwise(F.raise_error(complaint))
-    return pairs.where(complete)
+    if not strict:
+        return pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    complaint = F.format_string("edge with a null end: (%s, %s)", *EDGE)
+    return pairs.select(unpacked(with_both_ends(F.struct(*EDGE), complaint)))
 
 
 def incomplete_rows(rows: DataFrame) -> DataFrame:

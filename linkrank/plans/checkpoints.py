@@ -29,7 +29,7 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
-_PLANNING = threading.RLock()
+_SETTINGS_LOCK = threading.RLock()
 
 
 @dataclass(frozen=True)
@@ -54,14 +54,15 @@ class Saved:
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder of the session. Only a local session gets a temporary default."""
     context = spark.sparkContext
-    current = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or current
-    if not folder:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="linkrank-")
-    if current is None:
-        context.setCheckpointDir(folder)
+    with _SETTINGS_LOCK:
+        current = context.getCheckpointDir()
+        folder = spark.conf.get("spark.checkpoint.dir", None) or current
+        if not folder:
+            if not context.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="linkrank-")
+        if current is None:
+            context.setCheckpointDir(folder)
     return folder
 
 
@@ -141,7 +142,7 @@ def fixed_partitions(spark: SparkSession, partitions: int) -> AbstractContextMan
 @contextmanager
 def _planning(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply settings while a plan is made. The session has its own back before anything runs."""
-    with _PLANNING:
+    with _SETTINGS_LOCK:
         usual = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():

@@ -14,8 +14,10 @@ def may_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with a row of ``keys`` in all its columns, and a few that do not.
 
     ``rows`` are not shuffled, even if the keys are too many to broadcast: they are tested against
-    a Bloom filter, in which each key sets three bits of one word. Key types must be the same.
+    a Bloom filter, in which each key sets three bits of one word.
     """
+    # An int and a long of the same value have different hashes.
+    keys = keys.to(rows.select(*keys.columns).schema.toNullable())
     word, bits = _fingerprint(keys.columns)
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions.checks import unpacked, with_both_ends
 from linkrank.functions.lines import edge_fields, line_fault
 from linkrank.plans.checkpoints import cached
 
@@ -53,14 +54,13 @@ def parse_edges(lines: DataFrame, strict: bool = False) -> DataFrame:
     white space. Signs, leading zeros and further fields are accepted. Other lines get null ends,
     or, if ``strict``, fail the job with an error that quotes the line.
     """
-    # Unlike a projection, the generator is not copied into later filters: a line is matched once.
-    fields = lines.select("*", F.inline(F.array(edge_fields(F.col("line")))))
-    is_valid = F.col("src").isNotNull() & F.col("dst").isNotNull()
+    edge = edge_fields(F.col("line"))
     if strict:
         place = [F.lit(" in "), F.col("file_name")] if "file_name" in lines.columns else []
         complaint = F.concat_ws("", F.lit("invalid edge line '"), "line", F.lit("'"), *place)
-        # As a filter, the check cannot be pruned with the columns that a reader leaves out.
-        fields = fields.where(F.when(is_valid, True).otherwise(F.raise_error(complaint)))
+        edge = with_both_ends(edge, complaint)
+    fields = lines.select("*", unpacked(edge))
+    is_valid = F.col("src").isNotNull() & F.col("dst").isNotNull()
     ends = [F.when(is_valid, F.col(end)).alias(end) for end in ("src", "dst")]
     return fields.select(*lines.columns, is_valid.alias("is_valid"), *ends)
 

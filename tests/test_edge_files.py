@@ -40,6 +40,12 @@ def test_strict_mode_names_the_line_whichever_columns_are_read(table, columns):
         linkrank.parse_edges(lines, strict=True).select(*columns).collect()
 
 
+def test_strict_mode_is_not_bypassed_by_keeping_only_valid_lines(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("1 2\n9\n")
+    with pytest.raises(PySparkException, match="invalid edge line '9' in a.txt"):
+        linkrank.read_edge_list(spark, tmp_path, strict=True).count()
+
+
 def test_a_file_a_folder_and_a_uri_can_be_read(spark, tmp_path):
     (tmp_path / "a.txt").write_bytes(b"1 2\r\n1 2\n\n3 3")
     (tmp_path / "b.tsv.gz").write_bytes(gzip.compress(b"4\t5\n"))

@@ -30,6 +30,13 @@ def test_strict_mode_fails_on_a_null_end_whichever_column_is_read(edges):
         strict.select("src").collect()
 
 
+def test_strict_mode_is_not_bypassed_by_a_later_null_filter(spark, edges, tmp_path):
+    edges([(1, 2), (4, None)]).write.parquet(str(tmp_path / "edges"))
+    strict = linkrank.distinct_edges(spark.read.parquet(str(tmp_path / "edges")), strict=True)
+    with pytest.raises(PySparkException, match="null end"):
+        strict.where("dst IS NOT NULL").count()
+
+
 def test_half_an_edge_makes_neither_a_node_nor_a_follower(edges):
     clean = linkrank.distinct_edges(edges(DIRTY))
     assert rows(linkrank.graph_nodes(clean)) == [(1,), (2,), (3,), (4,)]

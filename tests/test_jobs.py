@@ -116,6 +116,12 @@ def test_an_older_event_never_overrides_a_newer_one(edges, table, store, order):
     assert rows(store.read("quarantine")) == [(*row, why) for row, why in zip(invalid, reasons)]
 
 
+def test_a_strict_refresh_fails_on_a_stored_row_with_a_null_end(spark, edges, store, tmp_path):
+    edges([(1, 2), (None, 2)]).write.parquet(str(tmp_path / "edges"))
+    with pytest.raises(PySparkException, match="null end"):
+        refresh_ranks(spark.read.parquet(str(tmp_path / "edges")), store, strict=True)
+
+
 def test_a_refresh_logs_its_changes_and_spares_the_old_table_until_done(edges, table, store):
     old, graph = {1: 9.0, 7: 3.0}, edges([(1, 2), (2, 1), (3, None)])
     start_rank_table(table(old.items(), "node long, rank double"), store)

@@ -77,7 +77,7 @@ def test_the_edges_of_a_hub_are_spread_and_never_shuffled_again(spark):
 def test_the_prefilter_keeps_every_match_and_few_other_rows(spark, monkeypatch):
     monkeypatch.setattr("linkrank.plans.prefilter.FILTER_WORDS", 256)
     stored = spark.range(100_000).selectExpr("id", "string(id % 7) AS tag")
-    kept = may_match(stored, stored.where("id < 1000"))
+    kept = may_match(stored, stored.where("id < 1000").selectExpr("tag", "int(id) AS id"))
     assert kept.where("id < 1000").count() == 1000
     assert kept.count() < 3000
 
