@@ -15,6 +15,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that it means the same on every machine."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder does not exist."""
     filesystem, location = _resolve(spark, folder)
@@ -43,13 +49,26 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. Fails if the path is taken."""
     filesystem, location = _resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = filesystem.create(draft, False)
+    _create(filesystem, draft, text.encode())
+    if filesystem.exists(location) or not filesystem.rename(draft, location):
+        raise FileExistsError(f"{path} was written by another job")
+
+
+def publish_until_exit(spark: SparkSession, folder: str, suffix: str, content: bytes) -> str:
+    """Create a small file under a new name, which is removed when the application exits."""
+    path = f"{folder}/linkrank-{uuid.uuid4().hex}{suffix}"
+    filesystem, location = _resolve(spark, path)
+    _create(filesystem, location, content)
+    filesystem.deleteOnExit(location)
+    return qualified(spark, path)
+
+
+def _create(filesystem, location, content: bytes) -> None:
+    stream = filesystem.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
-    if filesystem.exists(location) or not filesystem.rename(draft, location):
-        raise FileExistsError(f"{path} was written by another job")
 
 
 class OwnedFolder:
