@@ -18,6 +18,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """:func:`whole_text` under the name ``text``, with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def text_bytes() -> Column:
     """The UTF-8 bytes of :func:`whole_text`."""
     return whole_text().cast("binary")
@@ -66,3 +71,42 @@ def shingles(words: Column, width: int, of: Callable[[list[Column]], Column]) ->
         return F.transform(starts, lambda at: of([bound[at + step] for step in range(width)]))
 
     return let(words, runs)
+
+
+def merge_neighbours(spans: Column, continues: Callable[[Column, Column], Column]) -> Column:
+    """Merge each struct of a sorted array into the one before it, if it ``continues`` that one.
+
+    A merged struct has the fields of its first part and the ``end`` of its last.
+    """
+
+    def merged(parts: Column) -> Column:
+        last = F.size(parts) - 1
+        firsts = F.filter(parts, lambda span, at: (at == 0) | ~continues(parts[at - 1], span))
+        lasts = F.filter(parts, lambda span, at: (at == last) | ~continues(span, parts[at + 1]))
+        return F.zip_with(firsts, lasts, lambda first, final: first.withField("end", final["end"]))
+
+    return let(spans, merged)
+
+
+def union_of(spans: Column) -> Column:
+    """The maximal runs ``(start, end)`` that an array of half-open spans covers, in order."""
+    paired = F.zip_with(
+        F.sort_array(spans["start"]),
+        F.sort_array(spans["end"]),
+        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+    )
+    return merge_neighbours(paired, lambda before, span: span["start"] <= before["end"])
+
+
+def cut_out(text: Column, runs: Column, filler: str = "") -> Column:
+    """A string or binary value, as a string, with ``filler`` in place of each of its sorted runs."""
+
+    def remainder(whole: Column, cuts: Column) -> Column:
+        gaps = F.zip_with(
+            F.array_prepend(cuts["end"], 0),
+            F.array_append(cuts["start"], F.length(whole)),
+            lambda start, end: F.substring(whole, start + 1, end - start).cast("string"),
+        )
+        return F.array_join(gaps, filler)
+
+    return let(text, lambda whole: let(runs, lambda cuts: remainder(whole, cuts)))

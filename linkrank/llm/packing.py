@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.columns import measured
-from linkrank.llm.encoding import Vocabulary, encodable_text
+from linkrank.llm.columns import measured, valid_text
+from linkrank.llm.encoding import Vocabulary
 from linkrank.llm.workers import binary_array, bounds_of, ranges, text_slices
 from linkrank.plans.checkpoints import materialize
 from linkrank.sources.tables import small_table
@@ -43,7 +43,7 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("capacity must be positive")
     cut = partial(_cut, vocabulary=vocabulary, capacity=capacity, end_id=end_id)
-    pieces = docs.select(F.col("doc_id").cast("long"), encodable_text()).mapInArrow(cut, _PIECES)
+    pieces = docs.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(cut, _PIECES)
     pieces = materialize(pieces.withColumn("task", F.spark_partition_id())).rows
 
     counts = materialize(pieces.groupBy("length", "task").count()).rows

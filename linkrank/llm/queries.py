@@ -7,17 +7,22 @@ variable ``TOKENIZER_DIR`` names.
 import os
 import zlib
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.columns import text_bytes
+from linkrank.llm.decontamination import contamination_report
+from linkrank.llm.embedding_dedup import embedding_groups
 from linkrank.llm.encoding import Vocabulary
 from linkrank.llm.packing import pack_documents
+from linkrank.llm.repeats import remove_repeats
+from linkrank.llm.secret_scan import PATTERNS, scan_secrets
 from linkrank.llm.sharding import shard_documents
+from linkrank.llm.simhash import simhash_groups
 from linkrank.llm.token_counts import count_tokens
 from linkrank.llm.token_files import read_token_files, write_token_files
+from linkrank.llm.toxicity import score_toxicity, train_toxicity
 from linkrank.llm.workers import flat_bytes
 from linkrank.plans.checkpoints import scratch_folder
 
@@ -38,6 +43,16 @@ def load_vocabulary(spark: SparkSession, name: str, tokenizer_dir: str | None =
     return Vocabulary.load(spark, os.path.join(folder, name))
 
 
+def held_out() -> Column:
+    """Whether a document is in the fifth that no model learns from. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of the documents that are not held out."""
+    return read_table(spark, data_dir, "labels").where(~held_out())
+
+
 def ids_checksum(vocabulary: Vocabulary) -> Column:
     """``ids_crc32``: the CRC-32 of the ``ids`` column as little-endian 32-bit integers."""
     id_type = vocabulary.id_type
@@ -90,3 +105,58 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """The bytes and tokens of each document, and whether it has more than 2,048 tokens."""
     vocabulary = load_vocabulary(spark, WORD_TOKENIZER, tokenizer_dir)
     return count_tokens(read_table(spark, data_dir, "documents"), vocabulary, limit=2048)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links, at a cosine of 0.93 or more within its label, and its group."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of each document: counts and a digest of the patterns' finds, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spans, ",")
+
+    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every repeated string of 400 bytes is removed."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), window=400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document, by a model that has not seen the held-out labels."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_toxicity(docs, train_toxicity(docs, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds 80% or more of the five-word shingles of a benchmark item."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination_report(docs, benchmark, shingle_words=5, threshold=0.8)
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint of three-word shingles, and its group at three differing bits."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = simhash_groups(docs, shingle_words=3, max_distance=3)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))

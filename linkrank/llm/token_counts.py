@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.columns import whole_text
-from linkrank.llm.encoding import WORDS_PER_STEP, Vocabulary, encodable_text, pretoken_bounds
+from linkrank.llm.columns import valid_text, whole_text
+from linkrank.llm.encoding import WORDS_PER_STEP, Vocabulary, pretoken_bounds
 from linkrank.llm.word_table import KEY_BYTES, WordTable, word_keys
 from linkrank.llm.workers import bounds_of, flat_bytes, text_slices
 
@@ -54,7 +54,7 @@ def frequent_lengths(
         keys, counts = tally.summary()
         yield pa.record_batch({"keys": [keys.tobytes()], "counts": [counts.tobytes()]})
 
-    summaries = docs.select(encodable_text()).mapInArrow(survey, "keys binary, counts binary").rdd
+    summaries = docs.select(valid_text()).mapInArrow(survey, "keys binary, counts binary").rdd
     depth = math.ceil(math.log(summaries.getNumPartitions() + 2, SUMMARIES_PER_MERGE))
     merge = partial(_merge, table_size)
     keys, _ = summaries.map(_unpack).treeAggregate(_unpack((b"", b"")), merge, merge, depth)
@@ -86,7 +86,7 @@ def count_tokens(
             yield batch.drop_columns("text").append_column("n_tokens", pa.array(n_tokens))
 
     n_bytes = F.octet_length(whole_text()).cast("long").alias("n_bytes")
-    texts = docs.select(F.col("doc_id").cast("long"), n_bytes, encodable_text())
+    texts = docs.select(F.col("doc_id").cast("long"), n_bytes, valid_text())
     counted = texts.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 

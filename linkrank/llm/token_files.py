@@ -27,7 +27,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.encoding import Vocabulary, encodable_text
+from linkrank.llm.columns import valid_text
+from linkrank.llm.encoding import Vocabulary
 from linkrank.llm.workers import binary_array, text_slices
 from linkrank.sources.filesystem import qualified
 
@@ -62,7 +63,7 @@ def write_token_files(
         return _write_file(folder, _sequence_batches(encoded, sequence_length, vocabulary.id_type))
 
     order = ["doc_id", F.xxhash64("text")]
-    texts = docs.select(F.col("doc_id").cast("long"), encodable_text())
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text())
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     files = in_order.mapInArrow(write, "file string, n_sequences long, n_tokens long")
     files.withColumn("part", F.spark_partition_id()).write.parquet(f"{folder}/manifest")
