@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from linkrank.functions.numbers import or_zero, seeded_hash
 from linkrank.operators.edges import EDGE, edge_ends, undirected_pairs
 from linkrank.operators.graph import Graph
-from linkrank.plans.adjacency import find_hubs, gather, node_side, partitions_for
+from linkrank.plans.adjacency import find_hubs, gather, partitions_for
+from linkrank.plans.chains import chain_ends
 from linkrank.plans.checkpoints import Saved, checkpoint
 from linkrank.plans.skew import Hubs, salted_join
 
 # Marks that still move after this many steps are on long paths, where shortcuts are worth a join.
-STEPS_BEFORE_SHORTCUTS = 16
+STEPS_BEFORE_SHORTCUTS = 10
 
 _LEAST_MARK = -(1 << 63)
 
@@ -30,11 +31,17 @@ def name_groups(members: DataFrame) -> DataFrame:
 
 
 def weak_components(edges: DataFrame) -> DataFrame:
-    """``(node, component, component_size)`` for the islands of the graph, ignoring direction.
+    """``(node, component, component_size)`` for the islands of the graph, ignoring direction."""
+    return name_groups(island_labels(edges))
+
+
+def island_labels(edges: DataFrame, rows_per_salt: int | None = None) -> DataFrame:
+    """``(node, last, depth)``: the one node that its island shrank to, and at which level.
 
     Every node merges into the first node within two steps of it, in a random order, and the smaller
     graph is treated alike (after Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). The levels are logarithmic in number even for a long chain.
+    analysis", 2020). The levels are logarithmic in number even for a long chain. A node with more
+    than ``rows_per_salt`` edges is split; by default that number follows from the graph's size.
     """
     spark = edges.sparkSession
     levels: list[Saved] = []
@@ -50,7 +57,8 @@ def weak_components(edges: DataFrame) -> DataFrame:
             max_degree=or_zero(F.max("degree")),
         )
         partitions = partitions_for(spark, total_degree, near.metrics["n"])
-        hubs = find_hubs(near.rows, F.col("degree"), near.metrics["max_degree"], total_degree)
+        max_degree = near.metrics["max_degree"]
+        hubs = find_hubs(near.rows, F.col("degree"), max_degree, total_degree, rows_per_salt)
 
         first = F.least("src_label", "dst_label")
         far = _least_around(_with_labels(pairs.rows, near.rows, hubs), first).drop("degree")
@@ -58,18 +66,19 @@ def weak_components(edges: DataFrame) -> DataFrame:
         merged = _with_labels(pairs.rows, levels[-1].rows, hubs).select("src_label", "dst_label")
         merged = undirected_pairs(merged.toDF(*EDGE).where("src != dst"))
         pairs = checkpoint(merged, partitions, n=F.count("*")).replacing(pairs)
-    return name_groups(checkpoint(_islands(levels)).rows)
+    return checkpoint(_islands(levels, rows_per_salt)).replacing(pairs, *levels).rows
 
 
-def _islands(levels: list[Saved]) -> DataFrame:
-    """``(node, last, depth)``: the one node that its island shrank to, and at which level."""
+def _islands(levels: list[Saved], rows_per_salt: int | None) -> DataFrame:
     islands = None
     for depth, level in reversed(list(enumerate(levels))):
         if islands is None:
             islands = level.rows.selectExpr("node", "label AS last", f"{depth} AS depth")
             continue
         above = islands.withColumnRenamed("node", "label")
-        followed = salted_join(level.rows, above, "label", "left", max_rows=level.metrics["n"])
+        followed = salted_join(
+            level.rows, above, "label", "left", None, level.metrics["n"], rows_per_salt
+        )
         islands = followed.selectExpr(
             "node", "coalesce(last, label) AS last", f"coalesce(depth, {depth}) AS depth"
         )
@@ -85,7 +94,7 @@ def _least_around(pairs: DataFrame, label: Column) -> DataFrame:
 def _with_labels(pairs: DataFrame, labels: DataFrame, hubs: Hubs) -> DataFrame:
     for end in EDGE:
         named = labels.select("node", "label").toDF(end, f"{end}_label")
-        pairs = hubs.join(pairs, node_side(named), end)
+        pairs = hubs.join(pairs, named, end)
     return pairs
 
 
@@ -97,7 +106,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     Each pass marks every node with the first node, in a random order, that reaches it and the
     first that it reaches. Where these are the same, the node is in that one's component. Other
     nodes can share a component only if both their marks agree, so few edges are left for the
-    next pass.
+    next pass. Chains that lead from a source or into a sink are on no cycle, and take no part.
     """
     with Graph(edges) as whole:
         solved, remaining = _split(whole, 0)
@@ -136,6 +145,7 @@ def _own_marks(graph: Graph, seed: int) -> DataFrame:
     The best-connected node gets the least of all, so the giant component is solved at once.
     """
     inner = graph.nodes.where("in_degree > 0 AND out_degree > 0")
+    inner = graph.save(inner.join(_on_dead_chains(graph), "node", "left_anti")).rows
     pivot = inner.orderBy(F.desc(F.least("in_degree", "out_degree")), "node").first()
     pivot_hash = seeded_hash(seed, F.lit(pivot.node if pivot else 0).cast("long"))
     mark = seeded_hash(seed, "node").bitwiseXOR(pivot_hash).bitwiseXOR(_LEAST_MARK)
@@ -143,11 +153,27 @@ def _own_marks(graph: Graph, seed: int) -> DataFrame:
     return own.selectExpr("*", "own AS up", "own AS down", "true AS moved")
 
 
+def _on_dead_chains(graph: Graph) -> DataFrame:
+    """Each ``node`` whose only way on ends in a sink, or whose only way back in a source."""
+    inner = graph.nodes.where("in_degree > 0 AND out_degree > 0")
+    sides = "stack(2, true, out_degree, false, in_degree) AS (forward, degree)"
+    narrow = inner.where("least(in_degree, out_degree) = 1")
+    steps = graph.attach(_both_ways(graph), narrow, "src")
+    steps = steps.where("if(forward, out_degree, in_degree) = 1").withColumn("length", F.lit(0))
+    ends = graph.nodes.selectExpr("node AS dst", sides).where("degree = 0")
+    chains = chain_ends(steps, per=["forward"])
+    dead = salted_join(chains, ends, ["forward", "dst"], max_rows=graph.size.n_nodes)
+    return dead.selectExpr("src AS node")
+
+
+def _both_ways(graph: Graph) -> DataFrame:
+    links = graph.edges.selectExpr("stack(2, src, dst, true, dst, src, false)")
+    return links.toDF(*EDGE, "forward")
+
+
 def _spread_marks(graph: Graph, marks: DataFrame) -> DataFrame:
     """Lower ``up`` and ``down`` to the least mark upstream and downstream of each node."""
-    links = graph.adjacency(
-        graph.edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
-    )
+    links = graph.adjacency(_both_ways(graph))
     offers = [
         F.expr("min(up) FILTER (WHERE forward) AS offer_up"),
         F.expr("min(down) FILTER (WHERE NOT forward) AS offer_down"),

@@ -15,7 +15,7 @@ from linkrank.operators.edges import (
     summary_counts,
     undirected_pairs,
 )
-from linkrank.plans.adjacency import Adjacency, find_hubs, node_side, partitions_for
+from linkrank.plans.adjacency import Adjacency, find_hubs, lookup_strategy, partitions_for
 from linkrank.plans.checkpoints import Saved, cached, checkpoint
 
 
@@ -63,7 +63,8 @@ class Graph:
         self, edges: DataFrame, values: DataFrame, end: str, bulky: bool = False
     ) -> DataFrame:
         """Join ``values(node, ...)`` to the given end of edges of this graph."""
-        return self.hubs.join(edges, node_side(values.withColumnRenamed("node", end), bulky), end)
+        at_end = values.withColumnRenamed("node", end)
+        return self.hubs.join(edges, at_end, end, lookup_strategy(bulky))
 
     def attach_both(self, edges: DataFrame, values: DataFrame) -> DataFrame:
         """Join ``values(node, ...)`` to both ends, with the prefixes ``src_`` and ``dst_``."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from linkrank.plans.checkpoints import fixed_partitions
+from linkrank.plans.sessions import in_session, with_fixed_partitions
 from linkrank.plans.skew import ROWS_PER_SALT, SALT, Hubs
 
 # What one partition may hold: edges with the values sent over them, and keys of a hash table.
@@ -28,19 +28,25 @@ def partitions_for(
     return max(min(in_full_waves, math.ceil(size / MIN_PARTITION_BYTES)), 2)
 
 
-def node_side(values: DataFrame, bulky: bool = False) -> DataFrame:
-    """Mark node values as the side to look up in a join with edges, whatever Spark estimates.
+def lookup_strategy(bulky: bool = False) -> str:
+    """The hint that makes node values the side to look up in a join, whatever Spark estimates.
 
     They are held in a hash table per partition, unless they are ``bulky`` (large, or many per
     node): then they are sorted, which can spill.
     """
-    return values.hint("merge" if bulky else "shuffle_hash")
+    return "merge" if bulky else "shuffle_hash"
 
 
-def find_hubs(nodes: DataFrame, degree: Column, max_degree: int, total_degree: int) -> Hubs:
+def find_hubs(
+    nodes: DataFrame,
+    degree: Column,
+    max_degree: int,
+    total_degree: int,
+    threshold: int | None = None,
+) -> Hubs:
     """The nodes whose edges must be split. If the largest degree is modest, no job is run."""
     per_partition = total_degree / partitions_for(nodes.sparkSession, total_degree)
-    threshold = max(ROWS_PER_SALT, int(HUB_SHARE * per_partition))
+    threshold = threshold or max(ROWS_PER_SALT, int(HUB_SHARE * per_partition))
     return Hubs.above(nodes, degree, threshold) if max_degree > threshold else Hubs()
 
 
@@ -53,28 +59,29 @@ class Adjacency:
 
     def __init__(self, edges: DataFrame, hubs: Hubs, partitions: int):
         self._hubs = hubs
-        self._keys = ["src", SALT] if hubs.nodes else ["src"]
-        if hubs.nodes:
+        self._keys = ["src", SALT] if hubs else ["src"]
+        if hubs:
             edges = hubs.split(edges, "src")
         placed = edges.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys)
-        with fixed_partitions(edges.sparkSession, partitions):
-            self._edges = placed.withColumnRenamed("dst", "node").persist()
+        renamed = placed.withColumnRenamed("dst", "node")
+        self._cache = with_fixed_partitions(renamed, partitions).select("*").persist()
+        self._edges = in_session(self._cache, edges.sparkSession)
 
     def send(self, values: DataFrame, bulky: bool = False) -> DataFrame:
         """Deliver each row of ``values(node, ...)`` over the edges that leave its node.
 
         In the result ``node`` is the receiver and ``src`` the sender; the other columns of the
-        edge and of the value come along. For ``bulky``, see :func:`node_side`.
+        edge and of the value come along. For ``bulky``, see :func:`lookup_strategy`.
         """
         outgoing = values.withColumnRenamed("node", "src")
-        if self._hubs.nodes:
+        if self._hubs:
             outgoing = self._hubs.repeat(outgoing, "src")
-        sent = self._edges.join(node_side(outgoing, bulky), self._keys)
-        return sent.drop(SALT) if self._hubs.nodes else sent
+        sent = self._edges.join(outgoing.hint(lookup_strategy(bulky)), self._keys)
+        return sent.drop(SALT) if self._hubs else sent
 
     def close(self) -> None:
         """Free the cache."""
-        self._edges.unpersist()
+        self._cache.unpersist()
 
 
 def gather(
@@ -85,4 +92,5 @@ def gather(
     The messages to a popular node are combined before they are shuffled. A checkpoint of the
     result is partitioned by node already, so the next iteration need not move the state for this.
     """
-    return state.join(node_side(messages.groupBy(*keys).agg(*totals)), list(keys), "left")
+    combined = messages.groupBy(*keys).agg(*totals)
+    return state.join(combined.hint(lookup_strategy()), list(keys), "left")

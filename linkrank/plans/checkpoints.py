@@ -8,13 +8,14 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.plans.sessions import in_session, with_fixed_partitions
 from linkrank.sources.filesystem import OwnedFolder
 
 # A checkpoint inherits the size estimate of its plan, and a join multiplies estimates. State that
@@ -24,12 +25,7 @@ MAX_ESTIMATE_BITS = 4_000
 
 MAX_BROADCAST_ROWS = 500_000
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-
-_SETTINGS_LOCK = threading.RLock()
+_FOLDER_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -44,17 +40,17 @@ class Saved:
         """Free the storage. Nothing may read ``rows`` afterwards."""
         self.folder.remove()
 
-    def replacing(self, earlier: "Saved | None") -> "Saved":
-        """Discard the state that these rows take the place of, if there is one."""
-        if earlier:
-            earlier.discard()
+    def replacing(self, *earlier: "Saved | None") -> "Saved":
+        """Discard the states that these rows take the place of, if there are any."""
+        for state in filter(None, earlier):
+            state.discard()
         return self
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder of the session. Only a local session gets a temporary default."""
     context = spark.sparkContext
-    with _SETTINGS_LOCK:
+    with _FOLDER_LOCK:
         current = context.getCheckpointDir()
         folder = spark.conf.get("spark.checkpoint.dir", None) or current
         if not folder:
@@ -75,19 +71,18 @@ def checkpoint(rows: DataFrame, partitions: int | None = None, /, **metrics: Col
     """Checkpoint rows, and compute the named aggregates over them in the same pass.
 
     This is the cheaper cut, for state that is read whole. A caller who knows the size of the data
-    can pass the number of shuffle ``partitions``; see :func:`fixed_partitions`.
+    can pass the number of shuffle ``partitions``; see :func:`with_fixed_partitions`.
     """
     spark = rows.sparkSession
-    with fixed_partitions(spark, partitions) if partitions else nullcontext():
-        observed, observation = _observe(rows, metrics)
-        planned = observed._jdf.queryExecution()
-        planned.executedPlan()
     shared_folder(spark)
+    planned = with_fixed_partitions(rows, partitions) if partitions else rows
+    observed, observation = _observe(planned, metrics)
     cut = observed.checkpoint()
-    path = cut._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-    saved = Saved(cut, observation.get if metrics else {}, OwnedFolder(spark, path))
-    if planned.optimizedPlan().stats().sizeInBytes().bit_length() > MAX_ESTIMATE_BITS:
-        return replace(materialize(cut).replacing(saved), metrics=saved.metrics)
+    path, estimate = _path_and_estimate(cut)
+    measured = observation.get if metrics else {}
+    saved = Saved(in_session(cut, spark), measured, OwnedFolder(spark, path))
+    if estimate.bit_length() > MAX_ESTIMATE_BITS:
+        return replace(materialize(saved.rows).replacing(saved), metrics=measured)
     return saved
 
 
@@ -121,44 +116,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if level.useMemory or level.useDisk:
         yield rows
         return
-    with _planning(rows.sparkSession, {_COALESCE_CACHED: "true"}):
-        rows.persist()
+    rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
-def fixed_partitions(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
-    """Give the plans made in this block a fixed number of shuffle partitions.
-
-    Such a plan runs as one job, without the pause for adaptive planning after every stage, and
-    frees its shuffle files when it ends. Once it is cached or checkpointed, later plans still
-    know how it is partitioned.
-    """
-    return _planning(spark, {_ADAPTIVE: "false", _PARTITIONS: str(partitions), _CLEAN_UP: "true"})
-
-
-@contextmanager
-def _planning(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings while a plan is made. The session has its own back before anything runs."""
-    with _SETTINGS_LOCK:
-        usual = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in usual.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-
 def _observe(rows: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     if not metrics:
         return rows.select("*"), observation
     named = (value.alias(name) for name, value in metrics.items())
     return rows.observe(observation, *named), observation
+
+
+def _path_and_estimate(cut: DataFrame) -> tuple[str, int]:
+    """Where a checkpoint lies, and its estimated bytes. PySpark has no call for either."""
+    relation = cut._jdf.queryExecution().analyzed()
+    return relation.rdd().getCheckpointFile().get(), relation.stats().sizeInBytes()

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.sources.tables import small_table
+
 SALT = "_salt"
 
 # Only the heaviest keys are salted, which bounds the list that is sent to every task. Any other
@@ -29,27 +31,24 @@ def salted_join(
     how: str = "inner",
     key_counts: DataFrame | None = None,
     max_rows: float = math.inf,
+    rows_per_salt: int | None = None,
 ) -> DataFrame:
     """Join distinct but skewed ``rows`` with a ``lookup`` that has few rows per key.
 
     ``how`` is an inner or left join type. The hot keys are found within the same lazy plan, from
     ``key_counts`` (the key columns and ``count``) if the caller has them at hand. There is no
     need to look for any if the caller knows that there are only ``max_rows`` rows, and that is few.
+    A key is hot if it has more than ``rows_per_salt`` rows, by default ``ROWS_PER_SALT``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if max_rows <= ROWS_PER_SALT:
+    rows_per_salt = rows_per_salt or ROWS_PER_SALT
+    if max_rows <= rows_per_salt:
         return rows.join(lookup, keys, how)
     if key_counts is None:
         key_counts = rows.groupBy(*keys).count()
-    crowded = key_counts.where(F.col("count") > ROWS_PER_SALT)
-    hot = _heaviest(crowded, keys, F.col("count"), _n_salts=_pieces("count", ROWS_PER_SALT))
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, keys, "left").select(*side.columns, salt.alias(SALT))
-
-    split, repeated = salted(rows, _salt_of(rows, n_salts)), salted(lookup, _every_salt(n_salts))
-    return split.join(repeated, [*keys, SALT], how).drop(SALT)
+    crowded = key_counts.where(F.col("count") > rows_per_salt)
+    hot = _heaviest(crowded, keys, F.col("count"), _n_salts=_pieces("count", rows_per_salt))
+    return _split(rows, hot, keys).join(_repeat(lookup, hot, keys), [*keys, SALT], how).drop(SALT)
 
 
 def blocked_join(
@@ -85,43 +84,54 @@ def blocked_join(
 
 @dataclass(frozen=True)
 class Hubs:
-    """The hot nodes of a graph, measured once so that a loop can salt them at no further cost."""
+    """The hot nodes of a graph, measured once so that a loop need not look for them again.
 
-    nodes: tuple[int, ...] = ()
-    n_salts: int = 1
+    ``salts`` has the ``node`` and the number of salts of each, and is None if there are none.
+    """
+
+    salts: DataFrame | None = None
 
     @classmethod
     def above(cls, nodes: DataFrame, degree: Column, threshold: int) -> "Hubs":
-        """The nodes whose degree exceeds the threshold, with enough salts to get below it."""
-        heaviest = (
-            nodes.select("node", degree.alias("degree"))
-            .where(F.col("degree") > threshold)
-            .orderBy(F.desc("degree"), "node")
-            .take(MAX_HOT_KEYS)
-        )
-        if not heaviest:
+        """The nodes whose degree exceeds the threshold, each with the salts to get below it."""
+        degrees = nodes.select("node", degree.alias("degree")).where(F.col("degree") > threshold)
+        salts = _heaviest(degrees, ["node"], F.col("degree"), n=_pieces("degree", threshold))
+        if not (hubs := salts.collect()):
             return cls()
-        n_salts = min(math.ceil(heaviest[0].degree / threshold), MAX_SALTS)
-        return cls(tuple(row.node for row in heaviest), n_salts)
+        return cls(small_table(nodes.sparkSession, hubs, "node long, _n_salts int").coalesce(1))
+
+    def __bool__(self) -> bool:
+        return self.salts is not None
 
     def split(self, rows: DataFrame, key: str) -> DataFrame:
         """Give every row one salt of its key."""
-        return rows.withColumn(SALT, _salt_of(rows, F.expr(self._spread(key))))
+        return _split(rows, self._keyed_by(key), [key])
 
     def repeat(self, rows: DataFrame, key: str) -> DataFrame:
         """Repeat every row for all salts of its key."""
-        return rows.withColumn(SALT, F.expr(f"explode(sequence(0, {self._spread(key)} - 1))"))
-
-    def join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """Like :func:`salted_join`, on a column of node ids."""
-        if not self.nodes:
-            return rows.join(lookup, key, how)
-        return self.split(rows, key).join(self.repeat(lookup, key), [key, SALT], how).drop(SALT)
-
-    def _spread(self, key: str) -> str:
-        """The number of salts of a key, as SQL: a long list is far quicker to hand over as text."""
-        ids = ", ".join(f"{node}L" for node in self.nodes)
-        return f"if(`{key}` IN ({ids}), {self.n_salts}, 1)" if ids else "1"
+        return _repeat(rows, self._keyed_by(key), [key])
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, key: str, strategy: str = "shuffle_hash"
+    ) -> DataFrame:
+        """Like :func:`salted_join`, on a column of node ids and by the given join strategy."""
+        if not self:
+            return rows.join(lookup.hint(strategy), key)
+        repeated = self.repeat(lookup, key).hint(strategy)
+        return self.split(rows, key).join(repeated, [key, SALT]).drop(SALT)
+
+    def _keyed_by(self, key: str) -> DataFrame:
+        return F.broadcast(self.salts.withColumnRenamed("node", key))
+
+
+def _split(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    salt = _salt_of(rows, F.expr("coalesce(_n_salts, 1)"))
+    return rows.join(hot, keys, "left").select(*rows.columns, salt.alias(SALT))
+
+
+def _repeat(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    salts = _every_salt(F.expr("coalesce(_n_salts, 1)"))
+    return rows.join(hot, keys, "left").select(*rows.columns, salts.alias(SALT))
 
 
 def _heaviest(counts: DataFrame, keys: list[str], load: Column, **columns: Column) -> DataFrame:

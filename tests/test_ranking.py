@@ -75,7 +75,7 @@ def test_a_complete_graph_is_settled_at_once(run):
 
 def test_a_star_is_ranked_alike_when_its_hub_is_salted(edges, small_hubs, no_broadcasts):
     with Ranker(edges([(leaf, 0) for leaf in range(1, 101)]), {"rank": RankOptions()}) as ranker:
-        assert ranker.graph.hubs.nodes == (0,)
+        assert list(by_key(ranker.graph.hubs.salts)) == [0]
         *_, ranking = ranker.iterations()
     assert ranking.progress().iteration == 8
     expected = {0: 34.091849902} | dict.fromkeys(range(1, 101), 0.669081501)
