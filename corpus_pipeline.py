@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared storage and read again."""
+    """Apply the stages to ``documents``. Each result goes to shared storage and is read again."""
     docs, saved = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
         saved = materialize(stage(spark, docs, sf_dir)).replacing(saved)

@@ -99,7 +99,7 @@ def union_of(spans: Column) -> Column:
 
 
 def cut_out(text: Column, runs: Column, filler: str = "") -> Column:
-    """A string or binary value, as a string, with ``filler`` in place of each of its sorted runs."""
+    """A binary value, as a string, with ``filler`` in place of each of its sorted runs."""
 
     def remainder(whole: Column, cuts: Column) -> Column:
         gaps = F.zip_with(

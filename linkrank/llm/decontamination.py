@@ -123,8 +123,8 @@ def _verified(
     held = held.join(measured(known, F.octet_length("shingle")), "shingle", "left_semi")
 
     item_bytes = F.octet_length(F.array_join("shingles", " " * 16))
-    asked = candidates.join(measured(items.drop("signature"), item_bytes), "item").select(
-        *KEY, "item", "item_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")
+    asked = candidates.join(measured(items.drop("signature"), item_bytes), "item").selectExpr(
+        *KEY, "item", "item_id", "size(shingles) AS n", "explode(shingles) AS shingle"
     )
     shared = asked.join(held, [*KEY, "shingle"], "left_semi").groupBy(*KEY, "item", "item_id", "n")
     contained = shared.count().where(F.col("count") >= threshold * F.col("n") - _ROUNDING)

@@ -58,7 +58,7 @@ def drop_near_duplicates(
     It is the row with the least id. The hash of the text breaks a tie, and of rows that agree in
     id and text any one stays.
     """
-    leads = (F.col("key_id") == F.col("least.key_id")) & (F.col("key_text") == F.col("least.key_text"))
+    leads = F.expr("key_id = least.key_id AND key_text = least.key_text")
     verdicts = _with_leaders(docs, shingle_words, max_distance).groupBy(*KEY, leads.alias("leads"))
     affected = measured(verdicts.count().where("NOT leads OR count > 1"))
     rows = keyed_rows(docs)

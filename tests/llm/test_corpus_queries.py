@@ -101,7 +101,8 @@ def test_benchmark_leaks(spark, folder, corpus):
 
 
 def test_simhash_duplicates(spark, folder, corpus):
-    expected = [(i, f"{bits:016x}", group) for i, bits, group in test_simhash.by_brute_force(corpus)]
+    groups = test_simhash.by_brute_force(corpus)
+    expected = [(i, f"{bits:016x}", group) for i, bits, group in groups]
     assert rows(queries.simhash_duplicates(spark, folder)) == expected
 
 
@@ -110,8 +111,9 @@ def test_toxicity_scores_on_held_out_labels(spark, data_root):
     found = by_key(queries.toxicity_scores(spark, folder))
     assert all(row[0] == (zlib.crc32(str(i).encode()) % 5 == 0) for i, row in found.items())
     assert all(0 <= score <= 1 and said == (score >= 0.5) for _, score, said in found.values())
-    held_out = [(found[i][1], toxic) for i, toxic in read(folder, "labels", "doc_id", "toxic") if found[i][0]]
-    toxic, clean = (np.array([score for score, label in held_out if label == kind]) for kind in (1, 0))
+    labels = read(folder, "labels", "doc_id", "toxic")
+    scores, verdicts = np.array([(found[i][1], toxic) for i, toxic in labels if found[i][0]]).T
+    toxic, clean = scores[verdicts == 1], scores[verdicts == 0]
     assert (toxic[:, None] > clean).mean() > 0.95
     assert (toxic >= 0.5).mean() > 0.8 and (clean >= 0.5).mean() < 0.02
 
@@ -135,7 +137,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, corpus, docu
     assert len(toxic & {i for i, _ in polite}) < len(toxic) / 2 and len(polite) > 0.8 * len(corpus)
     groups = test_simhash.by_brute_force(polite)
     assert Counter(distinct) == {row: 1 for row, (i, _, least) in zip(polite, groups) if i == least}
-    leaks = test_decontamination.by_brute_force(distinct, read(folder, "benchmark", "item_id", "text"))
+    benchmark = read(folder, "benchmark", "item_id", "text")
+    leaks = test_decontamination.by_brute_force(distinct, benchmark)
     assert clean == [row for row, leak in zip(distinct, leaks) if not leak[1]] != distinct
     assert [i for i, _ in redacted] == [i for i, _ in clean] and redacted != clean
     assert not any(base_spans(text) for _, text in redacted)

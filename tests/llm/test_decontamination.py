@@ -58,7 +58,8 @@ def test_clean_rows_stay_whole_also_without_broadcasts(
     monkeypatch.setattr("linkrank.llm.columns.MAX_BROADCAST_BYTES", -1)
     docs = documents(planted())
     clean = drop_contaminated(docs, benchmark(ITEMS), miss_rate=0)
-    expected = [row for row, found in zip(planted(), by_brute_force(planted(), ITEMS)) if not found[1]]
+    verdicts = zip(planted(), by_brute_force(planted(), ITEMS))
+    expected = [row for row, found in verdicts if not found[1]]
     assert clean.columns == docs.columns
     assert rows(clean.select("doc_id", "text")) == in_order(expected)
 

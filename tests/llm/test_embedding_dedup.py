@@ -37,7 +37,8 @@ def odd_vectors() -> list[tuple]:
     vectors = [(100 + i, vector.tolist(), i % 7 // 6) for i, vector in enumerate(near)]
     vectors += [(500 + i, centres[0].tolist(), 0) for i in range(40)]
     vectors += [(600 + i, [math.cos(i / 3), math.sin(i / 3)], 0) for i in range(10)]
-    for number, broken in enumerate([None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf]]):
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf]]
+    for number, broken in enumerate(unusable):
         vectors += [(number, broken, 0), (10 + number, broken, 0)]
     vectors += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1e300, 1e299], 0)]
     return vectors + [(None, [1e-300, 0.0], 0), (None, [5.0], 3), (30, [2.0], 4), (30, [2.0], 4)]
@@ -51,7 +52,7 @@ def test_the_fast_transform_is_orthogonal():
 @pytest.mark.parametrize("n_vectors", [1_000, 10**6, 10**9])
 def test_tuning_keeps_the_recall_while_buckets_shrink(n_vectors):
     hashing = CrossPolytopeHash.tuned(n_vectors, 64, threshold=0.93, recall=0.99)
-    first, other = unit_vectors(np.random.default_rng(5).normal(size=(1_000, 64))).reshape(2, -1, 64)
+    first, other = map(unit_vectors, np.random.default_rng(5).normal(size=(2, 500, 64)))
     aside = unit_vectors(other - first * (first * other).sum(axis=1, keepdims=True))
 
     def share_meeting(second):

@@ -41,7 +41,8 @@ def test_every_id_lies_in_one_piece_of_a_gapless_sequence(documents, vocabulary,
     expected = Counter()
     for doc_id, text in corpus:
         ids = [*library_ids(text), 0]
-        expected.update((doc_id, len(ids), at, *ids[at : at + 128]) for at in range(0, len(ids), 128))
+        starts = range(0, len(ids), 128)
+        expected.update((doc_id, len(ids), at, *ids[at : at + 128]) for at in starts)
     assert expected == Counter(
         (p.doc_id, p.doc_tokens, p.start, *np.frombuffer(p.ids, "<u2").tolist()) for p in pieces
     )

@@ -4,7 +4,7 @@ import os
 import random
 import tracemalloc
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
@@ -60,7 +60,7 @@ def test_suffixes_and_common_prefixes_equal_plain_sorting(tmp_path, block):
         blocks = sort_suffixes(symbols(data), cap, Scratch(str(tmp_path), block))
         suffixes, lcp = (np.concatenate(parts).tolist() for parts in zip(*blocks))
         assert suffixes == sorted(range(len(data) + 1), key=lambda at: data[at:], reverse=True)
-        common = (os.path.commonprefix([data[a:], data[b:]]) for a, b in zip(suffixes, suffixes[1:]))
+        common = (os.path.commonprefix([data[a:], data[b:]]) for a, b in pairwise(suffixes))
         assert lcp == [0, *(min(len(prefix), cap) for prefix in common)]
 
 

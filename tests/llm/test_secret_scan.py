@@ -51,7 +51,8 @@ def made_up_keys(per_encoding: int) -> list[str]:
 
 def test_patterns_match_pythons_at_code_point_offsets(documents):
     draw = random.Random(3)
-    parts = [*"\"' :=\n😀éſK", "token", "PassWord", "api_key", "ſecret", "AKIA", "QX7Z" * 4, "09af" * 3]
+    parts = [*"\"' :=\n😀éſK", "token", "PassWord", "api_key", "ſecret", "AKIA"]
+    parts += ["QX7Z" * 4, "09af" * 3]
     corpus = [(100 + i, "".join(draw.choices(parts, k=60))) for i in range(400)]
     corpus += [(98, "token=token = abcdefg passwd: 'hunter22'"), (99, "é secret=abcdef " * 3_000)]
     corpus += odd_documents()

@@ -54,7 +54,8 @@ def test_a_tokenizer_that_cuts_would_disturb_gets_whole_texts(spark, vocabulary,
     spaced = Vocabulary.load(spark, str(tmp_path / "spaced.json"))
     text = prose(1, 50)
     assert not spaced.cuts
-    assert spaced.encoder().encode(pa.array([text]), 0)[0][:-1].tolist() == tokenizer.encode(text).ids
+    ids, _ = spaced.encoder().encode(pa.array([text]), end_id=0)
+    assert ids.tolist() == [*tokenizer.encode(text).ids, 0]
 
 
 @pytest.mark.parametrize("table_size", [0, 50, 1 << 16])
@@ -72,7 +73,7 @@ def test_the_first_tier_holds_the_most_frequent_pretokens(documents, vocabulary)
     assert sorted(key_words(frequent.words.keys)) == [" often", " sometimes"]
 
 
-def test_counting_shuffles_nothing_and_takes_an_empty_table(spark, data_root, documents, vocabulary):
+def test_counting_is_a_map_and_takes_an_empty_table(spark, data_root, documents, vocabulary):
     docs = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet"))
     assert "Exchange" not in plan_of(count_tokens(docs, vocabulary))
     assert rows(count_tokens(documents([]), vocabulary)) == []
