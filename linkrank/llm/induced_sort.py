@@ -156,6 +156,7 @@ def _waves(text: np.ndarray, seeds: Blocks, cap: int, scratch: Scratch, downward
         size = 2 * size if count == len(keys) else size * (len(keys) + 2 * count) // (2 * len(keys))
         size = max(min(size, scratch.block // 8), MIN_WAVE)
         queue.discard(count)
+        key_is_used_up = count < len(keys) or not queue
         keys, at, lcp = keys[:count], at[:count], tuples[:count] & MAX_LCP
 
         # A tuple knows its common prefix with the previous one of the same key only.
@@ -172,9 +173,34 @@ def _waves(text: np.ndarray, seeds: Blocks, cap: int, scratch: Scratch, downward
         new_keys, sources = np.divmod(ranked, count)
         new_lcp = np.minimum(minima.advance(lcp, sources, new_keys >> 1) + 1, cap)
         # The text's first suffix induces its last, the lone 0.
-        queue.push(new_keys.astype(key_type), (at[sources] - 1) % len(text) << LCP_BITS | new_lcp)
+        new_at = (at[sources] - 1) % len(text)
         yield at, lcp
 
+        # Within runs of one symbol, the same few tuples would come back wave after wave.
+        in_a_run = key_is_used_up and before[count - 1] == keys[-1]
+        returning = slice(new_keys.searchsorted(keys[-1], "right") if in_a_run else 0)
+        if depth := _shared_run(text, new_at[returning], scratch.block):
+            layers = np.arange(depth + 1)[:, None]
+            at, lcp = new_at[returning] - layers, np.minimum(new_lcp[returning] + layers, cap)
+            new_at[returning], new_lcp[returning] = at[-1], lcp[-1]
+            at, lcp = at[:-1].ravel(), lcp[:-1].ravel()
+            minima.advance(lcp, np.array([len(lcp) - 1]), new_keys[:1] >> 1)
+            last_at = at[-1:]
+            yield at, lcp
+        queue.push(new_keys.astype(key_type), new_at << LCP_BITS | new_lcp)
+
+
+def _shared_run(text: np.ndarray, positions: np.ndarray, block: int) -> int:
+    """How many more of their one symbol precede all these positions, counted up to a block."""
+    depth = 0
+    while 0 < len(positions) * (2 * depth + 1) <= block:
+        earlier = text.take(positions - np.arange(depth + 1, 2 * depth + 2)[:, None], mode="wrap")
+        goes_on = (earlier == text[positions[0]]).all(axis=1)
+        if not goes_on.all():
+            return depth + int(goes_on.argmin())
+        depth += len(goes_on)
+    return depth
+
 
 class _Minima:
     """The least common prefix since a symbol last induced a suffix, without keeping them all."""

@@ -34,6 +34,14 @@ def by_brute_force(corpus: list[tuple], window: int) -> Counter:
     return results
 
 
+def assert_sorted(data: bytes, cap: int, scratch: Scratch) -> None:
+    blocks = sort_suffixes(symbols(data), cap, scratch)
+    suffixes, lcp = (np.concatenate(parts).tolist() for parts in zip(*blocks))
+    assert suffixes == sorted(range(len(data) + 1), key=lambda at: data[at:], reverse=True)
+    common = (os.path.commonprefix([data[a:], data[b:]]) for a, b in pairwise(suffixes))
+    assert lcp == [0, *(min(len(prefix), cap) for prefix in common)]
+
+
 def removed_by_spark(docs, window: int) -> Counter:
     found = remove_repeats(docs, window).collect()
     return Counter((row.doc_id, row.n_bytes, len(row.spans), bytes(row.kept)) for row in found)
@@ -56,12 +64,15 @@ def test_suffixes_and_common_prefixes_equal_plain_sorting(tmp_path, block):
     for _ in range(40):
         data = bytes(draw.choices(range(draw.choice([1, 2, 3, 256])), k=draw.randrange(90)))
         data = draw.choice([data, data[:9] * 11 + data, bytes(sorted(data)) * 2])
-        cap = draw.choice([1, 4, 400])
-        blocks = sort_suffixes(symbols(data), cap, Scratch(str(tmp_path), block))
-        suffixes, lcp = (np.concatenate(parts).tolist() for parts in zip(*blocks))
-        assert suffixes == sorted(range(len(data) + 1), key=lambda at: data[at:], reverse=True)
-        common = (os.path.commonprefix([data[a:], data[b:]]) for a, b in pairwise(suffixes))
-        assert lcp == [0, *(min(len(prefix), cap) for prefix in common)]
+        assert_sorted(data, draw.choice([1, 4, 400]), Scratch(str(tmp_path), block))
+
+
+def test_long_runs_and_short_periods_take_few_waves(tmp_path, monkeypatch):
+    data = b"b" * 900 + b"a" + b"b" * 700 + b"c" + b"buy now " * 600 + b"b" * 900 + b"a"
+    waves, peek = [], DiskQueue.peek
+    monkeypatch.setattr(DiskQueue, "peek", lambda *args: waves.append(1) or peek(*args))
+    assert_sorted(data, 400, Scratch(str(tmp_path)))
+    assert len(waves) < 200
 
 
 def test_sorting_needs_far_less_memory_than_the_suffix_array(tmp_path):
