@@ -78,6 +78,17 @@ def _sort_samples(
     text: np.ndarray, rising: np.ndarray, samples: np.ndarray, cap: int, scratch: Scratch
 ) -> Blocks:
     """Indices into ``samples`` by ascending suffix, with common prefixes counted in names."""
+    names, by_name = _names(text, rising, samples, scratch)
+    if by_name is None:
+        return _reversed(sort_suffixes(names, cap, scratch), scratch)
+    parts = (by_name[low:high] for low, high in scratch.blocks(len(by_name)))
+    return ((part, np.zeros_like(part)) for part in parts)
+
+
+def _names(
+    text: np.ndarray, rising: np.ndarray, samples: np.ndarray, scratch: Scratch
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """The name of each sample, and if no two have the same, their indices in that order."""
     queue = DiskQueue(scratch)
     for low, high in scratch.blocks(len(samples)):
         window = samples[low:high, None] + np.arange(NAME_REACH + 2)
@@ -95,11 +106,7 @@ def _sort_samples(
         names[indices], last_key, last_name = numbers, keys[-1], numbers[-1]
         by_name.append(indices)
     ordered = by_name.finish()
-    if last_name + 1 < len(names):
-        del ordered
-        return _reversed(sort_suffixes(names, cap, scratch), scratch)
-    parts = (ordered[low:high] for low, high in scratch.blocks(len(ordered)))
-    return ((part, np.zeros_like(part)) for part in parts)
+    return names, ordered if last_name + 1 == len(names) else None
 
 
 def _valleys(
