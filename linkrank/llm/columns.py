@@ -1,17 +1,21 @@
 """Column expressions and joins that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.plans.checkpoints import materialize
+from linkrank.plans.skew import salted_join
 
 KEY = ["key_id", "key_text"]
 
 MAX_BROADCAST_BYTES = 32_000_000
 _ROW_BYTES = 64
 
+# A group of copies is split over several tasks as soon as it has more rows than this.
+COPIES_PER_SALT = 128
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -53,6 +57,12 @@ def measured(rows: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
     return saved.rows
 
 
+def join_groups(members: DataFrame, groups: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Join rows with the one row of their group, whose ``count`` says how far to spread them."""
+    lookup = groups.drop("count")
+    return salted_join(members, lookup, on, key_counts=groups, rows_per_salt=COPIES_PER_SALT)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often the lambdas inside ``body`` refer to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

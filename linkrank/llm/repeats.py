@@ -23,6 +23,7 @@ from linkrank.llm.columns import (
     KEY,
     cut_out,
     document_key,
+    join_groups,
     let,
     measured,
     merge_neighbours,
@@ -33,12 +34,11 @@ from linkrank.llm.disk_queue import Scratch, Spool
 from linkrank.llm.induced_sort import MAX_LCP, sort_suffixes
 from linkrank.llm.workers import flat_bytes, run_starts, ship_library, text_slices
 from linkrank.plans.checkpoints import Saved, materialize, scratch_folder
-from linkrank.plans.skew import salted_join
 from linkrank.sources.filesystem import qualified
 
 SPILL_SETTING = "spark.linkrank.spill.dir"
 
-CROWDED_ANCHOR = 2_000
+CROWDED_ANCHOR = 128
 # Anchors that first occur in the same zone of a document share a shard, which keeps regions long.
 ZONE_BYTES = 1 << 14
 MAX_REGION_WINDOWS = 1 << 13
@@ -127,8 +127,7 @@ def _regions(pieces: DataFrame, window: int, anchor_bytes: int) -> Saved:
     )
     recurring = materialize(anchors.where("total > 1"))
 
-    zones = recurring.rows.select("anchor", "zone")
-    dealt = salted_join(stretches.rows, zones, "anchor", key_counts=recurring.rows)
+    dealt = join_groups(stretches.rows, recurring.rows.drop("total"), "anchor")
     parts = F.sort_array(F.collect_set(F.struct("start", "end", "zone")))
     runs = merge_neighbours(
         parts, lambda a, b: (a["end"] == b["start"]) & (a["zone"] == b["zone"]).eqNullSafe(True)
@@ -163,7 +162,7 @@ def _copied_regions(regions: DataFrame) -> DataFrame:
     """The spans of regions that were folded into one: all their windows are repeated."""
     folded = regions.groupBy("digest").count().where("count > 1")
     spans = regions.selectExpr("digest", *KEY, "offset AS start", "offset + length AS end")
-    return salted_join(spans, folded, "digest", key_counts=folded).drop("digest", "count")
+    return join_groups(spans, folded, "digest").drop("digest")
 
 
 def _bytes_of(structs: str) -> Column:
