@@ -4,9 +4,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.analytics.components import weak_components
-from linkrank.plans.checkpoints import materialize
-from linkrank.plans.skew import salted_join
+from linkrank.analytics.components import island_labels
+from linkrank.llm.columns import COPIES_PER_SALT, join_groups
+from linkrank.plans.checkpoints import checkpoint
 
 
 def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -26,8 +26,8 @@ def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray
 
 def least_in_group(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``(node, least)``: the lowest ``least`` among the nodes that ``links(src, dst)`` connect."""
-    linked = materialize(nodes.join(weak_components(links), "node")).rows
-    groups = linked.groupBy("component").agg(F.min("least").alias("least"), F.count("*").alias("count"))
-    lowered = salted_join(linked.select("node", "component"), groups, "component", key_counts=groups)
-    offers = nodes.select("node", "least").union(lowered.select("node", "least"))
-    return offers.groupBy("node").agg(F.min("least").alias("least"))
+    linked, island = island_labels(links, COPIES_PER_SALT), ["last", "depth"]
+    least = F.min("least").alias("least")
+    groups = linked.join(nodes, "node").groupBy(*island).agg(least, F.count("*").alias("count"))
+    lowered = join_groups(linked, checkpoint(groups).rows, island).select("node", "least")
+    return nodes.select("node", "least").union(lowered).groupBy("node").agg(least)

@@ -57,10 +57,16 @@ def measured(rows: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
     return saved.rows
 
 
-def join_groups(members: DataFrame, groups: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Join rows with the one row of their group, whose ``count`` says how far to spread them."""
+def join_groups(
+    members: DataFrame, groups: DataFrame, on: str | Sequence[str], sizes: DataFrame | None = None
+) -> DataFrame:
+    """Join rows with the one row of their group, spreading large groups over many tasks.
+
+    The ``count`` of each group's rows is a column of ``groups``, or else of ``sizes``.
+    """
+    counts = groups if sizes is None else sizes
     lookup = groups.drop("count")
-    return salted_join(members, lookup, on, key_counts=groups, rows_per_salt=COPIES_PER_SALT)
+    return salted_join(members, lookup, on, key_counts=counts, rows_per_salt=COPIES_PER_SALT)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.clusters import least_in_group, local_roots
-from linkrank.llm.columns import indices, measured
+from linkrank.llm.columns import indices, join_groups, measured
 from linkrank.llm.cross_polytope import CrossPolytopeHash, unit_vectors
 from linkrank.llm.workers import ranges, ship_library, whole_groups
 from linkrank.plans.checkpoints import materialize
-from linkrank.plans.skew import salted_join
 
 TILE_SIDE = 512
 
@@ -78,7 +77,7 @@ def embedding_groups(
         .selectExpr("content", "coalesce(n_links, 0) + count - 1 AS n_links", "least")
     )
     members = rows.where("content IS NOT NULL").select("vec_id", "content")
-    linked = salted_join(members, results, "content", key_counts=distinct)
+    linked = join_groups(members, results, "content", sizes=distinct)
     alone = rows.where("content IS NULL").selectExpr("vec_id", "0L", "vec_id")
     return (
         linked.selectExpr("vec_id", "n_links", "least AS component_id")

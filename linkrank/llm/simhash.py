@@ -19,10 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.clusters import least_in_group, local_roots
-from linkrank.llm.columns import KEY, document_key, keyed_rows, let, measured, shingles, whole_text
+from linkrank.llm.columns import (
+    KEY,
+    document_key,
+    join_groups,
+    keyed_rows,
+    let,
+    measured,
+    shingles,
+    whole_text,
+)
 from linkrank.llm.workers import ship_library, slices, whole_groups
 from linkrank.plans.checkpoints import materialize
-from linkrank.plans.skew import salted_join
 from linkrank.sources.tables import small_table
 
 MAX_CELL = 512
@@ -104,7 +112,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     least = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), *KEY)).alias("least")
     prints = materialize(rows.groupBy("node").agg(least, F.count("*").alias("count"))).rows
     leaders = least_in_group(prints.drop("count"), close_fingerprints(prints, max_distance))
-    return salted_join(rows, leaders, "node", key_counts=prints)
+    return join_groups(rows, leaders, "node", sizes=prints)
 
 
 def _majority_bits(hashes: pa.Array) -> pa.Array:
@@ -124,19 +132,22 @@ def _majority_bits(hashes: pa.Array) -> pa.Array:
 
 def _cells(prints: DataFrame, max_distance: int) -> Iterator[DataFrame]:
     """Tables of ``(node, mask, bits)``: a cell's fingerprints have those bits under that mask."""
-    spark = prints.sparkSession
-    crowd, masks = prints.select("node", F.lit(0).cast("long").alias("mask")), [0]
-    while masks:
-        splits = [(mask, wider) for mask in masks for wider in _widen(mask, max_distance + 1)]
-        splits = F.broadcast(small_table(spark, splits, "mask long, wider long"))
-        dealt = crowd.join(splits, "mask").selectExpr("node", "wider AS mask", "node & wider AS bits")
-        sizes = dealt.groupBy("mask", "bits").count()
-        crowded = measured(sizes.where(f"count > {MAX_CELL} AND bit_count(~mask) > {max_distance}"))
+    n_sets, cell = max_distance + 1, ["mask", "bits"]
+    masks = F.array(*(F.lit(mask).cast("long") for mask in _widen(0, n_sets)))
+    dealt = prints.select("node", F.explode(masks).alias("mask"))
+    while True:
+        dealt = dealt.withColumn("bits", F.expr("node & mask"))
+        sizes = dealt.groupBy(*cell).count()
+        crowded = measured(sizes.where(f"count > {MAX_CELL} AND bit_count(~mask) >= {n_sets}"))
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
-        yield dealt.join(crowded, ["mask", "bits"], "left_anti") if masks else dealt
-        if masks:
-            inside = dealt.join(crowded, ["mask", "bits"], "left_semi")
-            crowd = materialize(inside.select("node", "mask")).rows
+        if not masks:
+            yield dealt
+            return
+        yield dealt.join(crowded, cell, "left_anti")
+        splits = [(mask, wider) for mask in masks for wider in _widen(mask, n_sets)]
+        splits = F.broadcast(small_table(prints.sparkSession, splits, "mask long, wider long"))
+        crowd = materialize(dealt.join(crowded, cell, "left_semi").select("node", "mask")).rows
+        dealt = crowd.join(splits, "mask").selectExpr("node", "wider AS mask")
 
 
 def _widen(mask: int, n_sets: int) -> list[int]:
