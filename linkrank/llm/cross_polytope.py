@@ -32,10 +32,14 @@ def hadamard(values: np.ndarray) -> np.ndarray:
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     """Non-zero rows scaled to length 1 in double precision, without overflow."""
-    scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
+    scaled = _in_unit_cube(vectors)
     return scaled / np.sqrt((scaled * scaled).sum(axis=1, keepdims=True))
 
 
+def _in_unit_cube(vectors: np.ndarray) -> np.ndarray:
+    return vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
+
+
 @dataclass(frozen=True)
 class CrossPolytopeHash:
     """The shape of an index: its tables, the vertices per bucket, and the probes per table."""
@@ -67,15 +71,18 @@ class CrossPolytopeHash:
         return replace(one_table, n_tables=math.ceil(math.log(1 - recall, missed)))
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector and table, its own bucket and then the others that it probes."""
+        """For each vector and table, its own bucket and then the others that it probes.
+
+        Every operation is elementwise, so any machine finds the same buckets for a vector.
+        """
         width = padded_dimension(vectors.shape[1])
         shape = (ROTATION_ROUNDS, self.n_polytopes, 1, self.n_tables, width)
         signs = np.random.default_rng(self.seed).choice([-1.0, 1.0], shape)
         step = max(VALUES_PER_STEP // signs[0].size, 1)
         found = []
         for low in range(0, len(vectors), step):
-            units = unit_vectors(vectors[low : low + step])
-            rotated = np.pad(units, ((0, 0), (0, width - units.shape[1])))[:, None]
+            scaled = _in_unit_cube(vectors[low : low + step])
+            rotated = np.pad(scaled, ((0, 0), (0, width - scaled.shape[1])))[:, None]
             for flips in signs:
                 rotated = hadamard(rotated * flips)
             found.append(self._best_buckets(rotated))

@@ -106,10 +106,10 @@ def _links(distinct: DataFrame, hashing: CrossPolytopeHash, threshold: float) ->
             probes[rows] = hashing.buckets(matrix).reshape(-1, width)
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * width, probes.ravel())
 
-    hashed = distinct.select("space", "node", "count", "embedding", probes_of("embedding").alias("probes"))
+    hashed = distinct.select("space", "node", "count", "embedding")
+    hashed = materialize(hashed.withColumn("probes", probes_of("embedding"))).rows
     entries = (
-        materialize(hashed)
-        .rows.select("*", F.posexplode("probes").alias("place", "bucket"))
+        hashed.select("*", F.posexplode("probes").alias("place", "bucket"))
         .withColumn("table", F.expr(f"place DIV {hashing.n_probes}"))
         .withColumn("at_home", F.col("place") % hashing.n_probes == 0)
     )
@@ -136,7 +136,7 @@ def _tiles(entries: DataFrame) -> DataFrame:
     tiles = F.when(F.col("at_home"), F.array_union(visits, hosts)).otherwise(visits)
     return sized.withColumn("tile", F.explode(tiles)).select(
         *_BUCKET,
-        *("tile", "node", "count", "embedding", "probes"),
+        *("tile", "node", "count", "embedding"),
         (F.expr("tile DIV n_columns") == row).alias("visitor"),
         (F.col("at_home") & (F.col("tile") % n_columns == column)).alias("resident"),
     )
@@ -150,24 +150,38 @@ def _verify(
             rows[name].to_numpy(zero_copy_only=False)
             for name in ("node", "count", "table", "visitor", "resident")
         )
-        probes = rows["probes"].flatten().to_numpy().reshape(len(rows), -1, hashing.n_probes)
         offsets, values = rows["embedding"].offsets.to_numpy(), rows["embedding"].values.to_numpy()
         roots, n_links = nodes.copy(), np.zeros_like(copies)
         for low, high in zip(bounds[:-1], bounds[1:]):
-            visitors = low + np.flatnonzero(is_visitor[low:high])
-            residents = low + np.flatnonzero(is_resident[low:high])
+            visitors = np.flatnonzero(is_visitor[low:high])
+            residents = np.flatnonzero(is_resident[low:high])
             if high - low < 2 or not len(residents):
                 continue
-            units = unit_vectors(values[offsets[low] : offsets[high]].reshape(high - low, -1))
-            close = units[visitors - low] @ units[residents - low].T >= threshold
+            vectors = values[offsets[low] : offsets[high]].reshape(high - low, -1)
+            units = unit_vectors(vectors)
+            close = units[visitors] @ units[residents].T >= threshold
             left, right = np.nonzero(close & (visitors[:, None] != residents))
             if not len(left):
                 continue
-            left, right = _first_met(visitors[left], residents[right], nodes, probes, tables[low])
-            np.add.at(n_links, left, copies[right])
-            np.add.at(n_links, right, copies[left])
-            roots[low:high] = nodes[low + local_roots(high - low, left - low, right - low)]
-        yield pa.record_batch({"node": nodes, "root": roots, "n_links": n_links}).filter(n_links > 0)
+            # Hashing the few linked vectors again is cheaper than shuffling everyone's probes.
+            left, right, linked = _renumbered(visitors[left], residents[right], high - low)
+            probes, linked = hashing.buckets(vectors[linked]), low + linked
+            left, right = _first_met(left, right, nodes[linked], probes, tables[low])
+            np.add.at(n_links, linked[left], copies[linked[right]])
+            np.add.at(n_links, linked[right], copies[linked[left]])
+            roots[linked] = nodes[linked[local_roots(len(linked), left, right)]]
+        found = pa.record_batch({"node": nodes, "root": roots, "n_links": n_links})
+        yield found.filter(n_links > 0)
+
+
+def _renumbered(
+    left: np.ndarray, right: np.ndarray, n_rows: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs as places among the rows that are in any pair, and those rows."""
+    in_a_pair = np.zeros(n_rows, bool)
+    in_a_pair[left] = in_a_pair[right] = True
+    places = np.cumsum(in_a_pair) - 1
+    return places[left], places[right], np.flatnonzero(in_a_pair)
 
 
 def _first_met(
