@@ -48,6 +48,8 @@ def pretoken_bounds(data: np.ndarray, text_bounds: np.ndarray, cut: bool = True)
         kinds = np.frombuffer(data.tobytes().translate(_KINDS.tobytes()), np.uint8)
         left, right = kinds[:-1], kinds[1:]
         before_solid = right & _SOLID > 0
+        # The first byte of a text says nothing about the end of the one before it.
+        before_solid[text_bounds[(text_bounds > 0) & (text_bounds < len(data))] - 1] = False
         border[:-2] = (left & _BLANK > 0) & before_solid
         border[1:-1] |= (left & _BREAK > 0) & before_solid
         border[1:-1] |= (left & _LETTER > 0) & (right == _STOP)

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,12 @@ def test_cached_ids_equal_the_librarys_also_when_the_cache_overflows(
     assert found == [[*library_ids(text, name), 7] for text in texts]
 
 
+def test_the_ids_of_a_text_do_not_depend_on_the_next_one(vocabulary, library_ids):
+    texts = list(map("".join, product(["", " ", "\n", "a", "."], repeat=4)))
+    ids, _ = vocabulary.encoder().encode(pa.array(texts), end_id=7)
+    assert ids.tolist() == [token for text in texts for token in (*library_ids(text), 7)]
+
+
 def test_a_tokenizer_that_cuts_would_disturb_gets_whole_texts(spark, vocabulary, tmp_path):
     tokenizer = Tokenizer.from_str(vocabulary.definition.value)
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
