@@ -115,7 +115,7 @@ def union_of(spans: Column) -> Column:
 
 
 def cut_out(text: Column, runs: Column, filler: str = "") -> Column:
-    """A binary value, as a string, with ``filler`` in place of each of its sorted runs."""
+    """The text with ``filler`` in place of each of its sorted runs, whose offsets count bytes."""
 
     def remainder(whole: Column, cuts: Column) -> Column:
         gaps = F.zip_with(
@@ -125,4 +125,4 @@ def cut_out(text: Column, runs: Column, filler: str = "") -> Column:
         )
         return F.array_join(gaps, filler)
 
-    return let(text, lambda whole: let(runs, lambda cuts: remainder(whole, cuts)))
+    return let(text.cast("binary"), lambda whole: let(runs, lambda cuts: remainder(whole, cuts)))

@@ -8,7 +8,7 @@ Benjamini and Hochberg sets a cut-off for each band of lengths, over the whole c
 
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +35,9 @@ CANDIDATE = f"[{re.escape(ALL_SYMBOLS)}]{{20,}}"
 GRADES_PER_LOG = 16
 MAX_GRADE = 1024
 
+# Measures a string in the unit of the offsets: code points or bytes.
+Length = Callable[[Column], Column]
+
 
 def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
     """``(doc_id, secrets)`` for each row; a secret is a struct of ``start``, ``end`` and ``kind``.
@@ -60,11 +63,13 @@ def redact_secrets(
     """All rows and columns, with ``marker`` in place of each secret of :func:`scan_secrets`.
 
     Secrets that overlap or touch share one marker. If the table has the ``length_column``, it gets
-    the new length of a changed text. Other rows stay as they are, those with a null text too.
+    the new length of a changed text. Other rows stay as they are, those with a null or empty text
+    too. Repeated rows are treated alike, and an empty table stays empty.
     """
+    text = F.make_valid_utf8(whole_text())
     redacted = let(
-        secrets_in(whole_text(), structure_cutoffs(docs, false_discovery_rate)),
-        lambda found: F.when(F.size(found) > 0, cut_out(F.col("text"), union_of(found), marker)),
+        secrets_in(text, structure_cutoffs(docs, false_discovery_rate), F.octet_length),
+        lambda found: F.when(F.size(found) > 0, cut_out(text, union_of(found), marker)),
     )
     rows = docs.select(F.struct("*").alias("row"), redacted.alias("redacted"))
     changes = {"text": F.col("redacted"), length_column: F.length("redacted")}
@@ -87,24 +92,24 @@ def structure_cutoffs(docs: DataFrame, false_discovery_rate: float) -> dict[int,
     return dict(passing.groupBy("band").min("grade").collect())
 
 
-def secrets_in(text: Column, cutoffs: Mapping[int, int]) -> Column:
+def secrets_in(text: Column, cutoffs: Mapping[int, int], length: Length = F.length) -> Column:
     """The sorted secrets of a text. A band without a cut-off has no structured strings."""
     by_band = F.lit([cutoffs.get(band, MAX_GRADE + 1) for band in range(64)])
     random = F.filter(
-        _located(text, CANDIDATE),
+        _located(text, CANDIDATE, length),
         lambda match: _grade(match["value"]) < by_band[_band(match["value"])],
     )
     found = F.concat(
-        *(_by_pattern(text, kind) for kind in PATTERNS),
+        *(_by_pattern(text, kind, length) for kind in PATTERNS),
         F.transform(random, lambda match: _span("random", match["end"], match["value"])),
     )
     return F.transform(F.sort_array(found), lambda secret: secret.dropFields("precedence"))
 
 
-def _by_pattern(text: Column, kind: str) -> Column:
+def _by_pattern(text: Column, kind: str, length: Length) -> Column:
     pattern, group, least = PATTERNS[kind]
     spans = F.transform(
-        _located(text, pattern),
+        _located(text, pattern, length),
         lambda match: _span(kind, match["end"], F.regexp_extract(match["value"], pattern, group)),
     )
     return F.filter(spans, lambda span: span["end"] - span["start"] >= least)
@@ -123,12 +128,12 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def _located(text: Column, pattern: str) -> Column:
+def _located(text: Column, pattern: str, length: Length) -> Column:
     """The ``value`` and ``end`` of each match, from the lengths of the matches and their gaps."""
 
     def with_ends(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
-        ends = _running_sums(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)))
+        ends = _running_sums(F.zip_with(gaps, matches, lambda a, b: length(a) + length(b)))
         return F.zip_with(matches, ends, lambda a, b: F.struct(a.alias("value"), b.alias("end")))
 
     return let(

@@ -116,6 +116,11 @@ def test_redaction_changes_only_the_secrets(documents):
     assert rows(redacted.select("doc_id", "text", "n_chars")) == in_order(expected)
 
 
+def test_a_long_text_full_of_secrets_is_redacted_whole(documents):
+    redacted = redact_secrets(documents([(1, "é secret=abcdef " * 100_000)]), "#")
+    assert redacted.first().text == "é secret=# " * 100_000
+
+
 def test_scanning_is_a_map_without_python(spark, data_root, documents):
     plan = plan_of(scan_secrets(spark.read.parquet(str(data_root / "sf0.001/documents.parquet"))))
     assert not re.search("Exchange|Python|InArrow", plan)
