@@ -74,15 +74,17 @@ def test_embedding_duplicates(spark, folder):
     assert rows(queries.embedding_duplicates(spark, folder)) == expected
 
 
-def test_secret_findings(spark, folder, corpus):
+def test_secret_findings(spark, data_root):
+    folder = str(data_root / "sf0.01")
     found = by_key(queries.secret_findings(spark, folder))
-    for doc_id, text in corpus:
+    for doc_id, text in read(folder, "documents", "doc_id", "text"):
         listed = [f"{kind}:{start}:{end}" for start, end, kind in base_spans(text)]
         kinds = Counter(kind for *_, kind in base_spans(text))
         digest = hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert found[doc_id][:4] == (kinds["assign"], kinds["access"], kinds["hex"], digest)
         assert set(listed) <= set(found[doc_id][4].split(","))
     assert any(row[0] for row in found.values())
+    assert np.mean([bool(row[4]) for row in found.values() if not any(row[:3])]) < 0.02
 
 
 def test_repeated_passages(spark, folder, corpus):
@@ -129,7 +131,9 @@ def through_the_stages(spark, docs, folder) -> dict:
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, corpus, documents, library_ids):
     odd = [(None if i is None else -abs(i), text) for i, text in odd_documents()]
-    results = through_the_stages(spark, documents(corpus + odd), folder)
+    # The password is made up for the test.
+    leaky = [(-20, "Log in with password = not-a-real-one and wait.")]
+    results = through_the_stages(spark, documents(corpus + odd + leaky), folder)
     pieces = results.pop("packing")
     polite, distinct, clean, redacted = (rows(r.select("doc_id", "text")) for r in results.values())
 
