@@ -70,6 +70,25 @@ def pack_documents(
     )
 
 
+def padded_sequences(
+    pieces: DataFrame, vocabulary: Vocabulary, capacity: int = 1024, pad_id: int = 0
+) -> DataFrame:
+    """``(sequence_id, ids, doc_ids, lengths)``: the pieces of each sequence, joined and padded.
+
+    ``ids`` has the bytes of ``capacity`` ids. The two arrays list the pieces in order, from which a
+    trainer builds its attention mask.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined = F.aggregate(parts["ids"], F.lit(b""), lambda whole, part: F.concat(whole, part))
+    padding = F.lit(np.array(pad_id, vocabulary.id_type).tobytes())
+    width = F.lit(capacity * vocabulary.id_type.itemsize)
+    return pieces.groupBy("sequence_id").agg(
+        F.call_function("rpad", joined, width, padding).alias("ids"),
+        parts["doc_id"].alias("doc_ids"),
+        parts["length"].alias("lengths"),
+    )
+
+
 def minimum_slack_patterns(
     histogram: Mapping[int, int], capacity: int
 ) -> Iterator[tuple[Counter, int]]:

@@ -1,11 +1,16 @@
 from collections import Counter
-from itertools import groupby, product
+from itertools import chain, groupby, product
 
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from linkrank.llm.packing import closest_fill, minimum_slack_patterns, pack_documents
+from linkrank.llm.packing import (
+    closest_fill,
+    minimum_slack_patterns,
+    pack_documents,
+    padded_sequences,
+)
 from tests.llm.support import odd_documents, prose
 from tests.support import rows
 
@@ -59,5 +64,16 @@ def test_every_id_lies_in_one_piece_of_a_gapless_sequence(documents, vocabulary,
     assert padding < 2 * 128
 
 
+def test_sequences_are_their_pieces_followed_by_padding(documents, vocabulary, library_ids):
+    corpus = {i: prose(i, i % 9) for i in range(40)}
+    pieces = pack_documents(documents(corpus.items()), vocabulary, capacity=64)
+    sequences = padded_sequences(pieces, vocabulary, capacity=64, pad_id=300).collect()
+    assert sorted(i for sequence in sequences for i in sequence.doc_ids) == list(corpus)
+    for sequence in sequences:
+        parts = [[*library_ids(corpus[i]), 0] for i in sequence.doc_ids]
+        assert sequence.lengths == list(map(len, parts))
+        assert np.frombuffer(sequence.ids, "<u2").tolist() == [*chain(*parts), *[300] * 64][:64]
+
+
 def test_an_empty_table_has_no_pieces(documents, vocabulary):
     assert rows(pack_documents(documents([]), vocabulary)) == []
