@@ -38,9 +38,9 @@ class FtrlOptions:
 
     alpha: float = 2.0
     beta: float = 0.3
-    l1: float = 1.5
+    l1: float = 3.0
     l2: float = 0.01
-    epochs: int = 4
+    epochs: int = 8
     max_examples: int = 36_000
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
