@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``docs``,
-whatever these are, and an empty table passes through every stage.
+whatever these are called. Every stage reads whole texts of any length, takes nulls in any column,
+treats repeated rows alike unless it is there to remove them, and lets an empty table pass.
 """
 
 from pyspark.sql import DataFrame, SparkSession
