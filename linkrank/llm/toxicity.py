@@ -2,28 +2,29 @@
 
 Every coordinate has its own learning rate, from the sum ``n`` of its squared gradients, and its
 weight is exactly 0 while its adjusted gradient sum ``z`` stays within the L1 penalty. Tasks learn
-online from their own examples, and their states are averaged after each epoch. The few weights that
-end up non-zero are broadcast, so scoring is a map over the corpus.
+online from their own random share of the examples, and hand on only their few non-zero weights.
+These are averaged (Zinkevich and others, 2010) and broadcast, so scoring is a map over the corpus.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions.numbers import or_zero
 from linkrank.llm.columns import valid_text
 from linkrank.llm.ngram_features import N_FEATURES, ngram_features
 from linkrank.llm.workers import flat_bytes, ship_library, slices, text_slices
 from linkrank.plans.checkpoints import lookup_table, materialize
 
+# A task holds the features of its examples, which take about six times the bytes of their texts.
 EXAMPLES_PER_TASK = 6_000
+TEXT_BYTES_PER_TASK = 24_000_000
 
 # The log-odds before any evidence, so that a model without examples rejects nothing.
 PRIOR = -2.0
@@ -90,24 +91,17 @@ def train_toxicity(
     targets = verdicts.agg(F.avg(F.col("toxic").cast("double")).alias("target"))
     chosen = lookup_table(targets.orderBy(F.xxhash64("doc_id")).limit(options.max_examples))
     examples = docs.select("doc_id", valid_text()).join(chosen, "doc_id")
-    saved = materialize(examples.distinct(), n=F.count("*"))
-
-    state = np.zeros((2, N_FEATURES), np.float32)
-    n_tasks = math.ceil(saved.metrics["n"] / EXAMPLES_PER_TASK)
-    for epoch in range(options.epochs if n_tasks else 0):
-        draw = F.xxhash64(F.lit(epoch), "doc_id", "text")
-        dealt = saved.rows.repartitionById(n_tasks, F.pmod(draw, n_tasks).cast("int"))
-        start = spark.sparkContext.broadcast(state)
-        learn = partial(_learn, start=start, options=options)
-        states = dealt.sortWithinPartitions(draw).mapInArrow(learn, "state binary").rdd
-        total = states.map(lambda row: np.frombuffer(row.state, np.float32)).treeReduce(add)
-        state = total.reshape(state.shape) / n_tasks
-        start.destroy()
+    n_bytes = or_zero(F.sum(F.octet_length("text")))
+    load = F.greatest(F.count("*") / EXAMPLES_PER_TASK, n_bytes / TEXT_BYTES_PER_TASK)
+    saved = materialize(examples.distinct(), load=load)
+
+    n_tasks, draw = max(math.ceil(saved.metrics["load"]), 1), F.xxhash64("doc_id", "text")
+    dealt = saved.rows.repartitionById(n_tasks, F.pmod(draw, n_tasks).cast("int"))
+    learn = partial(_learn, options=options)
+    learnt = dealt.sortWithinPartitions(draw).mapInArrow(learn, "feature long, weight float")
+    mixed = learnt.groupBy("feature").agg((F.sum("weight") / n_tasks).cast("float")).toArrow()
     saved.discard()
-
-    weights = options.weights(*state)
-    features = np.flatnonzero(weights)
-    return ToxicityModel(features.astype(np.int32), weights[features])
+    return ToxicityModel(*(column.to_numpy() for column in mixed.columns))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -124,22 +118,27 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score(docs.sparkSession) < threshold)
 
 
-def _learn(
-    batches: Iterator[pa.RecordBatch], start: Broadcast, options: FtrlOptions
-) -> Iterator[pa.RecordBatch]:
-    """One online pass over a task's examples."""
-    state = start.value.copy()
-    all_z, all_n = state
+def _learn(batches: Iterator[pa.RecordBatch], options: FtrlOptions) -> Iterator[pa.RecordBatch]:
+    """The non-zero weights after all online passes over a task's examples."""
+    examples = []
     for batch in text_slices(batches):
         bounds, features, values = ngram_features(batch["text"])
-        for target, low, high in zip(batch["target"].to_pylist(), bounds, bounds[1:]):
-            active, x = features[low:high], values[low:high]
-            z, n = all_z[active], all_n[active]
+        rows = (np.split(column, bounds[1:-1]) for column in (features.astype(np.int32), values))
+        examples += zip(*rows, batch["target"].to_pylist())
+
+    state, shuffling = np.zeros((N_FEATURES, 2), np.float32), np.random.default_rng(0)
+    for _ in range(options.epochs):
+        shuffling.shuffle(examples)
+        for active, x, target in examples:
+            z, n = state.take(active, axis=0).T
             weights = options.weights(z, n)
             gradient = (_probability(weights @ x) - target) * x
-            all_n[active] = grown = n + gradient * gradient
-            all_z[active] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / options.alpha * weights
-    yield pa.record_batch({"state": [state.tobytes()]})
+            grown = n + gradient * gradient
+            slowdown = (np.sqrt(grown) - np.sqrt(n)) / options.alpha
+            state[active, 0], state[active, 1] = z + gradient - slowdown * weights, grown
+
+    features = np.flatnonzero(np.abs(state[:, 0]) > options.l1)
+    yield pa.record_batch({"feature": features, "weight": options.weights(*state[features].T)})
 
 
 def _probability(margin):
