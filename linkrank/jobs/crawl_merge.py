@@ -1,6 +1,6 @@
 """Merging crawled edge files into a stored edge table.
 
-The table is ``edges(src, dst, origin, first_file)``. A merge writes only the rows that change,
+The table is ``edges(src, dst, origin, first_file)``. A merge shuffles only the crawled edges,
 and gives the same table whatever the order of the files and however often one is merged.
 """
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.edges import EDGE, distinct_edges
+from linkrank.plans.checkpoints import cached
 from linkrank.sources.edge_files import split_lines
 from linkrank.sources.store import TableStore
 
@@ -34,9 +35,12 @@ def merge_edge_files(lines: DataFrame, store: TableStore, strict: bool = False)
         line = ["file_name", "line"]
         commit.upsert("quarantine", invalid.groupBy(*line, "reason").count(), line)
 
-        crawled = edges.groupBy(*EDGE).agg(F.min("file_name").alias("file_name"))
-        merged = crawled.join(commit.read_for("edges", crawled.select(*EDGE)), EDGE, "left")
-        changed = merged.where(F.col("first_file").isNull() | F.expr("file_name < first_file"))
-        origin = F.when(F.col("origin").isin("stored", "both"), "both").otherwise("crawled")
-        rows = changed.select(*EDGE, origin.alias("origin"), F.col("file_name").alias("first_file"))
-        commit.upsert("edges", rows, EDGE)
+        with cached(edges.groupBy(*EDGE).agg(F.min("file_name").alias("file_name"))) as crawled:
+            commit.upsert("edges", _changed_rows(crawled, commit.lookup("edges", crawled)), EDGE)
+
+
+def _changed_rows(crawled: DataFrame, stored: DataFrame) -> DataFrame:
+    merged = crawled.join(stored, EDGE, "left")
+    changed = merged.where("first_file IS NULL OR file_name < first_file")
+    origin = F.when(F.col("origin").isin("stored", "both"), "both").otherwise("crawled")
+    return changed.select(*EDGE, origin.alias("origin"), F.col("file_name").alias("first_file"))

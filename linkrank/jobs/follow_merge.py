@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.edges import EDGE, distinct_edges
 from linkrank.operators.events import invalid_events, last_events
+from linkrank.plans.checkpoints import cached
 from linkrank.sources.store import Commit, TableStore
 
 
@@ -30,13 +31,13 @@ def apply_events(commit: Commit, events: DataFrame) -> DataFrame:
     Invalid events go to the table ``quarantine``.
     """
     commit.upsert("quarantine", invalid_events(events), ["event_id"])
-    arrived = last_events(events)
     when = F.struct("event_time", "event_id")
-    stored = commit.read_for("edges", arrived.select(*EDGE))
-    stored = stored.select(*EDGE, when.alias("decided_by"), F.col("live").alias("was_live"))
     is_news = F.col("decided_by.event_time").isNull() | (when > F.col("decided_by"))
-    news = arrived.join(stored, EDGE, "left").where(is_news).drop("decided_by")
-    return commit.upsert("edges", news.fillna(False, ["was_live"]), EDGE)
+    with cached(last_events(events)) as arrived:
+        stored = commit.lookup("edges", arrived)
+        stored = stored.select(*EDGE, when.alias("decided_by"), F.col("live").alias("was_live"))
+        news = arrived.join(stored, EDGE, "left").where(is_news).drop("decided_by")
+        return commit.upsert("edges", news.fillna(False, ["was_live"]), EDGE)
 
 
 def start_follow_table(edges: DataFrame, store: TableStore) -> None:

@@ -34,7 +34,8 @@ def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
     if rows.sparkSession is session:
         return rows
     nothing = session.sql("SELECT * EXCEPT (unused) FROM VALUES (0) AS one(unused) WHERE false")
-    return nothing.unionByName(rows, allowMissingColumns=True)
+    # Without the renaming, Spark cannot tell a later checkpoint from the union in a join.
+    return nothing.unionByName(rows, allowMissingColumns=True).toDF(*rows.columns)
 
 
 def _own_session(caller: SparkSession) -> SparkSession:

@@ -35,6 +35,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    filesystem, location = _resolve(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Content of a small UTF-8 file."""
     filesystem, location = _resolve(spark, path)
@@ -46,7 +52,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. Fails if the path is taken."""
+    """Create a small file that appears whole or not at all. Fails if the path is taken.
+
+    Two writers at the same instant are told apart only where a rename never replaces a file, as
+    on HDFS. Object stores do not promise that.
+    """
     filesystem, location = _resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     _create(filesystem, draft, text.encode())

@@ -10,13 +10,18 @@ folders instead, and then add one small file to ``_commits`` that lists the fold
 Readers follow the newest commit, so they never see unfinished work. Nothing is ever deleted here;
 :meth:`TableStore.unused_folders` tells a retention job what may go, and the commit files must all
 stay. A store has one writer at a time.
+
+Spark's own layouts keep a batch from moving a large table. A table with a key is two folders that
+are bucketed alike: its base, and the rows that changed since. A log can be partitioned, so that a
+batch reads only the partitions that it needs.
 """
 
 import json
+import math
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -25,26 +30,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkrank.plans.prefilter import may_match
 from linkrank.sources import filesystem
+from linkrank.sources.buckets import MAX_BUCKETS, bucket_of, read_buckets, write_buckets
 
-# Whenever a table has gained this many folders, they are rewritten as one. Older ones stay put.
+# Whenever a log has gained this many folders, they are rewritten as one. Older ones stay put.
 FOLDERS_PER_MERGE = 64
 
-_COMMIT = "_commit"
-_DELETED = "_deleted"
+MAX_BUCKET_BYTES = 256_000_000
+# A lookup holds up to this many keys of a bucket in a hash table. Beyond that it sorts.
+MAX_HASHED_KEYS = 1_000_000
+
+_BUCKET, _COMMIT, _DELETED = "_bucket", "_commit", "_deleted"
 _FOLDER_NAME = re.compile(r"\d{10}-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
 class _Table:
-    """A table's entry in a commit file. The first ``n_settled`` folders are never rewritten."""
+    """A table's entry in a commit file. A log's first ``n_settled`` folders are never rewritten."""
 
     schema: dict
     format: str = "parquet"
     key: list[str] = field(default_factory=list)
+    n_buckets: int = 0
     folders: list[str] = field(default_factory=list)
-    n_settled: int = 1
+    n_settled: int = 0
 
 
 class TableStore:
@@ -115,31 +124,55 @@ class Snapshot:
 
     def folders(self, name: str) -> list[str]:
         """Where the files of a table lie."""
-        if name not in self.tables:
-            raise FileNotFoundError(f"{self.store.path} has no table {name!r}")
-        return [f"{self.store.path}/{name}/{folder}" for folder in self.tables[name].folders]
+        return [f"{self.store.path}/{name}/{folder}" for folder in self._table(name).folders]
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table."""
-        (first, *later), table = self.folders(name), self.tables[name]
-        if not (table.key and later):
-            return _visible(self._load([first, *later], table), table)
-        changes = _newest(self._load(later, table), table)
-        unchanged = self._load([first], table).join(changes, table.key, "left_anti")
-        return _visible(unchanged.unionByName(changes), table)
-
-    def read_for(self, name: str, keys: DataFrame) -> DataFrame:
-        """The part of a table that a join with ``keys`` needs; it may hold a few other rows.
-
-        The table is scanned but not shuffled. In an upserted table, ``keys`` are key columns.
-        """
+    def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The rows of a table. ``narrow`` picks some, by their keys, where the files are read."""
         folders, table = self.folders(name), self.tables[name]
-        return _visible(_newest(may_match(self._load(folders, table), keys), table), table)
+        narrow = narrow or (lambda rows: rows)
+        if not table.key:
+            return narrow(self._load(folders, table))
+        rows, *changes = (narrow(self._load_buckets(folder, table)) for folder in folders)
+        for changed in changes:
+            rows = rows.join(changed, table.key, "left_anti").unionByName(changed)
+        return rows.where(~F.col(_DELETED)).drop(_BUCKET, _COMMIT, _DELETED)
+
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a table with a key whose keys are among ``keys``, which are read twice.
+
+        The keys go to the buckets, and no stored row is shuffled. The files of the other buckets
+        are skipped, by their Parquet statistics.
+        """
+        table = self._table(name)
+        schema = StructType.fromJson(table.schema).toNullable()
+        # An int and a long of the same value have different hashes.
+        keys = keys.to(StructType([schema[column] for column in table.key]))
+        loads = dict(keys.groupBy(bucket_of(table.key, table.n_buckets)).count().collect())
+        strategy = "merge" if max(loads.values(), default=0) > MAX_HASHED_KEYS else "shuffle_hash"
+        placed = keys.repartition(table.n_buckets, *table.key).hint(strategy)
+        touched = F.col(_BUCKET).isin(list(loads)) if len(loads) < table.n_buckets else F.lit(True)
+        return self.read(name, lambda rows: rows.where(touched).join(placed, table.key, "semi"))
+
+    def read_partitions(self, name: str, values: Iterable[int]) -> DataFrame:
+        """The rows of a log that lie in the given partitions. No other folder is even listed."""
+        wanted = set(map(str, values))
+        folders = [path for path in self.folders(name) if path.rpartition("=")[2] in wanted]
+        return self._load(folders, self.tables[name])
+
+    def _table(self, name: str) -> _Table:
+        if name not in self.tables:
+            raise FileNotFoundError(f"{self.store.path} has no table {name!r}")
+        return self.tables[name]
 
     def _load(self, folders: list[str], table: _Table) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         return self.store.spark.read.load(folders, table.format, schema).select(*schema.names)
 
+    def _load_buckets(self, folder: str, table: _Table) -> DataFrame:
+        spark, schema = self.store.spark, StructType.fromJson(table.schema)
+        folder = filesystem.qualified(spark, folder)
+        return read_buckets(spark, folder, schema, table.key, table.n_buckets)
+
 
 class Commit(Snapshot):
     """Changes that readers do not see yet. Each write returns its own rows, read back."""
@@ -148,73 +181,113 @@ class Commit(Snapshot):
         self, name: str, rows: DataFrame, format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make these rows the whole table."""
-        return self._write(name, _Table(rows.schema.jsonValue(), format), rows, partition_by)
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table."""
-        return self._write(name, self._existing(name) or _Table(rows.schema.jsonValue()), rows)
-
-    def insert_new(
-        self, name: str, rows: DataFrame, key: Sequence[str], among: Column | bool = True
-    ) -> DataFrame:
-        """Add those rows whose key the table lacks. ``rows`` must not repeat a key.
-
-        ``among`` can narrow the search to the stored rows that may have one of these keys.
-        """
+        folder, path = self._new_folder(name)
+        rows.write.save(path, format, partitionBy=list(partition_by) or None)
+        self.tables[name] = _Table(rows.schema.jsonValue(), format, folders=[folder])
+        return self.read(name)
+
+    def append(self, name: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
+        """Add rows to a log. An integer ``partition`` column becomes the name of their folder."""
+        schema = (rows.drop(partition) if partition else rows).schema.jsonValue()
+        table = self.tables.get(name) or _Table(schema)
+        settled, recent = table.folders[: table.n_settled], table.folders[table.n_settled :]
+        if len(set(map(_commit_of, recent))) >= FOLDERS_PER_MERGE:
+            merged = self._load(self.folders(name)[table.n_settled :], table)
+            if partition:
+                value = F.regexp_extract("_metadata.file_path", r"=(-?\d+)/[^/]+$", 1)
+                merged = merged.withColumn(partition, value)
+            settled += self._write_log(name, merged, partition)
+            table = replace(table, folders=settled, n_settled=len(settled))
+        added = self._write_log(name, rows, partition)
+        self.tables[name] = replace(table, folders=table.folders + added)
+        return self._load(self.folders(name)[len(table.folders) :], table)
+
+    def insert_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add those rows whose key the table lacks. ``rows`` must not repeat a key."""
         if name in self.tables:
-            known = self.read_for(name, rows.select(*key)).where(F.lit(among))
-            rows = rows.join(known, list(key), "left_anti")
-        return self.append(name, rows)
+            rows = rows.join(self.lookup(name, rows), list(key), "left_anti")
+        return self.upsert(name, rows, key)
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], delete: Column | bool = False
     ) -> DataFrame:
         """Insert or update rows by key; where ``delete`` holds, withdraw the key instead.
 
-        Only the given rows are written, however large the table is. They must not repeat a key.
+        The rows must not repeat a key, nor have a null in one. They join the table's changes, and
+        the base stays as it is until the changes are folded into it. A new table gets as many
+        buckets as the session has shuffle partitions.
         """
         marks = {_COMMIT: F.lit(self.number), _DELETED: F.lit(delete).eqNullSafe(True)}
         marked = rows.select(*key, *rows.drop(*key).columns).withColumns(marks)
-        table = self._existing(name) or _Table(marked.schema.jsonValue(), key=list(key))
-        return self._write(name, table, marked).select(*rows.columns)
+        if name not in self.tables:
+            n_buckets = int(self.store.spark.conf.get("spark.sql.shuffle.partitions"))
+            return self._write_buckets(name, marked, key, n_buckets).select(*rows.columns)
+
+        if _commit_of(self.tables[name].folders[-1]) == self.number:
+            raise ValueError(f"table {name!r} was already changed in this commit")
+        self._fold_if_due(name)
+        table = self.tables[name]
+        for folder in self.folders(name)[1:]:
+            marked = _updated(self._load_buckets(folder, table), marked, table)
+        written = self._write_buckets(name, marked, key, table.n_buckets, table.folders[:1])
+        return written.where(F.col(_COMMIT) == self.number).select(*rows.columns)
 
     def drop(self, name: str) -> None:
         """Stop listing a table, if it is there. Its files stay."""
         self.tables.pop(name, None)
 
-    def _existing(self, name: str) -> _Table | None:
-        """The table that is about to gain a folder, with its recent ones merged if they are due."""
-        if name not in self.tables:
-            return None
+    def _fold_if_due(self, name: str) -> None:
+        """Write a new base once rewriting the changes has cost about as much as that does."""
         table = self.tables[name]
-        if table.folders[-1].startswith(self._prefix()):
-            raise ValueError(f"table {name!r} was already changed in this commit")
-        settled, recent = table.folders[: table.n_settled], self.folders(name)[table.n_settled :]
-        if len(recent) >= FOLDERS_PER_MERGE:
-            merged = _newest(self._load(recent, table), table)
-            self._write(name, replace(table, folders=settled, n_settled=len(settled) + 1), merged)
-        return self.tables[name]
-
-    def _write(
-        self, name: str, table: _Table, rows: DataFrame, partition_by: Sequence[str] = ()
+        if len(table.folders) < 2:
+            return
+        base, changes = (filesystem.size_of(self.store.spark, at) for at in self.folders(name))
+        n_rewrites = _commit_of(table.folders[1]) - _commit_of(table.folders[0])
+        if n_rewrites * changes / 2 >= base:
+            rows = self.read(name).withColumns({_COMMIT: F.lit(0), _DELETED: F.lit(False)})
+            n_buckets = max(table.n_buckets, math.ceil((base + changes) / MAX_BUCKET_BYTES))
+            self._write_buckets(name, rows, table.key, n_buckets)
+
+    def _write_buckets(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        n_buckets: int,
+        base: Sequence[str] = (),
     ) -> DataFrame:
-        folder = self._prefix() + uuid.uuid4().hex[:8]
-        path = f"{self.store.path}/{name}/{folder}"
-        rows.write.save(path, table.format, partitionBy=list(partition_by) or None)
-        self.tables[name] = replace(table, folders=[*table.folders, folder])
-        return self._load([path], table)
-
-    def _prefix(self) -> str:
-        return f"{self.number:010d}-"
-
-
-def _newest(rows: DataFrame, table: _Table) -> DataFrame:
-    """The last version of each key, if the table has versions."""
-    if not table.key:
-        return rows
-    values = [F.max_by(name, _COMMIT).alias(name) for name in rows.columns if name not in table.key]
-    return rows.groupBy(*table.key).agg(*values)
-
-
-def _visible(rows: DataFrame, table: _Table) -> DataFrame:
-    return rows.where(~F.col(_DELETED)).drop(_COMMIT, _DELETED) if table.key else rows
+        (folder, path), n_buckets = self._new_folder(name), min(n_buckets, MAX_BUCKETS)
+        if base:
+            stored = StructType.fromJson(self.tables[name].schema)
+            rows = rows.to(StructType([column for column in stored if column.name != _BUCKET]))
+        rows = rows.withColumn(_BUCKET, bucket_of(key, n_buckets))
+        write_buckets(rows, filesystem.qualified(self.store.spark, path), key, n_buckets)
+        schema = rows.schema.toNullable().jsonValue()
+        self.tables[name] = _Table(schema, "parquet", list(key), n_buckets, [*base, folder])
+        return self._load_buckets(path, self.tables[name])
+
+    def _write_log(self, name: str, rows: DataFrame, partition: str | None) -> list[str]:
+        """Write a folder, and return its name or those of its partitions."""
+        folder, path = self._new_folder(name)
+        rows.write.parquet(path, partitionBy=partition)
+        if not partition:
+            return [folder]
+        entries = filesystem.list_names(self.store.spark, path)
+        return [f"{folder}/{entry}" for entry in entries if entry.startswith(f"{partition}=")]
+
+    def _new_folder(self, name: str) -> tuple[str, str]:
+        folder = f"{self.number:010d}-{uuid.uuid4().hex[:8]}"
+        return folder, f"{self.store.path}/{name}/{folder}"
+
+
+def _commit_of(folder: str) -> int:
+    return int(folder.partition("-")[0])
+
+
+def _updated(changes: DataFrame, newer: DataFrame, table: _Table) -> DataFrame:
+    """The rows of both, with the newer one where a key is in both. Only ``newer`` is shuffled."""
+    values = F.struct(*newer.drop(*table.key).columns)
+    old = changes.select(*table.key, values.alias("_old"))
+    new = newer.select(*table.key, values.alias("_new")).repartition(table.n_buckets, *table.key)
+    joined = old.join(new, table.key, "full").withColumn("_row", F.coalesce("_new", "_old"))
+    return joined.select(*table.key, "_row.*")

@@ -6,12 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.functions.times import MINUTE, slot_start
 from linkrank.operators.events import distinct_follows
-from linkrank.plans.checkpoints import materialize
+from linkrank.plans.checkpoints import checkpoint, materialize
 from linkrank.plans.skew import salted_join
 from linkrank.sources.store import Commit, TableStore
-from linkrank.streaming.follow_log import store_follows
+from linkrank.streaming.follow_log import each_day, store_follows, stored_follows
 from linkrank.streaming.runner import start_updates
 
+_KEY = ["src", "first_at"]
+
 
 def start_follow_bursts(
     events: DataFrame,
@@ -25,28 +27,43 @@ def start_follow_bursts(
     An account's follows form one session while each comes at most ``max_gap`` microseconds after
     the one before. A late follow may extend a session or join two; the old rows are withdrawn.
     """
-    key = ["src", "first_at"]
 
     def update(commit: Commit, batch: DataFrame) -> None:
-        slot = slot_start(F.col("micros"), max_gap)
-        new, _ = store_follows(commit, distinct_follows(batch).withColumn("slot", slot))
-        follows = commit.read_for("follows", new.select("src"))
-        slots = _session_slots(follows, max_gap)
-        grown = (F.col("n_follows") >= min_follows) & (F.col("last_batch") == commit.number)
-        flagged = materialize(slots.where(grown)).rows
-
+        new = store_follows(commit, distinct_follows(batch))
+        follows, flagged = _grown_bursts(commit, new, max_gap, min_follows)
         members = salted_join(follows, flagged, ["src", "slot"], key_counts=flagged)
-        sessions = members.groupBy(*key, "last_at", "n_follows")
+        sessions = members.groupBy(*_KEY, "last_at", "n_follows")
         bursts = sessions.agg(F.count_distinct("dst").alias("n_accounts"))
         if "bursts" in commit.tables:
-            absorbed = _absorbed(commit.read_for("bursts", flagged.select("src")), flagged, max_gap)
-            bursts = bursts.unionByName(absorbed, allowMissingColumns=True)
-        commit.upsert("bursts", bursts, key, delete=F.col("n_follows").isNull())
+            bursts = bursts.unionByName(_absorbed(commit, flagged), allowMissingColumns=True)
+        commit.upsert("bursts", bursts, _KEY, delete=F.col("n_follows").isNull())
 
     return start_updates(events, store, update, interval)
 
 
-def _session_slots(follows: DataFrame, max_gap: int) -> DataFrame:
+def _grown_bursts(
+    commit: Commit, new: DataFrame, max_gap: int, min_follows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The stored follows around the new ones, and the slots of the bursts that have a new one.
+
+    The days that are read at first hold all of any session that is too short to be a burst. If a
+    burst comes near a day that was not read for its account, three times its length is read.
+    """
+    reach = min_follows * max_gap
+    wanted = new.select("src", each_day(F.col("micros") - reach, F.col("micros") + reach))
+    first, last = F.unix_micros("first_at") - max_gap, F.unix_micros("last_at") + max_gap
+    while True:
+        follows = stored_follows(commit, wanted.distinct())
+        follows = checkpoint(follows.withColumn("slot", slot_start(F.col("micros"), max_gap))).rows
+        grown = (F.col("n_follows") >= min_follows) & (F.col("last_batch") == commit.number)
+        flagged = materialize(_session_slots(follows, max_gap, commit.number).where(grown)).rows
+        sessions = flagged.select("src", "first_at", "last_at").distinct()
+        if sessions.select("src", each_day(first, last)).subtract(wanted).isEmpty():
+            return follows, flagged
+        wanted = wanted.union(sessions.select("src", each_day(2 * first - last, 2 * last - first)))
+
+
+def _session_slots(follows: DataFrame, max_gap: int, batch: int) -> DataFrame:
     """One row for each time slot in which an account followed, with its session.
 
     A slot is as long as the largest gap, so all its follows share a session. The windows thus
@@ -57,6 +74,7 @@ def _session_slots(follows: DataFrame, max_gap: int) -> DataFrame:
         F.max("micros").alias("last"),
         F.count("*").alias("count"),
         F.max("batch").alias("batch"),
+        F.min(F.when(F.col("batch") < batch, F.col("micros"))).alias("first_before"),
     )
     in_order = Window.partitionBy("src").orderBy("slot")
     starts_anew = F.col("first") - F.lag("last").over(in_order) > max_gap
@@ -68,6 +86,7 @@ def _session_slots(follows: DataFrame, max_gap: int) -> DataFrame:
             "src",
             "slot",
             "count",
+            F.timestamp_micros("first_before").alias("first_before"),
             F.timestamp_micros(F.min("first").over(session)).alias("first_at"),
             F.timestamp_micros(F.max("last").over(session)).alias("last_at"),
             F.sum("count").over(session).alias("n_follows"),
@@ -76,9 +95,10 @@ def _session_slots(follows: DataFrame, max_gap: int) -> DataFrame:
     )
 
 
-def _absorbed(stored: DataFrame, slots: DataFrame, max_gap: int) -> DataFrame:
-    """Keys of the stored bursts that now lie inside a session which starts earlier."""
-    placed = stored.withColumn("slot", slot_start(F.unix_micros("first_at"), max_gap))
-    starts = slots.select("src", "slot", F.col("first_at").alias("session_start"))
-    inside = placed.join(starts, ["src", "slot"]).where("first_at > session_start")
-    return inside.select("src", "first_at")
+def _absorbed(commit: Commit, slots: DataFrame) -> DataFrame:
+    """Keys of the stored bursts that now lie inside a session which starts earlier.
+
+    Such a burst began with what was the first follow of a slot before this batch.
+    """
+    starts = slots.where("first_before > first_at").selectExpr("src", "first_before AS first_at")
+    return commit.lookup("bursts", starts).select(*_KEY)

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.operators.edges import EDGE
 from linkrank.operators.ranking import RankOptions, rank_variants
+from linkrank.plans.checkpoints import cached
 from linkrank.sources.edge_files import split_lines
 from linkrank.sources.store import Commit, TableStore
 from linkrank.streaming.runner import start_updates
@@ -36,6 +37,6 @@ def start_rank_refresh(
 
 
 def _ingest(commit: Commit, lines: DataFrame) -> DataFrame:
-    with split_lines(lines) as (edges, invalid):
+    with split_lines(lines) as (edges, invalid), cached(edges.distinct()) as distinct:
         commit.append("quarantine", invalid)
-        return commit.insert_new("edges", edges.distinct(), EDGE)
+        return commit.insert_new("edges", distinct, EDGE)

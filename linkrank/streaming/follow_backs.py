@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.functions.times import DAY, slot_start
+from linkrank.operators.edges import reverse_edges
 from linkrank.operators.events import distinct_follows
+from linkrank.plans.checkpoints import cached
 from linkrank.plans.skew import blocked_join
 from linkrank.sources.store import Commit, TableStore
-from linkrank.streaming.follow_log import store_follows
+from linkrank.streaming.follow_log import each_day, store_follows, stored_follows
 from linkrank.streaming.runner import start_updates
 
 
@@ -22,9 +24,11 @@ def start_follow_backs(
     """
 
     def update(commit: Commit, batch: DataFrame) -> None:
-        follows = distinct_follows(batch).where("src != dst")
-        new, near = store_follows(commit, follows, margin=within)
-        commit.append("follow_backs", _matches(new, commit.read("follows").where(near), within))
+        new = store_follows(commit, distinct_follows(batch).where("src != dst"))
+        days = each_day(F.col("micros") - within, F.col("micros") + within)
+        opposite = reverse_edges(new.select("src", "dst", days))
+        with cached(stored_follows(commit, opposite.distinct())) as known:
+            commit.append("follow_backs", _matches(new, known, within))
 
     return start_updates(events, store, update, interval)
 

@@ -1,24 +1,40 @@
-"""The table ``follows``, in which a streaming job keeps the follows that it has seen.
+"""The log ``follows``, in which a streaming job keeps the follows that it has seen.
 
-Times are stored as microseconds. The batches of a log cover short spans of time, so a filter on
-such a column skips most stored files.
+It is partitioned by the UTC day on which a follow happened. A batch reads only the days that its
+events touch, so a late event costs its own days and none of those in between. Times are in
+microseconds.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.functions.times import day_number
+from linkrank.plans.checkpoints import MAX_BROADCAST_ROWS, cached, checkpoint
 from linkrank.sources.store import Commit
 
 
-def store_follows(commit: Commit, follows: DataFrame, margin: int = 0) -> tuple[DataFrame, Column]:
-    """Store and return the follows not seen before, with a filter for their span of time."""
-    first, last = span_of(follows, "micros")
-    near = F.col("micros").between(first - margin, last + margin)
-    marked = follows.withColumn("batch", F.lit(commit.number))
-    return commit.insert_new("follows", marked, ["event_id"], among=near), near
+def store_follows(commit: Commit, follows: DataFrame) -> DataFrame:
+    """Store and return the follows not seen before, with the number of their ``batch``."""
+    marks = {"batch": F.lit(commit.number), "day": day_number(F.col("micros"))}
+    with cached(follows.withColumns(marks)) as new:
+        if "follows" in commit.tables:
+            seen = stored_follows(commit, new.select("event_id", "day"))
+            new = new.join(seen, "event_id", "left_anti")
+        return commit.append("follows", new, partition="day")
 
 
-def span_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """Smallest and largest value of a column, as literals that reach a scan; null without rows."""
-    first, last = rows.agg(F.min(column), F.max(column)).first()
-    return F.lit(first).cast("long"), F.lit(last).cast("long")
+def stored_follows(commit: Commit, wanted: DataFrame) -> DataFrame:
+    """The stored follows that agree with a row of ``wanted`` in its ``day`` and other columns.
+
+    The scan picks them out, unless the wanted rows are too many to broadcast.
+    """
+    saved = checkpoint(wanted, n=F.count("*"), days=F.collect_set("day"))
+    keys = F.broadcast(saved.rows) if saved.metrics["n"] <= MAX_BROADCAST_ROWS else saved.rows
+    follows = commit.read_partitions("follows", saved.metrics["days"])
+    dated = follows.withColumn("day", day_number(F.col("micros")))
+    return dated.join(keys, wanted.columns, "left_semi").select(*follows.columns)
+
+
+def each_day(first: Column, last: Column) -> Column:
+    """One row for each ``day`` from that of the first instant to that of the last."""
+    return F.explode(F.sequence(day_number(first), day_number(last))).alias("day")

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linkrank.functions.numbers import or_zero
 from linkrank.jobs.follow_merge import apply_events, write_starting_edges
 from linkrank.operators.edges import EDGE, edge_ends, edges_into, node_degrees, reverse_edges
+from linkrank.plans.checkpoints import MAX_BROADCAST_ROWS, Saved, cached, checkpoint
 from linkrank.sources.store import Commit, TableStore
 from linkrank.streaming.runner import start_updates
 
@@ -67,14 +68,15 @@ def _update_counts(commit: Commit, changes: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("incoming"), 0).otherwise(step)).alias("step_out"),
         )
     )
-    counts = steps.join(commit.read_for("counts", steps.select("node")), "node", "left").select(
-        "node",
-        (or_zero("in_degree") + F.col("step_in")).alias("in_degree"),
-        (or_zero("out_degree") + F.col("step_out")).alias("out_degree"),
-        (or_zero("follower_change") + F.col("step_in")).alias("follower_change"),
-        or_zero("out_degree").alias("out_degree_before"),
-    )
-    return commit.upsert("counts", counts, ["node"])
+    with cached(steps):
+        counts = steps.join(commit.lookup("counts", steps), "node", "left").select(
+            "node",
+            (or_zero("in_degree") + F.col("step_in")).alias("in_degree"),
+            (or_zero("out_degree") + F.col("step_out")).alias("out_degree"),
+            (or_zero("follower_change") + F.col("step_in")).alias("follower_change"),
+            or_zero("out_degree").alias("out_degree_before"),
+        )
+        return commit.upsert("counts", counts, ["node"])
 
 
 def _update_backlinks(commit: Commit, batch: DataFrame) -> None:
@@ -87,10 +89,20 @@ def _update_backlinks(commit: Commit, batch: DataFrame) -> None:
     by_edge = flipped.where(is_sink | ~F.col("live")).select(*EDGE, F.col("live").alias("due"))
 
     # An account that became a sink, or stopped being one, changes those of all its followers.
-    turned = accounts.where(is_sink != was_sink).select("node", "in_degree", is_sink.alias("due"))
-    stored = commit.read_for("edges", turned.selectExpr("node AS dst")).where("live")
-    by_account = edges_into(stored.select(*EDGE), turned)
-    _upsert_backlinks(commit, by_edge.unionByName(by_account.select(*EDGE, "due")))
+    turned = accounts.where((is_sink != was_sink) & (F.col("in_degree") > 0))
+    turned = checkpoint(turned.select("node", "in_degree", is_sink.alias("due")), n=F.count("*"))
+    if turned.metrics["n"]:
+        by_edge = by_edge.unionByName(_stored_edges_into(commit, turned).select(*EDGE, "due"))
+    _upsert_backlinks(commit, by_edge)
+
+
+def _stored_edges_into(commit: Commit, accounts: Saved) -> DataFrame:
+    """The live edges into counted accounts. Unless these are very many, the scan picks them out."""
+    if accounts.metrics["n"] > MAX_BROADCAST_ROWS:
+        return edges_into(commit.read("edges").where("live").select(*EDGE), accounts.rows)
+    targets = F.broadcast(accounts.rows.withColumnRenamed("node", "dst"))
+    stored = commit.read("edges", lambda rows: rows.join(targets, "dst", "left_semi"))
+    return stored.where("live").join(targets, "dst")
 
 
 def _upsert_backlinks(commit: Commit, edges: DataFrame) -> None:

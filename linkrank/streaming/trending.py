@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkrank.functions.times import DAY, HOUR, slot_start
+from linkrank.functions.times import DAY, HOUR, day_number, slot_start
 from linkrank.operators.events import valid_follows
+from linkrank.plans.checkpoints import lookup_table
 from linkrank.plans.ordering import top_rows
 from linkrank.sources.store import Commit, TableStore
-from linkrank.streaming.follow_log import span_of
+from linkrank.streaming.follow_log import each_day
 from linkrank.streaming.runner import start_updates
 
 
@@ -30,18 +31,20 @@ def start_trending_accounts(
     reach = slide * (slides_per_window - 1)
     is_late = F.unix_micros("logged_at") - F.unix_micros("event_time") > max_delay
     slot = slot_start(F.unix_micros("event_time"), slide).alias("slot")
-    windows = F.explode(F.sequence(F.col("slot") - reach, F.col("slot"), F.lit(slide)))
+    starts = F.sequence(F.col("slot") - reach, F.col("slot"), F.lit(slide))
+    windows = F.explode(starts).alias("start")
 
     def update(commit: Commit, batch: DataFrame) -> None:
         follows = valid_follows(batch)
         commit.upsert("late", follows.where(is_late).distinct(), ["event_id"])
         on_time = follows.where(~is_late).select(slot, "src", "dst").distinct()
-        first, last = span_of(commit.append("follows", on_time), "slot")
+        dated = on_time.withColumn("day", day_number(F.col("slot")))
+        touched = lookup_table(commit.append("follows", dated, "day").select(windows).distinct())
+        days = touched.select(each_day(F.col("start"), F.col("start") + reach)).distinct()
         counts = (
-            commit.read("follows")
-            .where(F.col("slot").between(first - reach, last + reach))
-            .select(windows.alias("start"), "src", F.col("dst").alias("node"))
-            .where(F.col("start").between(first - reach, last))
+            commit.read_partitions("follows", [row.day for row in days.collect()])
+            .select(windows, "src", F.col("dst").alias("node"))
+            .join(touched, "start", "left_semi")
             .groupBy(F.timestamp_micros("start").alias("window_start"), "node")
             .agg(F.count_distinct("src").alias("new_followers"))
         )

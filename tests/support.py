@@ -34,6 +34,19 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_scans(frame: DataFrame) -> int:
+    """How many file scans of the plan lie below an exchange."""
+    count, exchange_depth = 0, None
+    for line in plan_of(frame).splitlines():
+        node = line.lstrip(" :+-")
+        depth = len(line) - len(node)
+        if exchange_depth is None or depth <= exchange_depth:
+            exchange_depth = depth if node.startswith("Exchange") else None
+        else:
+            count += node.startswith("FileScan")
+    return count
+
+
 @contextmanager
 def stopping_before_commit():
     """Expects the job in the block to be cut off between writing and committing."""

@@ -1,5 +1,6 @@
 """The properties that let the jobs scale: balance, bounded plans, pushdown and tidy storage."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,9 +11,10 @@ import linkrank
 from linkrank.operators.graph import Graph
 from linkrank.plans import checkpoints
 from linkrank.plans.adjacency import partitions_for
-from linkrank.plans.checkpoints import checkpoint, fixed_partitions, materialize
+from linkrank.plans.chains import chain_ends
+from linkrank.plans.checkpoints import checkpoint, materialize
 from linkrank.plans.ordering import top_rows, with_positions
-from linkrank.plans.prefilter import may_match
+from linkrank.plans.sessions import with_fixed_partitions
 from linkrank.plans.skew import Hubs, blocked_join, salted_join
 from linkrank.queries import edges as edge_queries
 from linkrank.queries import vectors as vector_queries
@@ -39,7 +41,15 @@ def test_a_salted_join_equals_the_plain_join(spark, table, no_broadcasts, small_
 
 def test_hubs_may_have_any_id(table):
     ids = table([(LONG_MIN,), (LONG_MAX,), (0,)], "node long")
-    assert rows(Hubs((LONG_MIN, LONG_MAX), n_salts=3).join(ids, ids, "node")) == rows(ids)
+    hubs = Hubs.above(ids, F.expr("if(node = 0, 1, 3)"), threshold=1)
+    assert rows(hubs.join(ids, ids, "node")) == rows(ids)
+
+
+def test_each_hub_is_copied_only_as_often_as_its_own_degree_needs(spark):
+    nodes = spark.range(1000).toDF("node")
+    degree = F.expr("CASE WHEN node = 0 THEN 500000 WHEN node <= 300 THEN 150 ELSE 1 END")
+    copies = Hubs.above(nodes, degree, threshold=100).repeat(nodes, "node").groupBy("node").count()
+    assert by_key(copies.toDF("node", "n").groupBy("n").count()) == {5000: 1, 2: 300, 1: 699}
 
 
 def test_a_salted_join_spreads_a_hot_key(spark, no_broadcasts, settings, monkeypatch):
@@ -66,20 +76,19 @@ def test_the_edges_of_a_hub_are_spread_and_never_shuffled_again(spark):
     with Graph(half_from_hub) as graph:
         links = graph.adjacency(graph.edges)
         partitions = partitions_for(spark, 400_000)
-        with fixed_partitions(spark, partitions):
-            messages = links.send(graph.nodes.select("node", "out_degree"))
-            assert messages.count() == 200_000
-            assert largest_partition_share(messages) < 2 / partitions
-            above_the_cache = plan_of(messages).partition("InMemoryTableScan")[0]
+        sent = links.send(graph.nodes.select("node", "out_degree"))
+        messages = with_fixed_partitions(sent, partitions)
+        assert messages.count() == 200_000
+        assert largest_partition_share(messages) < 2 / partitions
+        above_the_cache = plan_of(messages).partition("InMemoryTableScan")[0]
     assert "Exchange" not in above_the_cache
 
 
-def test_the_prefilter_keeps_every_match_and_few_other_rows(spark, monkeypatch):
-    monkeypatch.setattr("linkrank.plans.prefilter.FILTER_WORDS", 256)
-    stored = spark.range(100_000).selectExpr("id", "string(id % 7) AS tag")
-    kept = may_match(stored, stored.where("id < 1000").selectExpr("tag", "int(id) AS id"))
-    assert kept.where("id < 1000").count() == 1000
-    assert kept.count() < 3000
+def test_chains_are_followed_to_their_ends_and_rings_are_left_out(table, small_hubs):
+    chain = [(n, n - 1, 2) for n in range(1, 41)] + [(100 + n, 7, 1) for n in range(9)]
+    ring = [(-1, -2, 1), (-2, -3, 1), (-3, -1, 1), (-4, -1, 1), (-5, -5, 1)]
+    expected = [(n, 0, 2 * n) for n in range(1, 41)] + [(100 + n, 0, 15) for n in range(9)]
+    assert rows(chain_ends(table(chain + ring, "src long, dst long, length int"))) == expected
 
 
 def test_partitions_grow_with_the_graph(spark):
@@ -126,6 +135,23 @@ def test_a_ranking_leaves_no_caches_no_changed_settings_and_no_old_states(spark,
     assert "Join" not in plan_of(ranks)
 
 
+def test_another_thread_never_sees_a_changed_setting(spark, edges):
+    usual, polls = spark.conf.getAll, []
+    with ThreadPoolExecutor(1) as pool:
+        ranking = pool.submit(linkrank.rank_nodes, edges(TOY), tolerance=0, max_iter=6)
+        while not ranking.done():
+            polls.append(spark.conf.getAll == usual)
+    assert polls and all(polls)
+    assert ranking.result().sparkSession is spark
+    assert spark.sparkContext.emptyRDD().toDF("n int").sparkSession is spark
+
+
+def test_a_loop_follows_the_callers_present_settings(spark, settings):
+    for zone in ("Europe/Oslo", "Asia/Tokyo"):
+        settings("spark.sql.session.timeZone", zone)
+        assert rows(checkpoint(spark.sql("SELECT current_timezone() AS zone"), 2).rows) == [(zone,)]
+
+
 def test_temporary_folders_take_only_what_was_made_in_the_block(spark):
     outside = materialize(spark.range(3))
     with temporary_folders():

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import linkrank
-from tests.support import LONG_MAX, LONG_MIN, by_key, rows
+from linkrank.sources.store import TableStore
+from tests.support import LONG_MAX, LONG_MIN, by_key, plan_of, rows, shuffled_scans
 
 PAIRS = "key long, value string"
 COMPARISON = "node long, membership string, position_with int, position_without int"
@@ -50,18 +51,60 @@ def test_the_slower_of_two_writers_fails(store):
     assert store.latest().notes == {"writer": "fast"}
 
 
-@pytest.mark.parametrize("per_merge", [2, 64])
-def test_upserts_and_inserts_with_and_without_merging(store, table, monkeypatch, per_merge):
-    monkeypatch.setattr("linkrank.sources.store.FOLDERS_PER_MERGE", per_merge)
-    for batch in ({1: "a", 2: "a", 3: "a"}, {1: None, 2: "gone"}, {3: "gone", 4: "c"}, {2: "d"}):
+def test_upserts_and_inserts_while_changes_are_folded_in(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("linkrank.sources.store.MAX_BUCKET_BYTES", 500)
+    store, bases = TableStore(spark, tmp_path / "it's 100% a store"), set()
+    batches = [{1: "a", 2: "a", 3: "a"}, {1: None, 2: "gone"}, {3: "gone", 4: "c"}, {2: "d"}, {}]
+    for batch in batches:
         changes = table(batch.items(), PAIRS)
         with store.commit() as commit:
-            commit.upsert("latest", changes, ["key"], delete=F.col("value") == "gone")
+            written = commit.upsert("latest", changes, ["key"], delete=F.col("value") == "gone")
             commit.insert_new("first", changes, ["key"])
+        assert by_key(written) == batch and len(store.latest().folders("latest")) <= 2
+        bases.add(store.latest().folders("latest")[0])
+    assert len(bases) > 1 and store.latest().tables["latest"].n_buckets > 8
     assert by_key(store.read("latest")) == {1: None, 2: "d", 4: "c"}
     assert by_key(store.read("first")) == {1: "a", 2: "a", 3: "a", 4: "c"}
-    assert rows(store.latest().read_for("latest", table([(2,), (3,)], "key long"))) == [(2, "d")]
-    assert len(store.latest().folders("latest")) == (3 if per_merge == 2 else 4)
+    assert rows(store.latest().lookup("latest", table([(2,), (3,)], "key int"))) == [(2, "d")]
+    assert spark.catalog.listTables() == []
+
+
+@pytest.mark.parametrize("max_hashed_keys", [0, 10**6])
+def test_a_lookup_shuffles_no_stored_row(
+    spark, store, settings, no_broadcasts, monkeypatch, max_hashed_keys
+):
+    monkeypatch.setattr("linkrank.sources.store.MAX_HASHED_KEYS", max_hashed_keys)
+    for ids in (spark.range(5000), spark.range(4900, 5100)):
+        with store.commit() as commit:
+            commit.upsert("edges", ids.selectExpr("id AS src", "id % 2 AS dst"), ["src", "dst"])
+    settings("spark.sql.shuffle.partitions", "19")
+    keys = spark.range(4000, 6000).selectExpr("id % 2 AS dst", "id AS src").distinct()
+    found = store.latest().lookup("edges", keys)
+    assert plan_of(found).count("Bucketed: true") == plan_of(found).count("FileScan") > 0
+    assert shuffled_scans(found.repartition("dst")) > 0
+    assert shuffled_scans(found) == shuffled_scans(store.read("edges")) == 0
+    assert found.count() == 1100
+
+
+def test_a_lookup_of_few_keys_skips_the_other_buckets(spark, store, settings):
+    settings("spark.sql.maxMetadataStringLength", "1000")
+    with store.commit() as commit:
+        commit.upsert("items", spark.range(100), ["id"])
+    found = store.latest().lookup("items", spark.range(7, 8))
+    assert "EqualTo(_bucket," in plan_of(found).partition("PushedFilters")[2]
+    assert rows(found) == [(7,)]
+
+
+@pytest.mark.parametrize("per_merge", [2, 64])
+def test_a_partitioned_log_with_and_without_merging(store, table, monkeypatch, per_merge):
+    monkeypatch.setattr("linkrank.sources.store.FOLDERS_PER_MERGE", per_merge)
+    for batch in ([(-1, "a"), (5, "b")], [], [(5, "c")], [(5, "d"), (6, "e")]):
+        with store.commit() as commit:
+            added = commit.append("log", table(batch, PAIRS), partition="key")
+        assert rows(added) == [row[1:] for row in batch]
+    assert rows(store.latest().read_partitions("log", [-1, 6, 7])) == [("a",), ("e",)]
+    assert rows(store.read("log")) == [(value,) for value in "abcde"]
+    assert len(store.latest().folders("log")) == (4 if per_merge == 2 else 5)
 
 
 def test_one_commit_cannot_upsert_a_table_twice(store, table):

@@ -5,6 +5,7 @@ import pytest
 
 from linkrank.sources.edge_files import stream_lines
 from linkrank.sources.replay import stream_events
+from linkrank.sources.store import Snapshot
 from linkrank.streaming import bursts, edge_files, follow_backs, live_graph, trending
 from tests import brute_force
 from tests.support import at, by_key, event, rows, stopping_before_commit
@@ -140,3 +141,32 @@ def test_each_follow_back_is_matched_once_whichever_event_comes_first(deliver, s
         (1, 4, 1, 2, 60_000_000),
         (5, 6, 4, 3, 0),
     ]
+
+
+def test_a_burst_of_many_days_is_counted_whole(deliver, store):
+    spree = [event(n, 1, n % 50, 10 * n) for n in range(1, 6 * 144)]
+    for batch in (spree, [event(0, 1, 77, 0)]):
+        bursts.start_follow_bursts(deliver(*batch), store).awaitTermination()
+    assert rows(store.read("bursts")) == [(1, at(0), at(6 * DAY - 10), 6 * 144, 51)]
+
+
+@pytest.mark.parametrize(
+    "start",
+    [bursts.start_follow_bursts, follow_backs.start_follow_backs, trending.start_trending_accounts],
+)
+def test_a_late_event_does_not_pull_in_the_days_between(deliver, store, monkeypatch, start):
+    noon = DAY // 2
+    history = [event(day, 1, 2, day * DAY + noon) for day in range(11)]
+    start(deliver(*history), store).awaitTermination()
+
+    days, read = set(), Snapshot.read_partitions
+
+    def recording(*args):
+        found = read(*args)
+        days.update(int(Path(file).parent.name.removeprefix("day=")) for file in found.inputFiles())
+        return found
+
+    monkeypatch.setattr(Snapshot, "read_partitions", recording)
+    batch = [event(20, 1, 2, 10 * DAY + noon + 1), event(21, 1, 2, noon + 1)]
+    start(deliver(*batch), store).awaitTermination()
+    assert {0, 10} <= {day - min(days) for day in days} <= {0, 1, 9, 10}
