@@ -112,6 +112,25 @@ def test_events_from_the_cutoff_on_affect_no_prediction(edges, table):
     assert predict(log) == predict(log + [event(100 + n, n, 33, 2 * WEEK) for n in range(30)])
 
 
+def test_weights_and_offers_do_not_depend_on_which_paths_are_listed(edges, table):
+    draw, graph = random.Random(33), edges(odd_graph(34, n_nodes=90, n_edges=450))
+    log = [event(n, *map(draw.randrange, (90, 90, 2 * WEEK))) for n in range(400)]
+    events = table(log, "follow_events")
+    all_listed, *others = (
+        predict_follows(graph, events, at(2 * WEEK), k=3, max_listed_paths=threshold)
+        for threshold in (10**7, 60, 0)
+    )
+    assert all(all_listed.model.weights.values())
+    for other in others:
+        assert other.model == all_listed.model
+        assert rows(other.predictions) == rows(all_listed.predictions)
+
+
+def test_the_communities_of_the_sample_graph_have_a_high_modularity(spark, data_root):
+    graph = edge_set(spark, str(data_root / "sf0.01"))
+    assert brute_force.modularity(rows(graph), by_key(find_communities(graph).members)) >= 0.35
+
+
 def test_communities_recover_the_circles_whatever_the_layout(edges, circles, request):
     result = find_communities(edges(circles))
     found = by_key(result.members)
