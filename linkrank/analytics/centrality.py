@@ -1,9 +1,10 @@
 """Other measures of influence than the standard ranking."""
 
 import math
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.numbers import or_zero, rank_distance, seeded_hash, seeded_uniform
@@ -12,12 +13,15 @@ from linkrank.operators.graph import Graph
 from linkrank.operators.ranking import RankOptions, rank_variants
 from linkrank.operators.ranks import DEFAULT_RESET, damped
 from linkrank.plans.adjacency import gather
-from linkrank.plans.ordering import with_positions
+from linkrank.plans.ordering import MAX_WINDOW_ROWS, with_positions
 
 # Iterations after which converged_ranks extrapolates. They are few, so that plain iteration has
 # the last word on any graph where extrapolating does not help.
 EXTRAPOLATE_AFTER = (12, 24, 36)
 
+# The visits of random walks are added up whenever so many steps are on file.
+STEPS_PER_TALLY = 16
+
 
 def weighted_rank(rows: DataFrame, **options) -> DataFrame:
     """``(node, rank)`` where an edge is as strong as it is frequent among the raw rows."""
@@ -123,11 +127,7 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
 
 
 def random_walk_rank(
-    edges: DataFrame,
-    walks_per_node: int = 64,
-    unfinished_share: float = 0.03,
-    seed: int = 0,
-    reset: float = DEFAULT_RESET,
+    edges: DataFrame, walks_per_node: int = 32, seed: int = 0, reset: float = DEFAULT_RESET
 ) -> DataFrame:
     """``(node, rank)`` for all nodes, from the visits of random walks over edges and backlinks.
 
@@ -135,37 +135,45 @@ def random_walk_rank(
     node deals those that go on to its edges in turn, from a random first edge; each walk thus
     takes every edge with the same probability. All draws are hashes of the seed, node and step.
 
-    More walks lessen the noise. The run ends when at most ``unfinished_share`` of them are under
-    way and the larger estimates have settled; the visits these walks have yet to make are
-    credited where they stand. A share of 0 follows every walk to its end.
+    Every walk is followed to its end, so the estimate has no bias, and more walks lessen its noise.
+    A step moves and writes only the nodes on which walks stand.
     """
     if walks_per_node < 1 or not 0 < reset <= 1:
         raise ValueError("walks_per_node and reset must be positive")
-    going_on = F.floor((1 - reset) * F.col("walks") + seeded_uniform(seed, "node", "step"))
-    first_edge = F.pmod(seeded_hash(seed, "step", "node"), "fanout")
-    draws = [going_on.alias("going_on"), first_edge.alias("first_edge")]
-    dealt = F.expr("(going_on + pmod(position + first_edge, fanout)) DIV fanout AS arrived")
-    estimate = (reset * F.col("visits") + F.col("walks")) / walks_per_node
-    moved = F.abs(F.col("walks") - (1 - reset) * F.col("walks_before")) / walks_per_node
-    unsettled = F.count_if(moved > F.greatest(F.lit(1.0), 2 * unfinished_share * estimate))
+    dealt = F.expr("(going_on + pmod(position + pmod(draw, fanout), fanout)) DIV fanout AS walks")
+    total = F.sum("walks").alias("walks")
 
     with Graph(edges) as graph:
-        links = graph.adjacency(with_positions(graph.with_backlinks(), ["dst"], per=["src"]))
-        start = {"step": F.lit(0), "visits": F.lit(0), "walks": F.lit(walks_per_node)}
-        nodes, saved = graph.fanouts().withColumns(start), None
-        while True:
-            leaving = nodes.select("node", "fanout", *draws).where("going_on > 0")
-            arrivals = links.send(leaving).select("node", dealt).where("arrived > 0")
-            state = gather(nodes, arrivals, F.sum("arrived").alias("arrived")).selectExpr(
+        links = graph.adjacency(_numbered_edges(graph))
+        start = graph.nodes.select("node", F.lit(walks_per_node).cast("long").alias("walks"))
+        visits = [graph.save(start, n=F.count("*"))]
+        for step in count():
+            latest, all_ended = visits[-1], not visits[-1].metrics["n"]
+            if all_ended or len(visits) > STEPS_PER_TALLY:
+                earlier = visits if all_ended else visits[:-1]
+                listed = reduce(DataFrame.union, (saved.rows for saved in earlier))
+                tally = graph.save(listed.groupBy("node").agg(total)).replacing(*earlier)
+                if all_ended:
+                    rank = reset * F.col("walks") / walks_per_node
+                    return tally.rows.select("node", rank.alias("rank"))
+                visits = [tally, latest]
+            rounding = seeded_uniform(f"{seed}.{step}.end", "node")
+            leaving = latest.rows.select(
                 "node",
-                "fanout",
-                "step + 1 AS step",
-                "visits + walks AS visits",
-                "coalesce(arrived, 0) AS walks",
-                "walks AS walks_before",
+                F.floor((1 - reset) * F.col("walks") + rounding).alias("going_on"),
+                seeded_hash(f"{seed}.{step}.edge", "node").alias("draw"),
             )
-            under_way = or_zero(F.avg("walks")) / walks_per_node
-            saved = graph.save(state, under_way=under_way, unsettled=unsettled).replacing(saved)
-            nodes = saved.rows.drop("walks_before")
-            if saved.metrics["under_way"] <= unfinished_share and not saved.metrics["unsettled"]:
-                return nodes.select("node", estimate.alias("rank"))
+            arrivals = links.send(leaving.where("going_on > 0")).select("node", dealt)
+            standing = arrivals.where("walks > 0").groupBy("node").agg(total)
+            visits.append(graph.save(standing, n=F.count("*")))
+
+
+def _numbered_edges(graph: Graph) -> DataFrame:
+    """Edges and backlinks with the ``fanout`` of their source, and their ``position`` from it."""
+    links = graph.attach(graph.with_backlinks(), graph.fanouts(), "src")
+    position = F.row_number().over(Window.partitionBy("src").orderBy("dst"))
+    if graph.metrics["max_degree"] <= MAX_WINDOW_ROWS:
+        return links.withColumn("position", position)
+    links, is_hub = graph.save(links).rows, F.col("fanout") > MAX_WINDOW_ROWS
+    of_hubs = with_positions(links.where(is_hub), ["dst"], per=["src"])
+    return links.where(~is_hub).withColumn("position", position).unionByName(of_hubs)

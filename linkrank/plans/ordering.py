@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from linkrank.plans.checkpoints import lookup_table, materialize
 
+# A group with more rows than this is too large for a window, which one task has to sort.
+MAX_WINDOW_ROWS = 100_000
+
 
 def top_rows(
     rows: DataFrame, k: int, order: Sequence[Column | str], per: Sequence[str] = ()

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from datetime import date
+from itertools import count, islice, pairwise
 
 import pytest
 
@@ -68,6 +69,14 @@ def test_the_distance_profile_is_close_to_the_exact_one(edges, network, audience
     assert list(found.values()) == sorted(found.values())
 
 
+def test_the_distance_profile_holds_where_all_accounts_share_one_unlucky_sketch(spark):
+    centre, n = 11_944_000, 8_000
+    leaves = spark.range(centre + 1, centre + n)
+    star = leaves.selectExpr(f"stack(2, id, {centre}L, {centre}L, id) AS (src, dst)")
+    found = by_key(sketches.approx_distance_profile(star, max_hops=3))
+    assert found == pytest.approx({1: 3 * n - 2, 2: n * n, 3: n * n}, rel=0.1)
+
+
 def test_converged_ranks_are_within_one_percent_of_the_fixed_point(edges, network):
     fed_ring = [(9, 2001), (2001, 2002), (2002, 2003), (2003, 2004), (2004, 2001)]
     pairs = brute_force.repaired(network + fed_ring)
@@ -86,11 +95,22 @@ def test_random_walks_estimate_the_rank_of_every_node(edges, network):
     assert exact[0] > 50 and found[0] == pytest.approx(exact[0], rel=0.1)
 
 
-def test_random_walks_depend_on_the_seed_but_not_on_the_layout(edges, request):
+def test_random_walks_count_thin_flows_that_merge_after_many_steps(edges):
+    ids, pairs = count(2), [(0, 1), (1, 1)]
+    for _ in range(60):
+        trunk = list(islice(ids, 22))
+        pairs += pairwise([*trunk, 0])
+        for _ in range(25):
+            pairs += pairwise([*islice(ids, 15), trunk[0]])
+    found = by_key(centrality.random_walk_rank(edges(pairs)).where("node < 2"))
+    assert found == pytest.approx({0: 82.3, 1: 467.4}, rel=0.25)
+
+
+def test_random_walks_depend_on_the_seed_but_not_on_the_layout(edges, request, monkeypatch):
     def walk(pairs, seed):
-        options = {"walks_per_node": 4, "unfinished_share": 0.6, "seed": seed}
-        return rows(centrality.random_walk_rank(edges(pairs), **options))
+        return rows(centrality.random_walk_rank(edges(pairs), 4, seed, reset=0.6))
 
     first = walk(odd_graph(22), seed=1)
     request.getfixturevalue("small_hubs")
+    monkeypatch.setattr(centrality, "MAX_WINDOW_ROWS", 5)
     assert walk(odd_graph(22)[::-1], seed=1) == first != walk(odd_graph(22), seed=2)
