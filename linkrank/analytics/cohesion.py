@@ -1,17 +1,23 @@
 """How tightly accounts are knit, ignoring direction. Repeated edges do no harm."""
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.analytics.components import weak_components
 from linkrank.functions.numbers import or_zero
-from linkrank.operators.edges import both_directions
-from linkrank.operators.graph import NeighbourGraph
+from linkrank.operators.edges import EDGE, both_directions
+from linkrank.operators.graph import Graph, NeighbourGraph
 from linkrank.plans.adjacency import gather
+from linkrank.plans.skew import salted_join
 
 TYPICAL_LIST_BYTES = 64
 
+# After so many steps, the search for core numbers leaves the settled accounts behind.
+STEPS_PER_PASS = 8
+
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
     """``(node, n_neighbours, n_triangles, clustering)`` for every account.
@@ -48,40 +54,79 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     still have one of at least k; this ends at the exact number (Montresor, De Pellegrini and
     Miorandi, "Distributed k-Core Decomposition", 2013). It remembers that ``support`` for each k
     up to its estimate, so only neighbours whose estimate fell need to speak.
+
+    A fall from a to b costs support only at the levels above b and up to a, and causes falls only
+    within these. So an account is settled once no present fall passes its level, and each pass goes
+    on with the edges between the others alone.
     """
-    with NeighbourGraph(edges) as graph:
-        links = graph.adjacency(both_directions(graph.edges))
+    with NeighbourGraph(edges) as whole:
         # A k-core has more than k * k / 2 pairs. This bounds the estimates and all arrays below.
-        ceiling = math.isqrt(2 * graph.size.n_edges)
-        nodes = graph.nodes.selectExpr(
+        ceiling = math.isqrt(2 * whole.size.n_edges)
+        nodes = whole.nodes.selectExpr(
             "node", "0 AS before", f"int(least(degree, {ceiling})) AS core"
         ).withColumn("support", F.expr("array_repeat(0L, core)"))
+        nodes, remaining = _lower_estimates(whole, nodes)
+    estimates = [nodes]
+    while remaining is not None:
+        with Graph(remaining) as part:
+            nodes = part.save(nodes.join(part.nodes, "node", "left_semi")).rows
+            # Chains are looked for ever more rarely, as few graphs have long ones.
+            if len(estimates) > 1 and len(estimates).bit_count() == 1:
+                nodes = _topple_chains(part, nodes)
+            nodes, remaining = _lower_estimates(part, nodes)
+        estimates.append(nodes)
+    by_node = reduce(DataFrame.unionByName, estimates).groupBy("node")
+    return by_node.agg(F.min("core").alias("core_number"))
+
 
-        recounted = F.when(F.col("shifts").isNull(), F.col("support")).otherwise(
-            F.expr(
-                "transform(support, (n, i) -> aggregate(shifts, n,"
-                " (total, shift) -> total + if(shift.level > i, shift.step, 0L)))"
-            )
+def _lower_estimates(graph: Graph, nodes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """One pass: the nodes after it, and the edges between the unsettled ones, if there are any."""
+    links = graph.adjacency(both_directions(graph.edges))
+    shifts = "flatten(transform(runs, r -> array_repeat(r.shift, least(r.top, core) - r.low)))"
+    supported = f"filter(zip_with(support, {shifts}, (n, d) -> n + nvl(d, 0)), (n, i) -> n > i)"
+    saved = None
+    for _ in range(STEPS_PER_PASS):
+        news = links.send(nodes.where("core != before").select("node", "before", "core"))
+        state = nodes.join(_support_shifts(news).hint("merge"), "node", "left").selectExpr(
+            "node", "core AS before", f"if(runs IS NULL, support, {supported}) AS support"
         )
-        supported = F.expr("if(shifted, filter(support, (n, i) -> n > i), support)")
-        saved = None
-        while True:
-            news = links.send(nodes.where("core != before").select("node", "before", "core"))
-            shifts = (
-                news.selectExpr("node", "stack(2, before, -1, core, 1) AS (level, step)")
-                .where("level > 0")
-                .groupBy("node", "level")
-                .agg(F.sum("step").alias("step"))
-                .groupBy("node")
-                .agg(F.collect_list(F.struct("level", "step")).alias("shifts"))
-            )
-            state = (
-                nodes.join(shifts.hint("merge"), "node", "left")
-                .withColumns({"support": recounted, "shifted": F.col("shifts").isNotNull()})
-                .select("node", F.col("core").alias("before"), supported.alias("support"))
-                .withColumn("core", F.size("support"))
-            )
-            saved = graph.save(state, n_fallen=F.expr("count_if(core < before)")).replacing(saved)
-            nodes = saved.rows
-            if not saved.metrics["n_fallen"]:
-                return nodes.selectExpr("node", "core AS core_number")
+        state = state.withColumn("core", F.size("support"))
+        saved = graph.save(state, n_fallen=F.expr("count_if(core < before)")).replacing(saved)
+        nodes = saved.rows
+        if not saved.metrics["n_fallen"]:
+            return nodes, None
+    falls = nodes.where("core < before").selectExpr("explode(sequence(core + 1, before)) AS before")
+    unsettled = nodes.join(F.broadcast(falls.distinct()), "before", "left_semi").select("node")
+    return nodes, graph.save(graph.attach_both(graph.edges, unsettled).select(*EDGE)).rows
+
+
+def _support_shifts(news: DataFrame) -> DataFrame:
+    """``(node, runs)``: each run has the ``shift`` of the levels above ``low``, up to ``top``."""
+    steps = (
+        news.selectExpr("node", "stack(2, before, -1, core, 1) AS (top, step)")
+        .where("top > 0")
+        .groupBy("node", "top")
+        .agg(F.sum("step").alias("step"))
+    )
+    downwards = Window.partitionBy("node").orderBy(F.desc("top"))
+    low, shift = F.lead("top", default=0).over(downwards), F.sum("step").over(downwards)
+    run = F.struct("top", low.alias("low"), shift.alias("shift")).alias("run")
+    by_node = steps.select("node", run).groupBy("node")
+    return by_node.agg(F.sort_array(F.collect_list("run")).alias("runs"))
+
+
+def _topple_chains(graph: Graph, nodes: DataFrame) -> DataFrame:
+    """Lower at once the accounts that would fall one after another.
+
+    An account without support to spare falls as soon as a neighbour on its level does. So do all
+    that are connected through such accounts.
+    """
+    shaky = nodes.where("core < before OR try_element_at(support, core) = core")
+    ends = graph.attach_both(graph.edges, shaky.select("node", "before"))
+    chains = weak_components(ends.where("src_before = dst_before").select(*EDGE))
+    chains = graph.save(chains.select("node", "component")).rows
+    hit = chains.join(nodes.where("core < before"), "node").select("component").distinct()
+    toppled = salted_join(chains, hit, "component", max_rows=graph.size.n_nodes)
+    core = F.expr("if(component IS NULL, core, least(core, before - 1))")
+    lowered = nodes.join(toppled, "node", "left").withColumn("core", core).drop("component")
+    return graph.save(lowered.withColumn("support", F.slice("support", 1, "core"))).rows

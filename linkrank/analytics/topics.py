@@ -5,22 +5,31 @@ that are in the graph; topics compare exactly and null ones are ignored.
 """
 
 import math
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.numbers import any_of
-from linkrank.operators.edges import reverse_edges
+from linkrank.operators.edges import EDGE, reverse_edges
 from linkrank.operators.graph import Graph
 from linkrank.operators.ranks import DEFAULT_RESET
-from linkrank.plans.adjacency import gather
+from linkrank.plans.chains import chain_ends
 from linkrank.plans.checkpoints import checkpoint, lookup_table
 from linkrank.plans.ordering import with_positions
+from linkrank.plans.skew import salted_join
 
 TOPICS_PER_ROW = 8
 
+# After so many steps, a search leaves the edges behind that can lead it to nothing new.
+STEPS_PER_PASS = 8
+
 _KEY = ["block", "node"]
+_PLACE = ["topic", "node"]
+
+
+def _seeds(graph: Graph, leaders: DataFrame) -> DataFrame:
+    listed = leaders.select(*_PLACE).dropna().distinct()
+    return checkpoint(graph.nodes.join(listed, "node").select(*_PLACE)).rows
 
 
 class _Topics:
@@ -30,8 +39,7 @@ class _Topics:
     """
 
     def __init__(self, graph: Graph, leaders: DataFrame):
-        listed = leaders.select("topic", "node").dropna().distinct()
-        seeds = checkpoint(graph.nodes.select("node").join(listed, "node")).rows
+        seeds = _seeds(graph, leaders)
         sizes = seeds.groupBy("topic").agg(F.count("*").alias("n_seeds"))
         numbered = with_positions(sizes, ["topic"]).selectExpr(
             "topic",
@@ -89,29 +97,67 @@ def seed_hop_distances(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """``(topic, node, hops, nearest_seed)``: the fewest follow steps from a node to a seed.
 
     Of several seeds at that distance the smallest counts. The search spreads from the seeds to
-    their followers, all topics at once, until it reaches no new node.
+    their followers, all topics at once, until it finds no shorter way. A step writes only the nodes
+    that it has just reached. A long search goes on in ever smaller parts of the graph, in which
+    each chain of accounts that follow just one other takes a single step.
     """
-    with Graph(edges) as graph:
-        topics = _Topics(graph, leaders)
-        to_followers = graph.adjacency(reverse_edges(graph.edges))
-        lanes = [(f"hops_{n}", f"nearest_seed_{n}", f"offer_{n}") for n in topics.lanes]
-        offers = [F.col(seed).alias(offer) for _, seed, offer in lanes]
-        best_offers = [F.min(offer).alias(offer) for _, _, offer in lanes]
-        is_new = any_of(F.col(seed).isNull() & F.col(offer).isNotNull() for _, seed, offer in lanes)
-
-        start = topics.seed_rows(hops=F.lit(0), nearest_seed=F.col("node"))
-        frontier, saved = graph.save(start).rows, None
-        blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(topics.n_blocks - 1)))
-        reached = graph.nodes.select(blocks.alias("block"), "node").join(frontier, _KEY, "left")
-        for step in count(1):
-            sent = to_followers.send(frontier.select(*_KEY, *offers), bulky=topics.n_blocks > 1)
-            state = gather(reached, sent, *best_offers, keys=_KEY)
-            saved = graph.save(state, n_new=F.count_if(is_new)).replacing(saved)
-            if not saved.metrics["n_new"]:
-                return topics.by_topic(saved.rows, "hops", "nearest_seed")
-            accepted = [*_KEY]
-            for hops, seed, offer in lanes:
-                accepted.append(f"coalesce({hops}, if({offer} IS NULL, NULL, {step})) AS {hops}")
-                accepted.append(f"coalesce({seed}, {offer}) AS {seed}")
-            reached = saved.rows.selectExpr(*accepted)
-            frontier = saved.rows.where(is_new).selectExpr(*accepted)
+    with Graph(edges.withColumn("length", F.lit(1))) as whole:
+        way = F.struct(F.lit(0).alias("hops"), F.col("node").alias("nearest_seed"))
+        seeds = _seeds(whole, leaders).withColumn("way", way)
+        found, rest = _search(whole, seeds, seeds)
+    while rest:
+        remaining, known, frontier = rest
+        with Graph(remaining) as part:
+            more, rest = _search(part, known, frontier)
+        found += more
+    ways = _shortest(reduce(DataFrame.union, found, seeds))
+    return ways.select(*_PLACE, "way.*")
+
+
+def _search(
+    graph: Graph, known: DataFrame, frontier: DataFrame
+) -> tuple[list[DataFrame], tuple[DataFrame, DataFrame, DataFrame] | None]:
+    """One pass: the better ``way`` that each step finds, and the input of the next pass, if any."""
+    to_followers, found = graph.adjacency(reverse_edges(graph.edges)), []
+    longer = F.col("way").withField("hops", F.expr("way.hops + length")).alias("way")
+    for _ in range(STEPS_PER_PASS):
+        offers = _shortest(to_followers.send(frontier, bulky=True).select(*_PLACE, longer))
+        for earlier in (known, *([reduce(DataFrame.union, found)] if found else [])):
+            rivals = earlier.toDF("its_topic", "its_node", "its_way").hint("merge")
+            beaten = F.expr("topic = its_topic AND node = its_node AND its_way <= way")
+            offers = offers.join(rivals, beaten, "left_anti")
+        news = graph.save(offers, n=F.count("*"))
+        if not news.metrics["n"]:
+            return found, None
+        found.append(frontier := news.rows)
+    return found, (*_unsettled(graph, reduce(DataFrame.union, found, known), frontier), frontier)
+
+
+def _unsettled(graph: Graph, known: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges that the search still needs, and the known ways of their followers.
+
+    A way is final if it is no longer than the shortest on its topic's frontier.
+    """
+    horizons = lookup_table(frontier.groupBy("topic").agg(F.min("way.hops").alias("horizon")))
+    known = graph.save(_shortest(known).join(horizons, "topic")).rows
+    final = known.where("way.hops <= horizon").groupBy("node").count()
+    settled = final.where(F.col("count") == horizons.count())
+    waiting = graph.nodes.join(settled, "node", "left_anti").select("node")
+    speaking = waiting.union(frontier.select("node")).distinct()
+    edges = graph.attach(graph.attach(graph.edges, waiting, "src"), speaking, "dst")
+    edges = graph.save(edges.where("src != dst").select(*EDGE, "length")).rows
+
+    followers = edges.groupBy("src").agg(
+        F.count("*").alias("count"), F.min("dst").alias("dst"), F.min("length").alias("length")
+    )
+    heard = frontier.selectExpr("node AS src", "true AS has_news").distinct()
+    followers = checkpoint(followers.join(heard, "src", "left")).rows
+    is_link = F.expr("count = 1 AND has_news IS NULL")
+    branching = salted_join(edges, followers.where(~is_link), "src", "left_semi", followers)
+    contracted = checkpoint(branching.unionByName(chain_ends(followers.where(is_link)))).rows
+    ways = known.join(followers.selectExpr("src AS node"), "node", "left_semi")
+    return contracted, checkpoint(ways.select(*_PLACE, "way")).rows
+
+
+def _shortest(ways: DataFrame) -> DataFrame:
+    return ways.groupBy(*_PLACE).agg(F.min("way").alias("way"))

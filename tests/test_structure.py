@@ -2,8 +2,11 @@ import random
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from linkrank.analytics import cohesion, components, groups, profiles, suggestions, topics
+from linkrank.analytics import cohesion, components, groups, profiles, reach, suggestions, topics
+from linkrank.operators.graph import Graph
+from linkrank.plans import chains
 from tests import brute_force
 from tests.support import by_key, odd_graph, rows
 
@@ -14,6 +17,19 @@ def shuffled_chain(first: int, length: int) -> list[tuple[int, int]]:
     return list(pairwise(random.Random(first).sample(range(first, first + length), length)))
 
 
+@pytest.fixture
+def graph_sizes(monkeypatch):
+    """The size of the graph on which each state of a loop is computed."""
+    sizes, save = [], Graph.save
+
+    def recording(graph, state, **metrics):
+        sizes.append(graph.size)
+        return save(graph, state, **metrics)
+
+    monkeypatch.setattr(Graph, "save", recording)
+    return sizes
+
+
 def test_weak_components_of_islands_and_a_long_chain(edges):
     pairs = odd_graph(6) + shuffled_chain(1000, 200)
     neighbours = brute_force.neighbours_of(pairs)
@@ -40,6 +56,19 @@ def test_shortcuts_take_a_long_ring_in_few_steps(edges, monkeypatch):
     assert len(steps) < 30
 
 
+@pytest.mark.parametrize("attached", [False, True])
+def test_a_long_chain_is_trimmed_in_few_steps(edges, monkeypatch, attached):
+    steps, gather, jump = [], components.gather, chains.salted_join
+    monkeypatch.setattr(components, "gather", lambda *args: steps.append(1) or gather(*args))
+    monkeypatch.setattr(chains, "salted_join", lambda *a, **k: steps.append(1) or jump(*a, **k))
+    pairs = shuffled_chain(1000, 150)
+    if attached:
+        pairs += [(1, pairs[0][0]), *odd_graph(7)]
+    found = components.strong_components(edges(pairs))
+    assert by_key(found) == brute_force.strong_components(pairs)
+    assert len(steps) < 30
+
+
 def test_traps_are_reported_with_the_rank_they_hold(edges):
     pairs = [(1, 2), (2, 1), (3, 2), (3, 4), (5, 5), (6, 7), (7, 6)]
     ranks = brute_force.rank_vectors(pairs)[-1]
@@ -75,6 +104,13 @@ def test_core_numbers_equal_those_found_by_peeling(edges, pairs):
     assert by_key(cohesion.core_numbers(edges(pairs))) == brute_force.core_numbers(pairs)
 
 
+def test_core_numbers_leave_the_settled_part_behind_on_a_long_chain(edges, graph_sizes):
+    chain = shuffled_chain(1000, 150)
+    pairs = [*odd_graph(10, n_nodes=400, n_edges=4000), (1, chain[0][0]), *chain]
+    assert by_key(cohesion.core_numbers(edges(pairs))) == brute_force.core_numbers(pairs)
+    assert len(graph_sizes) < 50 and max(graph_sizes[-1][:2]) <= 150
+
+
 @pytest.mark.parametrize("max_listed_paths", [0, 60, 10**6])
 def test_suggestions_are_exact_however_many_accounts_are_junctions(edges, max_listed_paths):
     pairs = odd_graph(11, n_nodes=90, n_edges=450)
@@ -89,6 +125,19 @@ def test_suggestions_do_not_list_the_ten_billion_paths_through_a_junction(spark,
     assert by_key(found.groupBy("candidate").count()) == {1: 99_999, 2: 99_999, 3: 2}
 
 
+def test_suggestions_list_no_path_through_any_of_two_hundred_junctions(spark, monkeypatch):
+    monkeypatch.undo()
+    leaves = spark.range(200_000).where("id % 1000 BETWEEN 1 AND 400")
+    stars = leaves.selectExpr("stack(2, id, id - id % 1000, id - id % 1000, id) AS (src, dst)")
+    with Graph(stars) as graph:
+        candidates = suggestions.Candidates(graph, max_listed_paths=100_000)
+        found = candidates.best(F.col("n_paths"), k=2)
+    assert candidates.n_listed_paths == 200 * 400
+    assert found.where("node DIV 1000 != candidate DIV 1000 OR score != 1").isEmpty()
+    offered = by_key(found.groupBy(F.col("candidate") % 1000).count())
+    assert offered == {1: 200 * 399, 2: 200 * 399, 3: 200 * 2}
+
+
 @pytest.fixture
 def leaders(table, monkeypatch):
     monkeypatch.setattr(topics, "TOPICS_PER_ROW", 2)
@@ -97,15 +146,31 @@ def leaders(table, monkeypatch):
     return seeds, table([*listed, ("kites", 555), (None, 1), ("chess", None)], "topic_leaders")
 
 
-def test_hop_distances_name_the_smallest_of_the_nearest_seeds(edges, leaders):
-    pairs, (seeds, listed) = odd_graph(12), leaders
+def nearest_seeds(pairs, seeds) -> list[tuple]:
     targets, expected = brute_force.targets_of(pairs), []
     for node in brute_force.nodes_of(pairs):
         away = brute_force.distances(targets, node)
         for topic, members in seeds.items():
             options = sorted((away[seed], seed) for seed in members if seed in away)
             expected += [(topic, node, *nearest) for nearest in options[:1]]
-    assert rows(topics.seed_hop_distances(edges(pairs), listed)) == sorted(expected)
+    return sorted(expected)
+
+
+@pytest.mark.parametrize("steps_per_pass", [1, 8])
+def test_hop_distances_name_the_smallest_of_the_nearest_seeds(
+    edges, leaders, monkeypatch, steps_per_pass
+):
+    monkeypatch.setattr(topics, "STEPS_PER_PASS", steps_per_pass)
+    pairs, (seeds, listed) = odd_graph(12), leaders
+    assert rows(topics.seed_hop_distances(edges(pairs), listed)) == nearest_seeds(pairs, seeds)
+
+
+def test_hop_distances_leave_the_settled_part_behind_on_long_chains(edges, leaders, graph_sizes):
+    (seeds, listed), long, short = leaders, shuffled_chain(1000, 150), shuffled_chain(2000, 40)
+    forks = [(long[-1][1], 1), (short[-1][1], 7), (long[50][0], short[0][0])]
+    pairs = odd_graph(12, n_nodes=400, n_edges=3000) + long + short + forks
+    assert rows(topics.seed_hop_distances(edges(pairs), listed)) == nearest_seeds(pairs, seeds)
+    assert len(graph_sizes) < 20 and max(graph_sizes[-1][:2]) < 200
 
 
 def test_each_topics_ranks_sum_to_one(edges, leaders):
@@ -119,3 +184,10 @@ def test_audiences_without_shared_followers_keep_their_row(edges):
     found = profiles.audience_overlap(edges(pairs), k=3)
     assert rows(found) == [(-3, 1, 0, 0.0), (-3, 2, 0, 0.0), (1, 2, 1, 1 / 3)]
     assert rows(profiles.audience_overlap(edges([(1, 2)]))) == []
+
+
+def test_each_pick_for_a_campaign_adds_the_most_new_followers(edges):
+    followers = {1: [10, 11, 12], 2: [10, 11, 12], 3: [10, 11, 13], 4: [4, 1]}
+    pairs = [(fan, node) for node, fans in followers.items() for fan in fans]
+    found = rows(reach.widest_reach_accounts(edges(pairs)))
+    assert found == [(1, 1, 3, 3, 3), (2, 4, 2, 2, 5), (3, 3, 3, 1, 6)]
