@@ -18,8 +18,9 @@ def rank_resumably(
 ) -> DataFrame | None:
     """Rank ``(src, dst)`` rows, going on from the last iteration that the store holds.
 
-    Every iteration commits its ranks (table ``latest_iteration``) together with its number, so
-    one that was only half written is simply done again. The last also commits ``ranks``.
+    Every iteration commits its ranks (table ``latest_iteration``) together with its number and its
+    largest change, so one that was only half written is simply done again, and a run that has
+    converged stays stopped. The last also commits ``ranks``.
 
     Args:
         edges: the same graph on every start; another one is refused.
@@ -45,11 +46,13 @@ def rank_resumably(
             raise ValueError(f"{store.path} is already past iteration {variant.max_iter}")
         log.info("starting after iteration %d", completed)
         start = saved.read("latest_iteration") if completed else None
-        for ranking in ranker.iterations(start, completed):
-            iteration, is_final = ranking.progress().iteration, ranking.progress().is_final(variant)
+        for ranking in ranker.iterations(start, completed, saved.notes.get("delta")):
+            progress = ranking.progress()
+            iteration, is_final = progress.iteration, progress.is_final(variant)
             if is_final or iteration > completed:
+                notes = {"run": run, "iteration": iteration, "delta": progress.delta}
                 finished = asdict(variant) if is_final else None
-                with store.commit(run=run, iteration=iteration, finished_with=finished) as commit:
+                with store.commit(**notes, finished_with=finished) as commit:
                     ranks = commit.replace("latest_iteration", ranking.ranks())
                     if is_final:
                         return commit.replace("ranks", ranks)

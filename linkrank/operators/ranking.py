@@ -25,7 +25,7 @@ from linkrank.functions.numbers import any_of, or_zero, rank_distance
 from linkrank.operators.edges import distinct_edges, reverse_edges
 from linkrank.operators.graph import Graph
 from linkrank.operators.ranks import (
-    COMPUTED_DECIMALS,
+    COMPUTED_DIGITS,
     DEFAULT_RESET,
     TOP_LIST_SIZE,
     compare_top_lists,
@@ -108,12 +108,12 @@ class Ranking:
 
     def top(self, variant: str = "rank", k: int = TOP_LIST_SIZE) -> DataFrame:
         """``(position, node, rank)`` for the ``k`` leading nodes of a variant."""
-        return top_ranked(self.ranks(variant), k, decimals=COMPUTED_DECIMALS)
+        return top_ranked(self.ranks(variant), k, digits=COMPUTED_DIGITS)
 
     def top_lists(self, k: int = TOP_LIST_SIZE) -> DataFrame:
         """``(variant, position, node, rank)`` for the ``k`` leading nodes of every variant."""
         ranks = self.nodes.unpivot("node", list(self.trace), "variant", "rank")
-        return top_ranked(ranks.where("rank IS NOT NULL"), k, ["variant"], COMPUTED_DECIMALS)
+        return top_ranked(ranks.where("rank IS NOT NULL"), k, ["variant"], COMPUTED_DIGITS)
 
     def deltas(self, variant: str = "rank") -> DataFrame:
         """``(iteration, delta)``: the largest change in each iteration of a variant."""
@@ -194,7 +194,11 @@ class Ranker:
         self._links = self.graph.adjacency(self._edges_and_backlinks())
 
     def iterations(
-        self, start: DataFrame | None = None, completed: int = 0, keep: bool = False
+        self,
+        start: DataFrame | None = None,
+        completed: int = 0,
+        delta: float | None = None,
+        keep: bool = False,
     ) -> Iterator[Ranking]:
         """Yield the start and then the result of every iteration, until all variants stop.
 
@@ -202,9 +206,11 @@ class Ranker:
             start: ``(node, rank)`` to start from. Other nodes start as usual.
             completed: the number of iterations that led to ``start``, to resume a run. Nodes
                 that are missing from ``start`` have then dropped out, and stay out.
+            delta: the largest change in the last of those iterations.
             keep: keep every result readable. Otherwise each lasts until the next is ready.
         """
         nodes, measured = self._start(start, resumed=completed > 0)
+        measured = measured | {f"delta_{variant.name}": delta for variant in self._variants}
         trace = {v.name: (v.progress(completed, measured),) for v in self._variants}
         saved = update = None
         while True:

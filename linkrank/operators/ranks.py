@@ -12,8 +12,8 @@ DEFAULT_RESET = 0.15
 TOP_LIST_SIZE = 10
 
 # Computed ranks that are equal on paper can differ in their last bits, depending on the order in
-# which contributions were added. Comparing them to this many decimals keeps such ties ties.
-COMPUTED_DECIMALS = 9
+# which contributions were added. Comparing this many significant digits keeps such ties ties.
+COMPUTED_DIGITS = 11
 
 
 def damped(received: Column, reset: float = DEFAULT_RESET) -> Column:
@@ -55,21 +55,27 @@ def rank_changes(new: DataFrame, old: DataFrame) -> DataFrame:
     return signed.groupBy("node").agg(F.abs(F.sum("rank")).alias("change"))
 
 
-def comparable_rank(decimals: int | None) -> Column:
-    """The ``rank`` column as a sort key: exact, or telling only so many decimals apart."""
-    return F.col("rank") if decimals is None else F.rint(F.col("rank") * 10.0**decimals)
+def comparable_rank(digits: int | None) -> Column:
+    """The ``rank`` column as a sort key: exact, or rounded to so many digits.
+
+    Ranks below 1 keep as many decimals as 1 does.
+    """
+    if digits is None:
+        return F.col("rank")
+    scale = F.pow(10.0, digits - 1 - F.floor(F.log10(F.greatest("rank", F.lit(1.0)))))
+    return F.rint(F.col("rank") * scale) / scale
 
 
-def rank_order(decimals: int | None = None) -> list[Column]:
+def rank_order(digits: int | None = None) -> list[Column]:
     """Highest rank first, ties by smaller node."""
-    return [comparable_rank(decimals).desc(), F.asc("node")]
+    return [comparable_rank(digits).desc(), F.asc("node")]
 
 
 def top_ranked(
-    ranks: DataFrame, k: int = TOP_LIST_SIZE, per: Sequence[str] = (), decimals: int | None = None
+    ranks: DataFrame, k: int = TOP_LIST_SIZE, per: Sequence[str] = (), digits: int | None = None
 ) -> DataFrame:
     """``(*per, position, node, rank)``: the ``k`` highest ranks, overall or in each group."""
-    return top_rows(ranks, k, rank_order(decimals), per).select(*per, "position", "node", "rank")
+    return top_rows(ranks, k, rank_order(digits), per).select(*per, "position", "node", "rank")
 
 
 def common_nodes(top: DataFrame, other: DataFrame) -> DataFrame:

@@ -69,6 +69,12 @@ def test_a_resumed_ranking_redoes_only_the_unfinished_iteration(edges, store, ca
     assert [entry.args[1] for entry in caplog.records if "largest change" in entry.msg] == [3, 4]
 
 
+def test_a_converged_ranking_stays_stopped_when_the_cap_is_raised(edges, store):
+    rank_resumably(edges(TOY), store)
+    restarted = rank_resumably(edges(TOY), store, max_iter=30)
+    assert by_key(restarted) == pytest.approx(brute_force.rank_vectors(TOY, max_iter=30)[-1])
+
+
 def test_a_finished_ranking_can_be_extended_but_not_moved_to_another_graph(edges, store):
     rank_resumably(edges(TOY), store)
     longer = rank_resumably(edges(TOY), store, tolerance=0, max_iter=2)

@@ -4,7 +4,7 @@ import pytest
 
 import linkrank
 from linkrank.analytics import diagnostics, runs
-from linkrank.operators.ranks import COMPUTED_DECIMALS, compare_top_lists
+from linkrank.operators.ranks import COMPUTED_DIGITS, compare_top_lists
 from linkrank.operators.scores import clean_runs, newest_runs
 from tests.support import TOY, by_key, rows
 
@@ -42,10 +42,11 @@ def test_top_list_breaks_ties_by_node_and_may_be_short(vector):
     assert rows(linkrank.top_ranked(ranks, 2)) == [(1, 9, 2.0), (2, 3, 1.0)]
 
 
-def test_summation_noise_breaks_no_tie_among_computed_ranks(vector):
-    ranks = vector({1: 0.3, 2: 0.1 + 0.2})
+@pytest.mark.parametrize("scale", [1, 2**40])
+def test_summation_noise_breaks_no_tie_among_computed_ranks(vector, scale):
+    ranks = vector({1: 0.3 * scale, 2: (0.1 + 0.2) * scale, 0: 0.29999999 * scale})
     assert linkrank.top_ranked(ranks, 1).first().node == 2
-    assert linkrank.top_ranked(ranks, 1, decimals=COMPUTED_DECIMALS).first().node == 1
+    assert linkrank.top_ranked(ranks, 1, digits=COMPUTED_DIGITS).first().node == 1
 
 
 def test_top_lists_are_matched_by_node_and_keep_their_positions(vector):
