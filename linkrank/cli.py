@@ -7,6 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.jobs import crawl_merge, follow_merge, influencers
+from linkrank.jobs.edge_export import export_edge_list
+from linkrank.jobs.follow_history import write_follow_history
+from linkrank.jobs.rank_import import import_ranks
 from linkrank.jobs.rank_refresh import refresh_ranks
 from linkrank.jobs.resumable import rank_resumably
 from linkrank.operators.ranking import RankOptions
@@ -40,6 +43,7 @@ ARGUMENTS = {
     "files": {"help": "edge-list text file, folder or glob"},
     "edges": {"help": "Parquet table with the columns src and dst"},
     "events": {"help": "Parquet table of follow events"},
+    "scores": {"help": "Parquet table with the columns node, score and run_date"},
     "inbox": {"help": "folder in which text files or Parquet event files arrive"},
     "output": {"help": "folder of the job's table store"},
     "table": {"help": "name of a table in the store"},
@@ -73,6 +77,11 @@ ARGUMENTS = {
         "help": "let sinks follow their followers back (default: on)",
     },
     "--top": {"type": int, "default": TOP_LIST_SIZE, "help": "length of the top list"},
+    "--format": {
+        "choices": ["parquet", "orc", "json", "csv", "text"],
+        "default": "parquet",
+        "help": "file format of the result (default: %(default)s)",
+    },
     "--strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
     "--debug": {"action": "store_true", "help": "also save all ranks of every iteration"},
     "--stop-after": {"type": int, "help": "pause after this iteration"},
@@ -94,9 +103,10 @@ def rank(spark: SparkSession, args: Arguments) -> None:
 def compare(spark: SparkSession, args: Arguments) -> None:
     """Compare the top lists of edge-list files with and without backlinks."""
     comparison = influencers.compare_rankings(
-        spark, args.files, args.output, args.top, args.strict, **_rank_options(args)
+        spark, args.files, args.output, args.top, args.strict, args.format, **_rank_options(args)
     )
-    comparison.orderBy("membership", "position_with", "position_without").show(2 * args.top)
+    positions = [name for name in comparison.columns if name.startswith("position")]
+    comparison.orderBy("membership", *positions).show(2 * args.top)
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
@@ -130,6 +140,24 @@ def merge_events(spark: SparkSession, args: Arguments) -> None:
     follow_merge.merge_follow_changes(spark.read.parquet(args.events), store)
 
 
+def history(spark: SparkSession, args: Arguments) -> None:
+    """Turn an edge table and the events after it into a table of follow periods."""
+    edges, events = spark.read.parquet(args.edges), spark.read.parquet(args.events)
+    write_follow_history(edges, events, TableStore(spark, args.output))
+
+
+def export(spark: SparkSession, args: Arguments) -> None:
+    """Export an edge table as text with compact 32-bit ids, and a dictionary of these."""
+    export_edge_list(spark.read.parquet(args.edges), TableStore(spark, args.output))
+
+
+def import_runs(spark: SparkSession, args: Arguments) -> None:
+    """Clean handed-over rank vectors, and report how well each fits an edge table."""
+    scores, edges = spark.read.parquet(args.scores), spark.read.parquet(args.edges)
+    report = import_ranks(scores, edges, TableStore(spark, args.output), **_rank_options(args))
+    report.orderBy("run_date").show()
+
+
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the files of a folder."""
     store = TableStore(spark, args.output)
@@ -158,12 +186,15 @@ def show(spark: SparkSession, args: Arguments) -> None:
 
 COMMANDS: dict[Callable[[SparkSession, Arguments], None], Sequence[str]] = {
     rank: ("files", "output", *ITERATION, "--backlinks", "--top", "--strict", "--debug"),
-    compare: ("files", "output", *ITERATION, "--top", "--strict"),
+    compare: ("files", "output", *ITERATION, "--top", "--strict", "--format"),
     load: ("files", "output", "--strict"),
     resume: ("edges", "output", *ITERATION, "--backlinks", "--stop-after"),
     refresh: ("edges", "output", *ITERATION, "--backlinks", "--strict"),
     merge_files: ("files", "output", "--start", "--strict"),
     merge_events: ("events", "output", "--start"),
+    history: ("edges", "events", "output"),
+    export: ("edges", "output"),
+    import_runs: ("scores", "edges", "output", "--tolerance", "--reset"),
     stream: ("job", "inbox", "output", "--start", "--interval", "--files-per-batch"),
     query: ("name", "tables", "output"),
     show: ("output", "table"),

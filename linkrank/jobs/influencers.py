@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkrank.operators.ranking import Ranker, RankOptions, compare_backlinks, stack_iterations
 from linkrank.operators.ranks import TOP_LIST_SIZE
 from linkrank.sources.edge_files import read_lines, split_lines
-from linkrank.sources.reports import report_lines
+from linkrank.sources.reports import replace_comparison, report_lines
 from linkrank.sources.store import Commit, TableStore
 from linkrank.sources.tables import small_table
 
@@ -88,12 +88,13 @@ def compare_rankings(
     output_path: str,
     k: int = TOP_LIST_SIZE,
     strict: bool = False,
+    format: str = "parquet",
     **options,
 ) -> DataFrame:
     """Rank edge-list files with and without backlinks, and compare the two top lists.
 
-    Saves and returns the table ``comparison``, whose three groups lie in separate folders.
+    Saves and returns the table ``comparison``, whose three groups lie in separate folders. See
+    :func:`linkrank.write_comparison` for the formats.
     """
     with _edges_and_output(spark, input_path, output_path, strict) as (edges, output):
-        comparison = compare_backlinks(edges, k, **options)
-        return output.replace("comparison", comparison, partition_by=["membership"])
+        return replace_comparison(output, compare_backlinks(edges, k, **options), format)

@@ -1,13 +1,16 @@
 """Rank vectors of earlier runs, ``scores(node, score, run_date)``, as they were handed over."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def is_valid_score() -> Column:
+    """Whether a row has a node and a finite score above 0. Spark sorts NaN above infinity."""
+    return F.col("node").isNotNull() & (F.col("score") > 0) & (F.col("score") < float("inf"))
+
+
 def _usable(scores: DataFrame) -> DataFrame:
-    """The rows with a node and a finite score above 0. Spark sorts NaN above infinity."""
-    score = F.col("score")
-    return scores.where(F.col("node").isNotNull() & (score > 0) & (score < float("inf")))
+    return scores.where(is_valid_score())
 
 
 def clean_runs(scores: DataFrame) -> DataFrame:

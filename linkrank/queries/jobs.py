@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.jobs.crawl_merge import merge_edge_files, start_crawl_table
+from linkrank.jobs.edge_export import export_edge_list, read_edge_export
+from linkrank.jobs.follow_history import write_follow_history
 from linkrank.jobs.follow_merge import current_edges, merge_follow_changes, start_follow_table
 from linkrank.jobs.influencers import compare_rankings, find_top_influencers, load_edge_list
+from linkrank.jobs.rank_import import import_ranks
 from linkrank.jobs.rank_refresh import refresh_ranks, start_rank_table
 from linkrank.jobs.resumable import rank_resumably
 from linkrank.operators import ranking
@@ -14,8 +17,8 @@ from linkrank.queries import sql
 from linkrank.queries.inputs import edge_rows, latest_ranks, scratch_store
 from linkrank.queries.sql import BOTH_RANKINGS, CHANGES, CURRENT_EDGES, EDGES, LINE_EDGES, RUNS
 from linkrank.sources import reports
-from linkrank.sources.edge_files import read_lines, write_lines, write_named_lines
-from linkrank.sources.replay import event_batches
+from linkrank.sources.edge_files import write_lines
+from linkrank.sources.replay import event_batches, through_text_files
 from linkrank.sources.tables import read_table
 
 MERGE_BATCHES = 2
@@ -113,11 +116,10 @@ WITH RECURSIVE {EDGES}, {sql.ranking(tolerance=0, max_iter=10)} SELECT node, ran
 
 def edge_file_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored edge table after all crawled files were merged into it, batch by batch."""
-    store, folder = scratch_store(spark), scratch_folder(spark).path
-    write_named_lines(read_table(spark, data_dir, "edge_lines"), folder)
+    store = scratch_store(spark)
     start_crawl_table(edge_rows(spark, data_dir), store)
     batch_of_file = F.pmod(F.hash("file_name"), F.lit(MERGE_BATCHES))
-    lines = read_lines(spark, folder)
+    lines = through_text_files(read_table(spark, data_dir, "edge_lines"))
     for batch in range(MERGE_BATCHES):
         merge_edge_files(lines.where(batch_of_file == batch), store)
     return store.read("edges")
@@ -161,3 +163,68 @@ SELECT node,
             ELSE 'updated' END AS change,
        latest.rank AS old_rank, ranks.rank AS new_rank
 FROM latest FULL JOIN ranks USING (node)"""
+
+
+def follow_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which one account followed another, from the stored graph and its log."""
+    events = read_table(spark, data_dir, "follow_events")
+    return write_follow_history(edge_rows(spark, data_dir), events, scratch_store(spark))
+
+
+FOLLOW_HISTORY_JOB_SQL = f"""
+WITH {EDGES}, {CHANGES},
+turns AS (
+    FROM (SELECT src, dst, micros, event_id, live FROM changes
+          UNION ALL SELECT src, dst, NULL, NULL, true FROM edges)
+    QUALIFY live <> lag(live, 1, false)
+        OVER (PARTITION BY src, dst ORDER BY micros NULLS FIRST, event_id))
+SELECT src, dst, (count(*) FILTER (live) OVER pair)::INT AS period_no,
+       make_timestamp(micros) AS valid_from, make_timestamp(lead(micros) OVER pair) AS valid_to
+FROM turns WINDOW pair AS (PARTITION BY src, dst ORDER BY micros NULLS FIRST, event_id)
+QUALIFY live"""
+
+
+def edge_list_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored graph, exported as text with compact 32-bit ids and read back."""
+    store = scratch_store(spark)
+    export_edge_list(edge_rows(spark, data_dir), store)
+    return read_edge_export(store)
+
+
+EDGE_LIST_EXPORT_JOB_SQL = f"""
+WITH {EDGES}, {sql.DEGREES},
+dictionary AS (SELECT node, (row_number() OVER (ORDER BY node) - 1)::INT AS place FROM degrees)
+SELECT a.place AS src_index, b.place AS dst_index, src, dst
+FROM edges JOIN dictionary a ON a.node = src JOIN dictionary b ON b.node = dst"""
+
+
+def rank_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How clean each handed-over run is, how much of the graph it covers, and how settled it is."""
+    scores = read_table(spark, data_dir, "prior_scores")
+    return import_ranks(scores, edge_rows(spark, data_dir), scratch_store(spark))
+
+
+RANK_IMPORT_JOB_SQL = f"""
+WITH {EDGES}, {sql.DEGREES}, {RUNS},
+links AS (
+    SELECT *, count(*) OVER (PARTITION BY src) AS fanout
+    FROM (FROM edges UNION ALL {sql.backlinks_of("edges")})),
+stepped AS (
+    SELECT run_date, dst AS node, 0.15 + 0.85 * sum(rank / fanout) AS next
+    FROM links JOIN runs ON node = src GROUP BY run_date, dst),
+nodes AS (
+    SELECT run_date, rank, abs(coalesce(next, 0) - coalesce(rank, 0)) AS change
+    FROM runs FULL JOIN stepped USING (run_date, node) JOIN degrees USING (node)),
+moves AS (
+    SELECT run_date, count(rank) AS n_known, max(change) AS most,
+           count(*) FILTER (change >= 30) AS n_moving
+    FROM nodes GROUP BY run_date),
+counts AS (
+    SELECT run_date, count(*) AS n_rows, count(node) FILTER (fine) AS n_valid,
+           count(DISTINCT node) FILTER (fine) AS n_kept
+    FROM (SELECT *, isfinite(score) AND score > 0 AS fine FROM prior_scores) GROUP BY run_date)
+SELECT run_date, n_rows - n_valid AS n_invalid, n_valid - n_kept AS n_repeats, n_kept,
+       n_kept - coalesce(n_known, 0) AS n_unknown,
+       (SELECT count(*) FROM degrees) - coalesce(n_known, 0) AS n_missing,
+       coalesce(most, 0) AS max_change, coalesce(n_moving, 0) AS n_unsettled
+FROM counts LEFT JOIN moves USING (run_date)"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkrank.analytics import cohesion, components, groups, suggestions, topics
+from linkrank.analytics import cohesion, components, groups, reach, suggestions, topics
 from linkrank.queries.inputs import edge_rows, edge_set
 from linkrank.queries.sql import DEGREES, EDGES, NEIGHBOURS, SEEDS
 from linkrank.sources.tables import read_table
@@ -95,3 +95,22 @@ SELECT src AS node,
        row_number() OVER (PARTITION BY src ORDER BY n_paths DESC, dst)::INT AS position,
        dst AS candidate, n_paths
 FROM paths ANTI JOIN edges USING (src, dst) QUALIFY position <= 5"""
+
+
+def widest_reach_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten accounts for a campaign, each adding the most followers that are not reached yet."""
+    return reach.widest_reach_accounts(edge_set(spark, data_dir))
+
+
+WIDEST_REACH_ACCOUNTS_SQL = f"""
+WITH RECURSIVE {EDGES}, {DEGREES},
+picks(chosen, n_new) AS (
+    SELECT []::BIGINT[], 0::BIGINT
+    UNION ALL
+    (SELECT list_append(chosen, dst), count(*) FROM picks, edges
+     WHERE len(chosen) < 10
+       AND src NOT IN (SELECT src FROM picks, edges WHERE list_contains(chosen, dst))
+     GROUP BY chosen, dst ORDER BY count(*) DESC, dst LIMIT 1))
+SELECT len(chosen)::INT AS position, node, in_degree AS n_followers, n_new,
+       sum(n_new) OVER (ORDER BY len(chosen))::BIGINT AS n_reached
+FROM picks JOIN degrees ON node = chosen[-1]"""

@@ -16,10 +16,7 @@ _BOM = "\ufeff"
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line)`` from a text file, a folder or a glob, given as a path or URI."""
     text = spark.read.text(str(path))
-    name = _own_file_name()
-    if "parts_of" in text.columns:
-        name = F.url_decode(F.translate(F.expr("substring(parts_of, 2)"), "~", "%"))
-    return text.select(name.alias("file_name"), F.col("value").alias("line"))
+    return text.select(_own_file_name().alias("file_name"), F.col("value").alias("line"))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -31,20 +28,10 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return text.select(_own_file_name().alias("file_name"), F.col("value").alias("line"))
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
+def write_lines(lines: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Add the ``line`` column to a folder of text files."""
-    lines.select(_as_written()).write.mode("append").text(str(folder))
-
-
-def write_named_lines(lines: DataFrame, folder: str) -> None:
-    """Write ``(file_name, line)`` so that :func:`read_lines` gives the same names back.
-
-    Each file becomes a folder of parts, so that no large file has to pass through one task.
-    """
-    # Any name must be safe in a path, and must not be taken for a number, a date or null there.
-    name = F.concat(F.lit("@"), F.translate(F.url_encode("file_name"), "%", "~"))
-    named = lines.select(name.alias("parts_of"), _as_written())
-    named.write.mode("append").partitionBy("parts_of").text(str(folder))
+    writer = lines.select(*partition_by, _as_written()).write.mode("append")
+    writer.partitionBy(*partition_by).text(str(folder))
 
 
 def parse_edges(lines: DataFrame, strict: bool = False) -> DataFrame:

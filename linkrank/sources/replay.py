@@ -24,6 +24,19 @@ def stream_events(
     return reader.parquet(str(folder))
 
 
+def through_text_files(lines: DataFrame) -> DataFrame:
+    """Write stored ``(file_name, line)`` rows as text files, and read both columns back from them.
+
+    Each file becomes a folder of parts, so that no large file has to pass through one task.
+    """
+    folder = scratch_folder(lines.sparkSession).path
+    # Any name must be safe in a path, and must not be taken for a number, a date or null there.
+    escaped = F.concat(F.lit("@"), F.translate(F.url_encode("file_name"), "%", "~"))
+    write_lines(lines.withColumn("parts_of", escaped), folder, ["parts_of"])
+    name = F.url_decode(F.translate(F.expr("substring(parts_of, 2)"), "~", "%"))
+    return lines.sparkSession.read.text(folder).select(name, "value").toDF("file_name", "line")
+
+
 def arrival_batches(rows: DataFrame, arrival: Column, n_batches: int) -> list[DataFrame]:
     """Split all rows into batches of similar size, in the order of a numeric column."""
     if n_batches == 1:

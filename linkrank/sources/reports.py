@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.lines import rank_fields, rank_line
 from linkrank.operators.ranks import rank_order
 from linkrank.plans.ordering import number_slices
-from linkrank.sources.store import TableStore
+from linkrank.sources.store import Commit, TableStore
 
 # Spark numbers its files with five digits, so the names of more parts would sort out of order.
 MAX_REPORT_PARTS = 100_000
@@ -58,10 +58,15 @@ def write_comparison(comparison: DataFrame, path: str, format: str = "parquet")
     As ``"text"``, a group is just its nodes, one on each line and the highest-ranked first.
     """
     store = TableStore(comparison.sparkSession, path)
+    with store.commit() as commit:
+        replace_comparison(commit, comparison, format)
+    return store
+
+
+def replace_comparison(commit: Commit, comparison: DataFrame, format: str) -> DataFrame:
+    """:func:`write_comparison` as a part of a larger commit. Returns the saved rows."""
     if format == "text":
         position = F.coalesce("position_with", "position_without")
         ordered = comparison.orderBy("membership", position)
         comparison = ordered.selectExpr("string(node) AS value", "membership")
-    with store.commit() as commit:
-        commit.replace("comparison", comparison, format, partition_by=["membership"])
-    return store
+    return commit.replace("comparison", comparison, format, partition_by=["membership"])

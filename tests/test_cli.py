@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from linkrank.cli import main
@@ -39,6 +41,12 @@ def test_load_and_compare(run, store):
     assert rows(store.read("comparison")) == [(4, "common", 1, 1)]
 
 
+def test_compare_can_write_text(run, store):
+    run("compare {files} {store} --top 2 --format text")
+    files = Path(*store.latest().folders("comparison")).glob("*/part-*")
+    assert {file.parent.name: file.read_text() for file in files} == {"membership=common": "4\n1\n"}
+
+
 @pytest.mark.parametrize("command", ["resume", "refresh"])
 def test_edge_tables_are_ranked_into_a_new_store(run, store, command):
     run(command + " {edges} {store} --reset 0.5")
@@ -67,3 +75,10 @@ def test_any_query_can_be_looked_up_and_run_by_name(run, store, data_root, capsy
     assert "sink_nodes: The dead ends" in capsys.readouterr().out
     main(["query", "top_ranked", str(data_root / "sf0.001"), store.path])
     assert store.read("top_ranked").count() == 10
+
+
+def test_history_export_and_import(run, store, data_root):
+    run("history {edges} {events} {store}")
+    run("export {edges} {store}")
+    run(f"import-runs {data_root}/sf0.001/prior_scores.parquet {{edges}} {{store}} --tolerance 1")
+    assert [store.read(name).count() for name in ("history", "edge_list", "report")] == [9, 8, 3]

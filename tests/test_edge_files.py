@@ -4,7 +4,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 import linkrank
-from linkrank.sources.edge_files import read_lines, split_lines, write_lines, write_named_lines
+from linkrank.sources.edge_files import read_lines, split_lines, write_lines
+from linkrank.sources.replay import through_text_files
 from tests.support import LONG_MAX, LONG_MIN, by_key, rows
 
 VALID = {
@@ -68,8 +69,7 @@ def test_a_byte_order_mark_spoils_a_stored_line_wherever_it_is_written(spark, ta
     assert rows(linkrank.read_edge_list(spark, tmp_path)) == []
 
 
-def test_named_lines_come_back_unchanged(spark, table, tmp_path):
+def test_named_lines_come_back_unchanged(table):
     names = ["", "007", "a/b=c.txt", "50% +x", "_hidden", "música 🎵", "2024-03-04"]
     lines = sorted((name, line) for name in names for line in ("", " 1\t2 ", '"é"'))
-    write_named_lines(table(lines, "file_name string, line string"), tmp_path)
-    assert rows(read_lines(spark, tmp_path)) == lines
+    assert rows(through_text_files(table(lines, "file_name string, line string"))) == lines
