@@ -80,7 +80,9 @@ def checkpoint(rows: DataFrame, partitions: int | None = None, /, **metrics: Col
     cut = observed.checkpoint()
     path, estimate = _path_and_estimate(cut)
     measured = observation.get if metrics else {}
-    saved = Saved(in_session(cut, spark), measured, OwnedFolder(spark, path))
+    # Spark cannot join a checkpoint with the rows it was made from, unless its columns are new.
+    renewed = in_session(cut, spark) if partitions else cut.toDF(*cut.columns)
+    saved = Saved(renewed, measured, OwnedFolder(spark, path))
     if estimate.bit_length() > MAX_ESTIMATE_BITS:
         return replace(materialize(saved.rows).replacing(saved), metrics=measured)
     return saved
