@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from linkrank.llm import queries
+from linkrank.llm.__main__ import main
 from linkrank.plans.checkpoints import materialize
 from tests.llm import test_decontamination, test_embedding_dedup, test_repeats, test_simhash
 from tests.llm.support import odd_documents
@@ -120,6 +121,11 @@ def test_toxicity_scores_on_held_out_labels(spark, data_root):
     assert (toxic >= 0.5).mean() > 0.8 and (clean >= 0.5).mean() < 0.02
 
 
+def test_the_command_line_saves_a_result(spark, folder, corpus, tmp_path):
+    main(["balanced_shards", folder, str(tmp_path / "shards")])
+    assert pq.read_table(tmp_path / "shards").num_rows == len(corpus)
+
+
 def through_the_stages(spark, docs, folder) -> dict:
     results = {}
     for name, stage in corpus_pipeline.STAGES:
