@@ -1,7 +1,8 @@
 """The corpus operators, ready-made for a folder of Parquet tables and with their usual settings.
 
 Tokenizer files are looked up in ``tokenizer_dir``, or else in the folder that the environment
-variable ``TOKENIZER_DIR`` names.
+variable ``TOKENIZER_DIR`` names. The two randomised searches have their exact results beside them,
+as DuckDB SQL.
 """
 
 import os
@@ -112,6 +113,25 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(read_table(spark, data_dir, "embeddings"), threshold=0.93)
 
 
+EMBEDDING_DUPLICATES_SQL = """
+WITH RECURSIVE
+usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
+links AS MATERIALIZED (
+    SELECT a.vec_id, b.vec_id AS other
+    FROM usable a JOIN usable b ON a.label = b.label AND len(a.vector) = len(b.vector)
+    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.93),
+reached(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION
+    SELECT links.vec_id, reached.other FROM links JOIN reached ON reached.vec_id = links.other)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(other) AS component_id, min(other) = vec_id AS kept
+FROM reached GROUP BY vec_id"""
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of each document: counts and a digest of the patterns' finds, and all spans."""
 
@@ -155,6 +175,30 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination_report(docs, benchmark, shingle_words=5, threshold=0.8)
 
 
+BENCHMARK_LEAKS_SQL = r"""
+WITH
+texts AS (
+    SELECT is_item, id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
+    FROM (SELECT true AS is_item, item_id AS id, text FROM benchmark
+          UNION ALL SELECT false, doc_id, text FROM documents)
+    QUALIFY NOT is_item OR id = min(id) OVER (PARTITION BY is_item, words)),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT is_item, id, string_agg(word, ' ') OVER run AS shingle
+    FROM (SELECT is_item, id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
+    WINDOW run AS (PARTITION BY is_item, id ORDER BY place ROWS 4 PRECEDING)
+    QUALIFY count(*) OVER run = 5),
+items AS (
+    SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS n
+    FROM shingles WHERE is_item),
+leaks AS (
+    SELECT id AS doc_id, item_id, count(*) / n AS share FROM shingles JOIN items USING (shingle)
+    WHERE NOT is_item GROUP BY id, item_id, n HAVING 5 * count(*) >= 4 * n)
+SELECT doc_id, count(share) > 0 AS contaminated, count(share) AS n_items,
+       coalesce(max(share), 0) AS containment,
+       first(item_id ORDER BY share DESC, item_id) AS item_id
+FROM documents LEFT JOIN leaks USING (doc_id) GROUP BY doc_id"""
+
+
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint of three-word shingles, and its group at three differing bits."""
     docs = read_table(spark, data_dir, "documents")

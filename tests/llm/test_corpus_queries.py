@@ -4,6 +4,7 @@ import hashlib
 import zlib
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -103,6 +104,23 @@ def test_benchmark_leaks(spark, folder, corpus):
     assert any(row[1] for row in expected)
 
 
+@pytest.mark.parametrize(
+    "query, statement, sample",
+    [
+        (queries.embedding_duplicates, queries.EMBEDDING_DUPLICATES_SQL, "sf0.1"),
+        (queries.benchmark_leaks, queries.BENCHMARK_LEAKS_SQL, "sf0.01"),
+    ],
+    ids=["embeddings", "leaks"],
+)
+def test_a_search_equals_its_exhaustive_sql(spark, data_root, query, statement, sample):
+    folder = str(data_root / sample)
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark", "embeddings"):
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        found, expected = query(spark, folder), connection.sql(statement)
+        assert (found.columns, rows(found)) == (expected.columns, sorted(expected.fetchall()))
+
+
 def test_simhash_duplicates(spark, folder, corpus):
     groups = test_simhash.by_brute_force(corpus)
     expected = [(i, f"{bits:016x}", group) for i, bits, group in groups]
