@@ -1,26 +1,25 @@
 """Shards of near-equal bytes by histogram sort (Kalé and Krishnan, 1993), in built-in functions.
 
-Rounds of aggregation count the exact rows and bytes between probes in the key space. Each round
+Passes of aggregation count the exact rows and bytes between probes in the key space. Each pass
 sets finer probes only where a splitter is still too far from its target, or where a range is too
 heavy for one task. The rows themselves move once, at the end. The same counts tell how many rows
 precede each range, so many tasks number one shard together.
 """
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.columns import whole_text
+from linkrank.llm.columns import measured, whole_text
 from linkrank.plans.checkpoints import materialize
-from linkrank.sources.tables import small_table
 
 # A key is a hash of the text above this many bits of a hash of the id.
 ID_BITS = 24
 
-# A round has this many probes, which bounds what it sends to the application.
+# A pass has this many probes, which bounds what it sends to the application.
 MIN_PROBES, MAX_PROBES = 1 << 12, 1 << 19
 # Ranges below these sizes are never too heavy for a task.
 LIGHT_ROWS, LIGHT_BYTES = 256, 16_000_000
@@ -60,29 +59,26 @@ def shard_documents(docs: DataFrame, n_shards: int = 8, tolerance: float = 0.001
     key = _floor(F.xxhash64(whole_text()), ID_BITS).bitwiseOR(id_hash).alias("key")
 
     sizes = materialize(docs.select(key, size), largest=F.max("size"))
-    ranges, borders = _histogram(sizes.rows, n_shards, tolerance, sizes.metrics["largest"])
-    sizes.discard()
+    ranges, splitters = _histogram(sizes.rows, n_shards, tolerance, sizes.metrics["largest"])
+    probe = _probe_below(F.col("key"), ranges)
 
-    rows_before = [0, *accumulate(part.n_rows for part in ranges)]
-    places = []
-    for number, part in enumerate(ranges):
-        shard = bisect_right(borders, number) - 1
-        places.append((part.probe, shard, rows_before[number] - rows_before[borders[shard]]))
-    places = small_table(docs.sparkSession, places, "probe long, shard int, first_slot long")
+    shard = F.size(F.filter(F.lit(splitters).cast("array<long>"), lambda at: at <= F.col("probe")))
+    counts = sizes.rows.groupBy(probe.alias("probe")).count().withColumn("shard", shard)
+    rows_before = F.sum("count").over(Window.partitionBy("shard").orderBy("probe")) - F.col("count")
+    places = measured(counts.select("probe", "shard", rows_before.alias("first_slot")))
+    sizes.discard()
 
     keyed = docs.drop("size", "shard", "slot").select(F.struct("*").alias("row"), key, size)
     in_range = Window.partitionBy("probe").orderBy("key", "row.doc_id", "size")
-    numbered = keyed.withColumn("probe", _probe_below(F.col("key"), ranges)).withColumn(
-        "place", F.row_number().over(in_range) - 1
-    )
-    placed = numbered.join(F.broadcast(places), "probe", "left")
-    return placed.selectExpr("row.*", "size", "shard", "first_slot + place AS slot")
+    numbered = keyed.withColumn("probe", probe).withColumn("place", F.row_number().over(in_range))
+    placed = numbered.join(places, "probe", "left")
+    return placed.selectExpr("row.*", "size", "shard", "first_slot + place - 1 AS slot")
 
 
 def _histogram(
     sizes: DataFrame, n_shards: int, tolerance: float, largest: int
 ) -> tuple[list[_Range], list[int]]:
-    """The ranges in key order, and the number of the range with which each shard begins."""
+    """The ranges in key order, and the probes at which the shards after the first begin."""
     n_tasks = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_probes = min(max(16 * n_tasks, 4 * n_shards, MIN_PROBES), MAX_PROBES)
     free_bits = 64 - (n_probes.bit_length() - 1)
@@ -93,7 +89,7 @@ def _histogram(
 
     while ranges:
         coarse = {part for part in ranges if part.n_rows > max_rows or part.n_bytes > max_bytes}
-        bytes_before, borders = [0, *accumulate(part.n_bytes for part in ranges)], [0]
+        bytes_before, borders = [0, *accumulate(part.n_bytes for part in ranges)], []
         for shard in range(1, n_shards):
             target = total * shard / n_shards
             above = bisect_left(bytes_before, target)
@@ -105,7 +101,7 @@ def _histogram(
                 coarse.add(part)
         coarse = {part for part in coarse if part.first_key < part.last_key}
         if not coarse:
-            return ranges, borders
+            return ranges, [ranges[border].probe for border in borders if border < len(ranges)]
 
         # Bits in which no range differs are skipped, and texts are told apart before ids are.
         differing = max((part.first_key ^ part.last_key).bit_length() for part in coarse)
@@ -113,7 +109,7 @@ def _histogram(
         inside = sizes.where(_is_in(F.col("key"), free_bits, {part.probe for part in coarse}))
         free_bits = max(differing - step, ID_BITS if differing > ID_BITS else 0)
         ranges = sorted({*ranges, *_count(inside, free_bits)} - coarse)
-    return [], [0]
+    return [], []
 
 
 def _count(sizes: DataFrame, free_bits: int) -> list[_Range]:
@@ -123,10 +119,10 @@ def _count(sizes: DataFrame, free_bits: int) -> list[_Range]:
 
 
 def _probe_below(key: Column, ranges: list[_Range]) -> Column:
-    """The probe at which a key's range begins: that of the last round that counted the key."""
-    rounds = sorted({part.free_bits for part in ranges} or {0}, reverse=True)
-    probe = _floor(key, rounds[0])
-    for outer, inner in zip(rounds, rounds[1:]):
+    """The probe at which a key's range begins: that of the last pass that counted the key."""
+    passes = sorted({part.free_bits for part in ranges} or {0}, reverse=True)
+    probe = _floor(key, passes[0])
+    for outer, inner in zip(passes, passes[1:]):
         refined = {part.probe >> outer << outer for part in ranges if part.free_bits < outer}
         probe = F.when(_is_in(key, outer, refined), _floor(key, inner)).otherwise(probe)
     return probe

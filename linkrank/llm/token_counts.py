@@ -36,13 +36,13 @@ class FrequentLengths:
 def frequent_lengths(
     docs: DataFrame, vocabulary: Vocabulary, table_size: int = 1 << 16
 ) -> FrequentLengths:
-    """Survey all texts for their ``table_size`` most frequent pre-tokens, at 34 bytes each.
+    """Search all texts for their ``table_size`` most frequent pre-tokens, at 34 bytes each.
 
     Each task keeps a bounded tally and hands on one summary of that size; the summaries are merged
     in a tree. A pre-token that a tally overlooks costs time later, never a wrong count.
     """
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = _Tally(table_size)
         for batch in text_slices(batches):
             data, text_bounds = flat_bytes(batch["text"])
@@ -54,7 +54,7 @@ def frequent_lengths(
         keys, counts = tally.summary()
         yield pa.record_batch({"keys": [keys.tobytes()], "counts": [counts.tobytes()]})
 
-    summaries = docs.select(valid_text()).mapInArrow(survey, "keys binary, counts binary").rdd
+    summaries = docs.select(valid_text()).mapInArrow(summarize, "keys binary, counts binary").rdd
     depth = math.ceil(math.log(summaries.getNumPartitions() + 2, SUMMARIES_PER_MERGE))
     merge = partial(_merge, table_size)
     keys, _ = summaries.map(_unpack).treeAggregate(_unpack((b"", b"")), merge, merge, depth)
@@ -74,7 +74,7 @@ def count_tokens(
 
     No special tokens are added, and nothing is truncated. A null or empty text has no bytes and no
     tokens. Null and repeated ids pass through, other columns are left out, and an empty table
-    gives an empty result. A ``frequent`` table from an earlier run saves the survey of the corpus.
+    gives an empty result. A ``frequent`` table from an earlier run saves a pass over the corpus.
     """
     first_tier = docs.sparkSession.sparkContext.broadcast(
         frequent or frequent_lengths(docs, vocabulary)
