@@ -89,7 +89,11 @@ class TableStore:
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. They may go once no job is using them."""
         latest = self.latest()
-        current = {folder for name in latest.tables for folder in latest.folders(name)}
+        current = {
+            f"{self.path}/{name}/{folder.partition('/')[0]}"
+            for name, table in latest.tables.items()
+            for folder in table.folders
+        }
         folders = [
             f"{self.path}/{name}/{folder}"
             for name in filesystem.list_names(self.spark, self.path)

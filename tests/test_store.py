@@ -105,6 +105,8 @@ def test_a_partitioned_log_with_and_without_merging(store, table, monkeypatch, p
     assert rows(store.latest().read_partitions("log", [-1, 6, 7])) == [("a",), ("e",)]
     assert rows(store.read("log")) == [(value,) for value in "abcde"]
     assert len(store.latest().folders("log")) == (4 if per_merge == 2 else 5)
+    unused = tuple(store.unused_folders())
+    assert unused and not any(folder.startswith(unused) for folder in store.latest().folders("log"))
 
 
 def test_one_commit_cannot_upsert_a_table_twice(store, table):
