@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.times import day_number
 from linkrank.plans.checkpoints import MAX_BROADCAST_ROWS, cached, checkpoint
+from linkrank.plans.skew import salted_join
 from linkrank.sources.store import Commit
 
 
@@ -29,10 +30,11 @@ def stored_follows(commit: Commit, wanted: DataFrame) -> DataFrame:
     The scan picks them out, unless the wanted rows are too many to broadcast.
     """
     saved = checkpoint(wanted, n=F.count("*"), days=F.collect_set("day"))
-    keys = F.broadcast(saved.rows) if saved.metrics["n"] <= MAX_BROADCAST_ROWS else saved.rows
     follows = commit.read_partitions("follows", saved.metrics["days"])
     dated = follows.withColumn("day", day_number(F.col("micros")))
-    return dated.join(keys, wanted.columns, "left_semi").select(*follows.columns)
+    if saved.metrics["n"] > MAX_BROADCAST_ROWS:
+        return salted_join(dated, saved.rows, wanted.columns, "left_semi").drop("day")
+    return dated.join(F.broadcast(saved.rows), wanted.columns, "left_semi").drop("day")
 
 
 def each_day(first: Column, last: Column) -> Column:

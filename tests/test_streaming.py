@@ -71,8 +71,11 @@ def test_published_ranks_follow_a_running_stream(spark, inbox, store):
         query.stop()
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_backlinks_and_counts_are_right_after_every_batch(edges, deliver, store, seed):
+@pytest.mark.parametrize("seed, max_broadcast_rows", [(1, 100), (2, 0)])
+def test_backlinks_and_counts_are_right_after_every_batch(
+    edges, deliver, store, monkeypatch, seed, max_broadcast_rows
+):
+    monkeypatch.setattr(live_graph, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     draw = random.Random(seed)
     possible = [(src, (src + step) % 12) for src in range(12) for step in (src % 3, 5)]
     start = set(draw.sample(possible, 9))
@@ -131,7 +134,11 @@ def test_late_follows_join_and_extend_sessions(deliver, store):
     ]
 
 
-def test_each_follow_back_is_matched_once_whichever_event_comes_first(deliver, store):
+@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
+def test_each_follow_back_is_matched_once_whichever_event_comes_first(
+    deliver, store, monkeypatch, max_broadcast_rows
+):
+    monkeypatch.setattr("linkrank.streaming.follow_log.MAX_BROADCAST_ROWS", max_broadcast_rows)
     answers = [event(2, 2, 1, DAY + 1), event(3, 2, 1, DAY + 1 + MICROSECOND), event(4, 2, 1, 2)]
     same_instant = [event(6, 3, 4, 0), event(5, 4, 3, 0), event(7, 8, 8, 0), event(8, 8, 8, 1)]
     for batch in (answers + same_instant, [event(1, 1, 2, 1), *answers], same_instant):
