@@ -1,8 +1,10 @@
 """Running a plan under settings of its own, while those of the caller's session stay untouched."""
 
 import threading
+from contextlib import suppress
 
 from pyspark import RDD
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _ONE_JOB = {
@@ -46,6 +48,8 @@ def _own_session(caller: SparkSession) -> SparkSession:
             callers_to_df, session = RDD.toDF, caller.newSession()
             RDD.toDF = callers_to_df
         for key, value in (settings | _ONE_JOB).items() - session.conf.getAll.items():
-            session.conf.set(key, value)
+            # A builder may have left settings of the whole application here, which have no effect.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
         _thread.origin, _thread.session = (caller.sparkContext, settings), session
     return _thread.session

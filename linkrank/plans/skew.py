@@ -95,8 +95,8 @@ class Hubs:
     def above(cls, nodes: DataFrame, degree: Column, threshold: int) -> "Hubs":
         """The nodes whose degree exceeds the threshold, each with the salts to get below it."""
         degrees = nodes.select("node", degree.alias("degree")).where(F.col("degree") > threshold)
-        salts = _heaviest(degrees, ["node"], F.col("degree"), n=_pieces("degree", threshold))
-        if not (hubs := salts.collect()):
+        heaviest = degrees.orderBy(F.desc("degree"), "node").limit(MAX_HOT_KEYS)
+        if not (hubs := heaviest.select("node", _pieces("degree", threshold)).collect()):
             return cls()
         return cls(small_table(nodes.sparkSession, hubs, "node long, _n_salts int").coalesce(1))
 

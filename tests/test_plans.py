@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 import linkrank
@@ -147,6 +148,7 @@ def test_another_thread_never_sees_a_changed_setting(spark, edges):
 
 
 def test_a_loop_follows_the_callers_present_settings(spark, settings):
+    SparkSession.builder.config("spark.executor.memory", "1g").getOrCreate()
     for zone in ("Europe/Oslo", "Asia/Tokyo"):
         settings("spark.sql.session.timeZone", zone)
         assert rows(checkpoint(spark.sql("SELECT current_timezone() AS zone"), 2).rows) == [(zone,)]
