@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 from linkrank.llm.word_table import KEY_BYTES, WordTable, key_words, word_keys
 from linkrank.llm.workers import bounds_of, flat_bytes, ranges, ship_library, slices
 
-# A worker's cache starts afresh when it holds this many pre-tokens, in about 100 MB.
-CACHED_WORDS = 1 << 21
+# A worker's cache starts afresh when it holds this many pre-tokens, in about 50 MB.
+CACHED_WORDS = 1 << 20
 WORDS_PER_STEP = 1 << 16
 BYTES_PER_CALL = 1 << 14
 

@@ -22,9 +22,9 @@ from linkrank.llm.ngram_features import N_FEATURES, ngram_features
 from linkrank.llm.workers import flat_bytes, ship_library, slices, text_slices
 from linkrank.plans.checkpoints import lookup_table, materialize
 
-# A task holds the features of its examples, which take about six times the bytes of their texts.
+# A task holds the features of its examples, which take about four times the bytes of their texts.
 EXAMPLES_PER_TASK = 6_000
-TEXT_BYTES_PER_TASK = 24_000_000
+TEXT_BYTES_PER_TASK = 16_000_000
 
 # The log-odds before any evidence, so that a model without examples rejects nothing.
 PRIOR = -2.0
@@ -123,14 +123,15 @@ def _learn(batches: Iterator[pa.RecordBatch], options: FtrlOptions) -> Iterator[
     examples = []
     for batch in text_slices(batches):
         bounds, features, values = ngram_features(batch["text"])
-        rows = (np.split(column, bounds[1:-1]) for column in (features.astype(np.int32), values))
+        compact = features.astype(np.int32), values.astype(np.float16)
+        rows = (np.split(column, bounds[1:-1]) for column in compact)
         examples += zip(*rows, batch["target"].to_pylist())
 
     state, shuffling = np.zeros((N_FEATURES, 2), np.float32), np.random.default_rng(0)
     for _ in range(options.epochs):
         shuffling.shuffle(examples)
-        for active, x, target in examples:
-            z, n = state.take(active, axis=0).T
+        for active, values, target in examples:
+            x, (z, n) = values.astype(np.float32), state.take(active, axis=0).T
             weights = options.weights(z, n)
             gradient = (_probability(weights @ x) - target) * x
             grown = n + gradient * gradient

@@ -15,7 +15,7 @@ from linkrank.plans.checkpoints import shared_folder
 from linkrank.sources.filesystem import publish_until_exit
 
 # Texts are worked on in slices of about this size, so that index arrays stay small.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _supplied = WeakSet()
 
