@@ -136,7 +136,10 @@ def _regions(pieces: DataFrame, window: int, anchor_bytes: int) -> Saved:
     stretches.discard()
     recurring.discard()
 
-    cut = let(F.col("text"), lambda text: F.transform("runs", lambda run: _cut(text, run, window)))
+    cut = let(
+        F.col("text"),
+        lambda text: F.transform("runs", lambda run: _cut(text, run, window, anchor_bytes)),
+    )
     regions = pieces.join(wanted, _PLACE).select(*KEY, F.inline(F.flatten(cut)))
     return materialize(
         regions.withColumns({"digest": F.unhex(F.sha2("text", 256)), "length": F.length("text")}),
@@ -144,18 +147,23 @@ def _regions(pieces: DataFrame, window: int, anchor_bytes: int) -> Saved:
     )
 
 
-def _cut(text: Column, run: Column, window: int) -> Column:
-    """The regions, of bounded length, that hold a run of windows."""
+def _cut(text: Column, run: Column, window: int, anchor_bytes: int) -> Column:
+    """The regions, of bounded length, that hold a run of windows.
+
+    A crowded run outlasts one occurrence of its anchor only in periodic text. Cut that short, its
+    parts fold into few.
+    """
+    step = F.when(run["zone"].isNull(), window - anchor_bytes + 1).otherwise(MAX_REGION_WINDOWS)
 
     def region(start: Column) -> Column:
-        n_windows = F.least(run["end"] - start, F.lit(MAX_REGION_WINDOWS))
+        n_windows = F.least(run["end"] - start, step)
         return F.struct(
             (F.col("offset") + start).alias("offset"),
             run["zone"].alias("zone"),
             F.substring(text, start + 1, n_windows + window - 1).alias("text"),
         )
 
-    return F.transform(F.sequence(run["start"], run["end"] - 1, F.lit(MAX_REGION_WINDOWS)), region)
+    return F.transform(F.sequence(run["start"], run["end"] - 1, step), region)
 
 
 def _copied_regions(regions: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pytest
 
+from linkrank.llm import repeats
 from linkrank.llm.disk_queue import DiskQueue, Scratch
 from linkrank.llm.induced_sort import sort_suffixes
 from linkrank.llm.repeats import remove_repeats
@@ -109,6 +110,20 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(documents, monkeypatc
     assert removed_by_spark(documents(corpus), 36) == by_brute_force(corpus, 36)
 
 
+def test_periodic_text_in_many_documents_folds_before_it_is_split(documents, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED_ANCHOR", 5)
+    n_windows, regions = [], repeats._regions
+
+    def measuring(pieces, *sizes):
+        n_windows.append(pieces.selectExpr("sum(length(text) - 119)").first()[0])
+        return regions(pieces, *sizes)
+
+    monkeypatch.setattr(repeats, "_regions", measuring)
+    corpus = [(i, f"{prose(i, 9)} {'buy now ' * (200 + i)}{prose(-i, 9)}") for i in range(1, 30)]
+    assert removed_by_spark(documents(corpus), 120) == by_brute_force(corpus, 120)
+    assert len(n_windows) == 3 and n_windows[2] < n_windows[0] / 20
+
+
 def test_an_empty_table_stays_empty(documents):
     assert rows(remove_repeats(documents([]))) == []
 
