@@ -6,14 +6,15 @@ heavy for one task. The rows themselves move once, at the end. The same counts t
 precede each range, so many tasks number one shard together.
 """
 
-from bisect import bisect_left
+import json
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.columns import measured, whole_text
+from linkrank.llm.columns import whole_text
 from linkrank.plans.checkpoints import materialize
 
 # A key is a hash of the text above this many bits of a hash of the id.
@@ -60,13 +61,9 @@ def shard_documents(docs: DataFrame, n_shards: int = 8, tolerance: float = 0.001
 
     sizes = materialize(docs.select(key, size), largest=F.max("size"))
     ranges, splitters = _histogram(sizes.rows, n_shards, tolerance, sizes.metrics["largest"])
-    probe = _probe_below(F.col("key"), ranges)
-
-    shard = F.size(F.filter(F.lit(splitters).cast("array<long>"), lambda at: at <= F.col("probe")))
-    counts = sizes.rows.groupBy(probe.alias("probe")).count().withColumn("shard", shard)
-    rows_before = F.sum("count").over(Window.partitionBy("shard").orderBy("probe")) - F.col("count")
-    places = measured(counts.select("probe", "shard", rows_before.alias("first_slot")))
     sizes.discard()
+    probe = _probe_below(F.col("key"), ranges)
+    places = F.broadcast(_places(docs.sparkSession, ranges, splitters))
 
     keyed = docs.drop("size", "shard", "slot").select(F.struct("*").alias("row"), key, size)
     in_range = Window.partitionBy("probe").orderBy("key", "row.doc_id", "size")
@@ -112,6 +109,19 @@ def _histogram(
     return [], []
 
 
+def _places(spark: SparkSession, ranges: list[_Range], splitters: list[int]) -> DataFrame:
+    """``(probe, shard, first_slot)`` for each range; the number of probes bounds its size."""
+    places = []
+    for shard, parts in groupby(ranges, lambda part: bisect_right(splitters, part.probe)):
+        first_slot = 0
+        for part in parts:
+            places.append((part.probe, shard, first_slot))
+            first_slot += part.n_rows
+    listed = F.explode(F.from_json(F.lit(json.dumps(places)), "array<array<long>>"))
+    rows = spark.range(1, numPartitions=1).select(listed.alias("at"))
+    return rows.selectExpr("at[0] AS probe", "int(at[1]) AS shard", "at[2] AS first_slot")
+
+
 def _count(sizes: DataFrame, free_bits: int) -> list[_Range]:
     between_probes = sizes.groupBy(_floor(F.col("key"), free_bits))
     totals = between_probes.agg(F.min("key"), F.max("key"), F.count("*"), F.sum("size"))
