@@ -80,8 +80,9 @@ def test_secret_findings(spark, data_root):
     folder = str(data_root / "sf0.01")
     found = by_key(queries.secret_findings(spark, folder))
     for doc_id, text in read(folder, "documents", "doc_id", "text"):
-        listed = [f"{kind}:{start}:{end}" for start, end, kind in base_spans(text)]
-        kinds = Counter(kind for *_, kind in base_spans(text))
+        spans = base_spans(text, whole_matches=True)
+        listed = [f"{kind}:{start}:{end}" for start, end, kind in spans]
+        kinds = Counter(kind for *_, kind in spans)
         digest = hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert found[doc_id][:4] == (kinds["assign"], kinds["access"], kinds["hex"], digest)
         assert set(listed) <= set(found[doc_id][4].split(","))
@@ -89,6 +90,14 @@ def test_secret_findings(spark, data_root):
     assert np.mean([bool(row[4]) for row in found.values() if not any(row[:3])]) < 0.02
 
 
+def test_a_reported_assignment_starts_at_its_keyword(spark, documents, tmp_path):
+    # These credentials are made up for the test.
+    text = f'😀 Token = "{"a" * 24}" password=short'
+    documents([(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    digest = hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest()
+    assert by_key(queries.secret_findings(spark, str(tmp_path)))[1][:4] == (1, 0, 1, digest)
+
+
 def test_repeated_passages(spark, folder, corpus):
     expected = [
         (doc_id, n_bytes, n_bytes - len(kept), n_spans, hashlib.sha256(kept).hexdigest())

@@ -30,9 +30,9 @@ STRUCTURED = [
 ]
 
 
-def base_spans(text: str | None) -> list[tuple]:
+def base_spans(text: str | None, whole_matches: bool = False) -> list[tuple]:
     found = [
-        (match.start(group), order, match.end(group), kind)
+        (match.start(0 if whole_matches else group), order, match.end(group), kind)
         for order, (kind, pattern, group, least) in enumerate(BASE)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
