@@ -1,6 +1,7 @@
 """Small inputs and ways to look at results."""
 
 import random
+import uuid
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from unittest import mock
@@ -77,3 +78,26 @@ def odd_graph(seed: int, n_nodes: int = 40, n_edges: int = 90) -> list[tuple[int
     pairs |= {(-4, -3), (-3, -2), (-2, -1), (-1, 7)}
     pairs |= {(LONG_MIN, LONG_MAX), (LONG_MAX, LONG_MIN), (-50, -50), (-60, -61), (9, 9)}
     return sorted(pairs)
+
+
+@contextmanager
+def shuffles_of(spark):
+    """Gives a list that gets the ``(rows, bytes)`` shuffled by each stage of the block."""
+    context, group, written = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield written
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        if stage.shuffleWriteRecords():
+            written.append((stage.shuffleWriteRecords(), stage.shuffleWriteBytes()))
+
+
+def scattered_graph(spark, n_nodes: int, degree: int) -> DataFrame:
+    """Distinct edges from each account to about ``degree`` arbitrary ones."""
+    ends = f"id DIV {degree} AS src", f"pmod(xxhash64(id), {n_nodes}) AS dst"
+    return spark.range(n_nodes * degree).selectExpr(*ends).distinct()

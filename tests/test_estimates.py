@@ -7,7 +7,7 @@ import pytest
 
 from linkrank.analytics import centrality, sketches
 from tests import brute_force
-from tests.support import by_key, odd_graph, rows
+from tests.support import by_key, odd_graph, rows, shuffles_of
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +77,20 @@ def test_the_distance_profile_holds_where_all_accounts_share_one_unlucky_sketch(
     assert found == pytest.approx({1: 3 * n - 2, 2: n * n, 3: n * n}, rel=0.1)
 
 
+@pytest.mark.parametrize("all_reach_all", [False, True])
+def test_distances_take_bounded_passes_and_as_many_as_needed(spark, monkeypatch, all_reach_all):
+    n, passes, one_pass = 2_000, [], sketches._pairs_within
+    monkeypatch.setattr(sketches, "BYTES_PER_PASS", n * 1_600)
+    monkeypatch.setattr(sketches, "_pairs_within", lambda *a: passes.append(1) or one_pass(*a))
+    other = "-1L" if all_reach_all else f"(id + 1) % {n - 1}"
+    graph = spark.range(n - 1).selectExpr(f"stack(2, id, {other}, {other}, id) AS (src, dst)")
+    with shuffles_of(spark) as shuffles:
+        found = by_key(sketches.approx_distance_profile(graph, max_hops=2))
+    assert found == pytest.approx({1: 3 * n, 2: n * n if all_reach_all else 5 * n}, rel=0.1)
+    assert len(passes) == (3 if all_reach_all else 1)
+    assert max(n_bytes for _, n_bytes in shuffles) < 2 * sketches.BYTES_PER_PASS
+
+
 def test_converged_ranks_are_within_one_percent_of_the_fixed_point(edges, network):
     fed_ring = [(9, 2001), (2001, 2002), (2002, 2003), (2003, 2004), (2004, 2001)]
     pairs = brute_force.repaired(network + fed_ring)
