@@ -8,7 +8,7 @@ from linkrank.analytics import cohesion, components, groups, profiles, reach, su
 from linkrank.operators.graph import Graph
 from linkrank.plans import chains
 from tests import brute_force
-from tests.support import by_key, odd_graph, rows
+from tests.support import by_key, odd_graph, rows, scattered_graph, shuffles_of
 
 pytestmark = pytest.mark.usefixtures("small_hubs", "no_broadcasts")
 
@@ -191,3 +191,12 @@ def test_each_pick_for_a_campaign_adds_the_most_new_followers(edges):
     pairs = [(fan, node) for node, fans in followers.items() for fan in fans]
     found = rows(reach.widest_reach_accounts(edges(pairs)))
     assert found == [(1, 1, 3, 3, 3), (2, 4, 2, 2, 5), (3, 3, 3, 1, 6)]
+
+
+def test_the_heads_of_a_list_are_spelt_out_without_being_shuffled(spark):
+    lists = spark.range(1, 5_000).selectExpr("id AS position", "-id AS candidate")
+    with shuffles_of(spark) as shuffles:
+        heads = suggestions.list_heads(spark.range(500).toDF("node"), lists, F.lit(20))
+        found = rows(heads.select("node", "candidate"))
+    assert found == [(node, candidate) for node in range(500) for candidate in range(-20, 0)]
+    assert sum(n_rows for n_rows, _ in shuffles) < 1_000
