@@ -1,13 +1,15 @@
 """Other measures of influence than the standard ranking."""
 
 import math
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.functions.numbers import or_zero, rank_distance, seeded_hash, seeded_uniform
+from linkrank.functions.numbers import or_zero, seeded_hash, seeded_uniform
+from linkrank.operators.blocks import Blocks, add_known
 from linkrank.operators.edges import EDGE, complete_rows, reverse_edges
 from linkrank.operators.graph import Graph
 from linkrank.operators.ranking import RankOptions, rank_variants
@@ -54,23 +56,37 @@ def converged_ranks(
     if not (0 < relative_error < 1 and 0 < reset <= 1):
         raise ValueError("relative_error and reset must lie between 0 and 1")
     decay = (1 - reset) ** 2
-    rank = damped(F.sum("share"), reset).alias("next")
-    extrapolated = F.greatest(F.lit(reset), (F.col("next") - decay * F.col("before")) / (1 - decay))
-
-    with Graph(edges) as graph:
+    is_sink = F.col("out_degree") == 0
+    fanout = F.when(is_sink, F.col("in_degree")).otherwise(F.col("out_degree"))
+
+    def shares(values: np.ndarray, fanouts: np.ndarray) -> np.ndarray:
+        return values[:, :1] / fanouts
+
+    def updated(iteration, memory, values, fanouts, positions, received):
+        """The ranks to go on from. Around an extrapolation, the new and the old ones follow."""
+        old, new = values[:, 0], np.full(len(values), np.nan)
+        new[positions] = damped(received[:, 0], reset)
+        allowed = relative_error / (2 + relative_error) * (reset + old / memory)
+        unsettled = np.count_nonzero(np.abs(np.nan_to_num(new) - old) > allowed)
+        columns = [new]
+        if iteration in EXTRAPOLATE_AFTER:
+            columns.insert(0, np.maximum(reset, (new - decay * values[:, -1]) / (1 - decay)))
+        if iteration + 1 in EXTRAPOLATE_AFTER:
+            columns.append(old)
+        return np.column_stack(columns), [unsettled]
+
+    unsettled = F.sum(F.col("figures")[0])
+    with Graph(edges) as graph, Blocks(graph, 8, [fanout], backlinks=[is_sink]) as blocks:
         memory = (math.log1p(graph.size.n_nodes / reset) + 2) / reset
-        allowed = relative_error / (2 + relative_error) * (reset + F.col("rank") / memory)
-        unsettled = F.count_if(rank_distance("next", "rank") > allowed)
-        links = graph.adjacency(graph.with_backlinks())
-        nodes, saved = graph.fanouts().selectExpr("*", "1d AS before", "1d AS rank"), None
+        saved = blocks.start(graph.nodes.selectExpr("node", "1d AS rank"))
         for iteration in count(1):
-            shares = links.send(nodes.selectExpr("node", "rank / fanout AS share"))
-            saved = graph.save(gather(nodes, shares, rank), unsettled=unsettled).replacing(saved)
-            ranked = saved.rows.where("next IS NOT NULL")
+            update = partial(updated, iteration, memory)
+            stepped = blocks.step(saved.rows, shares, add_known, update, unsettled=unsettled)
+            saved = stepped.replacing(saved)
             if not saved.metrics["unsettled"]:
-                return ranked.selectExpr("node", "next AS rank")
-            estimate = extrapolated if iteration in EXTRAPOLATE_AFTER else F.col("next")
-            nodes = ranked.select("node", "fanout", "rank", estimate).toDF(*nodes.columns)
+                names = ["extrapolated", "rank"] if iteration in EXTRAPOLATE_AFTER else ["rank"]
+                ranks = blocks.nodes_with(saved.rows, names)
+                return ranks.select("node", "rank").where("rank IS NOT NULL")
 
 
 def normalized_pagerank(

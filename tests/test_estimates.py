@@ -128,3 +128,11 @@ def test_random_walks_depend_on_the_seed_but_not_on_the_layout(edges, request, m
     request.getfixturevalue("small_hubs")
     monkeypatch.setattr(centrality, "MAX_WINDOW_ROWS", 5)
     assert walk(odd_graph(22)[::-1], seed=1) == first != walk(odd_graph(22), seed=2)
+
+
+def test_converging_ranks_shuffle_no_row_per_account_in_their_iterations(edges):
+    ring, tail = pairwise([*range(2_000), 0]), pairwise([*range(-8, 0), -1])
+    with shuffles_of((graph := edges([*ring, *tail])).sparkSession) as shuffles:
+        found = by_key(centrality.converged_ranks(graph, reset=0.9))
+    assert found == pytest.approx(dict.fromkeys(range(-1, 2_000), 1), rel=0.01)
+    assert sum(n_rows for n_rows, _ in shuffles) < 12 * 2_000
