@@ -118,6 +118,25 @@ def test_suggestions_are_exact_however_many_accounts_are_junctions(edges, max_li
     assert rows(found) == brute_force.suggestions(pairs, 2)
 
 
+def test_suggestions_are_exact_where_nodes_are_split_and_nothing_is_broadcast(edges, monkeypatch):
+    limits = {"MANY_FOLLOWS": 6, "MAX_PARTITION_KEYS": 9, "MAX_BROADCAST_ROWS": 0}
+    for name, limit in limits.items():
+        monkeypatch.setattr(suggestions, name, limit)
+    pairs = odd_graph(11, n_nodes=90, n_edges=450)
+    found = suggestions.follow_suggestions(edges(pairs), 2)
+    assert rows(found) == brute_force.suggestions(pairs, 2)
+
+
+def test_one_junction_does_not_make_all_other_pairs_move_again(spark, monkeypatch):
+    monkeypatch.undo()
+    star = spark.range(-101, -1).selectExpr("stack(2, id, -1L, -1L, id) AS (src, dst)")
+    with Graph(scattered_graph(spark, 1_000, 30).union(star)) as graph:
+        with shuffles_of(spark) as shuffles:
+            candidates = suggestions.Candidates(graph, max_listed_paths=5_000)
+            candidates.best(F.col("n_paths"), k=2)
+    assert sum(n_rows for n_rows, _ in shuffles) < 1.5 * candidates.n_listed_paths
+
+
 def test_suggestions_do_not_list_the_ten_billion_paths_through_a_junction(spark, monkeypatch):
     monkeypatch.undo()
     mutual_star = spark.range(1, 100_001).selectExpr("stack(2, id, 0L, 0L, id) AS (src, dst)")
