@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import RDD
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,12 @@ from linkrank.sources.filesystem import temporary_folders
 from tests.support import LONG_MAX, LONG_MIN, TOY, by_key, plan_of, rows
 
 
+@pytest.fixture(autouse=True)
+def rdds_in_the_test_session(spark, monkeypatch):
+    """PySpark rebinds ``RDD.toDF`` when an earlier test makes a Python function or a stream."""
+    monkeypatch.setattr(RDD, "toDF", lambda rdd, schema: spark.createDataFrame(rdd, schema))
+
+
 def largest_partition_share(frame) -> float:
     sizes = by_key(frame.groupBy(F.spark_partition_id()).count()).values()
     return max(sizes) / sum(sizes)

@@ -9,7 +9,7 @@ from linkrank import RankOptions, rank_variants
 from linkrank.analytics import centrality, diagnostics, scenarios
 from linkrank.operators.ranking import Ranker, rank_both_ways
 from tests import brute_force
-from tests.support import TOY, at, by_key, event, odd_graph, rows
+from tests.support import TOY, at, by_key, event, odd_graph, rows, scattered_graph, shuffles_of
 
 TAIL_INTO_CYCLE = [(1, 2), (2, 3), (3, 4), (4, 3)]
 CHAIN = [(1, 2), (2, 3)]
@@ -150,6 +150,17 @@ def test_the_ranking_survives_losing_all_that_executors_hold(spark, edges):
     assert by_key(ranking.ranks()) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("n_variants", [1, 4])
+def test_an_iteration_shuffles_only_merged_values(spark, n_variants):
+    variants = {f"v{n}": RankOptions(tolerance=0, reset=0.1 + n / 10) for n in range(n_variants)}
+    with Ranker(scattered_graph(spark, 20_000, 6), variants) as ranker:
+        iterations = ranker.iterations()
+        assert [next(iterations).progress("v0").iteration for _ in range(2)] == [0, 1]
+        with shuffles_of(spark) as shuffles:
+            next(iterations)
+    assert len(shuffles) == 1 and shuffles[0][1] < 20_000 * 16 * n_variants
+
+
 def test_comparison_labels_the_leaders_of_both_rankings(edges):
     pairs = [(fan, 1) for fan in range(10, 14)] + [(1, 2), (2, 1)] + [(3, s) for s in range(20, 23)]
     assert by_key(linkrank.compare_backlinks(edges(pairs), k=2)) == {
