@@ -4,11 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.operators import blocks
-from linkrank.operators.blocks import Blocks, add_known, take_least
+from linkrank.operators.blocks import Blocks, add_known, take_least, tally
 from linkrank.operators.graph import Graph
 from linkrank.plans.packing import pack, unpack
 from tests import brute_force
-from tests.support import by_key, odd_graph
+from tests.support import by_key, odd_graph, scattered_graph, shuffles_of
 
 
 @pytest.mark.parametrize(
@@ -27,6 +27,19 @@ def test_rows_of_one_slot_are_merged():
     assert take_least(values, slots).tolist() == [[9, 9], [1, 1], [7, 7]]
 
 
+def test_a_tally_keeps_a_row_for_each_slot_and_label():
+    values = np.array([[7, 1], [-3, 2], [7, 4], [7, 8]])
+    slots, totals = tally(values, np.array([0, 0, 0, 1]))
+    assert sorted(zip(slots, totals.tolist())) == [(0, [-3, 2]), (0, [7, 5]), (1, [7, 8])]
+
+
+def test_edges_are_numbered_without_a_shuffled_row_for_each(spark):
+    with Graph(scattered_graph(spark, 500, 40)) as graph, shuffles_of(spark) as shuffles:
+        with Blocks(graph, 8, backlinks=[F.lit(True)]):
+            pass
+    assert sum(n_rows for n_rows, _ in shuffles) < graph.size.n_edges / 4
+
+
 def test_every_edge_carries_its_value_however_finely_the_work_is_cut(edges, monkeypatch):
     monkeypatch.setattr("linkrank.plans.adjacency.MIN_PARTITION_BYTES", 100)
     limits = {"MIN_PARTITION_BYTES": 40, "MAX_PARTITION_BYTES": 150, "HUB_EDGES_PER_ROW": 2}
