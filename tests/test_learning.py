@@ -183,3 +183,9 @@ def test_embeddings_foresee_held_out_edges_and_point_to_the_own_circle(edges, ta
     assert brute_force.area_under_roc(linked, unlinked) > 0.85
     assert np.mean([found[node][1] == node // 100 * 100 for node in members]) > 0.95
     assert found[300][1:] == (300, pytest.approx(1.0))
+
+
+def test_the_first_step_of_the_embeddings_moves_one_vector_per_account(spark):
+    with shuffles_of(spark) as shuffles:
+        account_embeddings(scattered_graph(spark, 2_000, 10), dimensions=32, steps=1)
+    assert max(n_bytes for _, n_bytes in shuffles) < 1.5 * 2_000 * 32 * 8
