@@ -137,6 +137,16 @@ def test_one_junction_does_not_make_all_other_pairs_move_again(spark, monkeypatc
     assert sum(n_rows for n_rows, _ in shuffles) < 1.5 * candidates.n_listed_paths
 
 
+def test_a_junction_that_follows_everyone_moves_only_its_followers_pairs_again(spark, monkeypatch):
+    monkeypatch.undo()
+    star = spark.range(-101, 1_000).selectExpr("least(id, -1) AS src", "greatest(id, -1) AS dst")
+    with Graph(scattered_graph(spark, 1_000, 30).union(star)) as graph:
+        with shuffles_of(spark) as shuffles:
+            candidates = suggestions.Candidates(graph, max_listed_paths=5_000)
+            candidates.best(F.col("n_paths"), k=2)
+    assert sum(n_rows for n_rows, _ in shuffles) < 1.5 * candidates.n_listed_paths
+
+
 def test_suggestions_do_not_list_the_ten_billion_paths_through_a_junction(spark, monkeypatch):
     monkeypatch.undo()
     mutual_star = spark.range(1, 100_001).selectExpr("stack(2, id, 0L, 0L, id) AS (src, dst)")
