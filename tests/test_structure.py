@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.analytics import cohesion, components, groups, profiles, reach, suggestions, topics
+from linkrank.operators.blocks import Blocks
 from linkrank.operators.graph import Graph
 from linkrank.plans import chains
 from tests import brute_force
@@ -20,13 +21,18 @@ def shuffled_chain(first: int, length: int) -> list[tuple[int, int]]:
 @pytest.fixture
 def graph_sizes(monkeypatch):
     """The size of the graph on which each state of a loop is computed."""
-    sizes, save = [], Graph.save
+    sizes, save, step = [], Graph.save, Blocks.step
 
     def recording(graph, state, **metrics):
         sizes.append(graph.size)
         return save(graph, state, **metrics)
 
+    def recording_packed(blocks, *args, **metrics):
+        sizes.append(blocks._graph.size)
+        return step(blocks, *args, **metrics)
+
     monkeypatch.setattr(Graph, "save", recording)
+    monkeypatch.setattr(Blocks, "step", recording_packed)
     return sizes
 
 
@@ -69,6 +75,18 @@ def test_a_long_chain_is_trimmed_in_few_steps(edges, monkeypatch, attached):
     assert len(steps) < 30
 
 
+@pytest.mark.parametrize("max_steps", [1, 16])
+def test_folding_the_giant_component_shrinks_the_search_and_changes_no_row(
+    edges, graph_sizes, monkeypatch, max_steps
+):
+    monkeypatch.setattr(components, "MIN_EDGES_TO_FOLD", 1)
+    monkeypatch.setattr("linkrank.analytics.giant.MAX_STEPS", max_steps)
+    pairs = odd_graph(7)
+    found = components.strong_components(edges(pairs))
+    assert by_key(found) == brute_force.strong_components(pairs)
+    assert max_steps == 1 or sorted({size.n_edges for size in graph_sizes})[-2] < len(pairs) / 2
+
+
 def test_traps_are_reported_with_the_rank_they_hold(edges):
     pairs = [(1, 2), (2, 1), (3, 2), (3, 4), (5, 5), (6, 7), (7, 6)]
     ranks = brute_force.rank_vectors(pairs)[-1]
