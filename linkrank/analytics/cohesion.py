@@ -3,20 +3,27 @@
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.analytics.components import weak_components
 from linkrank.functions.numbers import or_zero
-from linkrank.operators.edges import EDGE, both_directions
+from linkrank.operators.blocks import Blocks, tally
+from linkrank.operators.edges import EDGE
 from linkrank.operators.graph import Graph, NeighbourGraph
 from linkrank.plans.adjacency import gather
+from linkrank.plans.checkpoints import materialize
 from linkrank.plans.skew import salted_join
 
 TYPICAL_LIST_BYTES = 64
 
-# After so many steps, the search for core numbers leaves the settled accounts behind.
+# The search for core numbers leaves the settled accounts behind after so many steps in which only
+# few estimates fall. While more do, hardly any account counts as settled, so a pass lasts longer.
 STEPS_PER_PASS = 8
+MAX_STEPS_PER_PASS = 64
+FEW_FALLS = 100
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
@@ -81,38 +88,61 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
 def _lower_estimates(graph: Graph, nodes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """One pass: the nodes after it, and the edges between the unsettled ones, if there are any."""
-    links = graph.adjacency(both_directions(graph.edges))
-    shifts = "flatten(transform(runs, r -> array_repeat(r.shift, least(r.top, core) - r.low)))"
-    supported = f"filter(zip_with(support, {shifts}, (n, d) -> n + nvl(d, 0)), (n, i) -> n > i)"
-    saved = None
-    for _ in range(STEPS_PER_PASS):
-        news = links.send(nodes.where("core != before").select("node", "before", "core"))
-        state = nodes.join(_support_shifts(news).hint("merge"), "node", "left").selectExpr(
-            "node", "core AS before", f"if(runs IS NULL, support, {supported}) AS support"
-        )
-        state = state.withColumn("core", F.size("support"))
-        saved = graph.save(state, n_fallen=F.expr("count_if(core < before)")).replacing(saved)
-        nodes = saved.rows
-        if not saved.metrics["n_fallen"]:
-            return nodes, None
+    with Blocks(graph, 24, backlinks=[F.lit(True)]) as blocks:
+        saved = blocks.start(nodes.select("node", "before", "core", "support"), _as_state)
+        n_quiet = 0
+        for _ in range(MAX_STEPS_PER_PASS):
+            lowered = blocks.step(saved.rows, _falls, tally, _lowered, n=F.expr("sum(figures[0])"))
+            saved, n_fallen = lowered.replacing(saved), lowered.metrics["n"] or 0
+            n_quiet += n_fallen <= FEW_FALLS
+            if not n_fallen or n_quiet >= STEPS_PER_PASS:
+                break
+        columns = {"before": "int", "core": "int", "support": "array<long>"}
+        nodes = blocks.nodes_with(saved.rows, columns, _as_columns).select("node", *columns)
+        nodes = materialize(nodes).replacing(saved).rows
+    if not n_fallen:
+        return nodes, None
     falls = nodes.where("core < before").selectExpr("explode(sequence(core + 1, before)) AS before")
     unsettled = nodes.join(F.broadcast(falls.distinct()), "before", "left_semi").select("node")
     return nodes, graph.save(graph.attach_both(graph.edges, unsettled).select(*EDGE)).rows
 
 
-def _support_shifts(news: DataFrame) -> DataFrame:
-    """``(node, runs)``: each run has the ``shift`` of the levels above ``low``, up to ``top``."""
-    steps = (
-        news.selectExpr("node", "stack(2, before, -1, core, 1) AS (top, step)")
-        .where("top > 0")
-        .groupBy("node", "top")
-        .agg(F.sum("step").alias("step"))
-    )
-    downwards = Window.partitionBy("node").orderBy(F.desc("top"))
-    low, shift = F.lead("top", default=0).over(downwards), F.sum("step").over(downwards)
-    run = F.struct("top", low.alias("low"), shift.alias("shift")).alias("run")
-    by_node = steps.select("node", run).groupBy("node")
-    return by_node.agg(F.sort_array(F.collect_list("run")).alias("runs"))
+def _as_state(nodes: pa.Table) -> np.ndarray:
+    """One column for a block: all earlier estimates, all present ones, and then all support."""
+    parts = nodes["before"], nodes["core"], nodes["support"].combine_chunks().flatten()
+    return np.concatenate([part.to_numpy() for part in parts], dtype=np.int64)[:, None]
+
+
+def _parts(state: np.ndarray, n_nodes: int) -> list[np.ndarray]:
+    return np.split(state.ravel(), [n_nodes, 2 * n_nodes])
+
+
+def _as_columns(state: np.ndarray, n_nodes: int) -> list[pa.Array]:
+    before, core, support = _parts(state, n_nodes)
+    lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(core)), pa.int32()), support)
+    return [pa.array(before, pa.int32()), pa.array(core, pa.int32()), lists]
+
+
+def _falls(state: np.ndarray, constants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whose estimate changed, and both estimates as one label with a count of 1."""
+    before, core, _ = _parts(state, len(constants))
+    return before != core, np.column_stack([(before << 32) + core, np.ones_like(core)])
+
+
+def _lowered(
+    state: np.ndarray, constants: np.ndarray, positions: np.ndarray, falls: np.ndarray
+) -> tuple[np.ndarray, list[int]]:
+    """Shift each node's support by its neighbours' falls, and keep the levels that have enough."""
+    _, core, support = _parts(state, len(constants))
+    labels, counts = falls.reshape(-1, 2).T
+    starts, shifts = np.cumsum(core) - core, np.zeros(len(support) + 1, np.int64)
+    for estimate, sign in zip(np.divmod(labels, 1 << 32), (1, -1)):
+        np.add.at(shifts, starts[positions] + np.minimum(estimate, core[positions]), sign * counts)
+    support = support + np.cumsum(shifts[:-1])
+    owners = np.repeat(np.arange(len(core)), core)
+    holds = support > np.arange(len(support)) - starts[owners]
+    lowered = np.bincount(owners[holds], minlength=len(core))
+    return np.concatenate([core, lowered, support[holds]])[:, None], [np.sum(lowered < core)]
 
 
 def _topple_chains(graph: Graph, nodes: DataFrame) -> DataFrame:

@@ -129,6 +129,12 @@ def test_core_numbers_leave_the_settled_part_behind_on_a_long_chain(edges, graph
     assert len(graph_sizes) < 50 and max(graph_sizes[-1][:2]) <= 150
 
 
+def test_falling_core_estimates_shuffle_no_row_per_link(spark):
+    with shuffles_of(spark) as shuffles:
+        cohesion.core_numbers(scattered_graph(spark, 200, 100))
+    assert sum(n_rows for n_rows, _ in shuffles) < 3 * 200 * 100
+
+
 @pytest.mark.parametrize("max_listed_paths", [0, 60, 10**6])
 def test_suggestions_are_exact_however_many_accounts_are_junctions(edges, max_listed_paths):
     pairs = odd_graph(11, n_nodes=90, n_edges=450)
