@@ -161,6 +161,14 @@ def test_an_iteration_shuffles_only_merged_values(spark, n_variants):
     assert len(shuffles) == 1 and shuffles[0][1] < 20_000 * 16 * n_variants
 
 
+def test_laying_out_several_graphs_shuffles_no_row_per_edge(spark):
+    marked = scattered_graph(spark, 500, 40).selectExpr("*", "if(src % 3 = 0, NULL, 1) AS kept")
+    variants = {"whole": RankOptions(backlinks=False), "part": RankOptions(weight="kept")}
+    with Ranker(marked, variants) as ranker, shuffles_of(spark) as shuffles:
+        list(ranker.iterations())
+    assert 0 < sum(n_rows for n_rows, _ in shuffles) < ranker.graph.size.n_edges / 4
+
+
 def test_comparison_labels_the_leaders_of_both_rankings(edges):
     pairs = [(fan, 1) for fan in range(10, 14)] + [(1, 2), (2, 1)] + [(3, s) for s in range(20, 23)]
     assert by_key(linkrank.compare_backlinks(edges(pairs), k=2)) == {
