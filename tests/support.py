@@ -91,8 +91,13 @@ def shuffles_of(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+    jobs = list(map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
+    # A full status store forgets skipped stages first. None that ran may be missing.
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = list(map(store.lastStageAttempt, known))
+    n_complete = sum(stage.status().toString() == "COMPLETE" for stage in stages)
+    assert n_complete >= sum(store.job(job.jobId).numCompletedStages() for job in jobs)
+    for stage in stages:
         if stage.shuffleWriteRecords():
             written.append((stage.shuffleWriteRecords(), stage.shuffleWriteBytes()))
 
