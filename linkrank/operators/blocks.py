@@ -7,6 +7,9 @@ cached beside it as pairs of numbers, so only the values are shuffled and checkp
 A node gets one merged message from each partition that holds any of its followers, so partitions
 are as few as their size allows. To keep all cores busy, and to spread the edges of a hub, several
 tasks read each partition; every one serves its own *lane* of receiving blocks.
+
+Sums need no edge to be held. If a running total for each node of a lane fits in a task, that task
+reads half of the partitions one after the other, and a node gets two messages at most.
 """
 
 import math
@@ -42,6 +45,10 @@ HUB_EDGES_PER_ROW = 1_000_000
 MAX_HELD_BYTES = 320_000_000
 MAX_MERGED_BYTES = 16_000_000
 
+# Every lane reads all values. So running totals get no more lanes than this just to fit in memory.
+MAX_SUMMING_LANES = 8
+SUMMING_TASKS_PER_LANE = 2
+
 _MESSAGES = "block int, positions binary, sent binary"
 
 # Makes one row of all rows of a matrix that have the same slot. Slots ascend from 0 without gaps.
@@ -128,6 +135,7 @@ class Blocks:
         weights: edge columns, one for each value, by which it is multiplied on its way.
         backlinks: conditions on ``graph.nodes``. The edges into a node that meets any also lead
             back. The first ones belong to the weights, which hold only where their own does.
+        summed: whether all values will be merged by :func:`add_known`.
     """
 
     def __init__(
@@ -137,6 +145,7 @@ class Blocks:
         constants: Sequence[Column] = (),
         weights: Sequence[Column | str] = (),
         backlinks: Sequence[Column] = (),
+        summed: bool = False,
     ):
         spark, size = graph.nodes.sparkSession, graph.size.n_nodes * value_bytes
         ship_library(spark)
@@ -150,7 +159,11 @@ class Blocks:
         n_links = graph.size.n_edges + (graph.size.n_backlinks if backlinks else 0)
         link_bytes = 8 * (1 + len(weights))
         tasks = partitions_for(spark, n_links, value_bytes=link_bytes)
-        n_lanes = min(math.ceil(tasks / self._partitions), self._n_blocks)
+        n_lanes = math.ceil(tasks / self._partitions)
+        busy = math.ceil(min(tasks, spark.sparkContext.defaultParallelism) / SUMMING_TASKS_PER_LANE)
+        fitting = math.ceil(size / MAX_HELD_BYTES)
+        self._keeps_totals = summed and fitting <= max(busy, MAX_SUMMING_LANES)
+        n_lanes = min(max(busy, fitting) if self._keeps_totals else n_lanes, self._n_blocks)
         weights = [F.col(weight) if isinstance(weight, str) else weight for weight in weights]
         loads = block_loads(graph, self._n_blocks, HUB_EDGES_PER_ROW, backlinks)
         self._inbox_pieces = loads[:2].sum(axis=0) // (TILES_PER_GROUP * HUB_EDGES_PER_ROW) + 1
@@ -189,10 +202,12 @@ class Blocks:
         senders = state.select("block", "values").join(self._constant_rows.hint("merge"), "block")
         senders = senders.hint("merge")
         joined = (lane.join(senders, "block").drop("block") for lane in self._lanes)
+        sending = partial(_send, share, carry, merge, MAX_HELD_BYTES, MAX_MERGED_BYTES)
+        if self._keeps_totals and merge is add_known:
+            joined = (lane.coalesce(SUMMING_TASKS_PER_LANE) for lane in joined)
+            sending = partial(_send_totals, share, carry)
         with keeping_rdd_session():
-            return reduce(DataFrame.union, joined).mapInArrow(
-                partial(_send, share, carry, merge, MAX_HELD_BYTES, MAX_MERGED_BYTES), _MESSAGES
-            )
+            return reduce(DataFrame.union, joined).mapInArrow(sending, _MESSAGES)
 
     def sift(self, state: DataFrame, share: Callable, carry: Callable, keep: Callable) -> DataFrame:
         """Like :meth:`send`, with what ``keep`` makes of the complete :func:`tally` of each label.
@@ -342,6 +357,38 @@ def _send(
         yield from _messages(*map(_drained, held), carry, merge, max_merged)
 
 
+def _send_totals(
+    share: Callable, carry: Callable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    totals = {}
+    for batch in batches:
+        for sources, targets, weights, values, constants in zip(*batch.columns):
+            shares = share(unpack(values), unpack(constants))
+            sent = carry(shares.take(unpack(sources).ravel(), axis=0), unpack(weights))
+            receivers, sums = _merged(unpack_sorted(targets), sent, add_known)
+            starts = np.flatnonzero(np.diff(receivers >> POSITION_BITS, prepend=-1))
+            for numbers, new in zip(np.split(receivers, starts)[1:], np.split(sums, starts)[1:]):
+                block = int(numbers[0] >> POSITION_BITS)
+                totals[block] = _added(totals.get(block, new[:0]), numbers.astype(np.int32), new)
+    for block, total in totals.items():
+        if len(reached := np.flatnonzero(~np.isnan(total).all(axis=1))):
+            yield _message(block, reached.astype(np.int32), total[reached])
+
+
+def _added(totals: np.ndarray, positions: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """The totals with rows added at distinct, ascending positions, which may lie past their end."""
+    if (missing := positions[-1] + 1 - len(totals)) > 0:
+        totals = np.concatenate([totals, np.full((missing, new.shape[1]), np.nan)])
+    old = totals.take(positions, axis=0)
+    totals[positions] = np.where(np.isnan(old), new, np.where(np.isnan(new), old, old + new))
+    return totals
+
+
+def _message(block: int, positions: np.ndarray, sent: np.ndarray) -> pa.RecordBatch:
+    columns = pa.array([block], pa.int32()), [pack_sorted(positions)], [pack(sent)]
+    return pa.record_batch(list(columns), ["block", "positions", "sent"])
+
+
 def _drained(arrays: list[np.ndarray]) -> np.ndarray:
     whole = np.concatenate(arrays)
     arrays.clear()
@@ -364,9 +411,7 @@ def _messages(
         for first in range(0, len(arriving), at_once):
             edges = arriving[first : first + at_once]
             sent = carry(shares.take(senders[edges], axis=0), weights.take(edges, axis=0))
-            positions, merged = _merged(targets[edges].astype(np.int32), sent, merge)
-            columns = pa.array([block], pa.int32()), [pack_sorted(positions)], [pack(merged)]
-            yield pa.record_batch(list(columns), ["block", "positions", "sent"])
+            yield _message(block, *_merged(targets[edges].astype(np.int32), sent, merge))
 
 
 def _by_label(pieces: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -268,6 +268,7 @@ class Ranker:
             constants=[constant.cast("double") for constant in constants],
             weights=[v.weight for v in variants if v.weight],
             backlinks=[v.is_sink if v.options.backlinks else F.lit(False) for v in variants],
+            summed=True,
         )
         return self._open.enter_context(blocks)
 

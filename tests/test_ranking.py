@@ -161,6 +161,22 @@ def test_an_iteration_shuffles_only_merged_values(spark, n_variants):
     assert len(shuffles) == 1 and shuffles[0][1] < 20_000 * 16 * n_variants
 
 
+def test_further_partitions_add_no_messages(spark, monkeypatch):
+    monkeypatch.setattr("linkrank.operators.blocks.MIN_PARTITION_BYTES", 10_000)
+    monkeypatch.setattr("linkrank.operators.blocks.MAX_PARTITION_BYTES", 40_000)
+    marked = scattered_graph(spark, 20_000, 6).selectExpr("*", "if(src % 9 = 0, NULL, 1) AS kept")
+    variants = {"whole": RankOptions(tolerance=0), "part": RankOptions(tolerance=0, weight="kept")}
+    with Ranker(marked, variants) as ranker:
+        iterations = ranker.iterations()
+        assert [next(iterations).progress("part").iteration for _ in range(4)] == [0, 1, 2, 3]
+        with shuffles_of(spark) as shuffles:
+            ranking = next(iterations)
+    assert len(shuffles) == 1 and shuffles[0][1] < 20_000 * 16 * len(variants)
+    for name, graph in (("whole", marked), ("part", marked.dropna())):
+        vectors = brute_force.rank_vectors(rows(graph.drop("kept")), tolerance=0, max_iter=4)
+        assert by_key(ranking.ranks(name)) == pytest.approx(vectors[-1], rel=1e-12)
+
+
 def test_laying_out_several_graphs_shuffles_no_row_per_edge(spark):
     marked = scattered_graph(spark, 500, 40).selectExpr("*", "if(src % 3 = 0, NULL, 1) AS kept")
     variants = {"whole": RankOptions(backlinks=False), "part": RankOptions(weight="kept")}
