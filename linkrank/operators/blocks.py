@@ -34,7 +34,7 @@ from linkrank.operators.tiles import (
     group_of,
 )
 from linkrank.plans.adjacency import MAX_PARTITION_BYTES, MIN_PARTITION_BYTES, partitions_for
-from linkrank.plans.checkpoints import Saved, checkpoint
+from linkrank.plans.checkpoints import Held, Saved, checkpoint
 from linkrank.plans.packing import pack, pack_sorted, ship_library, unpack, unpack_sorted
 from linkrank.plans.sessions import in_session, keeping_rdd_session, with_fixed_partitions
 
@@ -243,19 +243,27 @@ class Blocks:
         merge: Merge,
         update: Callable,
         carry: Callable = weighted,
+        save: Callable = checkpoint,
         **metrics: Column,
-    ) -> Saved:
-        """Send values, and checkpoint what each block makes of the merged messages.
+    ) -> Saved | Held:
+        """Send values, and ``save`` what each block makes of the merged messages.
 
         ``update(values, constants, positions, received)`` gets a row of ``received`` for each
         position that anything reached. It returns the block's new values and a list of
         ``figures``, which is the column that the ``metrics`` can aggregate.
         """
-        return self.deliver(state, self.send(state, share, merge, carry), merge, update, **metrics)
+        sent = self.send(state, share, merge, carry)
+        return self.deliver(state, sent, merge, update, save, **metrics)
 
     def deliver(
-        self, state: DataFrame, sent: DataFrame, merge: Merge, update: Callable, **metrics: Column
-    ) -> Saved:
+        self,
+        state: DataFrame,
+        sent: DataFrame,
+        merge: Merge,
+        update: Callable,
+        save: Callable = checkpoint,
+        **metrics: Column,
+    ) -> Saved | Held:
         """The receiving half of :meth:`step`."""
 
         def receive(*columns: pa.Array) -> pa.Scalar:
@@ -273,7 +281,11 @@ class Blocks:
             updated = F.arrow_udf(receive, "values binary, figures array<double>")
             result = updated("values", "constants", "positions", "sent").alias("result")
         rows = together.groupBy("block").agg(result).select("block", "result.*")
-        return self._save(rows, self._partitions, **metrics)
+        return self._save(rows, self._partitions, save, **metrics)
+
+    def secure(self, state: DataFrame) -> Saved:
+        """Checkpoint values that were only held so far."""
+        return self._save(state, self._partitions)
 
     def nodes_with(
         self,
@@ -311,12 +323,14 @@ class Blocks:
         self._constants.discard()
 
     @staticmethod
-    def _save(blocks: DataFrame, partitions: int, /, **metrics: Column) -> Saved:
+    def _save(
+        blocks: DataFrame, partitions: int, save: Callable = checkpoint, /, **metrics: Column
+    ) -> Saved | Held:
         # The optimizer drops an alias that keeps a name, and a checkpoint then loses track of the
         # column by which it is partitioned. Under a new name it stays known.
         key = f"block_{uuid.uuid4().hex}"
         renamed = with_fixed_partitions(blocks, partitions).withColumnRenamed("block", key)
-        saved = checkpoint(renamed, **metrics)
+        saved = save(renamed, **metrics)
         rows = saved.rows.withColumnRenamed(key, "block")
         return replace(saved, rows=in_session(rows, blocks.sparkSession))
 

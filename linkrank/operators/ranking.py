@@ -13,13 +13,15 @@ share the cached edges and every shuffle, and each still stops by its own rule.
 """
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import Any, NamedTuple
 
 import numpy as np
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +37,14 @@ from linkrank.operators.ranks import (
     damped,
     top_ranked,
 )
-from linkrank.plans.checkpoints import Saved, checkpoint
+from linkrank.plans.checkpoints import Held, Saved, checkpoint, hold, lost_held_rows
 from linkrank.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
+# If only the last ranks are wanted, the loss of an executor repeats at most so many iterations.
+ITERATIONS_PER_CHECKPOINT = 13
+
 
 @dataclass(frozen=True)
 class RankOptions:
@@ -88,6 +93,9 @@ class Progress(NamedTuple):
         return self.converged(options) or self.iteration >= options.max_iter or not self.n_ranked
 
 
+Trace = Mapping[str, tuple[Progress, ...]]
+
+
 @dataclass(frozen=True)
 class Ranking:
     """The state of all variants after an iteration.
@@ -98,7 +106,7 @@ class Ranking:
     """
 
     nodes: DataFrame
-    trace: Mapping[str, tuple[Progress, ...]]
+    trace: Trace
 
     def progress(self, variant: str = "rank") -> Progress:
         """The latest progress of a variant."""
@@ -166,8 +174,8 @@ class _Update:
         self._resets = np.array([variant.options.reset for variant in variants], float)
         self._running = np.array([variant in running for variant in variants])
 
-    def apply(self, blocks: Blocks, ranks: DataFrame) -> Saved:
-        """Run the iteration. Its result is measured while it is checkpointed."""
+    def apply(self, blocks: Blocks, ranks: DataFrame, save: Callable) -> Saved | Held:
+        """Run the iteration. Its result is measured while it is saved."""
         measures = {}
         for index, name in enumerate(self._names):
             delta, n_ranked, total, in_sinks = (f"figures[{4 * index + n}]" for n in range(4))
@@ -177,7 +185,7 @@ class _Update:
                 f"total_rank_{name}": F.expr(f"sum({total})"),
                 f"sink_rank_{name}": F.expr(f"sum({in_sinks})"),
             }
-        return blocks.step(ranks, self._shares, add_known, self._updated, **measures)
+        return blocks.step(ranks, self._shares, add_known, self._updated, save=save, **measures)
 
     def _shares(self, ranks: np.ndarray, constants: np.ndarray) -> np.ndarray:
         divisors, _ = np.hsplit(constants, 2)
@@ -236,20 +244,31 @@ class Ranker:
         names, saved = list(trace), None
         while True:
             yield Ranking(nodes, dict(trace))
-            running = [v for v in self._variants if not trace[v.name][-1].is_final(v.options)]
-            if not running:
+            if not self._running(trace):
                 return
             previous = saved or self._blocks.start(nodes.select("node", *names))
             is_needed = keep and saved is not None
-            saved = _Update(self._variants, running).apply(self._blocks, previous.rows)
+            saved, trace = self._iterate(previous.rows, trace, checkpoint)
             if not is_needed:
                 previous.discard()
             nodes = self._blocks.nodes_with(saved.rows, names)
-            completed += 1
-            for variant in running:
-                progress = variant.progress(completed, saved.metrics)
-                trace[variant.name] += (progress,)
-                log.info("%s, iteration %d: largest change %s", variant.name, *progress[:2])
+
+    def run(self, start: DataFrame | None = None) -> Ranking:
+        """The last result of :meth:`iterations`. Most of those before it are never written."""
+        first = next(self.iterations(start))
+        if not self._running(trace := first.trace):
+            return first
+        saved = self._blocks.start(first.nodes.select("node", *trace))
+        while self._running(trace):
+            try:
+                later, trace = self._iterate_in_memory(saved.rows, trace)
+            except (Py4JJavaError, PySparkException) as error:
+                if not lost_held_rows(error):
+                    raise
+                log.warning("ranks were lost with an executor; going on from the last checkpoint")
+                later, trace = self._iterate(saved.rows, trace, checkpoint)
+            saved = later.replacing(saved)
+        return Ranking(self._blocks.nodes_with(saved.rows, list(trace)), trace)
 
     def __enter__(self) -> "Ranker":
         return self
@@ -272,6 +291,33 @@ class Ranker:
         )
         return self._open.enter_context(blocks)
 
+    def _running(self, trace: Trace) -> list[_Variant]:
+        return [v for v in self._variants if not trace[v.name][-1].is_final(v.options)]
+
+    def _iterate(
+        self, ranks: DataFrame, trace: Trace, save: Callable
+    ) -> tuple[Saved | Held, Trace]:
+        """The ranks and the trace after one more iteration."""
+        running, longer = self._running(trace), dict(trace)
+        saved = _Update(self._variants, running).apply(self._blocks, ranks, save)
+        for variant in running:
+            progress = variant.progress(trace[variant.name][-1].iteration + 1, saved.metrics)
+            longer[variant.name] += (progress,)
+            log.info("%s, iteration %d: largest change %s", variant.name, *progress[:2])
+        return saved, longer
+
+    def _iterate_in_memory(self, ranks: DataFrame, trace: Trace) -> tuple[Saved, Trace]:
+        """The ranks and the trace at the next checkpoint."""
+        with ExitStack() as previous:
+            for _ in range(ITERATIONS_PER_CHECKPOINT):
+                held, trace = self._iterate(ranks, trace, hold)
+                previous.close()
+                previous.callback(held.discard)
+                ranks = held.rows
+                if not self._running(trace):
+                    break
+            return self._blocks.secure(ranks), trace
+
     def _start(self, given: DataFrame | None, resumed: bool) -> tuple[DataFrame, dict[str, Any]]:
         """The node table with the start vectors, and their measures."""
         usual = {variant.name: variant.usual_start for variant in self._variants}
@@ -293,8 +339,7 @@ def rank_variants(
 ) -> Ranking:
     """Run the named variants over distinct edges to their ends, in one loop."""
     with Ranker(edges, variants) as ranker:
-        *_, final = ranker.iterations(start)
-    return final
+        return ranker.run(start)
 
 
 def rank_both_ways(edges: DataFrame, **options) -> Ranking:

@@ -1,4 +1,5 @@
 from datetime import date
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
@@ -8,6 +9,7 @@ import linkrank
 from linkrank import RankOptions, rank_variants
 from linkrank.analytics import centrality, diagnostics, scenarios
 from linkrank.operators.ranking import Ranker, rank_both_ways
+from linkrank.plans import checkpoints
 from tests import brute_force
 from tests.support import TOY, at, by_key, event, odd_graph, rows, scattered_graph, shuffles_of
 
@@ -150,6 +152,42 @@ def test_the_ranking_survives_losing_all_that_executors_hold(spark, edges):
     assert by_key(ranking.ranks()) == pytest.approx(expected)
 
 
+def n_checkpoints(job, graph, *arguments, max_iter: int) -> int:
+    spy = {"autospec": True, "side_effect": type(graph).checkpoint}
+    with mock.patch.object(type(graph), "checkpoint", **spy) as written:
+        job(graph, *arguments, tolerance=0, max_iter=max_iter)
+    return written.call_count
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        diagnostics.reset_sweep,
+    ],
+)
+def test_further_iterations_write_no_further_checkpoints(edges, job):
+    short, long = (n_checkpoints(job, edges(TOY), max_iter=n) for n in (1, 3))
+    assert short == long > 0
+
+
+def test_ranks_that_are_lost_from_memory_are_computed_again(run, monkeypatch):
+    states = []
+
+    def losing(ranks, **metrics):
+        states.append(checkpoints.hold(ranks, **metrics))
+        if len(states) in (3, 5):
+            states[-1].rdd.unpersist(True)
+        return states[-1]
+
+    monkeypatch.setattr("linkrank.operators.ranking.hold", losing)
+    monkeypatch.setattr("linkrank.operators.ranking.ITERATIONS_PER_CHECKPOINT", 2)
+    ranking = run(TOY, tolerance=0, max_iter=5)
+    assert len(states) == 6
+    assert [step.iteration for step in ranking.trace["rank"]] == [0, 1, 2, 3, 4, 5]
+    expected = brute_force.rank_vectors(TOY, tolerance=0, max_iter=5)[-1]
+    assert by_key(ranking.ranks()) == pytest.approx(expected, rel=1e-12)
+
+
 @pytest.mark.parametrize("n_variants", [1, 4])
 def test_an_iteration_shuffles_only_merged_values(spark, n_variants):
     variants = {f"v{n}": RankOptions(tolerance=0, reset=0.1 + n / 10) for n in range(n_variants)}
