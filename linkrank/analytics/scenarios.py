@@ -1,15 +1,16 @@
 """Rankings of altered graphs, which are marked on one edge table and ranked in one loop."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.functions.numbers import any_of, bit, or_zero
 from linkrank.functions.times import week_start
 from linkrank.operators.edges import EDGE
 from linkrank.operators.events import outcome, valid_events
 from linkrank.operators.ranking import RankOptions, rank_variants
 from linkrank.operators.ranks import TOP_LIST_SIZE
 from linkrank.operators.verdicts import latest_verdicts
-from linkrank.plans.checkpoints import materialize
+from linkrank.plans.checkpoints import MAX_BROADCAST_ROWS, materialize
 from linkrank.plans.skew import salted_join
 from linkrank.sources.tables import small_table
 
@@ -55,11 +56,13 @@ def spam_removal_impact(edges: DataFrame, reviews: DataFrame, **options) -> Data
     """``(node, removed, rank_before, rank_after)``: distinct edges ranked with and without spam."""
     spam = latest_verdicts(reviews).where("is_spam").select("node", "is_spam")
     spam = materialize(spam).rows
-    marked = edges
+    suspects, others = _screen(edges.select(*EDGE), spam)
+    marked = suspects
     for end in EDGE:
-        counts = edges.groupBy(end).count()
+        counts = suspects.groupBy(end).count()
         marked = salted_join(marked, spam.toDF(end, f"spam_{end}"), end, "left", counts)
     marked = marked.withColumn("clean", F.when(F.coalesce("spam_src", "spam_dst").isNull(), 1))
+    marked = marked.select(*EDGE, "clean").union(others.withColumn("clean", F.lit(1)))
 
     variants = {
         "rank_before": RankOptions(**options),
@@ -68,3 +71,24 @@ def spam_removal_impact(edges: DataFrame, reviews: DataFrame, **options) -> Data
     ranked = rank_variants(marked, variants).nodes.dropna("all", subset=list(variants))
     removed = F.col("is_spam").isNotNull().alias("removed")
     return ranked.join(spam, "node", "left").select("node", removed, *variants)
+
+
+def _screen(edges: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges that may have one of the nodes as an end, and those that certainly have none.
+
+    Each node sets a bit in a table that is small enough to broadcast, so no edge is shuffled.
+    """
+
+    def word(node: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(node).cast("long")), F.lit(MAX_BROADCAST_ROWS))
+
+    def mask(node: str) -> Column:
+        return bit(F.pmod(F.hash(F.col(node).cast("long")), F.lit(64)))
+
+    words = nodes.groupBy(word("node")).agg(F.bit_or(mask("node")))
+    words = materialize(words.toDF("word", "bits")).rows
+    for end in EDGE:
+        lookup = F.broadcast(words.toDF("word", f"{end}_bits"))
+        edges = edges.withColumn("word", word(end)).join(lookup, "word", "left")
+    is_suspect = any_of(or_zero(f"{end}_bits").bitwiseAND(mask(end)) != 0 for end in EDGE)
+    return edges.where(is_suspect).select(*EDGE), edges.where(~is_suspect).select(*EDGE)

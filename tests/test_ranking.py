@@ -291,3 +291,21 @@ def test_removing_spam_finds_the_sinks_anew(edges, table):
         2: (False, pytest.approx(1.85), 1.0),
         3: (True, 1.0, None),
     }
+
+
+def test_only_edges_near_spam_are_shuffled_to_meet_the_verdicts(spark, table, no_broadcasts):
+    graph = checkpoints.materialize(scattered_graph(spark, 500, 40)).rows
+    reviews = table([(n, n, True, at(0)) for n in range(5)], "account_reviews")
+    with shuffles_of(spark) as shuffles:
+        found = scenarios.spam_removal_impact(graph, reviews, max_iter=0)
+    assert sum(n_rows for n_rows, _ in shuffles) < 500 * 40 / 4
+    assert by_key(found) == {n: (n < 5, 1.0, None if n < 5 else 1.0) for n in range(500)}
+
+
+def test_accounts_that_share_a_bit_with_spam_keep_their_edges(edges, table, monkeypatch):
+    monkeypatch.setattr(scenarios, "MAX_BROADCAST_ROWS", 1)
+    pairs, spam = odd_graph(5), {3, 8, *range(1000, 1060)}
+    reviews = table([(n, n, True, at(0)) for n in spam], "account_reviews")
+    found = scenarios.spam_removal_impact(edges(pairs), reviews).select("node", "rank_after")
+    expected = brute_force.rank_vectors([pair for pair in pairs if spam.isdisjoint(pair)])[-1]
+    assert by_key(found.dropna()) == pytest.approx(expected)
