@@ -19,6 +19,28 @@ def test_packing_loses_nothing(matrix):
     np.testing.assert_array_equal(unpack(pa.scalar(pack(matrix))), matrix, strict=True)
 
 
+@pytest.mark.parametrize("n_rows", [0, 1, 9, 3_001])
+@pytest.mark.parametrize("kind", [np.int32, np.int64, np.float32, np.float64])
+def test_packing_keeps_every_bit(n_rows, kind):
+    shape = n_rows, 4 * np.dtype(kind).itemsize
+    matrix = np.random.default_rng(0).integers(256, size=shape, dtype=np.uint8).view(kind)
+    if kind is np.float64:
+        matrix[np.isnan(matrix)] = matrix[::3, 0] = matrix[:, 1] = np.nan
+        matrix[::5, 2] = -0.0
+    found = unpack(pa.scalar(pack(matrix)))
+    assert (found.shape, found.dtype, found.tobytes()) == (matrix.shape, kind, matrix.tobytes())
+
+
+def test_similar_and_missing_ranks_take_less_room():
+    draw = np.random.default_rng(1)
+    ranks = draw.exponential(size=10_000)
+    alone = len(pack(ranks[:, None]))
+    similar = ranks * draw.uniform(0.99, 1.01, len(ranks))
+    assert len(pack(np.column_stack([ranks, similar]))) < 1.9 * alone
+    partly = np.where(draw.random(len(ranks)) < 0.5, draw.exponential(size=len(ranks)), np.nan)
+    assert len(pack(np.column_stack([ranks, partly]))) < 1.55 * alone
+
+
 def test_rows_of_one_slot_are_merged():
     slots = np.array([0, 1, 1, 1, 1, 1, 2, 2])
     values = np.array([[np.nan, 1, 2, np.nan, 3, 4, 0, np.nan]]).T
