@@ -163,6 +163,7 @@ def n_checkpoints(job, graph, *arguments, max_iter: int) -> int:
     "job",
     [
         diagnostics.reset_sweep,
+        diagnostics.rank_mass_balance,
     ],
 )
 def test_further_iterations_write_no_further_checkpoints(edges, job):
