@@ -164,6 +164,7 @@ def n_checkpoints(job, graph, *arguments, max_iter: int) -> int:
     [
         diagnostics.reset_sweep,
         diagnostics.rank_mass_balance,
+        linkrank.compare_backlinks,
     ],
 )
 def test_further_iterations_write_no_further_checkpoints(edges, job):
