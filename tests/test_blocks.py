@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import blocks
 from linkrank.operators.blocks import Blocks, add_known, take_least, tally
+from linkrank.operators.edges import node_degrees
 from linkrank.operators.graph import Graph
+from linkrank.operators.tiles import packed_degrees
 from linkrank.plans.packing import pack, unpack
 from tests import brute_force
-from tests.support import by_key, odd_graph, scattered_graph, shuffles_of
+from tests.support import by_key, odd_graph, rows, scattered_graph, shuffles_of
 
 
 @pytest.mark.parametrize(
@@ -55,6 +57,16 @@ def test_a_tally_keeps_a_row_for_each_slot_and_label():
     assert sorted(zip(slots, totals.tolist())) == [(0, [-3, 2]), (0, [7, 5]), (1, [7, 8])]
 
 
+@pytest.mark.parametrize("incomplete", [[], [(3, None), (None, None)]])
+def test_degrees_from_parcels_equal_those_from_rows(edges, monkeypatch, incomplete):
+    monkeypatch.setattr("linkrank.operators.tiles.MIN_PACKED_EDGES", 0)
+    monkeypatch.setattr("linkrank.operators.tiles.EDGES_AT_ONCE", 10)
+    weights = {"some": F.expr("nullif(pmod(src, 3), 1)"), "half": F.expr("pmod(dst, 5) / 2")}
+    graph = edges(odd_graph(41) + incomplete).withColumns(weights)
+    found, expected = (count(graph, list(weights)) for count in (packed_degrees, node_degrees))
+    assert (found.dtypes, rows(found)) == (expected.dtypes, rows(expected))
+
+
 def test_edges_are_numbered_without_a_shuffled_row_for_each(spark):
     with Graph(scattered_graph(spark, 500, 40)) as graph, shuffles_of(spark) as shuffles:
         with Blocks(graph, 8, backlinks=[F.lit(True)]):

@@ -5,7 +5,7 @@ from itertools import combinations, islice
 import numpy as np
 import pytest
 
-from linkrank.learning.communities import find_communities
+from linkrank.learning.communities import _Level, find_communities
 from linkrank.learning.embeddings import account_embeddings, nearest_influencers
 from linkrank.learning.follows import predict_follows
 from linkrank.learning.linear import fit_least_squares
@@ -147,6 +147,14 @@ def test_moves_between_communities_shuffle_no_row_per_link(spark):
     assert sum(n_rows for n_rows, _ in shuffles) < 4 * 400 * 40
 
 
+def test_volumes_are_totalled_without_a_shuffled_row_for_each_node(spark):
+    ring = spark.range(20_000).selectExpr("id AS src", "(id + 1) % 20000 AS dst", "3L AS weight")
+    with shuffles_of(spark) as shuffles, _Level(ring) as level:
+        assert level.total_volume == 120_000
+        assert level.modularity() == pytest.approx(-1 / 20_000)
+    assert sum(n_rows for n_rows, _ in shuffles) < 2_000
+
+
 def test_communities_stay_the_same_when_a_hubs_offers_are_split(edges, circles, monkeypatch):
     whole = find_communities(edges(circles), moves_per_level=2, min_gain=1e9)
     monkeypatch.setattr("linkrank.operators.blocks.HUB_EDGES_PER_ROW", 50)
