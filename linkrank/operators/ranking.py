@@ -37,7 +37,7 @@ from linkrank.operators.ranks import (
     damped,
     top_ranked,
 )
-from linkrank.plans.checkpoints import Held, Saved, checkpoint, hold, lost_held_rows
+from linkrank.plans.checkpoints import Held, Saved, checkpoint, hold, lost_held_rows, materialize
 from linkrank.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -330,7 +330,7 @@ class Ranker:
             measures |= variant.measures(F.col(variant.name))
         given = given.select("node", F.col("rank").alias("given rank"))
         nodes = self.graph.nodes.join(given, "node", "left").withColumns(ranks)
-        saved = checkpoint(nodes.drop("given rank"), **measures)
+        saved = materialize(nodes.drop("given rank"), **measures)
         return saved.rows, saved.metrics
 
 

@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -266,6 +267,16 @@ def test_a_warm_start_fills_gaps_with_one_and_ignores_strangers(edges, table):
     assert found == {1: (1.0, 1), 2: (pytest.approx(4.4), 1)}
 
 
+def test_the_vector_of_a_warm_start_is_stored_compressed(spark):
+    folder = Path(checkpoints.shared_folder(spark).removeprefix("file:"))
+    earlier = spark.range(5_000).selectExpr("id AS node", "2d AS rank")
+    with Ranker(scattered_graph(spark, 5_000, 1), {"rank": RankOptions()}) as ranker:
+        files = set(folder.rglob("part-*"))
+        assert next(ranker.iterations(earlier)).progress().total_rank == 10_000
+        written = set(folder.rglob("part-*")) - files
+    assert 0 < sum(file.stat().st_size for file in written) < 5_000 * 16
+
+
 def test_weeks_end_at_utc_midnight_and_may_need_several_loops(edges, table, monkeypatch):
     monkeypatch.setattr(scenarios, "WEEKS_PER_LOOP", 2)
     week = 7 * 24 * 60
