@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from linkrank.functions.numbers import or_zero
 from linkrank.operators.blocks import Blocks, add_known
 from linkrank.operators.edges import distinct_edges
-from linkrank.operators.graph import Graph
 from linkrank.operators.ranks import (
     COMPUTED_DIGITS,
     DEFAULT_RESET,
@@ -37,6 +36,7 @@ from linkrank.operators.ranks import (
     damped,
     top_ranked,
 )
+from linkrank.operators.tiles import PackedGraph
 from linkrank.plans.checkpoints import Held, Saved, checkpoint, hold, lost_held_rows, materialize
 from linkrank.sources.tables import small_table
 
@@ -220,7 +220,7 @@ class Ranker:
                 weights[variant.weight] = F.col(given) if given else F.lit(1)
         edges = edges.withColumns(weights).select("src", "dst", *weights)
         self._open = ExitStack()
-        self.graph = self._open.enter_context(Graph(edges, list(weights), **measures))
+        self.graph = self._open.enter_context(PackedGraph(edges, list(weights), **measures))
 
     def iterations(
         self,

@@ -226,6 +226,14 @@ def test_laying_out_several_graphs_shuffles_no_row_per_edge(spark):
     assert 0 < sum(n_rows for n_rows, _ in shuffles) < ranker.graph.size.n_edges / 4
 
 
+def test_weights_are_totalled_without_a_shuffled_row_for_each_node(spark):
+    weighted = checkpoints.materialize(scattered_graph(spark, 5_000, 4).selectExpr("*", "2 AS n"))
+    variants = {"rank": RankOptions(weight="n")}
+    with shuffles_of(spark) as shuffles, Ranker(weighted.rows, variants) as ranker:
+        assert ranker.graph.size.n_nodes == 5_000
+    assert sum(n_rows for n_rows, _ in shuffles) < 500
+
+
 def test_comparison_labels_the_leaders_of_both_rankings(edges):
     pairs = [(fan, 1) for fan in range(10, 14)] + [(1, 2), (2, 1)] + [(3, s) for s in range(20, 23)]
     assert by_key(linkrank.compare_backlinks(edges(pairs), k=2)) == {
