@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 import linkrank
 from linkrank import RankOptions, rank_variants
 from linkrank.analytics import centrality, diagnostics, scenarios
+from linkrank.jobs.rank_refresh import refresh_ranks
 from linkrank.operators.ranking import Ranker, rank_both_ways
 from linkrank.plans import checkpoints
 from tests import brute_force
@@ -173,6 +174,11 @@ def test_further_iterations_write_no_further_checkpoints(edges, job):
     assert short == long > 0
 
 
+def test_a_longer_refresh_writes_no_further_checkpoints(edges, store):
+    short, long = (n_checkpoints(refresh_ranks, edges(TOY), store, max_iter=n) for n in (1, 3))
+    assert short == long > 0
+
+
 def test_ranks_that_are_lost_from_memory_are_computed_again(run, monkeypatch):
     states = []
 
