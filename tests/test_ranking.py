@@ -167,6 +167,8 @@ def n_checkpoints(job, graph, *arguments, max_iter: int) -> int:
         diagnostics.reset_sweep,
         diagnostics.rank_mass_balance,
         linkrank.compare_backlinks,
+        linkrank.convergence_trace,
+        diagnostics.rank_by_follower_band,
     ],
 )
 def test_further_iterations_write_no_further_checkpoints(edges, job):
