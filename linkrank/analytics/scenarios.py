@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.numbers import any_of, bit, or_zero
 from linkrank.functions.times import week_start
-from linkrank.operators.edges import EDGE
+from linkrank.operators.edges import EDGE, complete_rows
 from linkrank.operators.events import outcome, valid_events
 from linkrank.operators.ranking import RankOptions, rank_variants
 from linkrank.operators.ranks import TOP_LIST_SIZE
+from linkrank.operators.tiles import pair_totals
 from linkrank.operators.verdicts import latest_verdicts
 from linkrank.plans.checkpoints import MAX_BROADCAST_ROWS, materialize
 from linkrank.plans.skew import salted_join
@@ -41,15 +42,19 @@ def weekly_top_ranks(
 
 def _weekly_edges(edges: DataFrame, changes: DataFrame, weeks: dict[str, int]) -> DataFrame:
     """Distinct pairs with a column per week: 1 if the edge exists at its end, else null."""
-    decided = changes.groupBy(*EDGE).agg(
-        *(
-            F.max(F.when(F.col("week") <= week, outcome())).live.alias(name)
-            for name, week in weeks.items()
-        )
-    )
-    pairs = decided.unionByName(edges.withColumn("at_start", F.lit(True)), allowMissingColumns=True)
-    present = [F.when(F.coalesce(F.max(name), F.max("at_start")), 1).alias(name) for name in weeks]
-    return pairs.groupBy(*EDGE).agg(*present).dropna("all", subset=list(weeks))
+    first, last = min(weeks.values()), max(weeks.values())
+    dated = changes.where(f"week <= {last}").withColumn("week", F.greatest("week", F.lit(first)))
+    decided = dated.groupBy(*EDGE, "week").agg(F.max(outcome()).live.alias("live"))
+    turns = (f"if(week = {week}, if(live, 1, -1), 0) AS {name}" for name, week in weeks.items())
+    base = complete_rows(edges).selectExpr("*", "1", *(f"0 AS {name}" for name in weeks))
+    pairs = decided.selectExpr(*EDGE, "0 AS at_start", *turns).union(base)
+
+    exists, present = F.col("at_start") > 0, []
+    for name in sorted(weeks, key=weeks.get):
+        exists = F.when(F.col(name) == 0, exists).otherwise(F.col(name) > 0)
+        present.append(F.when(exists, 1).alias(name))
+    totals = pair_totals(pairs, edges.count() + dated.count())
+    return totals.select(*EDGE, *present).dropna("all", subset=list(weeks))
 
 
 def spam_removal_impact(edges: DataFrame, reviews: DataFrame, **options) -> DataFrame:

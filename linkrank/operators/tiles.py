@@ -69,6 +69,29 @@ def packed_degrees(edges: DataFrame, weights: Sequence[str] = ()) -> DataFrame:
     return totals.select(*(F.col(field.name).cast(field.dataType) for field in as_rows.schema))
 
 
+def pair_totals(pairs: DataFrame, max_rows: int) -> DataFrame:
+    """Each ``(src, dst)`` once, with its sum of every other column. The rows travel in parcels.
+
+    All columns hold integers without nulls. ``max_rows`` only sizes the groups that are summed.
+    """
+    spark, names = pairs.sparkSession, [*EDGE, *pairs.drop(*EDGE).columns]
+    ship_library(spark)
+    partitions = partitions_for(spark, max_rows, max_rows // TILES_PER_GROUP)
+    pieces = np.array([TILES_PER_GROUP * partitions])
+    pairs = pairs.select(*(F.col(name).cast("long") for name in names))
+    with keeping_rdd_session():
+        totals = (
+            pairs.mapInArrow(partial(_pair_parcels, pieces, EDGES_AT_ONCE), _PARCELS)
+            .repartition(partitions, "group")
+            .groupBy("group")
+            .applyInArrow(
+                lambda parcels: _pair_sums(parcels, names),
+                ", ".join(f"`{name}` long" for name in names),
+            )
+        )
+    return totals.toDF(*names)
+
+
 def block_of(node: str, n_blocks: int) -> Column:
     """The block that holds a node."""
     return F.pmod(F.xxhash64(F.col(node).cast("long")), F.lit(n_blocks)).cast("int")
@@ -158,11 +181,27 @@ def _totals(parcels: pa.Table, names: list[str]) -> pa.Table:
     return pa.table(_sums(pa.table([ids, *columns], ["node", *names]), "node"), ["node", *names])
 
 
-def _sums(rows: pa.Table, key: str) -> list[pa.ChunkedArray]:
+def _pair_parcels(
+    pieces: np.ndarray, at_once: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for pairs in _tables(batches, at_once):
+        src, dst, *sums = (column.to_numpy() for column in _sums(pairs, *EDGE))
+        # Both ends pick the group, which spreads the pairs of a hub.
+        groups = group_of(0, src * 1_000_003 + dst, pieces)
+        yield from _parcels(groups, src, np.column_stack([dst, *sums])).to_batches()
+
+
+def _pair_sums(parcels: pa.Table, names: list[str]) -> pa.Table:
+    src, others = _opened(parcels)
+    totals = pa.table(_sums(pa.table([src, *others.T], names), *EDGE), names)
+    return totals.sort_by("src")
+
+
+def _sums(rows: pa.Table, *keys: str) -> list[pa.ChunkedArray]:
     """The distinct keys, followed by their sums of each other column."""
-    names = [name for name in rows.column_names if name != key]
-    sums = rows.group_by(key, use_threads=False).aggregate([(name, "sum") for name in names])
-    return [sums[key], *(sums[f"{name}_sum"] for name in names)]
+    names = [name for name in rows.column_names if name not in keys]
+    sums = rows.group_by(list(keys), use_threads=False).aggregate([(name, "sum") for name in names])
+    return [*(sums[key] for key in keys), *(sums[f"{name}_sum"] for name in names)]
 
 
 def _to_targets(
@@ -237,14 +276,19 @@ def _tables(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table
 
 def _parcels(groups: np.ndarray, keys: np.ndarray, *matrices: np.ndarray) -> pa.Table:
     """A row for each group, with its keys in ascending order and their rows of the matrices."""
-    order = np.argsort(groups)
-    starts = np.flatnonzero(np.diff(groups[order], prepend=-1))
-    parcels = []
-    for rows in np.split(order, starts)[1:]:
-        rows = rows[np.argsort(keys[rows])]
+    firsts, parcels = [], []
+    for rows in _ordered_groups(groups, keys):
+        firsts.append(rows[0])
         parcels.append([pack_sorted(keys[rows]), *(pack(matrix[rows]) for matrix in matrices)])
     parcels = pa.array(parcels, pa.list_(pa.binary()))
-    return pa.table({"group": groups[order[starts]], "parcel": parcels})
+    return pa.table({"group": groups[firsts], "parcel": parcels})
+
+
+def _ordered_groups(groups: np.ndarray, keys: np.ndarray) -> Iterator[np.ndarray]:
+    """The row numbers of each group, by ascending key."""
+    order = np.argsort(groups)
+    starts = np.flatnonzero(np.diff(groups[order], prepend=-1))
+    return (rows[np.argsort(keys[rows])] for rows in np.split(order, starts)[1:])
 
 
 def _opened(parcels: pa.Table) -> list[np.ndarray]:

@@ -7,7 +7,7 @@ from linkrank.operators import blocks
 from linkrank.operators.blocks import Blocks, add_known, take_least, tally
 from linkrank.operators.edges import node_degrees
 from linkrank.operators.graph import Graph
-from linkrank.operators.tiles import packed_degrees
+from linkrank.operators.tiles import packed_degrees, pair_totals
 from linkrank.plans.packing import pack, unpack
 from tests import brute_force
 from tests.support import by_key, odd_graph, rows, scattered_graph, shuffles_of
@@ -67,6 +67,24 @@ def test_degrees_from_parcels_equal_those_from_rows(edges, monkeypatch, incomple
     assert (found.dtypes, rows(found)) == (expected.dtypes, rows(expected))
 
 
+def test_repeated_rows_are_packed_once_and_return_bit_for_bit():
+    draw = np.random.default_rng(0)
+    distinct = np.vstack([draw.random((200, 4)), [0.0, 1, np.nan, 2], [-0.0, 1, np.nan, 2]])
+    matrix = distinct[draw.integers(len(distinct), size=10_000)]
+    packed = pack(matrix)
+    assert len(packed) < 2 * len(matrix)
+    assert unpack(pa.scalar(packed)).tobytes() == matrix.tobytes()
+
+
+def test_totals_of_pairs_from_parcels_equal_those_from_rows(edges, settings, monkeypatch):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    monkeypatch.setattr("linkrank.operators.tiles.EDGES_AT_ONCE", 10)
+    pairs = edges(odd_graph(42) + odd_graph(43)).selectExpr("*", "src % 5 AS weight")
+    expected = pairs.groupBy("src", "dst").sum("weight")
+    assert rows(pair_totals(pairs, 300)) == rows(expected)
+    assert rows(pair_totals(edges([]), 0)) == []
+
+
 def test_edges_are_numbered_without_a_shuffled_row_for_each(spark):
     with Graph(scattered_graph(spark, 500, 40)) as graph, shuffles_of(spark) as shuffles:
         with Blocks(graph, 8, backlinks=[F.lit(True)]):

@@ -312,6 +312,15 @@ def test_weeks_end_at_utc_midnight_and_may_need_several_loops(edges, table, monk
     ]
 
 
+def test_weekly_graphs_are_built_without_a_shuffled_row_per_edge(spark, table):
+    graph = checkpoints.materialize(scattered_graph(spark, 500, 40)).rows
+    log = table([event(1, 3, 1, 0), event(2, 3, 1, 20_000, "unfollow")], "follow_events")
+    with shuffles_of(spark) as shuffles:
+        top = scenarios.weekly_top_ranks(graph, log, k=1, max_iter=0)
+    assert sum(n_rows for n_rows, _ in shuffles) < 500 * 40 / 4
+    assert rows(top) == [(date(2024, 3, 4), 1, 0, 1.0), (date(2024, 3, 11), 1, 0, 1.0)]
+
+
 def test_removing_spam_finds_the_sinks_anew(edges, table):
     reviews = [(1, 3, True, at(0)), (2, 3, None, at(9)), (3, 1, True, at(0)), (4, 1, False, at(0))]
     found = scenarios.spam_removal_impact(edges(CHAIN), table(reviews, "account_reviews"))
