@@ -42,7 +42,7 @@ from linkrank.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-# If only the last ranks are wanted, the loss of an executor repeats at most so many iterations.
+# If only the last ranks are wanted, losing both their copies repeats at most so many iterations.
 ITERATIONS_PER_CHECKPOINT = 13
 
 

@@ -181,6 +181,12 @@ def test_a_longer_refresh_writes_no_further_checkpoints(edges, store):
     assert short == long > 0
 
 
+def test_ranks_in_memory_have_a_second_copy(spark):
+    held = checkpoints.hold(spark.range(3))
+    assert held.rdd.getStorageLevel().replication() == 2
+    held.discard()
+
+
 def test_ranks_that_are_lost_from_memory_are_computed_again(run, monkeypatch):
     states = []
 
