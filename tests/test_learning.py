@@ -147,6 +147,15 @@ def test_moves_between_communities_shuffle_no_row_per_link(spark):
     assert sum(n_rows for n_rows, _ in shuffles) < 4 * 400 * 40
 
 
+def test_pairs_are_merged_without_a_shuffled_row_for_each(spark):
+    graph = spark.range(16_000).selectExpr("id DIV 80 AS src", "pmod(xxhash64(id), 200) AS dst")
+    with shuffles_of(spark) as shuffles:
+        found = find_communities(graph, moves_per_level=1, min_gain=1e9)
+    assert sum(n_rows for n_rows, _ in shuffles) < 16_000 / 4
+    expected = brute_force.modularity(rows(graph.distinct()), by_key(found.members))
+    assert found.modularity == pytest.approx(expected)
+
+
 def test_volumes_are_totalled_without_a_shuffled_row_for_each_node(spark):
     ring = spark.range(20_000).selectExpr("id AS src", "(id + 1) % 20000 AS dst", "3L AS weight")
     with shuffles_of(spark) as shuffles, _Level(ring) as level:
