@@ -29,9 +29,11 @@ from linkrank.operators.tiles import (
     TILES_PER_GROUP,
     block_loads,
     block_of,
+    bundled,
     edge_tiles,
     every_piece,
     group_of,
+    unbundled,
 )
 from linkrank.plans.adjacency import MAX_PARTITION_BYTES, MIN_PARTITION_BYTES, partitions_for
 from linkrank.plans.checkpoints import Held, Saved, checkpoint
@@ -183,12 +185,13 @@ class Blocks:
     def start(self, nodes: DataFrame, make: Callable[[pa.Table], np.ndarray] = as_matrix) -> Saved:
         """The values that ``make`` gives for ``nodes(node, ...)``, which must have every node."""
 
-        def packed(rows: pa.Table) -> pa.Table:
-            values = make(rows.drop_columns("its block").sort_by("node"))
-            return pa.table({"block": rows["its block"][:1], "values": [pack(values)]})
+        def packed(bundles: pa.Table) -> pa.Table:
+            values = make(unbundled(bundles))
+            return pa.table({"block": bundles["block"][:1], "values": [pack(values)]})
 
+        by_block = bundled(nodes, self._block)
         with keeping_rdd_session():
-            blocks = self._by_block(nodes).applyInArrow(packed, "block int, values binary")
+            blocks = by_block.applyInArrow(packed, "block int, values binary")
         return self._save(self._placed(blocks), self._row_partitions)
 
     def send(
@@ -308,7 +311,8 @@ class Blocks:
         nodes = self._graph.nodes
         kinds = names if isinstance(names, dict) else dict.fromkeys(names, "double")
         schema = nodes.withColumns({name: F.lit(None).cast(kinds[name]) for name in names}).schema
-        blocks = self._by_block(nodes).cogroup(state.select("block", "values").groupBy("block"))
+        values = state.select("block", "values").groupBy("block")
+        blocks = nodes.withColumn("its block", self._block).groupBy("its block").cogroup(values)
         with keeping_rdd_session():
             # Spark cannot join such rows with themselves, unless their columns are new.
             return blocks.applyInArrow(unpacked, schema).toDF(*schema.names)
@@ -334,9 +338,6 @@ class Blocks:
         rows = saved.rows.withColumnRenamed(key, "block")
         return replace(saved, rows=in_session(rows, blocks.sparkSession))
 
-    def _by_block(self, nodes: DataFrame) -> GroupedData:
-        return nodes.withColumn("its block", self._block).groupBy("its block")
-
     def _placed(self, blocks: DataFrame) -> DataFrame:
         return blocks.repartition(self._partitions, "block").sortWithinPartitions("block")
 

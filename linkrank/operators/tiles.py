@@ -92,6 +92,20 @@ def pair_totals(pairs: DataFrame, max_rows: int) -> DataFrame:
     return totals.toDF(*names)
 
 
+def bundled(nodes: DataFrame, block: Column) -> GroupedData:
+    """The rows of each ``block``, which travel as compressed tables in a column ``bundle``."""
+    bundles = partial(_bundles, EDGES_AT_ONCE)
+    with keeping_rdd_session():
+        sent = nodes.withColumn("its block", block).mapInArrow(bundles, "block int, bundle binary")
+    return sent.groupBy("block")
+
+
+def unbundled(bundles: pa.Table) -> pa.Table:
+    """The rows in a group from :func:`bundled`, by ascending node."""
+    tables = (pa.ipc.open_stream(bundle.as_py()).read_all() for bundle in bundles["bundle"])
+    return pa.concat_tables(tables).sort_by("node")
+
+
 def block_of(node: str, n_blocks: int) -> Column:
     """The block that holds a node."""
     return F.pmod(F.xxhash64(F.col(node).cast("long")), F.lit(n_blocks)).cast("int")
@@ -204,6 +218,19 @@ def _sums(rows: pa.Table, *keys: str) -> list[pa.ChunkedArray]:
     return [*(sums[key] for key in keys), *(sums[f"{name}_sum"] for name in names)]
 
 
+def _bundles(at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for nodes in _tables(batches, at_once):
+        blocks, ids = nodes["its block"].to_numpy(), nodes["node"].to_numpy()
+        nodes = nodes.drop_columns("its block").combine_chunks()
+        for rows in _ordered_groups(blocks, ids):
+            bundle = pa.BufferOutputStream()
+            with pa.ipc.new_stream(bundle, nodes.schema, options=options) as writer:
+                writer.write(nodes.take(rows))
+            columns = [blocks[rows[:1]], [bundle.getvalue().to_pybytes()]]
+            yield pa.record_batch(columns, ["block", "bundle"])
+
+
 def _to_targets(
     pieces: np.ndarray, at_once: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

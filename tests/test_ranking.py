@@ -248,6 +248,15 @@ def test_weights_are_totalled_without_a_shuffled_row_for_each_node(spark):
     assert sum(n_rows for n_rows, _ in shuffles) < 500
 
 
+def test_the_start_vector_reaches_its_blocks_without_a_shuffled_row_per_node(spark):
+    with Ranker(scattered_graph(spark, 5_000, 1), {"rank": RankOptions(max_iter=1)}) as ranker:
+        first = ranker.run()
+        with shuffles_of(spark) as shuffles:
+            again = ranker.run()
+    assert sum(n_rows for n_rows, _ in shuffles) < 500
+    assert by_key(again.deltas()) == pytest.approx(by_key(first.deltas()))
+
+
 def test_comparison_labels_the_leaders_of_both_rankings(edges):
     pairs = [(fan, 1) for fan in range(10, 14)] + [(1, 2), (2, 1)] + [(3, s) for s in range(20, 23)]
     assert by_key(linkrank.compare_backlinks(edges(pairs), k=2)) == {
