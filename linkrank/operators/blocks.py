@@ -302,8 +302,8 @@ class Blocks:
         builds them. The result stays readable as long as the state does.
         """
 
-        def unpacked(rows: pa.Table, block: pa.Table) -> pa.Table:
-            rows = rows.drop_columns("its block").sort_by("node")
+        def unpacked(bundles: pa.Table, block: pa.Table) -> pa.Table:
+            rows = unbundled(bundles)
             for name, column in zip(names, make(unpack(block["values"][0]), len(rows))):
                 rows = rows.append_column(name, column)
             return rows
@@ -312,7 +312,7 @@ class Blocks:
         kinds = names if isinstance(names, dict) else dict.fromkeys(names, "double")
         schema = nodes.withColumns({name: F.lit(None).cast(kinds[name]) for name in names}).schema
         values = state.select("block", "values").groupBy("block")
-        blocks = nodes.withColumn("its block", self._block).groupBy("its block").cogroup(values)
+        blocks = bundled(nodes, self._block).cogroup(values)
         with keeping_rdd_session():
             # Spark cannot join such rows with themselves, unless their columns are new.
             return blocks.applyInArrow(unpacked, schema).toDF(*schema.names)

@@ -257,6 +257,14 @@ def test_the_start_vector_reaches_its_blocks_without_a_shuffled_row_per_node(spa
     assert by_key(again.deltas()) == pytest.approx(by_key(first.deltas()))
 
 
+def test_ranks_meet_follower_counts_without_a_shuffled_row_per_node(spark):
+    ring = spark.range(5_000).selectExpr("id AS src", "(id + 1) % 5000 AS dst")
+    bands = diagnostics.rank_by_follower_band(ring)
+    with shuffles_of(spark) as shuffles:
+        assert rows(bands) == [(1, 5_000, 5_000, 1.0, 1.0, 1.0)]
+    assert sum(n_rows for n_rows, _ in shuffles) < 500
+
+
 def test_comparison_labels_the_leaders_of_both_rankings(edges):
     pairs = [(fan, 1) for fan in range(10, 14)] + [(1, 2), (2, 1)] + [(3, s) for s in range(20, 23)]
     assert by_key(linkrank.compare_backlinks(edges(pairs), k=2)) == {
