@@ -29,7 +29,7 @@ EDGES_AT_ONCE = 1_000_000
 # The edges that are numbered together would fill so many tiles.
 TILES_PER_GROUP = 4
 
-# Fewer edges are counted faster as rows.
+# Fewer edges are counted faster as rows, and their nodes are not worth compressing.
 MIN_PACKED_EDGES = 10_000
 
 _PARCELS = "group long, parcel array<binary>"
@@ -39,6 +39,8 @@ class PackedGraph(Graph):
     """A graph of integer ids whose degrees are counted by :func:`packed_degrees`."""
 
     def _measure(self, weights: Sequence[str], metrics: dict[str, Column]) -> Saved:
+        if self.edges.count() < MIN_PACKED_EDGES:
+            return super()._measure(weights, metrics)
         return materialize(packed_degrees(self.edges, weights), **metrics)
 
 
@@ -46,7 +48,7 @@ def packed_degrees(edges: DataFrame, weights: Sequence[str] = ()) -> DataFrame:
     """:func:`node_degrees` of cached edges, with the subtotals sent in parcels, as doubles."""
     spark, as_rows = edges.sparkSession, node_degrees(edges, weights)
     n_edges, n_complete = edges.selectExpr("count(*)", "count(src, dst)").first()
-    if n_edges < MIN_PACKED_EDGES or n_complete < n_edges:
+    if n_complete < n_edges:
         return as_rows
     ship_library(spark)
     pieces = np.array([2 * partitions_for(spark, 2 * n_edges, n_edges // 2)])
