@@ -94,11 +94,22 @@ def pair_totals(pairs: DataFrame, max_rows: int) -> DataFrame:
     return totals.toDF(*names)
 
 
+def distinct_pairs(pairs: DataFrame) -> DataFrame:
+    """The distinct ``(src, dst)`` rows, which hold longs without nulls.
+
+    The call counts the rows, and sends them in parcels if there are many. Opening those takes
+    time, so cache the result to read it more than once.
+    """
+    n_rows = pairs.count()
+    return pair_totals(pairs, n_rows) if n_rows > EDGES_AT_ONCE else pairs.distinct()
+
+
 def bundled(nodes: DataFrame, block: Column) -> GroupedData:
     """The rows of each ``block``, which travel as compressed tables in a column ``bundle``."""
-    bundles = partial(_bundles, EDGES_AT_ONCE)
+    nodes = nodes.withColumn("its block", block)
+    schema = f"block {dict(nodes.dtypes)['its block']}, bundle binary"
     with keeping_rdd_session():
-        sent = nodes.withColumn("its block", block).mapInArrow(bundles, "block int, bundle binary")
+        sent = nodes.mapInArrow(partial(_bundles, EDGES_AT_ONCE), schema)
     return sent.groupBy("block")
 
 
@@ -132,14 +143,16 @@ def edge_tiles(
         *(weight.cast("double").alias(f"weight_{n}") for n, weight in enumerate(weights)),
     )
     flags = [flag.eqNullSafe(True).alias(f"back_{n}") for n, flag in enumerate(backlinks)]
+    targets = _in_every_piece(graph.nodes, at_dst, *flags)
+    sources = _in_every_piece(graph.nodes, at_src)
     with keeping_rdd_session():
         return (
             edges.mapInArrow(partial(_to_targets, at_dst, EDGES_AT_ONCE), _PARCELS)
             .groupBy("group")
-            .cogroup(_in_every_piece(graph.nodes, at_dst, *flags))
+            .cogroup(targets)
             .applyInArrow(lambda parcels, nodes: _to_sources(parcels, nodes, at_src), _PARCELS)
             .groupBy("group")
-            .cogroup(_in_every_piece(graph.nodes, at_src))
+            .cogroup(sources)
             .applyInArrow(lambda rows, nodes: _to_tiles(rows, nodes, in_lane, n_lanes), _PARCELS)
             .groupBy("group")
             .applyInArrow(
@@ -174,10 +187,10 @@ def group_of(blocks: np.ndarray | int, ids: np.ndarray, pieces: np.ndarray) -> n
 
 
 def _in_every_piece(nodes: DataFrame, pieces: np.ndarray, *flags: Column) -> GroupedData:
-    """``(group, block, id, *flags)``: every node, once for each piece of its block's edges."""
+    """Bundles of ``(group, block, node, *flags)``: every node, for each piece of its block."""
     block, node = block_of("node", len(pieces)), F.col("node").cast("long")
-    columns = every_piece(block, pieces), block.alias("block"), node.alias("id"), *flags
-    return nodes.dropna(subset="node").select(*columns).groupBy("group")
+    columns = every_piece(block, pieces), block.alias("block"), node.alias("node"), *flags
+    return bundled(nodes.dropna(subset="node").select(*columns), F.col("group"))
 
 
 def _subtotals(
@@ -283,9 +296,10 @@ def _tile(parcels: pa.Table, n_blocks: int, n_lanes: int) -> pa.Table:
     return pa.table(columns)
 
 
-def _numbered(ids: np.ndarray, nodes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _numbered(ids: np.ndarray, bundles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The number and the flags of each id, given all nodes of its block."""
-    _, block, known, *flags = (column.to_numpy() for column in nodes.sort_by("id").columns)
+    nodes = unbundled(bundles)
+    _, block, known, *flags = (column.to_numpy() for column in nodes.columns)
     positions = np.searchsorted(known, ids)
     flags = np.array(flags, bool).reshape(len(flags), len(nodes)).T
     return (int(block[0]) << POSITION_BITS) + positions, flags[positions]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators.edges import complete_rows
 from linkrank.operators.scores import clean_runs, latest_run, newest_runs
+from linkrank.operators.tiles import distinct_pairs
 from linkrank.plans.checkpoints import scratch_folder
 from linkrank.sources.store import TableStore
 from linkrank.sources.tables import read_table
@@ -14,9 +15,10 @@ def edge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_rows(read_table(spark, data_dir, "follow_edges"))
 
 
-def edge_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct stored edges."""
-    return edge_rows(spark, data_dir).distinct()
+def edge_set(spark: SparkSession, data_dir: str, packed: bool = False) -> DataFrame:
+    """The distinct stored edges. For a job that caches them, they can travel ``packed``."""
+    pairs = edge_rows(spark, data_dir)
+    return distinct_pairs(pairs) if packed else pairs.distinct()
 
 
 def all_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ GROUP BY backlinks, node HAVING max(iteration) < 25"""
 
 def rank_mass_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where rank leaks, iteration by iteration, with and without backlinks."""
-    return diagnostics.rank_mass_balance(edge_set(spark, data_dir))
+    return diagnostics.rank_mass_balance(edge_set(spark, data_dir, packed=True))
 
 
 RANK_MASS_BALANCE_SQL = f"""
@@ -71,7 +71,7 @@ GROUP BY backlinks, iteration"""
 
 def backlink_rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who gains from backlinks, and by what factor."""
-    return diagnostics.backlink_rank_shift(edge_set(spark, data_dir))
+    return diagnostics.backlink_rank_shift(edge_set(spark, data_dir, packed=True))
 
 
 BACKLINK_RANK_SHIFT_SQL = f"""
@@ -83,7 +83,7 @@ FROM repaired FULL JOIN plain USING (node)"""
 
 def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost and the error of four stopping tolerances, for choosing one."""
-    return diagnostics.tolerance_sweep(edge_set(spark, data_dir))
+    return diagnostics.tolerance_sweep(edge_set(spark, data_dir, packed=True))
 
 
 TOLERANCE_SWEEP_SQL = f"""
@@ -105,7 +105,7 @@ GROUP BY stop_tolerance, iteration, converged"""
 
 def reset_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten under four reset terms, to see how much it depends on that choice."""
-    return diagnostics.reset_sweep(edge_set(spark, data_dir))
+    return diagnostics.reset_sweep(edge_set(spark, data_dir, packed=True))
 
 
 RESET_SWEEP_SQL = " UNION ALL ".join(
@@ -117,7 +117,7 @@ RESET_SWEEP_SQL = " UNION ALL ".join(
 
 def rank_by_follower_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """How influence relates to plain follower counts."""
-    return diagnostics.rank_by_follower_band(edge_set(spark, data_dir))
+    return diagnostics.rank_by_follower_band(edge_set(spark, data_dir, packed=True))
 
 
 RANK_BY_FOLLOWER_BAND_SQL = f"""

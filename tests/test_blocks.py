@@ -7,7 +7,7 @@ from linkrank.operators import blocks
 from linkrank.operators.blocks import Blocks, add_known, take_least, tally
 from linkrank.operators.edges import node_degrees
 from linkrank.operators.graph import Graph
-from linkrank.operators.tiles import packed_degrees, pair_totals
+from linkrank.operators.tiles import distinct_pairs, packed_degrees, pair_totals
 from linkrank.plans.packing import pack, unpack
 from tests import brute_force
 from tests.support import by_key, odd_graph, rows, scattered_graph, shuffles_of
@@ -92,6 +92,20 @@ def test_edges_are_numbered_without_a_shuffled_row_for_each(spark):
     assert sum(n_rows for n_rows, _ in shuffles) < graph.size.n_edges / 4
 
 
+def test_edges_are_numbered_without_a_shuffled_row_for_each_node(spark):
+    with Graph(scattered_graph(spark, 5_000, 2)) as graph, shuffles_of(spark) as shuffles:
+        with Blocks(graph, 8, backlinks=[F.lit(True)]):
+            pass
+    assert sum(n_rows for n_rows, _ in shuffles) < graph.size.n_nodes / 4
+
+
+def test_pairs_that_repeat_across_parcels_are_kept_once(edges, settings, monkeypatch):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    monkeypatch.setattr("linkrank.operators.tiles.EDGES_AT_ONCE", 10)
+    pairs = odd_graph(42) + odd_graph(43) + odd_graph(42)
+    assert rows(distinct_pairs(edges(pairs))) == sorted(set(pairs))
+
+
 def test_every_edge_carries_its_value_however_finely_the_work_is_cut(edges, monkeypatch):
     monkeypatch.setattr("linkrank.plans.adjacency.MIN_PARTITION_BYTES", 100)
     limits = {"MIN_PARTITION_BYTES": 40, "MAX_PARTITION_BYTES": 150, "HUB_EDGES_PER_ROW": 2}
