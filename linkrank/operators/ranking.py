@@ -36,7 +36,7 @@ from linkrank.operators.ranks import (
     damped,
     top_ranked,
 )
-from linkrank.operators.tiles import PackedGraph
+from linkrank.operators.tiles import PackedGraph, distinct_pairs
 from linkrank.plans.checkpoints import Held, Saved, checkpoint, hold, lost_held_rows, materialize
 from linkrank.sources.tables import small_table
 
@@ -382,5 +382,5 @@ def stack_iterations(rankings: list[Ranking]) -> DataFrame:
 
 def compare_backlinks(edges: DataFrame, k: int = TOP_LIST_SIZE, **options) -> DataFrame:
     """Label the top ``k`` nodes of both rankings ``common``, ``only_with`` or ``only_without``."""
-    ranking = rank_both_ways(distinct_edges(edges), **options)
+    ranking = rank_both_ways(distinct_edges(edges, collapse=distinct_pairs), **options)
     return compare_top_lists(ranking.top("rank_with", k), ranking.top("rank_without", k))

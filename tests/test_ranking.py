@@ -181,6 +181,25 @@ def test_a_longer_refresh_writes_no_further_checkpoints(edges, store):
     assert short == long > 0
 
 
+@pytest.fixture
+def many_edges(spark, monkeypatch):
+    """Pairs, some of them repeated, that are enough to travel in parcels."""
+    monkeypatch.setattr("linkrank.operators.tiles.EDGES_AT_ONCE", 10_000)
+    pairs = rows(scattered_graph(spark, 500, 60)) + odd_graph(44)
+    return pairs + pairs[::3]
+
+
+def test_a_comparison_shuffles_no_row_for_each_edge(spark, edges, many_edges):
+    with shuffles_of(spark) as shuffles:
+        found = by_key(linkrank.compare_backlinks(edges([*many_edges, (1, None)]), max_iter=1))
+    assert sum(n_rows for n_rows, _ in shuffles) < len(many_edges) / 4
+    for column, backlinks in ((1, True), (2, False)):
+        ranks = brute_force.rank_vectors(set(many_edges), backlinks, max_iter=1)[-1]
+        leaders = sorted(ranks, key=lambda node: (-ranks[node], node))[:10]
+        listed = {row[column]: node for node, row in found.items() if row[column]}
+        assert listed == dict(enumerate(leaders, 1))
+
+
 def test_ranks_in_memory_have_a_second_copy(spark):
     held = checkpoints.hold(spark.range(3))
     assert held.rdd.getStorageLevel().replication() == 2
