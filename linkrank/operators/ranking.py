@@ -357,17 +357,20 @@ def rank_nodes(edges: DataFrame, **options) -> DataFrame:
     Like the functions below, this takes raw ``(src, dst)`` rows, and ``backlinks``,
     ``tolerance``, ``max_iter`` and ``reset`` as in :class:`RankOptions`.
     """
-    return rank_variants(distinct_edges(edges), {"rank": RankOptions(**options)}).ranks()
+    edges = distinct_edges(edges, collapse=distinct_pairs)
+    return rank_variants(edges, {"rank": RankOptions(**options)}).ranks()
 
 
 def convergence_trace(edges: DataFrame, **options) -> DataFrame:
     """``(iteration, delta)``: the largest rank change in each iteration, counted from 1."""
-    return rank_variants(distinct_edges(edges), {"rank": RankOptions(**options)}).deltas()
+    edges = distinct_edges(edges, collapse=distinct_pairs)
+    return rank_variants(edges, {"rank": RankOptions(**options)}).deltas()
 
 
 def rank_history(edges: DataFrame, **options) -> DataFrame:
     """``(iteration, node, rank)`` after every iteration, from 0 for the start."""
-    with Ranker(distinct_edges(edges), {"rank": RankOptions(**options)}) as ranker:
+    edges = distinct_edges(edges, collapse=distinct_pairs)
+    with Ranker(edges, {"rank": RankOptions(**options)}) as ranker:
         return stack_iterations(list(ranker.iterations(keep=True)))
 
 

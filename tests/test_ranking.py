@@ -200,6 +200,15 @@ def test_a_comparison_shuffles_no_row_for_each_edge(spark, edges, many_edges):
         assert listed == dict(enumerate(leaders, 1))
 
 
+def test_a_refresh_shuffles_no_row_for_each_edge(spark, edges, many_edges, store):
+    with shuffles_of(spark) as shuffles:
+        refresh_ranks(edges([*many_edges, (1, None)]), store, max_iter=1)
+    assert sum(n_rows for n_rows, _ in shuffles) < len(many_edges) / 4
+    expected = brute_force.rank_vectors(set(many_edges), max_iter=1)[-1]
+    assert by_key(store.read("ranks")) == pytest.approx(expected, rel=1e-12)
+    assert rows(store.read("quarantine")) == [(1, None)]
+
+
 def test_ranks_in_memory_have_a_second_copy(spark):
     held = checkpoints.hold(spark.range(3))
     assert held.rdd.getStorageLevel().replication() == 2
